@@ -19,7 +19,9 @@ _LAYOUT = (
 
 def utc_hour(created_at: ColumnOrName) -> Column:
     """The fourth field up to its first colon, as written; null if absent or empty."""
-    clock = F.split_part(created_at, F.lit(" "), F.lit(4))
+    # The padding makes a missing field an empty one. Cutting is far cheaper than splitting.
+    padded = F.concat(created_at, F.lit("   "))
+    clock = F.substring_index(F.substring_index(padded, " ", 4), " ", -1)
     return null_if_empty(F.substring_index(clock, ":", 1))
 
 

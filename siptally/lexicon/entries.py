@@ -3,29 +3,29 @@
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from siptally.sources.tables import local_table
 
 ENTRY = ("lang", "drink_type", "term")
 ENTRY_SCHEMA = "lang string, drink_type string, term string"
 
-INLINE_ENTRIES = 5_000
-INLINE_CHARACTERS_PER_ENTRY = 200
+INLINE_ROWS = 5_000
+INLINE_CHARACTERS_PER_ROW = 200
 
 
 class Lexicon:
-    """A set of ``(lang, drink_type, term)`` entries of any size and on any subject.
+    """Rows of ``lang``, ``drink_type`` and ``term``, any number of them and on any subject.
 
-    A term is compared as it stands with lower-cased tokens. It may belong to several categories
-    of one language and then gives one mention for each.
+    A term is compared as it stands with lower-cased tokens. As in a join, a token gives one mention
+    for every row that it matches, so a term may count under several categories.
 
-    Up to ``inline_limit`` entries are compiled into the query, which then matches without a join
-    or a shuffle. A larger lexicon stays a table and is joined.
+    Up to ``inline_limit`` rows are compiled into the query, which then matches without a join or a
+    shuffle. A larger lexicon stays a table and is joined.
     """
 
-    def __init__(self, entries: DataFrame, inline_limit: int = INLINE_ENTRIES):
-        self._rows = entries.select(*ENTRY).dropna()
+    def __init__(self, rows: DataFrame, inline_limit: int = INLINE_ROWS):
+        self.rows = rows.select(*ENTRY).dropna()
         self.inline_limit = inline_limit
 
     @classmethod
@@ -35,25 +35,29 @@ class Lexicon:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The distinct entries."""
-        return self._rows.distinct()
+        """The distinct rows."""
+        return self.rows.distinct()
 
     @cached_property
     def inline(self) -> dict[str, dict[str, list[str]]] | None:
         """Language to term to categories, or None if the lexicon is too large to inline."""
-        rows = self._rows.take(self.inline_limit + 1)
+        rows = self.rows.take(self.inline_limit + 1)
         characters = sum(len(value) for row in rows for value in row)
-        if max(len(rows), characters / INLINE_CHARACTERS_PER_ENTRY) > self.inline_limit:
+        if max(len(rows), characters / INLINE_CHARACTERS_PER_ROW) > self.inline_limit:
             return None
         dictionaries: dict[str, dict[str, list[str]]] = {}
-        for lang, category, term in sorted(set(rows)):
+        for lang, category, term in sorted(rows):
             dictionaries.setdefault(lang, {}).setdefault(term, []).append(category)
         return dictionaries
 
     def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lexicon":
-        """A lexicon of ``change`` applied to these entries, under the same size limit."""
-        return Lexicon(change(self._rows), self.inline_limit)
+        """A lexicon of ``change`` applied to these rows, under the same size limit."""
+        return Lexicon(change(self.rows), self.inline_limit)
+
+    def recode(self, **columns: Column) -> "Lexicon":
+        """A lexicon of the distinct rows that are left when ``columns`` replace those here."""
+        return self.derive(lambda rows: rows.withColumns(columns).distinct())
 
     def extend(self, entries: DataFrame) -> "Lexicon":
-        """A lexicon of these entries and the given ones."""
-        return self.derive(lambda own: own.union(entries.select(*ENTRY)))
+        """A lexicon of the distinct rows of this one and of ``entries``."""
+        return self.derive(lambda rows: rows.union(entries.select(*ENTRY)).distinct())

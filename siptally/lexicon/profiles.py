@@ -20,7 +20,6 @@ class Profile:
         labels: Replacement names for categories.
         require_offset: Whether posts without a UTC offset are left out.
         keep_unmatched: Whether posts without mentions are counted. Shares need them.
-        separator: The regular expression between tokens.
     """
 
     name: str
@@ -29,7 +28,6 @@ class Profile:
     labels: Mapping[str, str] = field(default_factory=dict)
     require_offset: bool = False
     keep_unmatched: bool = True
-    separator: str = " "
 
     def restrict(self, lexicon: Lexicon) -> Lexicon:
         """The entries that can match under these rules, with this profile's labels."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.hand_checks import majority_labels
-from siptally.operators.matching import tag_mentions, with_unlisted_words
+from siptally.operators.matching import single_category_posts, with_unlisted_words
 from siptally.operators.posts import distinct_posts
 from siptally.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ ITERATIONS = 20
 _PENALTY = 2.0
 
 
-def _with_features(posts: DataFrame, words: Column) -> DataFrame:
+def _with_tokens(posts: DataFrame, words: Column) -> DataFrame:
     """Add ``tokens``: the post's language, and each of ``words`` qualified by it."""
     tokens = "transform(array_prepend(nvl(tokens, array()), ''), w -> nvl(lang, '') || ' ' || w)"
     return posts.withColumn("tokens", words).withColumn("tokens", F.expr(tokens))
@@ -50,26 +50,26 @@ def sense_examples(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def train_sense_model(examples: DataFrame) -> PipelineModel:
     """Learn from ``text``, ``lang`` and a boolean ``label`` whether a post means a drink."""
-    rows = _with_features(examples, word_tokens("text")).selectExpr("tokens", "double(label) target")
-    # Add-one smoothing of the base rate, which also lets a model be fitted before both labels occur.
+    rows = _with_tokens(examples, word_tokens("text")).selectExpr("tokens", "double(label) target")
+    # Add-one smoothing of the base rate, which also gives a model before both labels have occurred.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array(' ')", "double(id)")
     return _fit(rows.union(prior), examples.count() + 2)
 
 
 def score_sense(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add ``score``, the probability that a drink is meant, and ``predicted``, if it is 0.5 or more."""
-    scored = model.transform(_with_features(posts, word_tokens("text")))
-    return scored.select(*posts.columns, vector_to_array("probability")[1].alias("score")).selectExpr(
-        "*", "score >= 0.5 AS predicted"
+    """Add ``score``, the probability that a drink is meant, and the ``predicted`` label."""
+    return (
+        model.transform(_with_tokens(posts, word_tokens("text")))
+        .select(*posts.columns, vector_to_array("probability")[1].alias("score"))
+        .withColumn("predicted", F.expr("score >= 0.5"))
     )
 
 
 def context_examples(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Posts about exactly one category, their ``label``, with their ``unlisted_words``."""
-    single = tag_mentions(posts, lexicon).where("size(array_distinct(mentions)) = 1")
-    unique = distinct_posts(single.withColumn("label", F.expr("mentions[0]")), "lang", "text", "label")
-    examples = with_unlisted_words(unique, lexicon)
-    return materialize(examples.select("post_id", "lang", "unlisted_words", "label"), "contexts")
+    unique = distinct_posts(single_category_posts(posts, lexicon), "lang", "text", "drink_type")
+    examples = with_unlisted_words(unique, lexicon).withColumnRenamed("drink_type", "label")
+    return materialize(examples.drop("text"), "contexts")
 
 
 def predict_category(examples: DataFrame, posts: DataFrame) -> DataFrame:
@@ -78,14 +78,11 @@ def predict_category(examples: DataFrame, posts: DataFrame) -> DataFrame:
     Only ``lang`` and ``unlisted_words`` are used, so the model also fits posts that name no listed
     drink. Without examples the prediction is null.
     """
-    sizes = sorted(examples.groupBy("label").count().collect())
-    labels = [label for label, _ in sizes]
-    if len(labels) < 2:
-        return posts.withColumn("predicted", F.lit(next(iter(labels), None)).cast("string"))
-    target = F.array_position(F.lit(labels), F.col("label")) - 1.0
-    words = F.col("unlisted_words")
-    model = _fit(_with_features(examples, words).withColumn("target", target), sum(n for _, n in sizes))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(_with_features(posts, words)).select(
-        *posts.columns, predicted.alias("predicted")
-    )
+    sizes = dict(examples.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return posts.withColumn("predicted", F.lit(min(sizes, default=None)).cast("string"))
+    labels, words = F.lit(sorted(sizes)), F.col("unlisted_words")
+    target = F.array_position(labels, F.col("label")) - 1.0
+    model = _fit(_with_tokens(examples, words).withColumn("target", target), sum(sizes.values()))
+    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted")
+    return model.transform(_with_tokens(posts, words)).select(*posts.columns, predicted)

@@ -31,6 +31,15 @@ def _history(training: DataFrame) -> DataFrame:
     )
 
 
+def _damp_spikes(history: DataFrame) -> DataFrame:
+    """Cut one-off bursts down to a little over what is usual for that weekday in nearby weeks."""
+    usual = """percentile(count, 0.5) OVER (
+        PARTITION BY lang, drink_type, weekday ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING
+    )"""
+    ceiling = F.expr("least(count, 1.1 * usual + 3 * sqrt(usual + 1))")
+    return history.withColumn("usual", F.expr(usual)).withColumn("count", ceiling).drop("usual")
+
+
 def _weekday_factors(history: DataFrame) -> DataFrame:
     by_weekday = history.groupBy("drink_type", "weekday").agg(
         F.expr("sum(count) AS observed"), F.expr("count(*) AS days")
@@ -73,7 +82,7 @@ def forecast_mentions(daily: DataFrame, first_day: date, days: int) -> DataFrame
     Only the earlier days of the daily cube are learned from. The later ones give ``actual``.
     """
     counts = materialize(sum_counts(daily, [*SERIES, "day"]), "daily-cube")
-    history = materialize(_history(counts.where(F.col("day") < first_day)), "history")
+    history = materialize(_damp_spikes(_history(counts.where(F.col("day") < first_day))), "history")
     factors = _weekday_factors(history)
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return (

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from siptally.lexicon import ENTRY, Lexicon
 from siptally.operators.authors import authored
-from siptally.operators.matching import match_terms
+from siptally.operators.joins import broadcast_if_small
+from siptally.operators.matching import find_terms
 from siptally.operators.posts import distinct_posts
 from siptally.sources.scratch import materialize
 
 # How many mentions the language's overall taste is worth when mixed with an author's own.
-_PRIOR_MENTIONS = 3
+_PRIOR_MENTIONS = 8
 
 
 def _authors(usage: DataFrame) -> DataFrame:
@@ -59,7 +60,10 @@ def recommend_drinks(posts: DataFrame, lexicon: Lexicon, top: int = 3) -> DataFr
     language, times the term's popularity within the category. Candidates are ranked inside the
     author's row, so no table of authors by terms is ever formed.
     """
-    mentions = distinct_posts(match_terms(authored(posts), lexicon), "user_id", "position", *ENTRY)
+    found = find_terms(authored(posts), lexicon)
+    mentions = distinct_posts(found, "user_id", "lang", "term", "position").join(
+        broadcast_if_small(lexicon.rows), ["lang", "term"]
+    )
     usage = materialize(mentions.groupBy("user_id", *ENTRY).count(), "term-usage")
     liking = f"""
         (nvl(by_category[entry.drink_type], 0) + {_PRIOR_MENTIONS} * entry.prior)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
 from siptally.operators.authors import authored
-from siptally.operators.matching import match_terms
+from siptally.operators.cube import count_volume
+from siptally.operators.matching import drink_posts
 from siptally.operators.posts import distinct_posts
 from siptally.sources.scratch import materialize, materialize_with
 
 
 def author_tastes(posts: DataFrame, lexicon: Lexicon, min_mentions: int = 3) -> DataFrame:
     """``mentions`` and ``taste``, a map of each category's fraction of them, per active author."""
+    unique = distinct_posts(drink_posts(authored(posts), lexicon), "user_id", "mentions")
     return (
-        distinct_posts(match_terms(authored(posts), lexicon), "user_id", "position", "drink_type")
-        .groupBy("user_id", "drink_type")
-        .count()
+        count_volume(unique, ["user_id"])
         .groupBy("user_id")
         .agg(
             F.expr("sum(count) AS mentions"),
@@ -58,6 +58,7 @@ def taste_segments(
     )
     squares = "zip_with(point, centre, (x, mean) -> pow(x - mean, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    members = assigned.join(centres, "segment").selectExpr("user_id", "mentions", "segment", distance)
-    mean_taste = F.map_from_arrays(axes, "centre").alias("mean_taste")
-    return members, centres.select("segment", "authors", mean_taste)
+    return (
+        assigned.join(centres, "segment").selectExpr("user_id", "mentions", "segment", distance),
+        centres.select("segment", "authors", F.map_from_arrays(axes, "centre").alias("mean_taste")),
+    )

@@ -76,14 +76,14 @@ def predict_zones(training: DataFrame, authors: DataFrame) -> DataFrame:
             (total, h) -> total + h.n * rhythm[pmod(h.hour + zone, {HOURS_PER_DAY})]
         ))
     """
-    neighbours = "nvl(get(odds, i - 1), 0) + nvl(get(odds, i + 1), 0)"
+    near = f"{_NEAR_MISS}D * (nvl(get(odds, i - 1), 0) + nvl(get(odds, i + 1), 0))"
     return (
         authors.join(materialize(zones_by_language, "zones"), "lang", "left")
         .withColumn("rhythm", F.lit(_log_rhythm(labelled)))
         .withColumn("log_odds", F.expr(log_odds))
         .withColumn("best", F.array_repeat(F.array_max("log_odds"), len(ZONES)))
         .withColumn("odds", F.expr("zip_with(log_odds, best, (x, top) -> exp(x - top))"))
-        .withColumn("gain", F.expr(f"transform(odds, (x, i) -> x + {_NEAR_MISS}D * ({neighbours}))"))
+        .withColumn("gain", F.expr(f"transform(odds, (x, i) -> x + {near})"))
         .selectExpr(
             *authors.columns,
             f"int(array_position(gain, array_max(gain))) - 1 + {ZONES[0]} AS predicted",

@@ -2,9 +2,138 @@
 
 A short post is about one thing, so each language is modelled as a mixture of word distributions
 with one topic per post (Nigam, McCallum, Thrun and Mitchell, "Text classification from labeled and
-unlabeled documents using EM", 2000). All languages are fitted in the same passes over the data.
+unlabeled documents using EM", 2000). All languages are fitted in the same passes over the posts.
+
+Posts are described by features of three kinds: each ``word`` they hold; ``post``, which all posts
+of a language have and which carries the size of each topic; and each ``category`` they mention,
+which is counted but has no say in the topics.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siptally.lexicon import Lexicon
+from siptally.operators.matching import drink_posts, with_unlisted_words
+from siptally.operators.ordering import top_ranked
+from siptally.operators.posts import distinct_posts
+from siptally.sources.scratch import materialize
+
+# The size of the model, which every task receives. Languages share it in equal parts.
+MAX_FEATURES = 20_000
+
+_MIN_POSTS = 3
+_STOP_WORD_SHARE = 0.2
+_SMOOTHING = 0.5
+
+
+def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per post and feature, which is a ``lang``, ``kind`` and ``name``."""
+    unique = distinct_posts(drink_posts(posts, lexicon), "lang", "text", "mentions")
+    described = with_unlisted_words(unique, lexicon).drop("text")
+    kinds = "'post', array(''), 'category', array_distinct(mentions), 'word', unlisted_words"
+    return (
+        materialize(described, "drink-posts")
+        .selectExpr("post_id", "lang", f"explode(map({kinds})) AS (kind, names)")
+        .selectExpr("post_id", "lang", "kind", "explode(names) AS name")
+    )
+
+
+def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
+    """The model's features, numbered by ``feature``: common words, but no stop words."""
+    counts = occurrences.groupBy("lang", "kind", "name").count()
+    sizes = counts.where("kind = 'post'").selectExpr("lang", "count AS posts")
+    useful = counts.join(materialize(sizes, "languages"), "lang").where(
+        f"kind != 'word' OR count BETWEEN {_MIN_POSTS} AND {_STOP_WORD_SHARE} * posts"
+    )
+    ranked = top_ranked(useful, ["lang"], ["kind", F.desc("count"), "name"], MAX_FEATURES)
+    chosen = ranked.orderBy("rank", "lang").limit(MAX_FEATURES).select("lang", "kind", "name")
+    return chosen.toArrow().to_pandas().rename_axis("feature").reset_index()
+
+
+def _expected_counts(documents: DataFrame, log_weights: np.ndarray) -> DataFrame:
+    """For each ``feature``, how many of its posts each topic accounts for under ``log_weights``."""
+    model = documents.sparkSession.sparkContext.broadcast(log_weights)
+    topics = [f"topic_{number}" for number in range(log_weights.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = model.value
+        totals = np.zeros_like(weights)
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy()
+            owners = batch["features"].value_parent_indices().to_numpy()
+            scores = np.stack([np.bincount(owners, topic[features]) for topic in weights.T])
+            odds = np.exp(scores - scores.max(axis=0))
+            for number, membership in enumerate(odds / odds.sum(axis=0)):
+                totals[:, number] += np.bincount(features, membership[owners], len(totals))
+        seen = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([seen, *totals[seen].T], names=["feature", *topics])
+
+    schema = ", ".join(["feature bigint", *(f"{topic} double" for topic in topics)])
+    sums = F.array(*(F.sum(topic) for topic in topics)).alias("counts")
+    return documents.mapInArrow(count, schema).groupBy("feature").agg(sums)
+
+
+def _log_weights(features: pd.DataFrame, expected: DataFrame) -> np.ndarray:
+    """The weights that best explain the ``expected`` counts."""
+    rows = expected.toArrow().sort_by("feature")["counts"].to_numpy()
+    counts = pd.DataFrame(np.stack(rows) + _SMOOTHING)
+    totals = counts.groupby([features["lang"], features["kind"]]).transform("sum")
+    weights = np.log(counts / totals.where(features["kind"] == "word", 1))
+    return weights.where(features["kind"] != "category", 0).to_numpy()
+
+
+def talk_topics(
+    posts: DataFrame,
+    lexicon: Lexicon,
+    topics: int = 6,
+    iterations: int = 15,
+    top_words: int = 8,
+    seed: int = 0,
+) -> DataFrame:
+    """One row per language, ``topic`` and category.
+
+    ``words`` are the unlisted words that best tell the topic from the others. ``posts`` is how many
+    of the category's posts the topic accounts for, and ``share`` their fraction of all of them.
+    """
+    spark = posts.sparkSession
+    occurrences = _occurrences(posts, lexicon)
+    features = _choose_features(occurrences)
+    numbered = spark.createDataFrame(
+        pa.Table.from_pandas(features), "feature bigint, lang string, kind string, name string"
+    )
+    documents = materialize(
+        occurrences.join(F.broadcast(numbered), ["lang", "kind", "name"])
+        .groupBy("post_id")
+        .agg(F.expr("collect_list(feature) AS features"))
+        .select("features"),
+        "documents",
+    )
+
+    start = np.random.default_rng(seed).normal(scale=0.3, size=(len(features), topics))
+    expected = _expected_counts(documents, start * (features[["kind"]] == "word").to_numpy())
+    for _ in range(iterations if len(features) else 0):
+        expected = _expected_counts(documents, _log_weights(features, expected))
+    fitted = materialize(expected.join(numbered, "feature"), "topics")
+    return _describe(fitted.selectExpr("*", "posexplode(counts) AS (topic, posts)"), top_words)
+
 
-def talk_topics(posts, lexicon):
-    raise NotImplementedError
+def _describe(fitted: DataFrame, top_words: int) -> DataFrame:
+    shares = fitted.withColumn("share", F.expr("posts / aggregate(counts, 0D, (a, b) -> a + b)"))
+    topic_share = "max(if(kind = 'post', share, 0)) OVER (PARTITION BY lang, topic)"
+    words = (
+        shares.withColumn("telling", F.expr(f"posts * ln(try_divide(share, {topic_share}))"))
+        .where("kind = 'word'")
+        .transform(top_ranked, ["lang", "topic"], [F.desc("telling"), "name"], top_words)
+        .groupBy("lang", "topic")
+        .agg(F.expr("listagg(name, ' ') WITHIN GROUP (ORDER BY rank) AS words"))
+    )
+    return (
+        shares.where("kind = 'category'")
+        .join(words, ["lang", "topic"], "left")
+        .selectExpr("lang", "topic", "words", "name AS drink_type", "posts", "share")
+    )

@@ -11,59 +11,77 @@ from pyspark.sql import functions as F
 
 from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
+from siptally.operators.cube import sum_counts
+from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import explode_tokens
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import filter_lexicon_languages
 from siptally.sources.scratch import materialize
 
+_CATEGORY = ["lang", "drink_type"]
 
-def word_vectors(posts: DataFrame, window: int = 5, min_pairs: int = 2) -> DataFrame:
-    """Sparse vectors as rows of ``lang``, ``word``, ``context`` and ``weight``.
 
-    A context is a word at most ``window`` places away, at least ``min_pairs`` times. Each distinct
-    text counts once, so that copies and templates do not pass for usage.
-    """
+def _neighbour_counts(posts: DataFrame, window: int, min_pairs: int) -> DataFrame:
+    """How often each ``word`` stands within ``window`` places of a ``context`` word."""
     texts = posts.select("lang", "text").distinct().withColumn("words", word_tokens("text"))
-    pairs = materialize(
+    unordered = (
         explode_tokens(texts)
         .withColumn("other", F.expr(f"explode(slice(words, position + 1, {window:d}))"))
         .where("term != other")
         .groupBy("lang", F.expr("least(term, other) AS a"), F.expr("greatest(term, other) AS b"))
         .count()
-        .where(f"count >= {min_pairs:d}"),
-        "word-pairs",
-    ).selectExpr("lang", "stack(2, a, b, b, a) AS (word, context)", "count")
-    totals = materialize(pairs.groupBy("lang", "word").agg(F.expr("sum(count) total")), "words")
-    language_totals = totals.groupBy("lang").agg(F.expr("sum(total) AS language_total"))
-    chances = totals.join(materialize(language_totals, "languages"), "lang").selectExpr(
+        .where(f"count >= {min_pairs:d}")
+    )
+    both_ways = "stack(2, a, b, b, a) AS (word, context)"
+    return materialize(unordered, "word-pairs").selectExpr("lang", both_ways, "count")
+
+
+def word_vectors(posts: DataFrame, window: int = 5, min_pairs: int = 2) -> DataFrame:
+    """Sparse vectors as rows of ``lang``, ``word``, ``context`` and ``weight``.
+
+    Each distinct text counts once, so that copies and templates do not pass for usage. The count
+    expected by chance is raised by one, which keeps rare words from looking meaningful.
+    """
+    pairs = _neighbour_counts(posts, window, min_pairs)
+    words = materialize(sum_counts(pairs, ["lang", "word"], "total"), "words")
+    languages = words.groupBy("lang").agg(F.expr("sum(total) AS language_total"))
+    chances = words.join(broadcast_if_small(languages), "lang").selectExpr(
         "lang", "word AS context", "total / language_total AS chance"
     )
     return (
         pairs.join(chances, ["lang", "context"])
-        .join(totals, ["lang", "word"])
+        .join(words, ["lang", "word"])
         .selectExpr("lang", "word", "context", "ln(count / (total * chance + 1)) AS weight")
         .where("weight > 0")
     )
 
 
-def suggest_terms(posts: DataFrame, lexicon: Lexicon, top: int = 10) -> DataFrame:
-    """The ``top`` unlisted words closest to each language's categories, by cosine ``similarity``.
+def _category_vectors(vectors: DataFrame, terms: DataFrame) -> DataFrame:
+    """The sum of each category's term vectors, scaled to length 1, in column ``pull``."""
+    sums = (
+        vectors.join(terms, ["lang", "word"])
+        .groupBy(*_CATEGORY, "context")
+        .agg(F.expr("sum(weight) AS pull"))
+    )
+    lengths = sums.groupBy(*_CATEGORY).agg(F.expr("sqrt(sum(pull * pull)) AS length"))
+    return sums.join(lengths, _CATEGORY).selectExpr(*_CATEGORY, "context", "pull / length AS pull")
 
-    A category's vector is the sum of those of its terms.
-    """
+
+def suggest_terms(posts: DataFrame, lexicon: Lexicon, top: int = 10) -> DataFrame:
+    """The ``top`` unlisted words closest to each language's categories, by cosine similarity."""
     vectors = materialize(word_vectors(filter_lexicon_languages(posts, lexicon)), "word-vectors")
     terms = lexicon.entries.withColumnRenamed("term", "word")
-    category = ["lang", "drink_type"]
-    sums = vectors.join(terms, ["lang", "word"]).groupBy(*category, "context").agg(F.expr("sum(weight) AS pull"))
-    axes = materialize(top_ranked(sums, category, [F.desc("pull"), "context"], 100).selectExpr(
-        *category, "context", "pull / sqrt(sum(pull * pull) OVER (PARTITION BY lang, drink_type)) AS pull"), "categories")
-    norms = vectors.groupBy("lang", "word").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    similar = (
-        vectors.join(axes, ["lang", "context"])
-        .groupBy(*category, "word")
-        .agg(F.expr("sum(weight * pull) AS dot"))
-        .join(norms, ["lang", "word"])
+    categories = materialize(_category_vectors(vectors, terms), "category-vectors")
+    unlisted = (
+        vectors.groupBy("lang", "word")
+        .agg(F.expr("sqrt(sum(weight * weight)) AS length"))
         .join(terms, ["lang", "word"], "left_anti")
-        .selectExpr(*category, "word", "dot / norm AS similarity")
     )
-    return top_ranked(similar, category, [F.desc("similarity"), "word"], top)
+    similar = (
+        vectors.join(categories, ["lang", "context"])
+        .groupBy(*_CATEGORY, "word")
+        .agg(F.expr("sum(weight * pull) AS product"))
+        .join(unlisted, ["lang", "word"])
+        .selectExpr(*_CATEGORY, "word", "product / length AS similarity")
+    )
+    return top_ranked(similar, _CATEGORY, [F.desc("similarity"), "word"], top)

@@ -48,25 +48,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _json_types(fields: str) -> Column:
-    """The JSON type of each value of a map of raw values whose strings start with a space."""
-    return F.expr(
-        f"""
-        transform(map_values({fields}), value -> CASE nvl(left(value, 1), 'n')
-            WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN 'f' THEN 'boolean'
-            WHEN 't' THEN 'boolean' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
-        END)
-        """
-    )
+def _type_marks(fields: str) -> Column:
+    """One character per value of a map of raw JSON values: its first, with all numbers alike."""
+    initials = f"array_join(transform(map_values({fields}), value -> substr(value, 1, 1)), '', 'n')"
+    return F.translate(F.expr(initials), "-123456789f", "0000000000t")
 
 
-def _last_fields(names: str, types: str, prefix: str) -> Column:
-    """Paths and types from parallel arrays, keeping the last of the fields that share a name."""
+def _last_fields(names: str, marks: str, prefix: str) -> Column:
+    """Paths and types of an object's fields; of those that share a name the last one counts."""
     return F.expr(
         f"""
         nvl(transform({names}, name -> struct(
             '{prefix}' || replace(substr(name, 2), '" ', '"') AS path,
-            element_at({types}, -CAST(array_position(reverse({names}), name) AS int)) AS json_type
+            CASE substr({marks}, -int(array_position(reverse({names}), name)), 1)
+                WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
+                WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
+            END AS json_type
         )), array())
         """
     )
@@ -90,14 +87,14 @@ def field_profile(lines: DataFrame) -> DataFrame:
         .groupBy(
             "file_name",
             F.map_keys("record").alias("names"),
-            _json_types("record").alias("types"),
+            _type_marks("record").alias("marks"),
             F.map_keys("user").alias("user_names"),
-            _json_types("user").alias("user_types"),
+            _type_marks("user").alias("user_marks"),
         )
         .count()
     )
     fields = F.array_union(
-        _last_fields("names", "types", ""), _last_fields("user_names", "user_types", "user.")
+        _last_fields("names", "marks", ""), _last_fields("user_names", "user_marks", "user.")
     )
     return (
         shapes.select("file_name", "count", F.inline(fields))
@@ -119,11 +116,14 @@ def audit_files(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """
     name = rf"\A\Q{LOG_PREFIX}\E(\d{{4}}-\d\d-\d\d)\Q{LOG_SUFFIX}\E\z"
     dated = lines.withColumn("day", F.regexp_extract("file_name", name, 1).try_cast("date"))
-    parsed = parse_lines(dated.where(F.col("day").between(first_day, last_day)), "created_at string")
-    texts = parsed.groupBy("day", F.expr("if(is_object, unhex(sha2(line, 256)), NULL) digest")).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(line_id) AS first_id"),
-        F.count_if(F.to_date(created_time("created_at")) < F.col("day")).alias("late"),
+    texts = (
+        parse_lines(dated.where(F.col("day").between(first_day, last_day)), "created_at string")
+        .groupBy("day", F.expr("if(is_object, unhex(sha2(line, 256)), NULL) AS digest"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("min(line_id) AS first_id"),
+            F.count_if(F.to_date(created_time("created_at")) < F.col("day")).alias("late"),
+        )
     )
     counts = (
         texts.selectExpr("*", "if(first_id = min(first_id) OVER (PARTITION BY digest), 1, 0) fresh")

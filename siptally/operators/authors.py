@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import count_volume, filter_matched_cells
-from siptally.operators.matching import drink_posts, tag_mentions
+from siptally.operators.matching import drink_posts, single_category_posts, tag_mentions
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import distinct_posts, filter_lexicon_languages, timed_posts
 from siptally.operators.sequences import with_previous
@@ -94,13 +94,12 @@ def author_profiles(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def drink_switching(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Transitions between the categories of each author's consecutive single-category posts."""
-    single = tag_mentions(authored(posts), lexicon).where("size(array_distinct(mentions)) = 1")
-    labelled = timed_posts(single).withColumn("to_type", F.expr("mentions[0]"))
-    steps = distinct_posts(labelled, "user_id", "created_ts", "to_type")
+    timed = timed_posts(single_category_posts(authored(posts), lexicon))
+    steps = distinct_posts(timed, "user_id", "created_ts", "drink_type")
     return (
-        with_previous(steps, "user_id", ["created_ts", "post_id"], "to_type")
+        with_previous(steps, "user_id", ["created_ts", "post_id"], "drink_type")
         .where("previous IS NOT NULL")
-        .groupBy(F.expr("previous AS from_type"), "to_type")
+        .groupBy(F.expr("previous AS from_type"), F.expr("drink_type AS to_type"))
         .agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT user_id) AS authors"))
         .selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_type) probability")
     )
@@ -117,4 +116,5 @@ def category_hashtags(posts: DataFrame, lexicon: Lexicon, top: int = 5) -> DataF
         .groupBy("lang", "drink_type", "tag")
         .agg(F.expr("count(DISTINCT user_id) AS authors"), F.expr("count(*) AS posts"))
     )
-    return top_ranked(uses, ["lang", "drink_type"], [F.desc("authors"), F.desc("posts"), "tag"], top)
+    order = [F.desc("authors"), F.desc("posts"), "tag"]
+    return top_ranked(uses, ["lang", "drink_type"], order, top)

@@ -27,21 +27,24 @@ from siptally.operators.posts import (
     project_posts,
     timed_posts,
 )
+from siptally.sources.scratch import materialize
 
 CELL_KEYS = ("lang", "utc_offset", "hour")
 CUBE_SCHEMA = "drink_type string, lang string, utc_offset int, hour string, count bigint"
 
 
+def _kept_by(profile: Profile, rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    if profile.require_offset:
+        rows = filter_known_offset(rows)
+    if profile.languages is None:
+        return filter_lexicon_languages(rows, lexicon)
+    return filter_languages(rows, profile.languages)
+
+
 def tag_posts(posts: DataFrame, lexicon: Lexicon, profile: Profile = FULL) -> DataFrame:
     """The posts that ``profile`` keeps, prepared and tagged with their ``mentions``."""
-    kept = project_posts(posts)
-    if profile.languages is None:
-        kept = filter_lexicon_languages(kept, lexicon)
-    else:
-        kept = filter_languages(kept, profile.languages)
-    if profile.require_offset:
-        kept = filter_known_offset(kept)
-    return tag_mentions(prepare_posts(kept, profile.separator), profile.restrict(lexicon))
+    kept = _kept_by(profile, project_posts(posts), lexicon)
+    return tag_mentions(prepare_posts(kept), profile.restrict(lexicon))
 
 
 def count_volume(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,19 +92,26 @@ def compare_profiles(posts: DataFrame, lexicon: Lexicon, profiles: Sequence[Prof
 
     ``volume`` is null for a profile that does not count the posts without mentions.
     """
+    measures = []
+    for number, profile in enumerate(profiles):
+        n = F.size(reduce(F.array_remove, profile.excluded_categories, F.col("mentions")))
+        measures += [F.count_if(n > 0).alias(f"matched_{number}"), F.sum(n).alias(f"n_{number}")]
+    # One pass counts for all profiles. Each then picks its posts by language and offset.
+    tagged = tag_mentions(project_posts(posts), lexicon)
+    sums = tagged.groupBy("lang", "utc_offset").agg(F.expr("count(*) AS posts"), *measures)
+    sums = materialize(sums, "profile-sums")
     totals = [
-        tag_posts(posts, lexicon, profile)
-        .selectExpr("size(mentions) AS n")
+        _kept_by(profile, sums, lexicon)
         .agg(
             F.lit(profile.name).alias("profile"),
-            F.expr("count(*) AS posts_kept"),
-            F.expr("count_if(n > 0) AS posts_matched"),
-            sum_or_zero("n").alias("mentions"),
-            F.when(F.lit(profile.keep_unmatched), sum_or_zero(F.expr("greatest(n, 1)"))).alias(
-                "volume"
-            ),
+            sum_or_zero("posts").alias("posts_kept"),
+            sum_or_zero(f"matched_{number}").alias("posts_matched"),
+            sum_or_zero(f"n_{number}").alias("mentions"),
+        )
+        .selectExpr(
+            "*", f"if({profile.keep_unmatched}, mentions + posts_kept - posts_matched, NULL) volume"
         )
-        for profile in profiles
+        for number, profile in enumerate(profiles)
     ]
     return reduce(DataFrame.unionByName, totals)
 

@@ -3,13 +3,17 @@
 Any number of dictionaries is matched in one pass over the posts, by joining on the tokens.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.functions.numbers import ratio
-from siptally.functions.text import phrase_words
+from siptally.functions.text import phrase_words, tokenize
+from siptally.operators.cube import sum_counts
 from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import explode_tokens
+from siptally.operators.shares import category_share
+
+# No token and no clean term holds a space.
+_END_OF_POST = " "
 
 
 def with_rejection_reason(terms: DataFrame) -> DataFrame:
@@ -31,50 +35,31 @@ def clean_entries(terms: DataFrame) -> DataFrame:
     return accepted.selectExpr("dict_name", "lang", "category", "lower(trim(term)) term").distinct()
 
 
-def _hits_by_post(hits: DataFrame, payload: Column) -> DataFrame:
-    """Regroup token hits into one row per post: its distinct ``hits`` and its ``copies``.
+def dictionary_cube(posts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Counts per ``dict_name``, ``lang`` and ``category`` of clean ``entries``.
 
-    Every delivery of a post repeats the same hits, so the set is no larger than one text.
+    The null category counts the posts in which that dictionary finds nothing.
     """
-    return (
-        hits.groupBy("post_id", "lang")
-        .agg(F.collect_set(F.struct("position", payload)).alias("hits"), F.expr("count(*) AS seen"))
-        .selectExpr("lang", "hits", "seen DIV size(hits) AS copies")
+    keys = ["dict_name", "lang"]
+    # Every post ends in a token that all dictionaries of its language list without a category.
+    ends = entries.select(*keys).distinct().withColumn("term", F.lit(_END_OF_POST))
+    lookup = broadcast_if_small(entries.unionByName(ends, allowMissingColumns=True))
+    words = F.array_append(F.nvl(tokenize("text"), F.array()), _END_OF_POST)
+    groups = (
+        explode_tokens(posts.withColumn("words", words))
+        .join(lookup, ["lang", "term"])
+        .groupingSets([[*keys, "category"], [*keys, "post_id"]], *keys, "category", "post_id")
+        .agg(F.expr("count(*) AS count"), F.expr("count(category) AS mentions"))
     )
+    unmatched = "post_id IS NOT NULL AND mentions = 0"
+    return sum_counts(groups.where(f"category IS NOT NULL OR {unmatched}"), [*keys, "category"])
 
 
 def dictionary_share(posts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The language share report for each dictionary of clean ``entries``.
-
-    Each dictionary has its own volume: the language's posts plus, for every post, its mentions
-    beyond the first.
-    """
-    labels = entries.groupBy("lang", "term").agg(
-        F.expr("sort_array(collect_list(struct(dict_name, category))) AS labels")
-    )
-    hits = explode_tokens(posts).join(broadcast_if_small(labels), ["lang", "term"])
-    counts = (
-        _hits_by_post(hits, F.col("labels"))
-        .selectExpr("lang", "copies", "flatten(hits.labels) AS labels")
-        .selectExpr("lang", "copies", "labels.dict_name AS names", "posexplode(labels) AS (i, label)")
-        .groupBy("label.dict_name", "lang", "label.category")
-        .agg(
-            F.expr("sum(copies) AS count"),
-            F.expr("sum(if(array_position(names, label.dict_name) <= i, copies, 0)) AS extra"),
-        )
-    )
-    language_posts = posts.groupBy("lang").agg(F.expr("count(*) AS posts"))
-    return (
-        counts.join(language_posts, "lang")
-        .selectExpr(
-            "dict_name",
-            "lang",
-            "category",
-            "count",
-            "posts + sum(extra) OVER (PARTITION BY dict_name, lang) AS num",
-        )
-        .withColumn("percentage", ratio("count", "num"))
-    )
+    """The language share report for each dictionary, against that dictionary's own volume."""
+    cube = dictionary_cube(posts, entries).withColumnRenamed("category", "drink_type")
+    shares = category_share(cube, ["dict_name", "lang"])
+    return shares.withColumnsRenamed({"drink_type": "category", "volume": "num"})
 
 
 def phrase_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -97,14 +82,12 @@ def phrase_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("phrase", F.expr("array_join(slice(words, position, length), ' ')"))
         .join(broadcast_if_small(phrases.select("lang", "phrase")), ["lang", "phrase"], "left_semi")
     )
+    # Every delivery of a post repeats its hits, so the hits at any one position count its rows.
     counts = (
-        _hits_by_post(hits, F.col("phrase"))
-        .selectExpr("lang", "copies", "hits.phrase AS found", "posexplode(hits.phrase) (i, phrase)")
+        hits.groupBy("lang", "phrase", "post_id")
+        .agg(F.expr("count(*) AS hits"), F.expr("size(collect_set(position)) AS positions"))
         .groupBy("lang", "phrase")
-        .agg(
-            F.expr("sum(copies) AS mentions"),
-            F.expr("sum(if(array_position(found, phrase) > i, copies, 0)) AS posts"),
-        )
+        .agg(F.expr("sum(hits) AS mentions"), F.expr("sum(hits DIV positions) AS posts"))
     )
     entry = ["dict_name", "lang", "category", "phrase"]
     counted = phrases.select(*entry).distinct().join(counts, ["lang", "phrase"])

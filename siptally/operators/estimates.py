@@ -76,7 +76,7 @@ def frequent_tokens(posts: DataFrame, lexicon: Lexicon, min_share: float = 0.002
     Every token with at least ``min_share`` of the language's ``total`` is reported, and none with
     less than half of that.
     """
-    # The sketch errs by less than 3 / tracked of the total: a fraction of the margin to either side.
+    # The sketch errs by under 3 / tracked of the total, which is within the margin on either side.
     threshold, tracked = 0.75 * min_share, math.ceil(20 / min_share)
     top = f"approx_top_k(term, {math.ceil(2 / min_share)}, {tracked}) AS top"
     listed = lexicon.entries.selectExpr("lang", "term AS token", "true AS is_term").distinct()

@@ -6,7 +6,7 @@ those few rows only.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import HOURS_PER_DAY
@@ -134,11 +134,12 @@ def language_category_association(cube: DataFrame) -> DataFrame:
 
     ``residual`` is Pearson's, so the squares add up to the chi-square statistic.
     """
+    of_category = "double(sum(mentions) OVER (PARTITION BY drink_type))"
     table = fill_categories(filter_matched_cells(cube), ["lang"]).selectExpr(
         "lang",
         "drink_type",
         "mentions AS observed",
-        "volume * (sum(mentions) OVER (PARTITION BY drink_type) / sum(mentions) OVER ()) expected",
+        f"volume * {of_category} / sum(mentions) OVER () AS expected",
     )
     return table.selectExpr(
         "*", "observed / expected AS lift", "(observed - expected) / sqrt(expected) AS residual"
@@ -156,7 +157,7 @@ def hour_effects(cube: DataFrame, iterations: int = 20) -> DataFrame:
         return np.divide(totals, exposure, out=np.zeros(len(totals)), where=exposure > 0)
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        matrix = cells.set_index(["lang", "true_hour"])[["mentions", "volume"]].unstack(fill_value=0)
+        matrix = cells.pivot_table(["mentions", "volume"], "lang", "true_hour", "sum", fill_value=0)
         mentions, volume = matrix["mentions"].to_numpy(), matrix["volume"].to_numpy(float)
         hour_factors = np.ones(volume.shape[1])
         for _ in range(iterations):

@@ -17,13 +17,13 @@ def sample_matches(posts: DataFrame, lexicon: Lexicon, size: int = 20, seed: int
     The posts with the smallest seeded hashes are drawn, so the sample does not depend on row order
     or partitioning. Texts are fetched for the drawn posts only.
     """
-    matches = distinct_posts(match_terms(posts, lexicon), *ENTRY)
+    matches = materialize(distinct_posts(match_terms(posts, lexicon), *ENTRY), "matches")
     lot = F.xxhash64(F.lit(seed), *ENTRY, "post_id")
     populations = matches.groupBy(*ENTRY).agg(F.expr("count(*) AS population"))
-    drawn = top_ranked(matches, ENTRY, [lot, "post_id"], size, "slot").join(populations, list(ENTRY))
+    drawn = top_ranked(matches, ENTRY, [lot, "post_id"], size, "slot")
     return (
         posts.select("post_id", "text")
-        .join(materialize(drawn, "sample"), "post_id")
+        .join(materialize(drawn.join(populations, list(ENTRY)), "sample"), "post_id")
         .select(*ENTRY, "slot", "population", "post_id", "text")
         .distinct()
     )

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from siptally.functions.text import fold_accents, word_tokens
 from siptally.lexicon import ENTRY, Lexicon
 from siptally.operators.joins import broadcast_if_small
-from siptally.operators.matching import count_terms, explode_tokens, match_terms
+from siptally.operators.matching import count_terms, explode_tokens, find_terms
 from siptally.operators.posts import filter_lexicon_languages
 
 
 def lexicon_coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Mentions, distinct posts and authors of every entry, and its ``share`` of its category."""
     usage = (
-        match_terms(posts, lexicon)
-        .groupBy(*ENTRY)
+        find_terms(posts, lexicon)
+        .groupBy("lang", "term")
         .agg(
             F.expr("count(*) AS mentions"),
             F.expr("count(DISTINCT post_id) AS posts"),
@@ -22,7 +22,8 @@ def lexicon_coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         )
     )
     share = "try_divide(mentions, sum(mentions) OVER (PARTITION BY lang, drink_type)) AS share"
-    return lexicon.entries.join(usage, list(ENTRY), "left").fillna(0).selectExpr("*", share)
+    counted = lexicon.rows.join(usage, ["lang", "term"], "left").fillna(0)
+    return counted.selectExpr(*ENTRY, "mentions", "posts", "authors", share)
 
 
 def _vocabulary(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -37,25 +38,26 @@ def tokenizer_recall(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``strict_mentions`` splits at spaces, ``word_mentions`` at anything but letters, marks and
     numbers, and ``folded_mentions`` also ignores accents.
     """
-    group = ["lang", "drink_type"]
-    strict = match_terms(posts, lexicon).groupBy(*group).agg(F.expr("count(*) AS strict_mentions"))
     spellings = (
-        lexicon.entries.withColumn("folded", fold_accents("term"))
-        .groupBy(*group, "folded")
-        .agg(F.expr("collect_set(term) AS terms"))
+        lexicon.rows.withColumn("folded", fold_accents("term"))
+        .groupBy("lang", "drink_type", "folded")
+        .agg(F.expr("collect_list(term) AS terms"))
     )
-    words = _vocabulary(posts.withColumn("words", word_tokens("text")), lexicon)
-    lenient = (
-        words.withColumn("folded", fold_accents("word"))
+    # No word spans a space, so cutting up each distinct token is as good as cutting up the texts.
+    forms = F.posexplode(F.array_prepend(word_tokens("word"), F.col("word"))).alias("part", "form")
+    return (
+        _vocabulary(posts, lexicon)
+        .select("lang", "count", forms)
+        .withColumn("folded", fold_accents("form"))
         .join(spellings, ["lang", "folded"], "right")
-        .groupBy(*group)
+        .withColumn("exact", F.expr("count * (size(terms) - size(array_remove(terms, form)))"))
+        .groupBy("lang", "drink_type")
         .agg(
-            F.expr("sum(count) FILTER (WHERE array_contains(terms, word)) AS word_mentions"),
-            F.expr("sum(count) AS folded_mentions"),
+            F.expr("sum(if(part = 0, exact, 0)) AS strict_mentions"),
+            F.expr("sum(if(part > 0, exact, 0)) AS word_mentions"),
+            F.expr("sum(if(part > 0, count, 0)) AS folded_mentions"),
         )
     )
-    counts = lenient.join(strict, group, "left").fillna(0)
-    return counts.select(*group, "strict_mentions", "word_mentions", "folded_mentions")
 
 
 def _one_deletion_keys(word: str) -> Column:
@@ -94,10 +96,12 @@ def misspelt_candidates(posts: DataFrame, lexicon: Lexicon, min_length: int = 5)
 def borrowed_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Occurrences of words that the lexicon lists, but not under the language of the post."""
     any_language = F.lit("*")
-    pooled = lexicon.derive(lambda entries: entries.withColumn("lang", any_language))
+    pooled = lexicon.recode(lang=any_language)
     relabelled = posts.selectExpr("lang AS post_lang", "text").withColumn("lang", any_language)
     return (
-        count_terms(relabelled, pooled, ["post_lang", "term", "drink_type"])
-        .withColumnsRenamed({"post_lang": "lang", "mentions": "occurrences"})
-        .join(lexicon.entries, ["lang", "term"], "left_anti")
+        count_terms(relabelled, pooled, by="post_lang")
+        .withColumnRenamed("post_lang", "lang")
+        .join(lexicon.rows, ["lang", "term"], "left_anti")
+        .join(pooled.rows.drop("lang"), "term")
+        .select("lang", "term", "drink_type", "occurrences", "posts")
     )

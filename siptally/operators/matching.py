@@ -7,7 +7,6 @@ tokens that are no term at all, and only the few others are looked up in their l
 
 import json
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,12 @@ from siptally.functions.columns import sql_string
 from siptally.functions.labels import post_category_counts
 from siptally.lexicon import ENTRY, Lexicon
 from siptally.operators.joins import broadcast_if_small
-from siptally.operators.posts import with_words
+from siptally.operators.posts import (
+    filter_languages,
+    filter_lexicon_languages,
+    with_required,
+    with_words,
+)
 from siptally.sources.scratch import materialize
 
 
@@ -35,7 +39,8 @@ def _is_term_sql(lexicon: Lexicon, word: str) -> str:
     return f"{word} IN ({', '.join(map(sql_string, terms))})" if terms else "false"
 
 
-def _mentions_sql(lexicon: Lexicon, dictionary: str) -> str:
+def _mentions_sql(lexicon: Lexicon) -> str:
+    dictionary = _dictionary_sql(lexicon)
     terms = f"filter(words, word -> {_is_term_sql(lexicon, 'word')})"
     categories = f"transform({terms}, word -> coalesce({dictionary}[word], array()))"
     return f"coalesce(flatten({categories}), array())"
@@ -53,17 +58,19 @@ def explode_tokens(posts: DataFrame) -> DataFrame:
     return tokens.where("term IS NOT NULL").withColumn("position", F.expr("position + 1"))
 
 
+def _look_up(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The tokens that any language lists, with their ``categories`` in the post's own, or null."""
+    tokens = explode_tokens(filter_languages(posts, lexicon.inline))
+    candidates = attach_lexicon(tokens.where(_is_term_sql(lexicon, "term")), lexicon)
+    return candidates.withColumn("categories", F.expr("dictionary[term]")).drop("dictionary")
+
+
 def match_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per mention, with its ``position``, ``term`` and ``drink_type``."""
-    tokens = explode_tokens(posts)
     if lexicon.inline is None:
-        joined = tokens.join(broadcast_if_small(lexicon.entries), ["lang", "term"])
-        return joined.select(*tokens.columns, "drink_type")
-    return (
-        attach_lexicon(tokens.where(_is_term_sql(lexicon, "term")), lexicon)
-        .withColumn("drink_type", F.expr("explode(dictionary[term])"))
-        .drop("dictionary")
-    )
+        return explode_tokens(posts).join(broadcast_if_small(lexicon.rows), ["lang", "term"])
+    found = _look_up(posts, lexicon)
+    return found.withColumn("drink_type", F.explode("categories")).drop("categories")
 
 
 def tag_mentions(posts: DataFrame, lexicon: Lexicon, name: str = "mentions") -> DataFrame:
@@ -74,11 +81,7 @@ def tag_mentions(posts: DataFrame, lexicon: Lexicon, name: str = "mentions") ->
     posts = with_words(posts)
     if lexicon.inline is None and not posts.isStreaming:
         return _tag_by_join(posts, lexicon, name)
-    return (
-        attach_lexicon(posts, lexicon)
-        .withColumn(name, F.expr(_mentions_sql(lexicon, "dictionary")))
-        .drop("dictionary")
-    )
+    return posts.withColumn(name, F.expr(_mentions_sql(lexicon)))
 
 
 def _tag_by_join(posts: DataFrame, lexicon: Lexicon, name: str) -> DataFrame:
@@ -97,7 +100,7 @@ def _tag_by_join(posts: DataFrame, lexicon: Lexicon, name: str) -> DataFrame:
 
 def with_unlisted_words(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``unlisted_words``: the distinct non-empty tokens that are no term of the language."""
-    terms = lexicon.derive(lambda entries: entries.withColumn("drink_type", F.col("term")))
+    terms = lexicon.recode(drink_type=F.col("term"))
     unlisted = "array_except(array_remove(words, ''), listed) AS unlisted_words"
     return tag_mentions(posts, terms, "listed").select(*posts.columns, F.expr(unlisted))
 
@@ -109,7 +112,14 @@ def filter_matched_posts(tagged: DataFrame) -> DataFrame:
 
 def drink_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The posts that mention anything, with their ``mentions``."""
-    return filter_matched_posts(tag_mentions(posts, lexicon))
+    return filter_matched_posts(tag_mentions(filter_lexicon_languages(posts, lexicon), lexicon))
+
+
+def single_category_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The posts whose mentions all belong to one category, with that ``drink_type``."""
+    only = F.expr("if(size(array_distinct(mentions)) = 1, mentions[0], NULL)")
+    tagged = tag_mentions(filter_lexicon_languages(posts, lexicon), lexicon)
+    return with_required(tagged, "drink_type", only)
 
 
 def explode_mentions(tagged: DataFrame) -> DataFrame:
@@ -123,25 +133,34 @@ def explode_category_counts(tagged: DataFrame) -> DataFrame:
     return tagged.select("*", counts).drop("mentions")
 
 
-def count_terms(posts: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ENTRY) -> DataFrame:
-    """Per ``keys``, which must include ``term``: its ``mentions`` and the ``posts`` rows with one.
+def find_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per token that is a ``term`` of the post's language, whatever its categories."""
+    if lexicon.inline is None:
+        terms = broadcast_if_small(lexicon.rows.select("lang", "term"))
+        return explode_tokens(posts).join(terms, ["lang", "term"], "left_semi")
+    return _look_up(posts, lexicon).where("categories IS NOT NULL").drop("categories")
+
+
+def count_terms(posts: DataFrame, lexicon: Lexicon, by: str = "lang") -> DataFrame:
+    """Per ``by`` and ``term``: its ``occurrences`` and the ``posts`` rows that have one.
 
     A row is counted at the first occurrence of the term in it, so no row has to be shuffled.
     """
     return (
-        match_terms(posts, lexicon)
-        .groupBy(*keys)
+        find_terms(posts, lexicon)
+        .groupBy(by, "term")
         .agg(
-            F.expr("count(*) AS mentions"),
+            F.expr("count(*) AS occurrences"),
             F.expr("count_if(position = array_position(words, term)) AS posts"),
         )
     )
 
 
 def count_entries(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``count_terms`` for every entry of the lexicon, with zeros for those that never match."""
-    counted = lexicon.entries.join(count_terms(posts, lexicon), list(ENTRY), "left")
-    return counted.fillna(0, ["mentions", "posts"])
+    """Every entry's ``mentions`` and the ``posts`` rows with one; zeros if it never matches."""
+    counts = count_terms(posts, lexicon).withColumnRenamed("occurrences", "mentions")
+    counted = lexicon.entries.join(counts, ["lang", "term"], "left")
+    return counted.select(*ENTRY, "mentions", "posts").fillna(0)
 
 
 def register_matcher(spark: SparkSession, lexicon: Lexicon, name: str = "find_drinks") -> None:
@@ -156,7 +175,7 @@ def register_matcher(spark: SparkSession, lexicon: Lexicon, name: str = "find_dr
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(words ARRAY<STRING>, lang STRING)
         RETURNS MAP<STRING, INT>
         RETURN aggregate(
-            {_mentions_sql(lexicon, _dictionary_sql(lexicon))},
+            {_mentions_sql(lexicon)},
             CAST(map() AS MAP<STRING, INT>),
             (counts, category) -> map_zip_with(
                 counts, map(category, 1), (k, seen, added) -> zeroifnull(seen) + zeroifnull(added)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import created_time, local_hour, offset_hours, utc_hour
@@ -53,13 +53,19 @@ def filter_known_offset(rows: DataFrame) -> DataFrame:
     return rows.where("utc_offset IS NOT NULL")
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column and keep the rows where it is not null, computing it once per row.
+
+    Spark would push a plain filter down to the scan and evaluate ``value`` there a second time,
+    even below an aggregation. Exploding zero or one element has the same effect and stays put.
+    """
+    present = F.expr(f"explode(if({name} IS NULL, NULL, array({name})))")
+    return rows.withColumn(name, value).withColumn(name, present)
+
+
 def timed_posts(posts: DataFrame) -> DataFrame:
     """Keep the posts with a well-formed ``created_at`` and add it as ``created_ts``."""
-    # Exploding zero or one value filters like a predicate but parses each time only once.
-    present = F.expr("explode(if(created_ts IS NULL, NULL, array(created_ts)))")
-    return posts.withColumn("created_ts", created_time("created_at")).withColumn(
-        "created_ts", present
-    )
+    return with_required(posts, "created_ts", created_time("created_at"))
 
 
 def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import seconds
+from siptally.functions.labels import post_categories
 from siptally.sources.scratch import materialize
 
 SESSION_SCHEMA = """
@@ -43,33 +44,36 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -
     )
 
 
-def session_pieces(counts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sum timed per-post category counts by author and stretch of ``gap_seconds``, as sessions.
+def session_pieces(posts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sum timed, tagged posts by author and stretch of ``gap_seconds``, as small sessions.
 
     The posts of one stretch always share a session. Afterwards the calendar, not the number of
     posts, bounds how many rows an author has.
     """
-    return (
-        counts.groupBy("user_id", F.window("created_ts", f"{gap_seconds} seconds"))
-        .agg(
-            F.expr("min(created_ts) AS session_start"),
-            F.expr("max(created_ts) AS session_end"),
-            F.expr("count(DISTINCT post_id) AS posts"),
-            F.expr("sum(n) AS mentions"),
-            F.expr("collect_set(drink_type) AS drink_types"),
-        )
-        .drop("window")
+    singles = posts.select(
+        "user_id",
+        F.window("created_ts", f"{gap_seconds} seconds").alias("session"),
+        F.expr("created_ts AS session_start"),
+        F.expr("created_ts AS session_end"),
+        F.expr("1 AS posts"),
+        F.expr("size(mentions) AS mentions"),
+        post_categories("mentions").alias("drink_types"),
     )
+    return _combine(singles)
 
 
 def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     """Join each author's sessions that overlap or lie at most ``gap_seconds`` apart."""
     by_start = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("opens", F.col("session_start") > reached + seconds(gap_seconds))
+    return _combine(marked.withColumn("session", F.count_if("opens").over(by_start)))
+
+
+def _combine(sessions: DataFrame) -> DataFrame:
+    """Fold the rows of each author that have the same value of ``session`` into one."""
     return (
-        sessions.withColumn("opens", F.col("session_start") > reached + seconds(gap_seconds))
-        .withColumn("session", F.count_if("opens").over(by_start))
-        .groupBy("user_id", "session")
+        sessions.groupBy("user_id", "session")
         .agg(
             F.expr("min(session_start) AS session_start"),
             F.expr("max(session_end) AS session_end"),

@@ -65,7 +65,7 @@ def fill_categories(cube: DataFrame, keys: Sequence[str], within: Sequence[str]
         .groupBy(*keys)
         .agg(F.expr("sum(count) AS volume"), F.expr("first(seen) AS seen"), F.expr(by_category))
         .withColumn("drink_type", F.explode("seen"))
-        .select(*keys, "drink_type", F.expr("nvl(by_category[drink_type], 0) AS mentions"), "volume")
+        .selectExpr(*keys, "drink_type", "nvl(by_category[drink_type], 0) AS mentions", "volume")
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siptally.functions.clock import local_hour
 from siptally.functions.numbers import ratio
 from siptally.operators.cube import filter_matched_cells, sum_counts
-from siptally.operators.posts import with_local_hour
+from siptally.operators.posts import filter_known_offset, with_required
 
 
 def headline_totals(cube: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def language_category_counts(cube: DataFrame) -> DataFrame:
 
 def local_cells(cube: DataFrame) -> DataFrame:
     """The cells whose offset and hour give a local ``true_hour``."""
-    return with_local_hour(cube).where("true_hour IS NOT NULL")
+    return with_required(filter_known_offset(cube), "true_hour", local_hour("hour", "utc_offset"))
 
 
 def hour_category_counts(cube: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
-from siptally.operators.matching import drink_posts
+from siptally.operators.matching import tag_mentions
 from siptally.operators.ordering import top_ranked
-from siptally.operators.posts import distinct_posts, filter_lexicon_languages, with_words
+from siptally.operators.posts import distinct_posts, filter_lexicon_languages
 from siptally.sources.scratch import materialize, materialize_with
 
 # A word that every post is given. No token equals it, and its counts are the totals.
@@ -19,28 +19,20 @@ def _distinct_texts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return distinct_posts(filter_lexicon_languages(posts, lexicon), "lang", "text")
 
 
-def _explode_words(posts: DataFrame) -> DataFrame:
+def _companions(texts: DataFrame, lexicon: Lexicon, min_posts: int) -> DataFrame:
+    """Per unlisted word: the ``word_posts`` holding it, and those ``together`` with a category."""
     words = f"array_union(array('{_EVERY_POST}'), nvl(array_remove(words, ''), array()))"
-    return with_words(posts).withColumn("word", F.explode(F.expr(words)))
-
-
-def _word_posts(texts: DataFrame, min_posts: int) -> DataFrame:
-    counts = _explode_words(texts).groupBy("lang", "word").agg(F.expr("count(*) AS word_posts"))
-    return counts.where(f"word_posts >= {min_posts:d}")
-
-
-def _companions(texts: DataFrame, lexicon: Lexicon, word_posts: DataFrame, min_posts: int):
-    """For unlisted words: the posts that hold them, and those ``together`` with each category."""
-    by_category = drink_posts(texts, lexicon).withColumn(
-        "drink_type", F.explode(F.array_distinct("mentions"))
-    )
-    listed = lexicon.entries.selectExpr("lang", "term AS word").where(f"word != '{_EVERY_POST}'")
+    listed = lexicon.rows.selectExpr("lang", "term AS word").where(f"word != '{_EVERY_POST}'")
+    # Every post also counts under the null category, whose count is therefore a word's greatest.
     return (
-        _explode_words(by_category)
+        tag_mentions(texts, lexicon)
+        .withColumn("drink_type", F.expr("explode(array_append(array_distinct(mentions), NULL))"))
+        .withColumn("word", F.expr(f"explode({words})"))
         .groupBy("lang", "word", "drink_type")
         .agg(F.expr("count(*) AS together"))
         .where(f"together >= {min_posts:d}")
-        .join(word_posts, ["lang", "word"])
+        .withColumn("word_posts", F.expr("max(together) OVER (PARTITION BY lang, word)"))
+        .where("drink_type IS NOT NULL")
         .join(listed, ["lang", "word"], "left_anti")
     )
 
@@ -52,8 +44,7 @@ def context_words(
 
     ``lift`` compares that frequency with the category's in all posts of the language.
     """
-    texts = _distinct_texts(posts, lexicon)
-    companions = _companions(texts, lexicon, _word_posts(texts, min_posts), min_posts)
+    companions = _companions(_distinct_texts(posts, lexicon), lexicon, min_posts)
     is_total = f"word = '{_EVERY_POST}'"
     order = [F.desc(F.expr(is_total)), F.desc(F.expr("together / word_posts")), F.desc("together")]
     ranked = top_ranked(companions, ["lang", "drink_type"], [*order, "word"], top + 1)
@@ -80,11 +71,10 @@ def bootstrap_lexicon(
     if passes < 1:
         raise ValueError(f"at least one pass is needed, not {passes}")
     texts = materialize(_distinct_texts(posts, lexicon).drop("post_id"), "texts")
-    word_posts = materialize(_word_posts(texts, min_posts), "word-posts")
     additions = []
     for number in range(1, passes + 1):
         joining = (
-            _companions(texts, lexicon, word_posts, min_posts)
+            _companions(texts, lexicon, min_posts)
             .where(f"2 * together > word_posts AND word != '{_EVERY_POST}'")
             .selectExpr(
                 "lang",

@@ -62,10 +62,13 @@ def archive_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "study"),
         PUBLISHED,
     )
-    languages = study.read_language_report(spark, language_path).selectExpr("'language' report", "*")
-    hours = study.read_hour_report(spark, hour_path).selectExpr("'hour' report", "*")
-    both = languages.unionByName(hours, allowMissingColumns=True)
-    return both.select("report", "drink_type", "lang", "true_hour", "percentage")
+    hours = study.read_hour_report(spark, hour_path).selectExpr("'hour' AS report", "*")
+    return (
+        study.read_language_report(spark, language_path)
+        .selectExpr("'language' AS report", "*")
+        .unionByName(hours, allowMissingColumns=True)
+        .select("report", "drink_type", "lang", "true_hour", "percentage")
+    )
 
 
 STUDY_LINES = f"""(

@@ -157,7 +157,9 @@ def language_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.language_volume(delivered_cube(spark, data_dir))
 
 
-LANGUAGE_VOLUME_SQL = f"WITH {sql.CELLS} SELECT lang, sum(count)::BIGINT num FROM cells GROUP BY ALL"
+LANGUAGE_VOLUME_SQL = f"""
+    WITH {sql.CELLS} SELECT lang, sum(count)::BIGINT AS num FROM cells GROUP BY ALL
+"""
 
 
 def language_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +200,8 @@ def hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOUR_VOLUME_SQL = f"""
     WITH {sql.CELLS}
-    SELECT true_hour, sum(count)::BIGINT AS count FROM cells WHERE true_hour IS NOT NULL GROUP BY ALL
+    SELECT true_hour, sum(count)::BIGINT AS count FROM cells
+    WHERE true_hour IS NOT NULL GROUP BY ALL
 """
 
 

@@ -9,7 +9,7 @@ from siptally.sources.stored import write_table
 
 
 def approx_audience_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct authors per language, category and month or overall, from stored monthly sketches."""
+    """Distinct authors per language, category and month or overall, from stored sketches."""
     sketches = estimates.audience_sketches(*posts_and_lexicon(spark, data_dir))
     return estimates.audience_sizes(write_table(sketches, scratch_folder(spark, "audiences")))
 

@@ -162,14 +162,15 @@ def language_category_association(spark: SparkSession, data_dir: str) -> DataFra
 LANGUAGE_CATEGORY_ASSOCIATION_SQL = f"""
     WITH {sql.CELLS}, counts AS (SELECT lang, drink_type, count FROM {sql.LANGUAGE_SHARES})
     SELECT lang, drink_type, coalesce(count, 0) AS observed,
-        of_lang * of_type / (SELECT sum(count) FROM counts) AS expected,
+        of_lang * of_type / total AS expected,
         observed / expected AS lift, (observed - expected) / sqrt(expected) AS residual
     FROM (SELECT lang, sum(count) AS of_lang FROM counts GROUP BY ALL)
     CROSS JOIN (SELECT drink_type, sum(count) AS of_type FROM counts GROUP BY ALL)
+    CROSS JOIN (SELECT sum(count) AS total FROM counts)
     LEFT JOIN counts USING (lang, drink_type)
 """
 
 
 def language_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of the local hour on each category, apart from the languages awake at that hour."""
+    """The effect of the local hour on each category, apart from which languages are awake."""
     return findings.hour_effects(delivered_cube(spark, data_dir), iterations=20)

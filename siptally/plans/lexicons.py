@@ -91,7 +91,8 @@ PHRASE_MENTIONS_SQL = """
         FROM posts
     ),
     places AS (
-        SELECT row_id, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+        SELECT row_id, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM texts
     )
     SELECT dict_name, phrases.lang, category, array_to_string(parts, ' ') AS phrase,
         count(*) AS mentions, count(DISTINCT row_id) AS posts
@@ -160,8 +161,9 @@ LEXICON_COVERAGE_SQL = f"""
     SELECT lang, drink_type, term, count(row_id) AS mentions, count(DISTINCT post_id) AS posts,
         count(DISTINCT user_id) AS authors,
         count(row_id) / nullif(sum(count(row_id)) OVER (PARTITION BY lang, drink_type), 0) AS share
-    FROM drink_terms LEFT JOIN mentions USING (lang, drink_type, term)
-    GROUP BY lang, drink_type, term
+    FROM (SELECT *, row_number() OVER () AS entry FROM drink_terms)
+    LEFT JOIN (tokens JOIN p USING (row_id, lang)) USING (lang, term)
+    GROUP BY entry, lang, drink_type, term
 """
 
 

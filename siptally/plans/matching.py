@@ -75,8 +75,9 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_COUNTS_SQL = f"""
-    WITH {sql.matched()}
-    SELECT lang, coalesce(drink_type, '') AS label, count(*) AS count FROM cells GROUP BY ALL
+    SELECT lang, label, count(*) AS count
+    FROM (SELECT lang, unnest(string_split(labels, ',')) AS label FROM ({TAGGED_POSTS_SQL}))
+    GROUP BY ALL
 """
 
 
@@ -135,7 +136,8 @@ LANGUAGE_CATEGORY_SHARE_SQL = f"WITH {sql.matched()} SELECT * FROM {sql.LANGUAGE
 def hour_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each local hour's volume that mentions each category, straight from posts."""
     posts, lexicon = posts_and_lexicon(spark, data_dir)
-    return shares.hour_category_share(cube.mention_cube(posts, lexicon, keys=["utc_offset", "hour"]))
+    by_hour = cube.mention_cube(posts, lexicon, keys=["utc_offset", "hour"])
+    return shares.hour_category_share(by_hour)
 
 
 HOUR_CATEGORY_SHARE_SQL = f"""

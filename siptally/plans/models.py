@@ -23,7 +23,7 @@ CUTOFF = date(2014, 12, 1)
 
 
 def drink_sense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out posts scored for whether they mean a drink, by a model that is saved and reloaded."""
+    """Held-out posts scored for whether they mean a drink, by a saved and reloaded model."""
     examples = classifiers.sense_examples(
         read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "sense_labels")
     )

@@ -52,8 +52,8 @@ def cleaned_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANED_LANGUAGE_SHARE_SQL = f"""
     WITH {sql.matched()},
     clean AS (
-        SELECT DISTINCT post_id, position, lang, drink_type
-        FROM cells ANTI JOIN delete_notices USING (post_id) WHERE repost_of_id IS NULL
+        SELECT lang, drink_type FROM cells ANTI JOIN delete_notices USING (post_id)
+        WHERE repost_of_id IS NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY post_id)
     )
     SELECT lang, drink_type, raw.percentage AS raw_percentage, coalesce(kept, 0) AS count,
         coalesce(total, 0) AS num, coalesce(kept, 0) / total AS percentage

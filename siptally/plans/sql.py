@@ -36,7 +36,8 @@ LOG_LINES = f"""(
         {_json_field("created_at", _STRING, "VARCHAR")} AS created_at,
         struct_pack(utc_offset := {_json_field("user.utc_offset", _INTEGER, "INTEGER")}) AS "user"
     FROM (
-        SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\\s*{{') THEN line END AS doc
+        SELECT *,
+            CASE WHEN json_valid(line) AND regexp_matches(line, '^\\s*{{') THEN line END AS doc
         FROM status_lines
     )
 )"""
@@ -101,7 +102,9 @@ def shares(keys: str, where: str = "true") -> str:
     )"""
 
 
-LANGUAGE_SHARES = f"(SELECT lang, drink_type, count, volume AS num, percentage FROM {shares('lang')})"
+LANGUAGE_SHARES = f"""(
+    SELECT lang, drink_type, count, volume AS num, percentage FROM {shares("lang")}
+)"""
 HOUR_SHARES = shares("true_hour", "true_hour IS NOT NULL")
 CUBE = "SELECT drink_type, lang, utc_offset, hour, sum(count)::BIGINT count FROM cells GROUP BY ALL"
 

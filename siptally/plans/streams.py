@@ -17,9 +17,8 @@ def _job(kind: type[MatchingJob], spark: SparkSession, data_dir: str) -> Matchin
     return kind(spark, scratch_folder(spark, "stream"), drink_lexicon(spark, data_dir))
 
 
-def _post_feed(spark: SparkSession, data_dir: str) -> Feed:
-    posts = read_table(spark, data_dir, "posts")
-    return table_feed(posts, scratch_folder(spark, "feed"), arrival="received_at")
+def _feed(spark: SparkSession, data_dir: str, table: str = "posts") -> Feed:
+    return table_feed(read_table(spark, data_dir, table), scratch_folder(spark, "feed"))
 
 
 def stream_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ STREAM_LANGUAGE_REPORT_SQL = f"WITH {sql.CELLS} SELECT * FROM {sql.LANGUAGE_SHAR
 
 def stream_hourly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mention rate hour by hour, with posts over two hours late set aside."""
-    return replay(_job(HourlyShare, spark, data_dir), _post_feed(spark, data_dir))
+    return replay(_job(HourlyShare, spark, data_dir), _feed(spark, data_dir))
 
 
 STREAM_HOURLY_SHARE_SQL = f"""
@@ -59,7 +58,7 @@ STREAM_HOURLY_SHARE_SQL = f"""
 
 def stream_sliding_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's three most mentioned terms in sliding seven-day windows."""
-    return replay(_job(SlidingTopTerms, spark, data_dir), _post_feed(spark, data_dir))
+    return replay(_job(SlidingTopTerms, spark, data_dir), _feed(spark, data_dir))
 
 
 STREAM_SLIDING_TOP_TERMS_SQL = f"""
@@ -80,7 +79,7 @@ STREAM_SLIDING_TOP_TERMS_SQL = f"""
 
 def stream_mention_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with mentions published exactly once, despite redeliveries."""
-    return replay(_job(MentionFeed, spark, data_dir), _post_feed(spark, data_dir))
+    return replay(_job(MentionFeed, spark, data_dir), _feed(spark, data_dir))
 
 
 STREAM_MENTION_FEED_SQL = f"""
@@ -92,9 +91,8 @@ STREAM_MENTION_FEED_SQL = f"""
 
 def stream_deleted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with mentions that were withdrawn within a day, from the post and deletion streams."""
-    notices = read_table(spark, data_dir, "delete_notices")
-    notice_feed = table_feed(notices, scratch_folder(spark, "feed"), arrival="deleted_at")
-    return replay(_job(DeletedMentions, spark, data_dir), _post_feed(spark, data_dir), notice_feed)
+    feeds = _feed(spark, data_dir), _feed(spark, data_dir, "delete_notices")
+    return replay(_job(DeletedMentions, spark, data_dir), *feeds)
 
 
 STREAM_DELETED_MENTIONS_SQL = f"""
@@ -109,7 +107,7 @@ STREAM_DELETED_MENTIONS_SQL = f"""
 
 def stream_drink_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's drink posts grouped into occasions, so that a burst counts once."""
-    return replay(_job(DrinkSessions, spark, data_dir), _post_feed(spark, data_dir))
+    return replay(_job(DrinkSessions, spark, data_dir), _feed(spark, data_dir))
 
 
 STREAM_DRINK_SESSIONS_SQL = f"""
@@ -134,7 +132,7 @@ STREAM_DRINK_SESSIONS_SQL = f"""
 
 def stream_audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many authors mention each category for the first time, day by day."""
-    return replay(_job(AudienceGrowth, spark, data_dir), _post_feed(spark, data_dir))
+    return replay(_job(AudienceGrowth, spark, data_dir), _feed(spark, data_dir))
 
 
 STREAM_AUDIENCE_GROWTH_SQL = f"""

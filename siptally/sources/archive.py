@@ -1,10 +1,13 @@
 """The raw archive: one gzip file of JSON lines per day, named ``statuses.log.YYYY-MM-DD.gz``."""
 
+import json
 import logging
+import math
 import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siptally.sources.files import Storage
 from siptally.sources.json_lines import parse_lines
@@ -52,6 +55,17 @@ def read_posts_month(spark: SparkSession, archive: str, month: str) -> DataFrame
     return read_posts(spark, f"{archive}/{pattern}")
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of log files, with their ``file_name`` and a unique ``line_id``.
+
+    Ids rise within a file and depend only on the file scan, so a repeated task gives the same ones.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).format("text").load(path)
+    return lines.selectExpr(
+        "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line"
+    )
+
+
 def stream_posts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the log files that land in ``folder`` as a stream of posts."""
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -60,19 +74,32 @@ def stream_posts(spark: SparkSession, folder: str, files_per_batch: int | None =
     return parse_posts(reader.format("text").load(folder).toDF("line"))
 
 
-def write_archive(lines: DataFrame, archive: str) -> None:
-    """Export ``file_name`` and ``line`` rows as gzip files of those names in a new folder.
+def _spread_files(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """Bring each file's lines together in one task, or in several if it has too many."""
+    sizes = dict(lines.groupBy("file_name").count().collect())
+    parts = {name: math.ceil(size / lines_per_part) for name, size in sizes.items()}
+    own_parts = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")[F.col("file_name")]
+    tasks = max(
+        math.ceil(sum(sizes.values()) / lines_per_part),
+        lines.sparkSession.sparkContext.defaultParallelism,
+    )
+    return lines.repartition(tasks, "file_name", F.pmod(F.xxhash64("line_id"), own_parts))
+
+
+def write_archive(lines: DataFrame, archive: str, lines_per_part: int = 100_000) -> None:
+    """Export log lines to a new folder, as gzip files named by their ``file_name``.
 
-    A day too large for one task is written by several and becomes a folder of that name, which
-    the readers above treat like the single file.
+    A file of more than ``lines_per_part`` lines becomes a folder of parts under that name, which
+    the readers above treat like the single file. A name that would hide a file from Spark, by a
+    leading dot or underscore, gets ``log`` put before it.
     """
     storage = Storage(lines.sparkSession, archive)
     with storage.staging(archive) as staging:
-        by_file = lines.select("file_name", "line").hint("rebalance", "file_name")
+        by_file = _spread_files(lines, lines_per_part).select("file_name", "line")
         by_file.write.partitionBy("file_name").text(staging, compression="gzip")
         storage.make_folder(archive)
         for partition in storage.names(staging):
-            name = unquote(partition.removeprefix("file_name="))
+            name = re.sub(r"\A(?=[._])", "log", unquote(partition.removeprefix("file_name=")))
             source = f"{staging}/{partition}"
             parts = storage.names(source)
             # Readers tell the compression from the suffix of the file that holds the bytes.

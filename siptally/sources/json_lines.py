@@ -17,7 +17,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 _END = "_end_of_line"
 
 
@@ -27,13 +31,23 @@ def with_object(lines: DataFrame, text: Column, shape: StructType | MapType) ->
     The text is parsed as the first element of an array whose second element is an end mark. The
     mark is found in its place only if the text is a single complete value.
     """
+    end_mark = StructField(_END, StringType())
     if isinstance(shape, StructType):
-        shape = StructType([*shape.fields, StructField(_END, StringType())])
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    parsed = F.from_json(wrapped, ArrayType(shape), _STANDARD_JSON)
-    record = F.expr(f"if(size(record) = 2 AND record[1]['{_END}'] = '', record[0], NULL)")
+        shape = StructType([*shape.fields, end_mark])
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+
+    def parsed_as(element: DataType) -> Column:
+        wrapper = StructType().add("pair", ArrayType(element)).add("fault", StringType())
+        return F.from_json(wrapped, wrapper, _OPTIONS)
+
+    # Spark skips a field that it cannot convert, and now and then a syntax error along with it.
+    # The few lines with any fault are therefore parsed again, without converting anything.
+    rechecked = F.isnull(parsed_as(StructType([end_mark]))["fault"])
+    in_place = F.expr(f"size(record.pair) = 2 AND record.pair[1]['{_END}'] = ''")
+    record = F.when(in_place & (F.isnull("record.fault") | rechecked), F.expr("record.pair[0]"))
     # Filters cannot move below a generator, where each would parse the line once more.
-    return lines.withColumn("record", F.explode(F.array(parsed))).withColumn("record", record)
+    once = F.inline(F.array(F.struct(parsed_as(shape))))
+    return lines.withColumn("record", once).withColumn("record", record)
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:

@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siptally.sources.files import Storage
 
@@ -44,7 +45,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._storage = Storage(spark, folder)
 
     def read(self) -> DataFrame:
@@ -83,7 +84,7 @@ class StoredTable:
 
         def overlay(stored: DataFrame) -> DataFrame:
             values = F.struct(*(column for column in stored.columns if column not in keys))
-            both = stored.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+            both = stored.selectExpr("*", "0 AS _new").unionByName(rows.selectExpr("*", "1 _new"))
             latest = both.groupBy(*keys).agg(F.max_by(values, "_new").alias("_values"))
             return latest.select(*keys, "_values.*")
 
@@ -118,10 +119,16 @@ class StoredTable:
         names = {name for (name,) in affected(located).select("_file").distinct().collect()}
         return [file for file in files if posixpath.basename(file) in names]
 
-    def _commit(self, base: _Manifest, rows: DataFrame, kept: list[str], change: str | None):
-        write = f"data/{uuid.uuid4().hex}"
-        rows.to(self._scan([]).schema).write.parquet(f"{self._folder}/{write}")
-        changes = base.changes if change is None else [*base.changes, change]
-        manifest = _Manifest(base.version + 1, kept + self._files_in(write), changes)
+    def _commit(
+        self, base: _Manifest, rows: DataFrame, kept: list[str], change: str | None
+    ) -> None:
+        write, written = f"data/{uuid.uuid4().hex}", Observation()
+        conformed = rows.to(self._schema).observe(written, F.expr("count(*) AS rows"))
+        conformed.write.parquet(f"{self._folder}/{write}")
+        manifest = _Manifest(
+            version=base.version + 1,
+            files=kept + (self._files_in(write) if written.get["rows"] else []),
+            changes=base.changes + ([] if change is None else [change]),
+        )
         path = f"{self._folder}/manifests/{manifest.version:012d}.json"
         self._storage.write_text(path, json.dumps(asdict(manifest)))

@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read the Parquet files that land in or below ``folder`` as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small constant table. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema)

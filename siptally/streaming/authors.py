@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siptally.functions.clock import seconds
 from siptally.lexicon import Lexicon
 from siptally.operators.authors import authored
-from siptally.operators.matching import drink_posts, explode_category_counts, match_terms
+from siptally.operators.matching import drink_posts, match_terms
 from siptally.operators.posts import timed_posts
 from siptally.operators.sequences import SESSION_SCHEMA, merge_sessions, session_pieces
 from siptally.sources.scratch import materialize_with
@@ -30,9 +30,8 @@ class DrinkSessions(MatchingJob):
         self.gap_seconds = gap_seconds
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        counts = explode_category_counts(timed_posts(drink_posts(authored(posts), self.lexicon)))
-        rows = counts.select("post_id", "drink_type", "n", "user_id", "created_ts")
-        return first_deliveries(rows, "post_id", "drink_type")
+        matched = timed_posts(drink_posts(authored(posts), self.lexicon))
+        return first_deliveries(matched, "user_id", "created_ts", "mentions")
 
     def store(self, batch: DataFrame, change: str) -> None:
         gap = seconds(self.gap_seconds)

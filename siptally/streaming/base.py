@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -70,8 +71,8 @@ class MatchingJob(StreamJob):
         self.lexicon = lexicon
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop equal rows within each Arrow batch of flat ``rows``, without shuffling.
+def thin_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without shuffling.
 
     Streaming joins and de-duplication have no partial step before their shuffle. This one keeps a
     row that is delivered millions of times from piling up in a single task.
@@ -79,11 +80,13 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
     return rows.mapInArrow(thin, rows.schema)
 
 
-def first_deliveries(rows: DataFrame, *key: str) -> DataFrame:
-    """Pass on each ``key`` once, however far apart its copies arrive."""
-    return thin_copies(rows).dropDuplicates(list(key))
+def first_deliveries(posts: DataFrame, *columns: str) -> DataFrame:
+    """Pass on ``post_id`` and ``columns`` once per post, however far apart its copies arrive."""
+    return thin_copies(posts.select("post_id", *columns), "post_id").dropDuplicates(["post_id"])

@@ -7,7 +7,7 @@ from siptally.functions.clock import seconds
 from siptally.functions.numbers import ratio
 from siptally.lexicon import FULL, Lexicon, Profile
 from siptally.operators.cube import CUBE_SCHEMA, mention_cube, sum_counts, usable_cells
-from siptally.operators.matching import match_terms, tag_mentions
+from siptally.operators.matching import find_terms, tag_mentions
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import filter_lexicon_languages, timed_posts
 from siptally.operators.shares import language_category_share
@@ -112,8 +112,7 @@ class SlidingTopTerms(MatchingJob):
         self.top = top
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        terms = self.lexicon.derive(lambda entries: entries.withColumn("drink_type", F.lit("any")))
-        matches = timed_posts(match_terms(posts, terms))
+        matches = timed_posts(find_terms(posts, self.lexicon))
         return matches.groupBy(F.to_date("created_ts").alias("day"), "lang", "term").count()
 
     def store(self, batch: DataFrame, change: str) -> None:

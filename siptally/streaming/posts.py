@@ -18,10 +18,9 @@ class MentionFeed(MatchingJob):
     """
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        rows = explode_category_counts(drink_posts(posts, self.lexicon)).selectExpr(
-            "post_id", "drink_type", "n AS mentions", "user_id", "lang", "received_at"
-        )
-        return first_deliveries(rows, "post_id", "drink_type")
+        matched = drink_posts(posts, self.lexicon)
+        new = first_deliveries(matched, "mentions", "user_id", "lang", "received_at")
+        return explode_category_counts(new).withColumnRenamed("n", "mentions")
 
     def store(self, batch: DataFrame, change: str) -> None:
         self.table.append(batch, change)
@@ -46,12 +45,11 @@ class DeletedMentions(MatchingJob):
         self.within_seconds = within_seconds
 
     def transform(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
-        mentioning = drink_posts(posts, self.lexicon).selectExpr(
-            "post_id", "lang", "size(mentions) AS mentions", "received_at"
-        )
+        matched = drink_posts(posts, self.lexicon).withColumn("mentions", F.size("mentions"))
+        deletions = notices.select("post_id", "deleted_at")
         return (
-            first_deliveries(mentioning, "post_id")
-            .join(thin_copies(notices.select("post_id", "deleted_at")), "post_id")
+            first_deliveries(matched, "lang", "mentions", "received_at")
+            .join(thin_copies(deletions, *deletions.columns), "post_id")
             .where(F.expr("abs(deleted_at - received_at)") <= seconds(self.within_seconds))
         )
 

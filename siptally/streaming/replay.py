@@ -5,23 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from siptally.functions.clock import month_of
 from siptally.sources.archive import stream_posts, write_archive
 from siptally.sources.cubes import stream_cube_rows, write_cube_rows
 from siptally.sources.files import Storage
+from siptally.sources.tables import stream_table
 from siptally.streaming.base import StreamJob
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Files waiting in ``outbox``, and the ``stream`` that reads them once they are in ``inbox``."""
+    """Files waiting in ``outbox``, and the ``stream`` that reads them from ``inbox``."""
 
     outbox: str
     inbox: str
     stream: DataFrame
 
     def deliver(self, deliveries_left: int) -> None:
-        """Move the next files, in name order, so that the rest fills the other deliveries evenly."""
+        """Move the next files, in name order, leaving as many for each later delivery."""
         storage = Storage(self.stream.sparkSession, self.outbox)
         waiting = storage.names(self.outbox)
         for name in waiting[: math.ceil(len(waiting) / deliveries_left)]:
@@ -48,18 +48,17 @@ def cube_feed(cube_rows: DataFrame, folder: str) -> Feed:
     return Feed(outbox, inbox, stream_cube_rows(cube_rows.sparkSession, inbox))
 
 
-def table_feed(rows: DataFrame, folder: str, arrival: str) -> Feed:
-    """Any stored rows as Parquet files, month by month of the timestamp column ``arrival``."""
+def table_feed(rows: DataFrame, folder: str, min_files: int = 6) -> Feed:
+    """Any stored rows as Parquet files, of which there are enough for several deliveries."""
     outbox, inbox = _boxes(rows, folder)
-    rows.withColumn("arrival", month_of(arrival)).write.partitionBy("arrival").parquet(outbox)
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return Feed(outbox, inbox, reader.parquet(inbox))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_files)).parquet(outbox)
+    return Feed(outbox, inbox, stream_table(rows.sparkSession, inbox, rows.schema))
 
 
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
     """Run ``job`` over the whole of ``feeds`` and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint, as it would under a scheduler.
+    The job stops after each delivery and resumes from its checkpoint, as under a scheduler.
     """
     for deliveries_left in range(deliveries, 0, -1):
         for feed in feeds:
