@@ -15,7 +15,7 @@ from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.hand_checks import majority_labels
 from siptally.operators.matching import single_category_posts, with_unlisted_words
-from siptally.operators.posts import distinct_posts
+from siptally.operators.posts import distinct_posts, fetch_posts
 from siptally.sources.scratch import materialize
 
 VOCABULARY_SIZE = 1 << 18
@@ -44,8 +44,8 @@ def _fit(examples: DataFrame, size: int) -> PipelineModel:
 
 def sense_examples(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The posts that were checked by hand, each once, with their majority ``label``."""
-    labelled = posts.join(materialize(majority_labels(verdicts), "labels"), "post_id")
-    return materialize(distinct_posts(labelled, "lang", "text", "label"), "sense-examples")
+    labels = materialize(majority_labels(verdicts), "labels")
+    return materialize(fetch_posts(labels, posts, "lang", "text"), "sense-examples")
 
 
 def train_sense_model(examples: DataFrame) -> PipelineModel:

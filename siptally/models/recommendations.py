@@ -77,7 +77,7 @@ def recommend_drinks(posts: DataFrame, lexicon: Lexicon, top: int = 3) -> DataFr
     """
     return (
         _authors(usage)
-        .join(materialize(_menus(usage, lexicon), "menus"), "lang")
+        .join(broadcast_if_small(materialize(_menus(usage, lexicon), "menus")), "lang")
         .selectExpr("user_id", "lang", best_first)
         .selectExpr("*", f"posexplode(slice(array_distinct(ranked.term), 1, {top:d})) AS (i, term)")
         .selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siptally.lexicon import Lexicon
 from siptally.operators.authors import authored
 from siptally.operators.cube import count_volume
+from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import drink_posts
 from siptally.operators.posts import distinct_posts
 from siptally.sources.scratch import materialize, materialize_with
@@ -58,7 +59,8 @@ def taste_segments(
     )
     squares = "zip_with(point, centre, (x, mean) -> pow(x - mean, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    members = assigned.join(broadcast_if_small(centres), "segment")
     return (
-        assigned.join(centres, "segment").selectExpr("user_id", "mentions", "segment", distance),
+        members.selectExpr("user_id", "mentions", "segment", distance),
         centres.select("segment", "authors", F.map_from_arrays(axes, "centre").alias("mean_taste")),
     )

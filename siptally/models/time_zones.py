@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from siptally.functions.clock import HOURS_PER_DAY, offset_hours
 from siptally.operators.authors import authored
+from siptally.operators.joins import broadcast_if_small
 from siptally.operators.posts import distinct_posts, project_posts, timed_posts
 from siptally.sources.scratch import materialize
 
@@ -78,7 +79,7 @@ def predict_zones(training: DataFrame, authors: DataFrame) -> DataFrame:
     """
     near = f"{_NEAR_MISS}D * (nvl(get(odds, i - 1), 0) + nvl(get(odds, i + 1), 0))"
     return (
-        authors.join(materialize(zones_by_language, "zones"), "lang", "left")
+        authors.join(broadcast_if_small(zones_by_language), "lang", "left")
         .withColumn("rhythm", F.lit(_log_rhythm(labelled)))
         .withColumn("log_odds", F.expr(log_odds))
         .withColumn("best", F.array_repeat(F.array_max("log_odds"), len(ZONES)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
+from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import drink_posts, with_unlisted_words
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import distinct_posts
@@ -47,7 +48,7 @@ def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
     """The model's features, numbered by ``feature``: common words, but no stop words."""
     counts = occurrences.groupBy("lang", "kind", "name").count()
     sizes = counts.where("kind = 'post'").selectExpr("lang", "count AS posts")
-    useful = counts.join(materialize(sizes, "languages"), "lang").where(
+    useful = counts.join(broadcast_if_small(materialize(sizes, "languages")), "lang").where(
         f"kind != 'word' OR count BETWEEN {_MIN_POSTS} AND {_STOP_WORD_SHARE} * posts"
     )
     ranked = top_ranked(useful, ["lang"], ["kind", F.desc("count"), "name"], MAX_FEATURES)

@@ -1,8 +1,7 @@
 """Iterative algorithms on edge tables.
 
 Each iteration is written to scratch space, so a lost executor costs one iteration's tasks and not
-the whole history. Joins run between such written tables, where Spark can split the partition of
-a hub, and every grouping by node is pre-aggregated.
+the whole history. The same pass finds the hubs, which the next join then salts.
 """
 
 from functools import reduce
@@ -11,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siptally.operators.joins import hot_keys, salted_join
 from siptally.sources.scratch import materialize, materialize_with
 
 
@@ -21,27 +21,26 @@ def forest_roots(links: DataFrame) -> DataFrame:
     are left out. Each iteration doubles the distance that a pointer covers, so a chain of a
     thousand links takes ten.
     """
+    links, (hubs,) = materialize_with(links, "links", hot_keys("parent"))
     linked = links.selectExpr("node AS parent", "true AS linked")
-    pointers = links.join(linked, "parent", "left").selectExpr(
+    pointers = salted_join(links, linked, ["parent"], hubs, "left").selectExpr(
         "node", "parent AS ancestor", "1L AS depth", "linked IS NULL AS at_root"
     )
+    progress = [F.count_if("at_root"), F.expr("count_if(NOT at_root)"), hot_keys("ancestor")]
     settled: list[DataFrame] = []
     while True:
-        pointers, (arrived, under_way) = materialize_with(
-            pointers, "pointers", F.count_if("at_root"), F.expr("count_if(NOT at_root)")
+        pointers, (arrived, under_way, hubs) = materialize_with(pointers, "pointers", *progress)
+        onward = reduce(DataFrame.union, settled, pointers).selectExpr(
+            "node AS ancestor", "ancestor AS further", "depth AS steps", "at_root AS arrives"
         )
         settled.append(pointers.where("at_root"))
         # While a rooted node is under way, some node on its path arrives in every iteration.
         if not arrived or not under_way:
-            break
-        moving = pointers.where("NOT at_root")
-        onward = reduce(DataFrame.union, [*settled[:-1], pointers]).selectExpr(
-            "node AS ancestor", "ancestor AS further", "depth AS steps", "at_root AS arrives"
-        )
-        pointers = moving.join(onward, "ancestor").selectExpr(
+            return reduce(DataFrame.union, settled).selectExpr("node", "ancestor AS root", "depth")
+        moved = salted_join(pointers.where("NOT at_root"), onward, ["ancestor"], hubs)
+        pointers = moved.selectExpr(
             "node", "further AS ancestor", "depth + steps AS depth", "arrives AS at_root"
         )
-    return reduce(DataFrame.union, settled).selectExpr("node", "ancestor AS root", "depth")
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -50,37 +49,32 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     Returns each ``node`` with its ``score`` and its incoming weight, ``in_weight``. Nodes without
     outgoing edges spread their score evenly, so the scores always add up to 1.
     """
-    edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, o, i)")
-    nodes, (size,) = materialize_with(
-        ends.groupBy("node").agg(F.expr("sum(o) AS out_weight"), F.expr("sum(i) AS in_weight")),
-        "nodes",
-        F.count("node"),
+    edges, (hubs,) = materialize_with(edges, "edges", hot_keys("source"))
+    ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
+    degrees = (
+        edges.selectExpr(ends)
+        .groupBy("node")
+        .agg(F.expr("sum(outgoing) AS out_weight"), F.expr("sum(incoming) AS in_weight"))
     )
+    nodes, (size,) = materialize_with(degrees, "nodes", F.count("node"))
     if not size:
         return nodes.selectExpr("node", "0D AS score", "in_weight")
-    steps = materialize(
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .selectExpr("node", "target", "weight / out_weight AS fraction"),
-        "steps",
-    )
-
-    # A score is an even part plus the node's damped inflow; only nodes with inflow need a row.
-    even_part = 1 / size
-    inflows = nodes.selectExpr("node", "0D AS inflow").limit(0)
+    outgoing = salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], hubs)
+    steps = materialize(outgoing.selectExpr("node", "target", "weight / out_weight part"), "steps")
 
-    def scored(rows: DataFrame) -> DataFrame:
-        score = F.expr(f"{even_part!r}D + {damping!r}D * nvl(inflow, 0)")
-        return rows.join(inflows, "node", "left").withColumn("score", score)
+    # A score is a base that all nodes share plus the node's damped inflow, if it has any.
+    def scored(rows: DataFrame, base: float, inflows: DataFrame) -> DataFrame:
+        score = F.expr(f"{base!r}D + {damping!r}D * nvl(inflow, 0)")
+        return salted_join(rows, inflows, ["node"], hubs, "left").withColumn("score", score)
 
+    base, inflows = 1 / size, nodes.selectExpr("node", "0D AS inflow").where("false")
     for _ in range(iterations):
-        flows = scored(steps).selectExpr("target AS node", "score * fraction AS flow")
+        flows = scored(steps, base, inflows).selectExpr("target AS node", "score * part AS flow")
         inflows, (passed_on,) = materialize_with(
             flows.groupBy("node").agg(F.expr("sum(flow) AS inflow")), "inflows", F.sum("inflow")
         )
-        even_part = (1 - damping * passed_on) / size
-    return scored(nodes).select("node", "score", "in_weight")
+        base = (1 - damping * passed_on) / size
+    return scored(nodes, base, inflows).select("node", "score", "in_weight")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,26 +85,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). The graph shrinks geometrically, whatever
     the length of its paths.
     """
-    edges = materialize(_simplify(edges), "edges")
-    merges = []
+    group = ["graph", "label"]
+    levels = []
     for level in count():
-        # Keeping an order for two levels folds a hub's neighbours into one node.
-        merges.append(materialize(_choose_representatives(edges, seed=level // 2), "merges"))
-        edges, (remaining,) = materialize_with(_contract(edges, merges[-1]), "edges", F.count("a"))
-        if not remaining:
+        edges, (size, *hubs) = materialize_with(
+            _simplify(edges), "edges", F.count("a"), hot_keys("graph", "a"), hot_keys("graph", "b")
+        )
+        if levels and not size:
             break
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
+        # Keeping one random order for two levels folds all neighbours of a hub into one node.
+        chosen = _choose_labels(edges, seed=level // 2)
+        labels, (crowded,) = materialize_with(chosen, "labels", hot_keys(*group))
+        levels.append((labels, crowded))
+        for end, hot in zip("ab", hubs):
+            edges = salted_join(edges, labels.withColumnRenamed("node", end), ["graph", end], hot)
+            edges = edges.drop(end).withColumnRenamed("label", end)
+
+    for earlier, crowded in reversed(levels[:-1]):
         later = labels.selectExpr("graph", "node AS label", "label AS final")
-        labels = earlier.join(later, ["graph", "label"], "left").selectExpr(
+        labels = salted_join(earlier, later, group, crowded, "left").selectExpr(
             "graph", "node", "coalesce(final, label) AS label"
         )
-    labels = materialize(labels, "labels")
-    components = labels.groupBy("graph", "label").agg(
+    labels, (crowded,) = materialize_with(labels, "labels", hot_keys(*group))
+    components = labels.groupBy(*group).agg(
         F.expr("min(node) AS component"), F.expr("count(*) AS size")
     )
-    return labels.join(materialize(components, "components"), ["graph", "label"]).drop("label")
+    return salted_join(labels, components, group, crowded).drop("label")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with whichever of itself and its neighbours has the smallest hash."""
     lower = f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS lower"
     return (
@@ -126,13 +126,3 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("graph", "node")
         .agg(F.expr(f"min_by(lower, xxhash64(lower, {seed})) AS label"))
     )
-
-
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = (
-            edges.join(labels.withColumnRenamed("node", end), ["graph", end])
-            .drop(end)
-            .withColumnRenamed("label", end)
-        )
-    return _simplify(edges)

@@ -7,7 +7,7 @@ from siptally.functions.numbers import ratio
 from siptally.lexicon import ENTRY, Lexicon
 from siptally.operators.matching import match_terms
 from siptally.operators.ordering import top_ranked
-from siptally.operators.posts import distinct_posts
+from siptally.operators.posts import distinct_posts, fetch_posts
 from siptally.sources.scratch import materialize
 
 
@@ -21,12 +21,9 @@ def sample_matches(posts: DataFrame, lexicon: Lexicon, size: int = 20, seed: int
     lot = F.xxhash64(F.lit(seed), *ENTRY, "post_id")
     populations = matches.groupBy(*ENTRY).agg(F.expr("count(*) AS population"))
     drawn = top_ranked(matches, ENTRY, [lot, "post_id"], size, "slot")
-    return (
-        posts.select("post_id", "text")
-        .join(materialize(drawn.join(populations, list(ENTRY)), "sample"), "post_id")
-        .select(*ENTRY, "slot", "population", "post_id", "text")
-        .distinct()
-    )
+    sample = materialize(drawn.join(populations, list(ENTRY)), "sample")
+    with_texts = fetch_posts(sample, posts, "text")
+    return with_texts.select(*ENTRY, "slot", "population", "post_id", "text")
 
 
 def majority_labels(verdicts: DataFrame) -> DataFrame:

@@ -1,17 +1,55 @@
-"""Broadcasting behind a size check."""
+"""Joins that hold up at scale: broadcasts behind a size check, and salted hot keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key is salted if it is among this many commonest and has at least this many rows.
+HOT_KEYS = 100
+HOT_KEY_ROWS = 10_000
+
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark ``lookup`` for broadcast if its measured size is within ``limit`` bytes.
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``table``, measured as JSON, takes at most ``limit`` bytes.
 
     Spark's own estimate is unreliable for a derived table, and by the time adaptive execution
-    corrects it the large side has been shuffled. Beyond the limit the join shuffles, and adaptive
-    execution splits the partitions of hot keys.
+    corrects it the other side of the join has been shuffled.
+    """
+    (size,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= limit
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``table`` for broadcast if it fits; otherwise a join with it shuffles as usual."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
+
+
+def hot_keys(*key: str) -> Column:
+    """An aggregate that finds the hashes of the hot values of ``key``, for ``salted_join``.
+
+    It is a small sketch, meant to be observed while the table is written.
+    """
+    joinable = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    hashed = f"if({joinable}, xxhash64({', '.join(key)}), NULL)"
+    commonest = f"approx_top_k({hashed}, {HOT_KEYS}, {20 * HOT_KEYS})"
+    return F.expr(f"array_compact(filter({commonest}, top -> top.count >= {HOT_KEY_ROWS}).item)")
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join that spreads the ``hot_keys`` of ``facts`` over all partitions.
+
+    Only the lookup rows of those keys are copied. The salt is a hash of the row, so a task that
+    runs again sends each row to the same place.
     """
-    (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(lookup) if size <= limit else lookup
+    if not hot:
+        return facts.join(lookup, on, how)
+    ways = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*on).isin(*hot), ways).otherwise(1).cast("bigint")
+    spread = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "salt"], how).drop("salt")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
 from siptally.operators.graph import connected_components, forest_roots, page_rank
+from siptally.operators.joins import hot_keys, salted_join
 from siptally.operators.matching import match_terms, tag_mentions
 from siptally.operators.posts import distinct_posts
-from siptally.sources.scratch import materialize
+from siptally.sources.scratch import materialize_with
 
 
 def reply_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -16,10 +17,14 @@ def reply_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A thread starts at a post that answers no collected post and has at least one reply.
     """
     counted = tag_mentions(posts, lexicon).withColumn("mentions", F.size("mentions"))
-    unique = materialize(distinct_posts(counted, "reply_to_id", "user_id", "mentions"), "posts")
-    replies = unique.selectExpr("post_id AS node", "reply_to_id AS parent")
-    links = replies.join(unique.selectExpr("post_id AS parent"), "parent", "left_semi")
-    paths = forest_roots(materialize(links, "replies"))
+    unique, (hubs,) = materialize_with(
+        distinct_posts(counted, "reply_to_id", "user_id", "mentions"),
+        "posts",
+        hot_keys("reply_to_id"),
+    )
+    replies = unique.selectExpr("post_id AS node", "reply_to_id AS parent").dropna()
+    parents = unique.selectExpr("post_id AS parent")
+    paths = forest_roots(salted_join(replies, parents, ["parent"], hubs, "left_semi"))
     roots = paths.where("depth = 1").selectExpr("root AS node", "root", "0L AS depth").distinct()
     return (
         paths.unionByName(roots)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siptally.functions.clock import created_time, local_hour, offset_hours, utc_hour
 from siptally.functions.text import tokenize
 from siptally.lexicon import Lexicon
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import broadcast_if_small, fits_broadcast
 
 
 def project_posts(posts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -74,3 +74,14 @@ def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     Copies collapse before the shuffle, so one much-repeated post cannot overload a task.
     """
     return posts.select("post_id", *columns).distinct()
+
+
+def fetch_posts(wanted: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of ``posts`` to the rows of ``wanted`` whose ``post_id`` is among them.
+
+    If the wanted ids fit a broadcast, all other posts are dropped before anything is shuffled.
+    """
+    ids, chosen = wanted.select("post_id"), posts.select("post_id", *columns)
+    if fits_broadcast(ids):
+        chosen = chosen.join(F.broadcast(ids), "post_id", "left_semi")
+    return wanted.join(chosen.dropDuplicates(["post_id"]), "post_id")

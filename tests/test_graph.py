@@ -3,12 +3,18 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from siptally.operators import graph
+from siptally.operators import graph, joins
 from siptally.plans.catalog import QUERIES
 from siptally.sources.tables import local_table
 from tests.helpers import assert_rows, matched_posts
 
 
+@pytest.fixture(autouse=True)
+def small_hubs(monkeypatch):
+    """Let the hubs of these small graphs count as hot, so that the joins on them are salted."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+
+
 def flood_components(edges):
     """``(graph, node, smallest node, size)`` for ``(graph, a, b)`` edges."""
     neighbours = defaultdict(set)

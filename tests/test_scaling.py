@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from siptally.operators.cube import mention_cube
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import broadcast_if_small, hot_keys, salted_join
 from siptally.plans.catalog import QUERIES
 from siptally.sources.archive import read_posts
-from siptally.sources.scratch import materialize
-from tests.helpers import log_line, optimized_plan, physical_plan, write_log
+from siptally.sources.scratch import materialize_with
+from tests.helpers import assert_rows, log_line, optimized_plan, physical_plan, rows_of, write_log
 
 
 @pytest.fixture
@@ -69,15 +69,15 @@ def test_only_a_measured_small_table_is_broadcast(spark, configure):
     assert "Broadcast" not in physical_plan(facts.join(broadcast_if_small(lookup, limit=99), "id"))
 
 
-def test_a_hot_key_is_split_in_a_join_with_a_materialized_aggregate(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    edges = spark.range(0, 50_000, 1, 8).selectExpr("if(id % 5 > 0, 0, id) hub", "xxhash64(id) x")
-    joined = edges.join(materialize(edges.groupBy("hub").agg(F.min("x")), "hubs"), "hub")
-    assert len(joined.collect()) == 50_000
-    assert "skew=true" in physical_plan(joined)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE WHEN id % 2 = 0 THEN 6 WHEN id % 101 > 0 THEN id END AS key"
+    rows, lookup = spark.range(30_000).selectExpr(key, "id"), spark.range(0, 30_000, 3).toDF("key")
+    facts, (hot,) = materialize_with(rows, "facts", hot_keys("key"))
+    assert len(hot) == 1
+
+    joined = salted_join(facts, lookup, ["key"], hot, how)
+    assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
