@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siptally.jobs import intake, study, upkeep
 from siptally.lexicon import PROFILES, Lexicon, bilingual_lexicon, multilingual_lexicon
+from siptally.operators.archive_quality import audit_files, field_profile
 from siptally.plans import catalog
 from siptally.session import build_session
 from siptally.sources.archive import check_month, read_log_lines, stream_posts
@@ -34,9 +36,11 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "folder of statuses.log.YYYY-MM-DD.gz files"},
     "--cubes": {"required": True, "nargs": "+", "help": "folders of CSV cube files"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
+    "--first-day": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--inbox": {"required": True, "help": "folder in which CSV cube files arrive"},
     "--infer-schema": {"action": "store_true", "help": "let Spark infer the JSON schema"},
     "--interval": {"help": "keep running with this pause, such as '1 minute'; else stop when idle"},
+    "--last-day": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--lexicon": {
         "default": "multilingual",
         "help": "multilingual, bilingual, or a Parquet or .csv table of lang, drink_type and term",
@@ -49,7 +53,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "output folder"},
     "--posts": {"required": True, "help": "Parquet posts"},
     "--profile": {"default": "full", "choices": list(PROFILES), "help": "counting rules"},
-    "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--save": {"help": "write the result to this new Parquet folder instead of showing its top"},
     "--table": {"required": True, "help": "folder of the stored table"},
     "job": {"choices": list(_POST_STREAMS)},
     "name": {"choices": list(catalog.QUERIES), "metavar": "NAME", "help": "see the list command"},
@@ -68,6 +72,13 @@ def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _emit(result: DataFrame, folder: str | None) -> None:
+    if folder is None:
+        result.show(200, truncate=60)
+    else:
+        write_table(result, folder)
+
+
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Turn months of logs into cubes and the language and hour reports."""
     lexicon, profile = _lexicon(spark, args.lexicon), PROFILES[args.profile]
@@ -100,6 +111,19 @@ def _matched_counts(spark: SparkSession, args: Arguments) -> None:
     study.write_matched_counts(spark, args.logs, lexicon, args.output, args.infer_schema)
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Count unreadable, repeated and late lines per daily file, and find missing days."""
+    # Of two equal lines, the one in the later file is the repeat.
+    lines = read_log_lines(spark, args.archive)
+    ordered = lines.selectExpr("struct(file_name, line_id) AS line_id", "file_name", "line")
+    _emit(audit_files(ordered, args.first_day, args.last_day).orderBy("day"), args.save)
+
+
+def _fields(spark: SparkSession, args: Arguments) -> None:
+    """List the JSON fields of log files with their types, and when each occurs."""
+    _emit(field_profile(read_log_lines(spark, args.logs)).orderBy("path", "json_type"), args.save)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Store the valid posts of log files by day and quarantine the faulty lines."""
     intake.ingest_lines(read_log_lines(spark, args.logs), args.output, args.load)
@@ -152,11 +176,7 @@ def _stream_deletions(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = catalog.QUERIES[args.name](spark, args.data)
-    if args.save:
-        write_table(result, args.save)
-    else:
-        result.show(50, truncate=60)
+    _emit(catalog.QUERIES[args.name](spark, args.data), args.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -179,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("reports", _reports, "--cubes", "--output")
     matching = ("--logs", "--output", "--lexicon", "--infer-schema")
     command("matched-counts", _matched_counts, *matching, lexicon="bilingual")
+    command("audit", _audit, "--archive", "--first-day", "--last-day", "--save")
+    command("fields", _fields, "--logs", "--save")
     command("ingest", _ingest, "--logs", "--load", "--output")
     command("merge-load", _merge_load, "--posts", "--load", "--table", "--lexicon")
     command("store-posts", _store_posts, "--posts", "--table")

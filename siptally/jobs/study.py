@@ -66,7 +66,8 @@ def backfill(
     """Build the cubes of those ``months`` that are not finished yet, and return those months.
 
     A gzip file cannot be split, so one month keeps at most 31 tasks busy. Several months are
-    therefore submitted at once.
+    therefore submitted at once. A finished month is trusted as it is, so use another ``root`` for
+    another lexicon or profile.
     """
     pending = [m for m in dict.fromkeys(months) if needs_writing(spark, cube_folder(root, m))]
 

@@ -42,7 +42,8 @@ def store_posts(table: StoredTable, posts: DataFrame) -> None:
 def apply_delete_notices(table: StoredTable, notices: DataFrame) -> None:
     """Remove the posts that ``notices`` name, rewriting only the files that hold one.
 
-    Their bytes stay in ``table.unused_files()`` until a retention job purges those.
+    A notice can precede its post, so pass all notices so far. The bytes of removed posts stay in
+    ``table.unused_files()`` until a retention job purges those.
     """
     deleted = notices.select("post_id").distinct()
     table.rewrite(

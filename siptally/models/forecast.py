@@ -36,8 +36,10 @@ def _damp_spikes(history: DataFrame) -> DataFrame:
     usual = """percentile(count, 0.5) OVER (
         PARTITION BY lang, drink_type, weekday ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING
     )"""
-    ceiling = F.expr("least(count, 1.1 * usual + 3 * sqrt(usual + 1))")
-    return history.withColumn("usual", F.expr(usual)).withColumn("count", ceiling).drop("usual")
+    own_scatter = "percentile(count - usual, 0.95) OVER (PARTITION BY lang, drink_type)"
+    drift_and_chance = "0.1 * usual + 3 * sqrt(usual + 1)"
+    damped = F.expr(f"least(count, usual + greatest({own_scatter}, {drift_and_chance}))")
+    return history.withColumn("usual", F.expr(usual)).withColumn("count", damped).drop("usual")
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def with_unlisted_words(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def filter_matched_posts(tagged: DataFrame) -> DataFrame:
     """Keep the tagged posts with at least one mention."""
-    return tagged.where("size(mentions) > 0")
+    return with_required(tagged, "mentions", F.expr("if(size(mentions) > 0, mentions, NULL)"))
 
 
 def drink_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

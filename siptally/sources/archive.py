@@ -61,8 +61,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     Ids rise within a file and depend only on the file scan, so a repeated task gives the same ones.
     """
     lines = spark.read.option("recursiveFileLookup", True).format("text").load(path)
-    return lines.selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line"
+    folder_of_parts = F.regexp_substr("_metadata.file_path", F.lit(rf"\Q{LOG_PREFIX}\E[^/]*(?=/)"))
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.coalesce(folder_of_parts, "_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
     )
 
 

@@ -25,8 +25,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
-    Besides cutting the lineage, a written table tells the planner its true size, and both sides
-    of a join between such tables are shuffled afresh, which lets Spark split hot keys.
+    This cuts the lineage like a checkpoint, and also tells the planner the table's true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

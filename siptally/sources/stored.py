@@ -8,6 +8,8 @@ in force. Until that manifest exists, readers see the table as it was.
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -39,13 +41,15 @@ class StoredTable:
     """A table in ``folder`` for one writer at a time and any number of readers.
 
     A change may carry a name, such as that of a load or a micro-batch. A name that the table has
-    already seen is skipped, which makes replays harmless.
+    already seen is skipped, which makes replays harmless. The table remembers all names, or the
+    last ``memory`` of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, memory: int | None = None):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._memory = memory
         self._storage = Storage(spark, folder)
 
     def read(self) -> DataFrame:
@@ -100,12 +104,22 @@ class StoredTable:
         files = {file for write in writes for file in self._files_in(f"data/{write}")}
         return [f"{self._folder}/{file}" for file in sorted(files - set(self._manifest().files))]
 
+    def _path_of(self, version: int) -> str:
+        return f"{self._folder}/manifests/{version:012d}.json"
+
     def _manifest(self) -> _Manifest:
-        folder = f"{self._folder}/manifests"
-        names = self._storage.names(folder) if self._storage.exists(folder) else []
-        if not names:
+        """The latest manifest. Versions have no gaps, so a few probes find it without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._storage.exists(self._path_of(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        if not latest:
             return _Manifest()
-        return _Manifest(**json.loads(self._storage.read_text(f"{folder}/{names[-1]}")))
+        return _Manifest(**json.loads(self._storage.read_text(self._path_of(latest))))
 
     def _scan(self, files: list[str]) -> DataFrame:
         paths = [f"{self._folder}/{file}" for file in files]
@@ -125,10 +139,10 @@ class StoredTable:
         write, written = f"data/{uuid.uuid4().hex}", Observation()
         conformed = rows.to(self._schema).observe(written, F.expr("count(*) AS rows"))
         conformed.write.parquet(f"{self._folder}/{write}")
+        changes = base.changes + ([] if change is None else [change])
         manifest = _Manifest(
             version=base.version + 1,
             files=kept + (self._files_in(write) if written.get["rows"] else []),
-            changes=base.changes + ([] if change is None else [change]),
+            changes=list(deque(changes, maxlen=self._memory)),
         )
-        path = f"{self._folder}/manifests/{manifest.version:012d}.json"
-        self._storage.write_text(path, json.dumps(asdict(manifest)))
+        self._storage.write_text(self._path_of(manifest.version), json.dumps(asdict(manifest)))

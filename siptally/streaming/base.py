@@ -15,8 +15,8 @@ from siptally.sources.stored import StoredTable
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its table together in the folder ``output``.
 
-    Each micro-batch changes the table under its own name, so a batch that Spark repeats after a
-    failure is not stored twice. No job sets a watermark: a row counts however late it comes.
+    Each micro-batch changes the table under its own name, so the last one, which Spark repeats
+    after a failure, is not stored twice. No job sets a watermark: no row is ever too late.
     """
 
     schema: str
@@ -24,7 +24,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.table = StoredTable(spark, f"{output}/table", self.schema)
+        self.table = StoredTable(spark, f"{output}/table", self.schema, memory=1)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

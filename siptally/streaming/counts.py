@@ -66,7 +66,7 @@ class HourlyShare(MatchingJob):
     ):
         super().__init__(spark, output, lexicon)
         self.lateness_seconds = lateness_seconds
-        self.late_posts = StoredTable(spark, f"{output}/late", SCHEMAS["posts"])
+        self.late_posts = StoredTable(spark, f"{output}/late", SCHEMAS["posts"], memory=1)
 
     def transform(self, posts: DataFrame) -> DataFrame:
         deadline = F.col("created_ts") + seconds(self.lateness_seconds)

@@ -41,6 +41,13 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(request):
+    """Every batch of a stream opens a state store per partition, however few rows it has."""
+    if "stream" in request.node.nodeid:
+        request.getfixturevalue("configure")({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -7,7 +7,7 @@ from siptally.jobs import intake, upkeep
 from siptally.plans.catalog import QUERIES
 from siptally.streaming.counts import LanguageReport, MentionCube
 from siptally.streaming.posts import DeletedMentions, MentionFeed
-from tests.helpers import MORNING, log_line, post, post_frame, rows_of, write_log
+from tests.helpers import MORNING, assert_rows, log_line, post, post_frame, rows_of, write_log
 
 
 @pytest.fixture
@@ -59,6 +59,18 @@ def test_matched_counts(run, spark, tmp_path, option):
     assert lines == ["((alcohol,en,08,0),1)", "((tea,en,08,0),1)"]
 
 
+def test_audit_and_fields(run, spark, tmp_path):
+    write_log(tmp_path / "logs", "2014-10-03", [log_line("hot")] * 50 + [log_line("a" * 999)])
+    run("audit --archive @/logs --first-day 2014-10-01 --last-day 2014-10-03 --save @/audit")
+    expected = [
+        (date(2014, 10, 1), False, 3, 1, 0, 0),
+        (date(2014, 10, 2), True, 0, 0, 0, 0),
+        (date(2014, 10, 3), False, 51, 0, 50, 51),
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/audit"), expected)
+    assert any("user.utc_offset" in line for line in run("fields --logs @/logs"))
+
+
 def test_ingest(run, spark, tmp_path):
     run("ingest --logs @/logs --load first --output @/out")
     faulty = intake.read_quarantined_lines(spark, f"{tmp_path}/out").drop("line_id")

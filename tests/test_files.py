@@ -54,6 +54,8 @@ def test_a_huge_day_is_exported_in_parts_and_read_whole(spark, tmp_path):
     archive.write_archive(lines, str(folder), lines_per_part=500)
     assert len(list((folder / name).glob("part-*"))) > 1
     assert archive.read_posts_month(spark, str(folder), "2014-10").count() == 4000
+    read_back = archive.read_log_lines(spark, str(folder))
+    assert rows_of(read_back.groupBy("file_name").count()) == [(name, 4000)]
 
 
 def test_a_cube_survives_csv(spark, tmp_path):

@@ -32,6 +32,14 @@ def test_only_named_changes_are_skipped_when_repeated(spark, table):
     assert_rows(table.read(), [("load", 1), (None, 1), (None, 1)])
 
 
+def test_a_table_may_remember_only_its_last_changes(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, memory=2)
+    for change in "abcde":
+        table.append(local_table(spark, [(change, 1)], SCHEMA), change)
+    assert [change for change in "abcde" if table.has_applied(change)] == ["d", "e"]
+    assert table.read().count() == 5
+
+
 def test_an_upsert_replaces_equal_keys_and_leaves_earlier_readers_alone(spark, table):
     old = [("a", 1), ("b", 1), (None, 1)]
     table.append(local_table(spark, old, SCHEMA))
