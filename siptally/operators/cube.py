@@ -7,7 +7,7 @@ is that of one scan, however unevenly the posts fall on languages or hours.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.columns import null_if_empty
@@ -77,7 +77,8 @@ def matched_cube(posts: DataFrame, lexicon: Lexicon, profile: Profile = BILINGUA
 
 def post_cube(posts: DataFrame, lexicon: Lexicon, profile: Profile = FULL) -> DataFrame:
     """How many posts ``profile`` keeps per language, offset and hour. No text is read."""
-    return tag_posts(posts, lexicon, profile).groupBy(*CELL_KEYS).count()
+    kept = _kept_by(profile, project_posts(posts), lexicon)
+    return prepare_posts(kept).groupBy(*CELL_KEYS).count()
 
 
 def daily_cube(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -165,7 +166,7 @@ def column_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Add ``verdict`` to the string rows of cube files: their first fault, or ``ok``."""
 
-    def garbled(column: str):
+    def garbled(column: str) -> Column:
         return (F.length(column) > 0) & F.isnull(strict_int(column))
 
     verdict = (

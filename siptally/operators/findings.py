@@ -6,7 +6,7 @@ those few rows only.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import HOURS_PER_DAY
@@ -57,7 +57,7 @@ def compare_categories(cube: DataFrame, a: str, b: str) -> DataFrame:
     A tie has no preferred category, and a language that mentions neither has no row.
     """
 
-    def mentions_of(category: str):
+    def mentions_of(category: str) -> Column:
         return sum_or_zero(F.when(F.col("drink_type") == category, F.col("count")))
 
     counts = cube.groupBy("lang").agg(

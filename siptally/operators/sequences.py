@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import seconds
@@ -26,7 +26,7 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -
     by_range = rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())
     sliced = materialize(by_range, "slices")
 
-    def last_before(partition: Sequence[str], sort: Sequence[str]):
+    def last_before(partition: Sequence[str], sort: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*sort)
         return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 

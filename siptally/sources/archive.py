@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siptally.sources.files import Storage
+from siptally.sources.files import Storage, arriving_files
 from siptally.sources.json_lines import parse_lines
 from siptally.sources.tables import local_table
 
@@ -71,10 +71,8 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_posts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the log files that land in ``folder`` as a stream of posts."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_posts(reader.format("text").load(folder).toDF("line"))
+    lines = arriving_files(spark, files_per_batch).format("text").load(folder)
+    return parse_posts(lines.toDF("line"))
 
 
 def _spread_files(lines: DataFrame, lines_per_part: int) -> DataFrame:
@@ -99,7 +97,8 @@ def write_archive(lines: DataFrame, archive: str, lines_per_part: int = 100_000)
     storage = Storage(lines.sparkSession, archive)
     with storage.staging(archive) as staging:
         by_file = _spread_files(lines, lines_per_part).select("file_name", "line")
-        by_file.write.partitionBy("file_name").text(staging, compression="gzip")
+        writer = by_file.write.partitionBy("file_name").option("zlib.compress.level", "BEST_SPEED")
+        writer.text(staging, compression="gzip")
         storage.make_folder(archive)
         for partition in storage.names(staging):
             name = re.sub(r"\A(?=[._])", "log", unquote(partition.removeprefix("file_name=")))

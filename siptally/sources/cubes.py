@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.sources.archive import check_month
-from siptally.sources.files import Storage
+from siptally.sources.files import Storage, arriving_files
 
 # The header of a cube file; "col" is the category.
 CUBE_HEADER = ("col", "lang", "utc_offset", "hour", "count")
@@ -61,10 +61,15 @@ def read_cube_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, cubes)
 
 
-def stream_cube_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the cube files that land in or below ``folder``, as a stream of strings."""
-    reader = spark.readStream.schema(CUBE_FILE_SCHEMA).options(recursiveFileLookup=True, **_CSV)
-    return reader.csv(folder)
+def stream_cube_rows(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the cube files that land in ``folder``, as a stream of strings.
+
+    Every file must have the columns of ``CUBE_HEADER``, in that order.
+    """
+    reader = arriving_files(spark, files_per_batch).schema(CUBE_FILE_SCHEMA)
+    return reader.options(**_CSV).csv(folder)
 
 
 def with_text_line(cube: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -98,6 +99,17 @@ def _hidden_sibling(path: str, kind: str) -> str:
     return posixpath.join(posixpath.dirname(path.rstrip("/")), f".{kind}-{uuid.uuid4().hex}")
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader for every file that lands in or below a folder.
+
+    By default Spark would pass over a late file that is a week older than the newest one.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
 def needs_writing(spark: SparkSession, folder: str) -> bool:
     """Whether a restarted job still has to write ``folder``; a half-written one is set aside."""
     storage = Storage(spark, folder)

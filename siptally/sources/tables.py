@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siptally.sources.files import arriving_files
+
 # Declared schemas spare Spark a pass over the files, and streams cannot do without them.
 SCHEMAS = {
     "posts": """
@@ -38,9 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read the Parquet files that land in or below ``folder`` as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the Parquet files that land in ``folder`` as a stream."""
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -21,7 +21,7 @@ class DrinkSessions(MatchingJob):
     days of its posts. A post of any age can so extend a session or join two.
     """
 
-    schema = SESSION_SCHEMA
+    schema = f"{SESSION_SCHEMA}, end_day date"
 
     def __init__(
         self, spark: SparkSession, output: str, lexicon: Lexicon, gap_seconds: int = 30 * 60
@@ -45,19 +45,20 @@ class DrinkSessions(MatchingJob):
             return
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            return stored.where(
-                f"""session_end >= TIMESTAMP_NTZ '{first_day}'
-                AND session_start < TIMESTAMP_NTZ '{last_day}' + INTERVAL 1 DAY"""
-            )
+            # Parquet can skip files by a date, but not by a timestamp without a zone.
+            recent = stored.where(F.col("end_day") >= first_day)
+            return recent.where(F.to_date("session_start") <= last_day)
 
         def merge(stored: DataFrame) -> DataFrame:
-            sessions = merge_sessions(stored.unionByName(pieces), self.gap_seconds)
-            return sessions.withColumn("day", F.to_date("session_end")).hint("rebalance", "day")
+            sessions = merge_sessions(stored.drop("end_day").unionByName(pieces), self.gap_seconds)
+            dated = sessions.withColumn("end_day", F.to_date("session_end"))
+            return dated.hint("rebalance", "end_day")
 
         self.table.rewrite(merge, change, affected=within_reach)
 
     def result(self) -> DataFrame:
-        return self.table.read().withColumn("categories", F.size("drink_types")).drop("drink_types")
+        sessions = self.table.read().withColumn("categories", F.size("drink_types"))
+        return sessions.drop("drink_types", "end_day")
 
 
 class AudienceGrowth(MatchingJob):
@@ -78,9 +79,9 @@ class AudienceGrowth(MatchingJob):
             .groupBy("user_id", "drink_type")
             .agg(
                 F.expr("to_date(min(created_ts)) AS day"),
-                F.expr("min_by(batch_time, created_ts) = max(batch_time) AS changed"),
+                F.expr("min_by(batch_time, created_ts) AS changed_at"),
             )
-            .where("changed")
+            .where("changed_at = current_timestamp()")
         )
 
     def store(self, batch: DataFrame, change: str) -> None:

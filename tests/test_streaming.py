@@ -1,17 +1,19 @@
 """Streaming jobs under late, repeated and out-of-order deliveries, and under stops."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siptally.sources.archive import stream_posts
 from siptally.sources.cubes import stream_cube_rows
 from siptally.sources.tables import SCHEMAS, local_table, stream_table
 from siptally.streaming.authors import AudienceGrowth, DrinkSessions
 from siptally.streaming.base import thin_copies
 from siptally.streaming.counts import HourlyShare, LanguageReport, MentionCube, SlidingTopTerms
 from siptally.streaming.posts import DeletedMentions, MentionFeed
-from tests.helpers import MORNING, assert_rows, post, post_frame, rows_of, stop
+from tests.helpers import MORNING, assert_rows, log_line, post, post_frame, rows_of, stop, write_log
 
 
 class Inbox:
@@ -84,6 +86,20 @@ def test_a_running_job_keeps_its_table_current(spark, inbox, output, lexicon):
         query.stop()
 
 
+def test_a_file_counts_however_old_it_is(spark, tmp_path, output, lexicon):
+    job, folder = MentionCube(spark, output, lexicon), tmp_path / "logs"
+    for day in ("2014-10-02", "2014-10-03"):
+        write_log(folder, day, [log_line("tea")])
+    logs = stream_posts(spark, str(folder), files_per_batch=1)
+    job.start(logs).awaitTermination()
+    assert job.table.has_applied("batch-1")
+
+    write_log(folder, "2014-10-01", [log_line("tea")])
+    os.utime(folder / "statuses.log.2014-10-01.gz", (MORNING.timestamp(),) * 2)
+    job.start(logs).awaitTermination()
+    assert rows_of(job.result()) == [("tea", "en", 0, "08", 3)]
+
+
 def test_a_delivery_without_mentions_changes_the_languages_shares(spark, tmp_path, output):
     job, folder = LanguageReport(spark, output), tmp_path / "cubes"
     folder.mkdir()
