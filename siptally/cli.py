@@ -216,10 +216,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     if args.command == "list":
         for name in catalog.QUERIES:
             print(f"{name:34}{catalog.summary(name)}")
-    else:
+        return
+    try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"siptally: {error}\n")

@@ -90,13 +90,12 @@ def read_months(spark: SparkSession, root: str, months: Sequence[str]) -> DataFr
     storage = Storage(spark, root)
     if unfinished := [m for m in months if not storage.is_complete(cube_folder(root, m))]:
         raise FileNotFoundError(f"{root} holds no finished cube for {', '.join(unfinished)}")
-    cubes = [
-        read_cube_rows(spark, [cube_folder(root, month)]).select(
-            F.lit(month).alias("cube_month"), "*"
-        )
-        for month in dict.fromkeys(months)
-    ]
-    return normalize_cube(union_cubes(*cubes))
+
+    def labelled(folders: list[str], month: str) -> DataFrame:
+        return read_cube_rows(spark, folders).select(F.lit(month).alias("cube_month"), "*")
+
+    cubes = [labelled([cube_folder(root, month)], month) for month in dict.fromkeys(months)]
+    return normalize_cube(union_cubes(*cubes) if cubes else labelled([], ""))
 
 
 def write_matched_counts(
@@ -174,4 +173,5 @@ def run_study(
 
 def _period_name(months: Sequence[str]) -> str:
     """First and last month, and a checksum that tells apart selections with different gaps."""
-    return f"{months[0]}_{months[-1]}_{zlib.crc32(','.join(months).encode()):08x}"
+    checksum = zlib.crc32(",".join(months).encode())
+    return "_".join([*months[:1], *months[-1:], f"{checksum:08x}"])

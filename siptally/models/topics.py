@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import drink_posts, with_unlisted_words
@@ -24,7 +25,7 @@ from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import distinct_posts
 from siptally.sources.scratch import materialize
 
-# The size of the model, which every task receives. Languages share it in equal parts.
+# The size of the model, which every task receives. Rarer words are not modelled.
 MAX_FEATURES = 20_000
 
 _MIN_POSTS = 3
@@ -35,7 +36,8 @@ _SMOOTHING = 0.5
 def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per post and feature, which is a ``lang``, ``kind`` and ``name``."""
     unique = distinct_posts(drink_posts(posts, lexicon), "lang", "text", "mentions")
-    described = with_unlisted_words(unique, lexicon).drop("text")
+    worded = unique.withColumn("words", word_tokens("text"))
+    described = with_unlisted_words(worded, lexicon).drop("text", "words")
     kinds = "'post', array(''), 'category', array_distinct(mentions), 'word', unlisted_words"
     return (
         materialize(described, "drink-posts")
@@ -51,8 +53,8 @@ def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
     useful = counts.join(broadcast_if_small(materialize(sizes, "languages")), "lang").where(
         f"kind != 'word' OR count BETWEEN {_MIN_POSTS} AND {_STOP_WORD_SHARE} * posts"
     )
-    ranked = top_ranked(useful, ["lang"], ["kind", F.desc("count"), "name"], MAX_FEATURES)
-    chosen = ranked.orderBy("rank", "lang").limit(MAX_FEATURES).select("lang", "kind", "name")
+    words_last = useful.orderBy("kind", F.desc(F.expr("count / posts")), "lang", "name")
+    chosen = words_last.limit(MAX_FEATURES).select("lang", "kind", "name")
     return chosen.toArrow().to_pandas().rename_axis("feature").reset_index()
 
 

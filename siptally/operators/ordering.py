@@ -55,7 +55,8 @@ def top_ranked(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``name``.
 
-    Spark cuts every task's rows down to ``k`` per group before the shuffle, so groups may be huge.
+    For ``k`` up to 1,000 Spark cuts every task's rows down before the shuffle, so groups may be
+    huge.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= k)

@@ -18,9 +18,11 @@ STUDY_MONTHS = ("2014-07", "2014-08", "2014-09", "2014-10", "2014-11", "2014-12"
 
 def monthly_mention_cube(spark: SparkSession, data_dir: str, month: str = "2014-10") -> DataFrame:
     """One month of gzip logs counted, without alcohol, into a CSV cube."""
-    archive, root = exported_archive(spark, data_dir), scratch_folder(spark, "cubes")
-    study.build_month(spark, archive, month, drink_lexicon(spark, data_dir), root, PUBLISHED)
-    return study.read_months(spark, root, [month]).drop("cube_month")
+    archive, present = exported_archive(spark, data_dir, [month])
+    root = scratch_folder(spark, "cubes")
+    if present:
+        study.build_month(spark, archive, month, drink_lexicon(spark, data_dir), root, PUBLISHED)
+    return study.read_months(spark, root, present).drop("cube_month")
 
 
 _OCTOBER_LINES = f"(SELECT * FROM {sql.LOG_LINES} WHERE file_name GLOB 'statuses.log.2014-10*.gz')"
@@ -54,14 +56,9 @@ BILINGUAL_MATCHED_CUBE_SQL = f"""
 
 def archive_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, without alcohol: six months of logs to cubes to both report files."""
-    language_path, hour_path = study.run_study(
-        spark,
-        exported_archive(spark, data_dir),
-        STUDY_MONTHS,
-        drink_lexicon(spark, data_dir),
-        scratch_folder(spark, "study"),
-        PUBLISHED,
-    )
+    archive, months = exported_archive(spark, data_dir, STUDY_MONTHS)
+    lexicon, output = drink_lexicon(spark, data_dir), scratch_folder(spark, "study")
+    language_path, hour_path = study.run_study(spark, archive, months, lexicon, output, PUBLISHED)
     hours = study.read_hour_report(spark, hour_path).selectExpr("'hour' AS report", "*")
     return (
         study.read_language_report(spark, language_path)

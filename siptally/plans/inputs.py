@@ -1,10 +1,12 @@
 """The inputs that most queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import usable_cells
-from siptally.sources.archive import write_archive
+from siptally.sources.archive import month_files, write_archive
 from siptally.sources.cubes import write_cube_rows
 from siptally.sources.scratch import scratch_folder
 from siptally.sources.tables import read_table
@@ -25,11 +27,13 @@ def delivered_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_cells(read_table(spark, data_dir, "monthly_counts"))
 
 
-def exported_archive(spark: SparkSession, data_dir: str) -> str:
-    """Export ``status_lines`` as daily gzip files and return their folder."""
+def exported_archive(
+    spark: SparkSession, data_dir: str, months: Sequence[str]
+) -> tuple[str, list[str]]:
+    """Export ``status_lines`` as daily gzip files; return the folder and the ``months`` it has."""
     archive = scratch_folder(spark, "archive")
     write_archive(read_table(spark, data_dir, "status_lines"), archive)
-    return archive
+    return archive, [month for month in months if month_files(spark, archive, month)]
 
 
 def exported_cubes(spark: SparkSession, data_dir: str) -> list[str]:

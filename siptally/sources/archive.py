@@ -1,7 +1,6 @@
 """The raw archive: one gzip file of JSON lines per day, named ``statuses.log.YYYY-MM-DD.gz``."""
 
 import json
-import logging
 import math
 import re
 from urllib.parse import unquote
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from siptally.sources.files import Storage, arriving_files
 from siptally.sources.json_lines import parse_lines
-from siptally.sources.tables import local_table
 
 LOG_PREFIX = "statuses.log."
 LOG_SUFFIX = ".gz"
@@ -19,8 +17,6 @@ LOG_SUFFIX = ".gz"
 # The four fields that counting needs; the parser skips the rest of each post.
 POST_SCHEMA = "text string, lang string, created_at string, user struct<utc_offset: int>"
 
-log = logging.getLogger(__name__)
-
 
 def check_month(month: str) -> str:
     """Return ``month`` if it reads ``YYYY-MM``. Months become parts of paths and patterns."""
@@ -34,8 +30,10 @@ def parse_posts(lines: DataFrame, schema: str = POST_SCHEMA) -> DataFrame:
     return parse_lines(lines.select("line"), schema).where("is_object").drop("line", "is_object")
 
 
-def read_posts(spark: SparkSession, path: str, schema: str | None = POST_SCHEMA) -> DataFrame:
-    """Read plain or compressed JSON lines from a file, folder or pattern.
+def read_posts(
+    spark: SparkSession, path: str | list[str], schema: str | None = POST_SCHEMA
+) -> DataFrame:
+    """Read plain or compressed JSON lines from files, folders or patterns.
 
     With ``schema=None`` Spark infers every field. That costs another pass over the files and
     follows Spark's more lenient parsing, so it suits exploring an unknown feed.
@@ -46,13 +44,22 @@ def read_posts(spark: SparkSession, path: str, schema: str | None = POST_SCHEMA)
     return parse_posts(reader.format("text").load(path).toDF("line"), schema)
 
 
-def read_posts_month(spark: SparkSession, archive: str, month: str) -> DataFrame:
-    """Read the daily files of one month. The file name decides the month, not ``created_at``."""
+def month_files(spark: SparkSession, archive: str, month: str) -> list[str]:
+    """The names of one month's files. The name decides the month, not ``created_at``."""
     pattern = f"{LOG_PREFIX}{check_month(month)}*{LOG_SUFFIX}"
-    if not Storage(spark, archive).has_match(archive, pattern):
-        log.warning("%s holds no files for %s", archive, month)
-        return local_table(spark, [], POST_SCHEMA)
-    return read_posts(spark, f"{archive}/{pattern}")
+    return Storage(spark, archive).matching(archive, pattern)
+
+
+def read_posts_month(spark: SparkSession, archive: str, month: str) -> DataFrame:
+    """Read one month of the archive.
+
+    A month without files is an error, or it would be counted as empty and then pass for finished.
+    """
+    names = month_files(spark, archive, month)
+    if not names:
+        raise FileNotFoundError(f"{archive} holds no files for {month}")
+    literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names)
+    return read_posts(spark, [f"{archive}/{name}" for name in literal])
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -35,11 +35,10 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has_match(self, folder: str, pattern: str) -> bool:
-        """Whether any name in ``folder``, which must exist, matches the glob ``pattern``."""
-        if not self.exists(folder):
-            raise FileNotFoundError(folder)
-        return bool(self._fs.globStatus(self._path(f"{folder}/{pattern}")))
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in ``folder`` that match the glob ``pattern``."""
+        entries = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents if they are missing."""
@@ -49,7 +48,7 @@ class Storage:
         """Move a file or folder to a name that is still free."""
         destination = self._path(target)
         if self._fs.exists(destination):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
@@ -75,7 +74,7 @@ class Storage:
     def staging(self, target: str) -> Iterator[str]:
         """A fresh hidden folder beside ``target``, removed with what is left in it on exit."""
         if self.exists(target):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         folder = _hidden_sibling(target, "staging")
         try:
             yield folder

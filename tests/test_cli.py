@@ -12,7 +12,7 @@ from tests.helpers import MORNING, assert_rows, log_line, post, post_frame, rows
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command line in which ``@`` is a folder with a few inputs; return what it printed."""
+    """Run a command line in which ``@`` is a folder of made-up inputs; return what it printed."""
     write_log(tmp_path / "logs", "2014-10-01", [log_line("tea beer"), log_line("hot"), "{cut"])
     post_frame(spark, [post(1, "tea"), post(2, "hot")]).write.parquet(f"{tmp_path}/posts")
     notice = spark.sql(f"SELECT 1L AS post_id, TIMESTAMP_NTZ '{MORNING}' AS deleted_at")
@@ -42,16 +42,22 @@ def test_study_with_a_lexicon_of_ones_own(run, tmp_path):
 
 def test_cubes_feed_batch_and_streaming_reports(run, spark, tmp_path):
     run("cube --archive @/logs --month 2014-10 --output @/cubes --profile published")
-    months = "--months 2014-10 2014-11"
-    assert run(f"backfill --archive @/logs {months} --output @/cubes --profile published") == [
-        "built: 2014-11"
-    ]
+    write_log(tmp_path / "logs", "2014-11-01", [log_line("nada", "es", offset=None)])
+    built = run("backfill --archive @/logs --months 2014-10 2014-11 --output @/cubes")
+    assert built == ["built: 2014-11"]
     run("reports --cubes @/cubes/2014-10 @/cubes/2014-11 --output @/reports")
     assert (tmp_path / "reports" / "hour_share.csv").read_text().splitlines()[1:] == ["tea,8,0.5"]
     run("stream-report --inbox @/cubes --output @/live")
     assert rows_of(LanguageReport(spark, f"{tmp_path}/live").result()) == [("en", "tea", 1, 2, 0.5)]
 
 
+def test_an_existing_output_ends_in_a_plain_message(run, tmp_path, capsys):
+    (tmp_path / "2014-10").mkdir()
+    with pytest.raises(SystemExit, match="1"):
+        run("cube --archive @/logs --month 2014-10 --output @")
+    assert capsys.readouterr().err.endswith("2014-10 already exists\n")
+
+
 @pytest.mark.parametrize("option", ["", "--infer-schema"])
 def test_matched_counts(run, spark, tmp_path, option):
     run(f"matched-counts --logs @/logs --output @/out {option}")

@@ -16,17 +16,17 @@ from tests.helpers import assert_rows, log_line, rows_of, write_log
 def test_a_month_is_chosen_by_file_name(spark, tmp_path):
     write_log(tmp_path, "2014-09-30", [log_line("september")])
     write_log(tmp_path, "2014-10-01", [log_line("first"), "not json"])
-    write_log(tmp_path, "2014-10-31", [log_line("last")])
+    write_log(tmp_path, "2014-10-31[a]", [log_line("last")])
     october = archive.read_posts_month(spark, str(tmp_path), "2014-10")
     assert_rows(october.select("text"), [("first",), ("last",)])
-    assert archive.read_posts_month(spark, str(tmp_path), "2014-11").isEmpty()
 
 
-def test_a_wrong_month_or_archive_is_an_error(spark, tmp_path):
+def test_a_misspelt_or_absent_month_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="YYYY-MM"):
         archive.read_posts_month(spark, str(tmp_path), "2014-1")
-    with pytest.raises(FileNotFoundError):
-        archive.read_posts_month(spark, str(tmp_path / "nowhere"), "2014-10")
+    for folder in (tmp_path, tmp_path / "nowhere"):
+        with pytest.raises(FileNotFoundError, match="no files for 2014-10"):
+            archive.read_posts_month(spark, str(folder), "2014-10")
 
 
 def test_an_inferred_schema_gives_the_same_posts(spark, tmp_path):

@@ -17,6 +17,7 @@ def archive(tmp_path):
     write_log(folder, "2014-09-01", [log_line("tea tea"), log_line("beer")])
     write_log(folder, "2014-10-01", [log_line("coffee", offset=None), log_line("café", "es")])
     write_log(folder, "2014-10-02", [log_line("nada", "es", offset=-12600)])
+    write_log(folder, "2014-11-01", [log_line("coffee", "ja")])
     return str(folder)
 
 
@@ -69,6 +70,14 @@ def test_a_restart_rebuilds_only_unfinished_months(spark, archive, lexicon, tmp_
     assert_rows(study.read_months(spark, str(root), MONTHS), expected)
 
 
+def test_a_month_that_has_not_arrived_is_not_marked_finished(spark, archive, lexicon, tmp_path):
+    root, months = str(tmp_path / "cubes"), ["2014-11", "2014-12"]
+    with pytest.raises(FileNotFoundError, match="2014-12"):
+        study.backfill(spark, archive, months, lexicon, root)
+    write_log(Path(archive), "2014-12-01", [log_line("tea")])
+    assert study.backfill(spark, archive, months, lexicon, root) == ["2014-12"]
+
+
 def test_ingestion_sorts_lines_into_areas_once(spark, tmp_path):
     # Made-up lines, two of them faulty on purpose.
     lines = [log_line("tea"), "{cut", log_line("tea", created_at="noon"), "", '{"limit": {}}']
