@@ -29,20 +29,23 @@ def author_activity(posts: DataFrame) -> DataFrame:
     """Per author: ``posts``, their UTC ``hours``, main ``lang`` and last stated zone, ``label``."""
     timed = timed_posts(project_posts(authored(posts), keep=["post_id", "user_id"]))
     stated = F.when(F.isnotnull("utc_offset"), F.struct("created_ts", "post_id", "utc_offset"))
-    authors = (
+    by_language = (
         distinct_posts(timed, "user_id", "lang", "created_ts", "utc_offset")
-        .groupBy("user_id", F.expr("nvl(lang, '') AS lang"), F.expr("hour(created_ts) AS hour"))
-        .agg(F.expr("count(*) AS n"), F.max(stated).alias("stated"))
-        .repartition("user_id")
-        .withColumn("lang_posts", F.expr("sum(n) OVER (PARTITION BY user_id, lang)"))
-        .groupBy("user_id")
+        .withColumn("hour", F.hour("created_ts"))
+        .groupBy("user_id", F.expr("nvl(lang, '') AS lang"))
         .agg(
-            F.expr("sum(n) AS posts"),
-            F.expr("sort_array(collect_list(struct(hour, n))) AS hours"),
-            F.expr("min_by(lang, struct(-lang_posts, lang)) AS lang"),
-            offset_hours(F.expr("max(stated).utc_offset")).alias("label"),
+            F.expr("count(*) AS posts"),
+            F.max(stated).alias("stated"),
+            *(F.expr(f"count_if(hour = {hour}) AS at_{hour}") for hour in range(HOURS_PER_DAY)),
         )
     )
+    hours = ", ".join(f"struct({hour} AS hour, sum(at_{hour}) n)" for hour in range(HOURS_PER_DAY))
+    authors = by_language.groupBy("user_id").agg(
+        F.expr("sum(posts) AS posts"),
+        F.expr(f"filter(array({hours}), h -> h.n > 0) AS hours"),
+        F.expr("min_by(lang, struct(-posts, lang)) AS lang"),
+        offset_hours(F.expr("max(stated).utc_offset")).alias("label"),
+    )
     return materialize(authors, "author-activity")
 
 

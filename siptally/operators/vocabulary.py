@@ -19,19 +19,30 @@ def _distinct_texts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return distinct_posts(filter_lexicon_languages(posts, lexicon), "lang", "text")
 
 
-def _companions(texts: DataFrame, lexicon: Lexicon, min_posts: int) -> DataFrame:
-    """Per unlisted word: the ``word_posts`` holding it, and those ``together`` with a category."""
-    words = f"array_union(array('{_EVERY_POST}'), nvl(array_remove(words, ''), array()))"
-    listed = lexicon.rows.selectExpr("lang", "term AS word").where(f"word != '{_EVERY_POST}'")
-    # Every post also counts under the null category, whose count is therefore a word's greatest.
+def _word_counts(texts: DataFrame, lexicon: Lexicon, min_posts: int, overall: bool) -> DataFrame:
+    """How many posts hold each ``word`` ``together`` with each category.
+
+    With ``overall``, all posts that hold the word are counted as well, under the null category.
+    """
+    categories = F.array_distinct("mentions")
+    if overall:
+        categories = F.array_append(categories, None)
+    words = f"array_union(array('{_EVERY_POST}'), nvl(words, array()))"
     return (
         tag_mentions(texts, lexicon)
-        .withColumn("drink_type", F.expr("explode(array_append(array_distinct(mentions), NULL))"))
+        .withColumn("drink_type", F.explode(categories))
         .withColumn("word", F.expr(f"explode({words})"))
         .groupBy("lang", "word", "drink_type")
         .agg(F.expr("count(*) AS together"))
-        .where(f"together >= {min_posts:d}")
-        .withColumn("word_posts", F.expr("max(together) OVER (PARTITION BY lang, word)"))
+        .where(f"word != '' AND together >= {min_posts:d}")
+    )
+
+
+def _companions(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The category counts of unlisted words, each with the word's overall count, ``word_posts``."""
+    listed = lexicon.rows.selectExpr("lang", "term AS word").where(f"word != '{_EVERY_POST}'")
+    return (
+        counts.withColumn("word_posts", F.expr("max(together) OVER (PARTITION BY lang, word)"))
         .where("drink_type IS NOT NULL")
         .join(listed, ["lang", "word"], "left_anti")
     )
@@ -44,7 +55,8 @@ def context_words(
 
     ``lift`` compares that frequency with the category's in all posts of the language.
     """
-    companions = _companions(_distinct_texts(posts, lexicon), lexicon, min_posts)
+    counts = _word_counts(_distinct_texts(posts, lexicon), lexicon, min_posts, overall=True)
+    companions = _companions(counts, lexicon)
     is_total = f"word = '{_EVERY_POST}'"
     order = [F.desc(F.expr(is_total)), F.desc(F.expr("together / word_posts")), F.desc("together")]
     ranked = top_ranked(companions, ["lang", "drink_type"], [*order, "word"], top + 1)
@@ -71,10 +83,16 @@ def bootstrap_lexicon(
     if passes < 1:
         raise ValueError(f"at least one pass is needed, not {passes}")
     texts = materialize(_distinct_texts(posts, lexicon).drop("post_id"), "texts")
+    counts = materialize(_word_counts(texts, lexicon, min_posts, overall=True), "word-counts")
+    # Overall counts never change, so later passes count the words of matching posts only.
+    overall = counts.where("drink_type IS NULL")
     additions = []
     for number in range(1, passes + 1):
+        if additions:
+            lexicon = lexicon.extend(additions[-1])
+            counts = _word_counts(texts, lexicon, min_posts, overall=False).union(overall)
         joining = (
-            _companions(texts, lexicon, min_posts)
+            _companions(counts, lexicon)
             .where(f"2 * together > word_posts AND word != '{_EVERY_POST}'")
             .selectExpr(
                 "lang",
@@ -89,5 +107,4 @@ def bootstrap_lexicon(
         additions.append(added)
         if not size:
             break
-        lexicon = lexicon.extend(added)
     return reduce(DataFrame.union, additions)

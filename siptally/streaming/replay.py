@@ -51,7 +51,9 @@ def cube_feed(cube_rows: DataFrame, folder: str) -> Feed:
 def table_feed(rows: DataFrame, folder: str, min_files: int = 6) -> Feed:
     """Any stored rows as Parquet files, of which there are enough for several deliveries."""
     outbox, inbox = _boxes(rows, folder)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_files)).parquet(outbox)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_files))
+    # Small row groups let many tasks share the few files of one delivery.
+    writer.option("parquet.block.size", 8 * 1024 * 1024).parquet(outbox)
     return Feed(outbox, inbox, stream_table(rows.sparkSession, inbox, rows.schema))
 
 
