@@ -33,6 +33,11 @@ def word_tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(lower_text(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def without_links(text: ColumnOrName) -> Column:
+    """The text without web addresses and ``@`` handles, which are no part of its wording."""
+    return F.regexp_replace(text, r"(?i)https?://\S+|@\w+", " ")
+
+
 def fold_accents(word: ColumnOrName) -> Column:
     """Decompose canonically and drop all marks, so that ``café`` becomes ``cafe``.
 

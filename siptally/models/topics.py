@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.functions.text import word_tokens
+from siptally.functions.labels import post_categories
+from siptally.functions.text import without_links, word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.joins import broadcast_if_small
 from siptally.operators.matching import drink_posts, with_unlisted_words
@@ -30,20 +31,35 @@ MAX_FEATURES = 20_000
 
 _MIN_POSTS = 3
 _STOP_WORD_SHARE = 0.2
-_SMOOTHING = 0.5
+# A longer post weighs no more than one of this many words.
+_FULL_WEIGHT_WORDS = 10
+# Occurrences that pull a word towards being equally at home in all topics.
+_SMOOTHING = 6
 
 
 def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per post and feature, which is a ``lang``, ``kind`` and ``name``."""
+    """One row per wording and feature, which is a ``lang``, ``kind`` and ``name``.
+
+    Posts with the same words, such as reposts, shape the topics once but all count for categories.
+    """
     unique = distinct_posts(drink_posts(posts, lexicon), "lang", "text", "mentions")
-    worded = unique.withColumn("words", word_tokens("text"))
-    described = with_unlisted_words(worded, lexicon).drop("text", "words")
-    kinds = "'post', array(''), 'category', array_distinct(mentions), 'word', unlisted_words"
-    return (
-        materialize(described, "drink-posts")
-        .selectExpr("post_id", "lang", f"explode(map({kinds})) AS (kind, names)")
-        .selectExpr("post_id", "lang", "kind", "explode(names) AS name")
+    wordings = (
+        with_unlisted_words(unique.withColumn("words", word_tokens(without_links("text"))), lexicon)
+        .groupBy(
+            "lang",
+            post_categories("mentions").alias("categories"),
+            F.sort_array("unlisted_words").alias("words"),
+        )
+        .agg(F.expr("min(post_id) AS wording"), F.expr("count(*) AS posts"))
     )
+    word_weight = f"least(1, try_divide({_FULL_WEIGHT_WORDS}, size(words)))"
+    kinds = f"""inline(array(
+        struct('post' AS kind, array('') AS names, 1D AS weight),
+        struct('category' AS kind, categories AS names, double(posts) AS weight),
+        struct('word' AS kind, words AS names, {word_weight} AS weight)
+    ))"""
+    by_kind = materialize(wordings, "wordings").selectExpr("wording", "lang", kinds)
+    return by_kind.selectExpr("wording", "lang", "kind", "explode(names) AS name", "weight")
 
 
 def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
@@ -58,21 +74,21 @@ def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
     return chosen.toArrow().to_pandas().rename_axis("feature").reset_index()
 
 
-def _expected_counts(documents: DataFrame, log_weights: np.ndarray) -> DataFrame:
-    """For each ``feature``, how many of its posts each topic accounts for under ``log_weights``."""
-    model = documents.sparkSession.sparkContext.broadcast(log_weights)
-    topics = [f"topic_{number}" for number in range(log_weights.shape[1])]
+def _expected_counts(documents: DataFrame, log_odds: np.ndarray) -> DataFrame:
+    """For each ``feature``, how many of its posts each topic accounts for under ``log_odds``."""
+    model = documents.sparkSession.sparkContext.broadcast(log_odds)
+    topics = [f"topic_{number}" for number in range(log_odds.shape[1])]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.value
-        totals = np.zeros_like(weights)
+        totals = np.zeros_like(model.value)
         for batch in batches:
             features = batch["features"].flatten().to_numpy()
+            weights = batch["weights"].flatten().to_numpy()
             owners = batch["features"].value_parent_indices().to_numpy()
-            scores = np.stack([np.bincount(owners, topic[features]) for topic in weights.T])
+            scores = np.stack([np.bincount(owners, w[features] * weights) for w in model.value.T])
             odds = np.exp(scores - scores.max(axis=0))
-            for number, membership in enumerate(odds / odds.sum(axis=0)):
-                totals[:, number] += np.bincount(features, membership[owners], len(totals))
+            for topic, membership in enumerate(odds / odds.sum(axis=0)):
+                totals[:, topic] += np.bincount(features, membership[owners] * weights, len(totals))
         seen = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch([seen, *totals[seen].T], names=["feature", *topics])
 
@@ -81,13 +97,15 @@ def _expected_counts(documents: DataFrame, log_weights: np.ndarray) -> DataFrame
     return documents.mapInArrow(count, schema).groupBy("feature").agg(sums)
 
 
-def _log_weights(features: pd.DataFrame, expected: DataFrame) -> np.ndarray:
-    """The weights that best explain the ``expected`` counts."""
+def _log_odds(features: pd.DataFrame, expected: DataFrame) -> np.ndarray:
+    """How strongly each feature speaks for each topic, going by the ``expected`` counts."""
     rows = expected.toArrow().sort_by("feature")["counts"].to_numpy()
-    counts = pd.DataFrame(np.stack(rows) + _SMOOTHING)
-    totals = counts.groupby([features["lang"], features["kind"]]).transform("sum")
-    weights = np.log(counts / totals.where(features["kind"] == "word", 1))
-    return weights.where(features["kind"] != "category", 0).to_numpy()
+    counts, kind = pd.DataFrame(np.stack(rows)), features["kind"]
+    # For words, each topic's part of the language's words; for "post", its part of the posts.
+    sizes = counts.groupby([features["lang"], kind]).transform("sum") + 1
+    sizes = sizes.div(sizes.sum(axis=1), axis=0)
+    odds = sizes.mask(kind == "word", counts / sizes + _SMOOTHING).mask(kind == "category", 1)
+    return np.log(odds.to_numpy())
 
 
 def talk_topics(
@@ -111,16 +129,16 @@ def talk_topics(
     )
     documents = materialize(
         occurrences.join(F.broadcast(numbered), ["lang", "kind", "name"])
-        .groupBy("post_id")
-        .agg(F.expr("collect_list(feature) AS features"))
-        .select("features"),
+        .groupBy("wording")
+        .agg(F.expr("collect_list(struct(feature, weight)) AS held"))
+        .selectExpr("held.feature AS features", "held.weight AS weights"),
         "documents",
     )
 
     start = np.random.default_rng(seed).normal(scale=0.3, size=(len(features), topics))
     expected = _expected_counts(documents, start * (features[["kind"]] == "word").to_numpy())
     for _ in range(iterations if len(features) else 0):
-        expected = _expected_counts(documents, _log_weights(features, expected))
+        expected = _expected_counts(documents, _log_odds(features, expected))
     fitted = materialize(expected.join(numbered, "feature"), "topics")
     return _describe(fitted.selectExpr("*", "posexplode(counts) AS (topic, posts)"), top_words)
 

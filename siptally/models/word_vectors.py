@@ -9,7 +9,7 @@ to fit on one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.functions.text import word_tokens
+from siptally.functions.text import without_links, word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import sum_counts
 from siptally.operators.joins import broadcast_if_small
@@ -23,7 +23,8 @@ _CATEGORY = ["lang", "drink_type"]
 
 def _neighbour_counts(posts: DataFrame, window: int, min_pairs: int) -> DataFrame:
     """How often each ``word`` stands within ``window`` places of a ``context`` word."""
-    texts = posts.select("lang", "text").distinct().withColumn("words", word_tokens("text"))
+    words = word_tokens(without_links("text"))
+    texts = posts.select("lang", "text").distinct().withColumn("words", words)
     unordered = (
         explode_tokens(texts)
         .withColumn("other", F.expr(f"explode(slice(words, position + 1, {window:d}))"))

@@ -28,8 +28,8 @@ DRINK_TERMS = [
 
 _WORDS = [
     *(term for _, _, term in DRINK_TERMS),
-    *"COFFEE Tea tea! #tea CAFÉ café infusion expresso espreso espressos coffe3 ЧАЙ".split(),
-    *["", "", "tea\ncola", "tea tea", "milk\tbeer", "☕", "hot", "cup", "of", "ice", "ice"],
+    *"COFFEE Tea tea! #tea CAFÉ cafe\u0301 infusion expresso espreso espressos coffe3 ЧАЙ".split(),
+    *["", "", "tea\ncola", "tea\u00a0tea", "milk\tbeer", "☕", "hot", "cup", "of", "ice", "ice"],
 ]
 _LANGUAGES = ["en", "en", "en", "en", "es", "it", "ru", "de", "ja", "EN", "", None]
 _OFFSETS = [None, None, 0, 3600, -18000, -12600, 19800, 46800, -1, 200000]

@@ -22,8 +22,8 @@ def check(spark):
 def test_tokens_split_at_single_spaces_only(check):
     cases = [
         ("Tea  TEA! ", ["tea", "", "tea!", ""]),
-        ("a\nb\tc d", ["a\nb\tc d"]),
-        ("ЧАЙ İ", ["чай", "i̇"]),
+        ("a\nb\tc\u00a0d", ["a\nb\tc\u00a0d"]),
+        ("ЧАЙ İ", ["чай", "i\u0307"]),
         ("", [""]),
         (None, None),
     ]
@@ -33,11 +33,12 @@ def test_tokens_split_at_single_spaces_only(check):
 def test_other_ways_to_cut_a_text(check):
     check(text.tokenize("t", r"\s+"), "t string", [("A\n b", ["a", "b"])])
     check(text.phrase_words("t"), "t string", [(" Hot  tea ", ["hot", "tea"]), ("", [])])
-    check(text.word_tokens("t"), "t string", [("#Tea,é_7up☕", ["tea", "é", "7up"])])
+    check(text.word_tokens("t"), "t string", [("#Tea,e\u0301_7up☕", ["tea", "e\u0301", "7up"])])
+    check(text.without_links("t"), "t string", [("@u1: tea HTTP://a.example/b", " : tea  ")])
 
 
 def test_folding_drops_marks_but_keeps_other_letters(check):
-    cases = [("café", "cafe"), ("café", "cafe"), ("чай", "чаи"), ("ßıﬁ", "ßıﬁ"), (None, None)]
+    cases = [("café", "cafe"), ("cafe\u0301", "cafe"), ("чай", "чаи"), ("ßıﬁ", "ßıﬁ"), (None, None)]
     check(text.fold_accents("t"), "t string", cases)
 
 
