@@ -27,7 +27,7 @@ from siptally.sources.scratch import materialize
 def _dictionary_sql(lexicon: Lexicon) -> str:
     if lexicon.inline is None:
         raise ValueError(
-            f"this needs a lexicon within its inline_limit of {lexicon.inline_limit} entries; "
+            f"this needs a lexicon within its inline_limit of {lexicon.inline_limit} rows; "
             "raise the limit, or use match_terms, which joins a lexicon of any size"
         )
     dictionaries = sql_string(json.dumps(lexicon.inline, ensure_ascii=False))

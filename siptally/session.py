@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Some streams keep state for every post, which must not have to fit on the heap.
@@ -14,19 +13,23 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` take precedence over the package's own.
+    """Start or reuse a session. ``DEFAULTS`` fill in what the cluster and ``settings`` leave open.
 
-    The settings affect speed only: every job gives the same rows in any session and time zone.
+    None of them affects a result: every job gives the same rows in any session and time zone.
     """
-    builder = SparkSession.builder.appName("siptally").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("siptally")
+    # Recording the Python call site of every column expression slows the building of plans.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_list_describes_every_query(run):
     assert [line.split()[0] for line in run("list")] == list(QUERIES)
 
 
+def test_the_manual_describes_every_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in manual] == []
+
+
 def test_query_saves_its_result(run, spark, tmp_path, sample_dir):
     run(f"query category_totals --data {sample_dir} --save @/out")
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["drink_type", "count"]
