@@ -70,13 +70,14 @@ def backfill(
     another lexicon or profile.
     """
     pending = [m for m in dict.fromkeys(months) if needs_writing(spark, cube_folder(root, m))]
-
-    @inheritable_thread_target(spark)
-    def build(month: str) -> str:
-        return build_month(spark, archive, month, lexicon, root, profile)
-
     with ThreadPoolExecutor(concurrent_months) as pool:
-        list(pool.map(build, pending))
+        builds = []
+        for month in pending:
+            # Wrapped anew for each month, or the threads would share one set of job properties.
+            build = inheritable_thread_target(spark)(build_month)
+            builds.append(pool.submit(build, spark, archive, month, lexicon, root, profile))
+        for started in builds:
+            started.result()
     return pending
 
 

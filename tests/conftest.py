@@ -1,18 +1,22 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from siptally.lexicon import Lexicon
+from siptally.plans.catalog import QUERIES
 from siptally.session import build_session
 from tests import awkward_tables
-from tests.helpers import TERMS
+from tests.helpers import TERMS, rows_of
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone whose clocks jump at midnight, which no result may depend on."""
     settings = {
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.enabled": "false",
@@ -75,6 +79,28 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """A function from a query's ``name`` and a data folder to its columns and rows.
+
+    Tiny queries spend their time waiting, so the first call for a folder runs the queries of all
+    selected tests of the module side by side. A failure surfaces in the test of its own query.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    @cache
+    def run_all(folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(run, name, folder) for name in names}
+
+    return lambda name, folder: run_all(folder)[name].result()
+
+
 @pytest.fixture(scope="session")
 def lexicon(spark):
     return Lexicon.from_rows(spark, TERMS)

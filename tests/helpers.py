@@ -105,12 +105,16 @@ def _in_order(rows):
 
 
 def assert_rows(frame, expected):
+    assert_same_rows(rows_of(frame), expected)
+
+
+def assert_same_rows(rows, expected):
     """Compare rows in any order; floats may differ by the order of summation, nothing else may."""
     tolerant = [
         tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in _in_order(expected)
     ]
-    assert _in_order(rows_of(frame)) == tolerant
+    assert _in_order(rows) == tolerant
 
 
 def optimized_plan(frame):

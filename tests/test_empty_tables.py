@@ -25,5 +25,6 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_query_runs_on_empty_tables(query_result, empty_dir, name):
+    _, rows = query_result(name, empty_dir)
+    assert len(rows) == FIXED_ROWS.get(name, 0)

@@ -5,18 +5,18 @@ import pytest
 
 from siptally.plans.catalog import QUERIES, statement
 from siptally.sources.tables import SCHEMAS
-from tests.helpers import assert_rows
+from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(query_result, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        expected = database.execute(statement(name))
-        result = QUERIES[name](spark, data_dir)
+        stated = database.sql(statement(name))
+        stated_columns, stated_rows = stated.columns, stated.fetchall()
 
-        assert result.columns == [column[0] for column in expected.description]
-        rows = expected.fetchall()
-        assert rows
-        assert_rows(result, rows)
+    columns, rows = query_result(name, data_dir)
+    assert columns == stated_columns
+    assert stated_rows
+    assert_same_rows(rows, stated_rows)
