@@ -63,6 +63,11 @@ def seconds(amount: ColumnOrName | int) -> Column:
     return F.make_dt_interval(secs=F.lit(amount) if isinstance(amount, int) else amount)
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since the start of 1970."""
+    return (as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The calendar month as ``YYYY-MM``."""
     return F.date_format(F.to_date(time), "yyyy-MM")

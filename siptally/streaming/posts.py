@@ -1,9 +1,9 @@
 """Streams of single posts. Only posts with mentions enter the state, and without their text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siptally.functions.clock import seconds
+from siptally.functions.clock import epoch_seconds, seconds
 from siptally.lexicon import Lexicon
 from siptally.operators.matching import drink_posts, explode_category_counts
 from siptally.streaming.base import MatchingJob, first_deliveries, thin_copies
@@ -46,11 +46,20 @@ class DeletedMentions(MatchingJob):
 
     def transform(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
         matched = drink_posts(posts, self.lexicon).withColumn("mentions", F.size("mentions"))
-        deletions = notices.select("post_id", "deleted_at")
+        within = seconds(self.within_seconds)
+
+        def period(time: Column) -> Column:
+            return F.floor(epoch_seconds(time) / (2 * self.within_seconds + 1))
+
+        # Joining on a period of time as well spreads the notices of a post that has very many.
+        deleted_at, received_at = F.col("deleted_at"), F.col("received_at")
+        reach = F.explode(F.sequence(period(deleted_at - within), period(deleted_at + within)))
+        deletions = thin_copies(notices.select("post_id", "deleted_at"), "post_id", "deleted_at")
         return (
             first_deliveries(matched, "lang", "mentions", "received_at")
-            .join(thin_copies(deletions, *deletions.columns), "post_id")
-            .where(F.expr("abs(deleted_at - received_at)") <= seconds(self.within_seconds))
+            .withColumn("period", period(received_at))
+            .join(deletions.withColumn("period", reach), ["post_id", "period"])
+            .where(F.abs(deleted_at - received_at) <= within)
         )
 
     def store(self, batch: DataFrame, change: str) -> None:
