@@ -35,24 +35,47 @@ def clean_entries(terms: DataFrame) -> DataFrame:
     return accepted.selectExpr("dict_name", "lang", "category", "lower(trim(term)) term").distinct()
 
 
+def _dictionary_bits(entries: DataFrame) -> DataFrame:
+    """Give each dictionary of a language its own ``bit`` in a ``bank`` of 64."""
+    return (
+        entries.select("dict_name", "lang")
+        .distinct()
+        .withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY dict_name) - 1"))
+        .selectExpr("dict_name", "lang", "n DIV 64 AS bank", "shiftleft(1L, n % 64) AS bit")
+    )
+
+
 def dictionary_cube(posts: DataFrame, entries: DataFrame) -> DataFrame:
     """Counts per ``dict_name``, ``lang`` and ``category`` of clean ``entries``.
 
-    The null category counts the posts in which that dictionary finds nothing.
+    The null category counts the posts in which that dictionary finds nothing. To tell those, one
+    row per post is shuffled, with a bit set for each dictionary that ``found`` something in it.
     """
-    keys = ["dict_name", "lang"]
-    # Every post ends in a token that all dictionaries of its language list without a category.
-    ends = entries.select(*keys).distinct().withColumn("term", F.lit(_END_OF_POST))
-    lookup = broadcast_if_small(entries.unionByName(ends, allowMissingColumns=True))
+    bits, bank = _dictionary_bits(entries), ["lang", "bank"]
+    # Every post ends in a token that is listed without a category, and so counts its deliveries.
+    ends = bits.selectExpr(*bank, f"'{_END_OF_POST}' AS term", "0L AS bit").distinct()
+    terms = entries.join(bits, ["dict_name", "lang"]).drop("dict_name")
+    lookup = broadcast_if_small(terms.unionByName(ends, allowMissingColumns=True))
     words = F.array_append(F.nvl(tokenize("text"), F.array()), _END_OF_POST)
+    by_category, by_post = [*bank, "bit", "category"], [*bank, "post_id"]
     groups = (
         explode_tokens(posts.withColumn("words", words))
         .join(lookup, ["lang", "term"])
-        .groupingSets([[*keys, "category"], [*keys, "post_id"]], *keys, "category", "post_id")
-        .agg(F.expr("count(*) AS count"), F.expr("count(category) AS mentions"))
+        .groupingSets([by_category, by_post], *by_category, "post_id")
+        .agg(
+            F.expr("bit_or(bit) AS found"),
+            F.expr("count(category) AS mentions"),
+            F.expr("count_if(category IS NULL) AS deliveries"),
+        )
+        .withColumn("count", F.expr("if(post_id IS NULL, mentions, deliveries)"))
+        .where("count > 0")
+    )
+    cells = (
+        sum_counts(groups, [*bank, "category", "found"])
+        .join(bits, bank)
+        .where("if(category IS NULL, (found & bit) = 0, found = bit)")
     )
-    unmatched = "post_id IS NOT NULL AND mentions = 0"
-    return sum_counts(groups.where(f"category IS NOT NULL OR {unmatched}"), [*keys, "category"])
+    return sum_counts(cells, ["dict_name", "lang", "category"])
 
 
 def dictionary_share(posts: DataFrame, entries: DataFrame) -> DataFrame:
