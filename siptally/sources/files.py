@@ -52,18 +52,30 @@ class Storage:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
-    def read_text(self, path: str) -> str:
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it names the same place on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
+    def read_bytes(self, path: str) -> bytes:
         """The contents of a small file."""
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, data: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = _hidden_sibling(path, "draft")
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(data)
         self.rename(draft, path)
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
     def set_aside(self, folder: str) -> None:
         """Free the name of a half-written folder, keeping its files for inspection."""
         target = _hidden_sibling(folder, "unfinished")
