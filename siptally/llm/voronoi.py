@@ -87,7 +87,8 @@ class MetricJoin:
         cell_of = np.arange(len(pivots))
         if self.spanning:
             cell_of = smallest_reachable(len(pivots), *np.nonzero(linked[pivots]))
-            rows, columns = np.divmod(np.unique(rows * PIVOTS + cell_of[columns]), PIVOTS)
+            one_per_cell = np.unique(rows * PIVOTS + cell_of[columns], return_index=True)[1]
+            rows, columns = rows[one_per_cell], columns[one_per_cell]
         links = np.column_stack([members.ids[rows], members.ids[pivots[columns]]])
 
         others = np.delete(np.arange(len(members.ids)), pivots)
@@ -134,6 +135,7 @@ class MetricJoin:
         for row, overlap in zip(few, members.take(many).overlaps(members.take(few))):
             partners = many[self._linked(*overlap)]
             if self.spanning and len(partners):
-                partners = np.unique(groups[partners])
-                groups[np.isin(groups, partners)] = groups[row]
+                met, one_per_group = np.unique(groups[partners], return_index=True)
+                groups[np.isin(groups, met)] = groups[row]
+                partners = partners[one_per_group]
             yield np.column_stack([np.full(len(partners), members.ids[row]), members.ids[partners]])
