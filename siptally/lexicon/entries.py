@@ -1,11 +1,13 @@
-"""The lexicon as a table, with the size check that decides how it is matched."""
+"""The lexicon as a table, with the size checks that decide how it is matched."""
 
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from siptally.sources.tables import local_table
+from siptally.operators.joins import BROADCAST_BYTES, fits_broadcast
+from siptally.sources.tables import local_table, table_digest
 
 ENTRY = ("lang", "drink_type", "term")
 ENTRY_SCHEMA = "lang string, drink_type string, term string"
@@ -13,6 +15,8 @@ ENTRY_SCHEMA = "lang string, drink_type string, term string"
 INLINE_ROWS = 5_000
 INLINE_CHARACTERS_PER_ROW = 200
 
+Dictionaries = dict[str, dict[str, list[str]]]
+
 
 class Lexicon:
     """Rows of ``lang``, ``drink_type`` and ``term``, any number of them and on any subject.
@@ -20,13 +24,19 @@ class Lexicon:
     A term is compared as it stands with lower-cased tokens. As in a join, a token gives one mention
     for every row that it matches, so a term may count under several categories.
 
-    Up to ``inline_limit`` rows are compiled into the query, which then matches without a join or a
-    shuffle. A larger lexicon stays a table and is joined.
+    Size decides only the plan. Up to ``inline_limit`` rows are compiled into the query, and up to
+    ``broadcast_limit`` bytes are broadcast; either way no post moves. A larger lexicon is joined.
     """
 
-    def __init__(self, rows: DataFrame, inline_limit: int = INLINE_ROWS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        inline_limit: int = INLINE_ROWS,
+        broadcast_limit: int = BROADCAST_BYTES,
+    ):
         self.rows = rows.select(*ENTRY).dropna()
         self.inline_limit = inline_limit
+        self.broadcast_limit = broadcast_limit
 
     @classmethod
     def from_rows(cls, spark: SparkSession, rows: Iterable[tuple[str, str, str]]) -> "Lexicon":
@@ -39,20 +49,35 @@ class Lexicon:
         return self.rows.distinct()
 
     @cached_property
-    def inline(self) -> dict[str, dict[str, list[str]]] | None:
+    def inline(self) -> Dictionaries | None:
         """Language to term to categories, or None if the lexicon is too large to inline."""
         rows = self.rows.take(self.inline_limit + 1)
         characters = sum(len(value) for row in rows for value in row)
         if max(len(rows), characters / INLINE_CHARACTERS_PER_ROW) > self.inline_limit:
             return None
-        dictionaries: dict[str, dict[str, list[str]]] = {}
-        for lang, category, term in sorted(rows):
-            dictionaries.setdefault(lang, {}).setdefault(term, []).append(category)
-        return dictionaries
+        return _dictionaries(rows)
+
+    @cached_property
+    def in_place(self) -> bool:
+        """Whether the lexicon is small enough to go to the posts."""
+        return self.inline is not None or fits_broadcast(self.rows, self.broadcast_limit)
+
+    @cached_property
+    def shared(self) -> Broadcast | None:
+        """Language to term to categories on every executor, or None if that is too large."""
+        if not self.in_place:
+            return None
+        rows = zip(*self.rows.toArrow().to_pydict().values())
+        return self.rows.sparkSession.sparkContext.broadcast(_dictionaries(rows))
+
+    @cached_property
+    def digest(self) -> str:
+        """A checksum that changes with any row."""
+        return table_digest(self.rows)
 
     def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lexicon":
-        """A lexicon of ``change`` applied to these rows, under the same size limit."""
-        return Lexicon(change(self.rows), self.inline_limit)
+        """A lexicon of ``change`` applied to these rows, under the same size limits."""
+        return Lexicon(change(self.rows), self.inline_limit, self.broadcast_limit)
 
     def recode(self, **columns: Column) -> "Lexicon":
         """A lexicon of the distinct rows that are left when ``columns`` replace those here."""
@@ -61,3 +86,10 @@ class Lexicon:
     def extend(self, entries: DataFrame) -> "Lexicon":
         """A lexicon of the distinct rows of this one and of ``entries``."""
         return self.derive(lambda rows: rows.union(entries.select(*ENTRY)).distinct())
+
+
+def _dictionaries(rows: Iterable[tuple[str, str, str]]) -> Dictionaries:
+    dictionaries: Dictionaries = {}
+    for lang, category, term in sorted(rows):
+        dictionaries.setdefault(lang, {}).setdefault(term, []).append(category)
+    return dictionaries

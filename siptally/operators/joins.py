@@ -53,3 +53,17 @@ def salted_join(
     spread = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    limit: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast ``lookup`` if it fits; otherwise scan ``facts`` for hot keys and salt those."""
+    if fits_broadcast(lookup, limit):
+        return facts.join(F.broadcast(lookup), on, how)
+    hot = [] if facts.isStreaming else facts.agg(hot_keys(*on)).first()[0]
+    return salted_join(facts, lookup, on, hot, how)

@@ -1,20 +1,27 @@
 """Finding the terms of a lexicon in posts.
 
 The matchers take rows with ``lang`` and either ``text`` or ready-made ``words``, and pass all
-other columns through. With an inline lexicon they are plain expressions: a hash set discards the
-tokens that are no term at all, and only the few others are looked up in their language.
+other columns through. They take a lexicon of any size, in one of three ways:
+
+* An inline lexicon gives plain expressions. A hash set discards the tokens that are no term at all,
+  and only the few others are looked up in their language.
+* A broadcast lexicon is a hash table on every executor, and the posts still stay where they are.
+* Beyond that, narrow token rows are joined with the lexicon, and hot tokens are salted.
 """
 
 import json
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.functions.columns import sql_string
 from siptally.functions.labels import post_category_counts
 from siptally.lexicon import ENTRY, Lexicon
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import lookup_join
 from siptally.operators.posts import (
     filter_languages,
     filter_lexicon_languages,
@@ -25,11 +32,6 @@ from siptally.sources.scratch import materialize
 
 
 def _dictionary_sql(lexicon: Lexicon) -> str:
-    if lexicon.inline is None:
-        raise ValueError(
-            f"this needs a lexicon within its inline_limit of {lexicon.inline_limit} rows; "
-            "raise the limit, or use match_terms, which joins a lexicon of any size"
-        )
     dictionaries = sql_string(json.dumps(lexicon.inline, ensure_ascii=False))
     return f"from_json({dictionaries}, 'map<string, map<string, array<string>>>')[lang]"
 
@@ -46,9 +48,47 @@ def _mentions_sql(lexicon: Lexicon) -> str:
     return f"coalesce(flatten({categories}), array())"
 
 
+def _broadcast_matcher(lexicon: Lexicon) -> Callable[..., Column]:
+    """A function of words and language that looks up each distinct token of a batch once.
+
+    Spark's own maps are searched from end to end, and a join would split the posts into tokens.
+    """
+    shared = lexicon.shared
+
+    @F.arrow_udf("array<string>")
+    def mentions(words: pa.Array, langs: pa.Array) -> pa.Array:
+        tokens, languages = (v.dictionary_encode("encode") for v in (words.flatten(), langs))
+        terms = tokens.dictionary.to_pylist()
+        dictionaries = [shared.value.get(lang, {}) for lang in languages.dictionary.to_pylist()]
+        lengths = words.value_lengths().fill_null(0).to_numpy()
+        language = np.repeat(languages.indices.to_numpy().astype(np.int64), lengths)
+        pairs = pa.array(language * len(terms) + tokens.indices.to_numpy()).dictionary_encode()
+        distinct = (divmod(pair, len(terms)) for pair in pairs.dictionary.to_numpy().tolist())
+        categories = [dictionaries[lang].get(terms[term], ()) for lang, term in distinct]
+        found = pa.array(categories, pa.list_(pa.string())).take(pairs.indices)
+        bounds = found.offsets.take(np.append(0, np.cumsum(lengths)))
+        return pa.ListArray.from_arrays(bounds, found.values)
+
+    return mentions
+
+
+def _join_tokens(posts: DataFrame, lexicon: Lexicon, how: str) -> DataFrame:
+    tokens = explode_tokens(posts)
+    return lookup_join(tokens, lexicon.rows, ["lang", "term"], how, lexicon.broadcast_limit)
+
+
 def attach_lexicon(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``dictionary``, the map from term to categories for the post's language, or null."""
-    return posts.withColumn("dictionary", F.expr(_dictionary_sql(lexicon)))
+    if lexicon.inline is not None:
+        return posts.withColumn("dictionary", F.expr(_dictionary_sql(lexicon)))
+    dictionaries = (
+        lexicon.rows.groupBy("lang", "term")
+        .agg(F.expr("sort_array(collect_list(drink_type)) AS categories"))
+        .groupBy("lang")
+        .agg(F.expr("map_from_entries(collect_list(struct(term, categories))) AS dictionary"))
+    )
+    joined = lookup_join(posts, dictionaries, ["lang"], "left", lexicon.broadcast_limit)
+    return joined.select(*posts.columns, "dictionary")
 
 
 def explode_tokens(posts: DataFrame) -> DataFrame:
@@ -68,7 +108,7 @@ def _look_up(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def match_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per mention, with its ``position``, ``term`` and ``drink_type``."""
     if lexicon.inline is None:
-        return explode_tokens(posts).join(broadcast_if_small(lexicon.rows), ["lang", "term"])
+        return _join_tokens(posts, lexicon, "inner")
     found = _look_up(posts, lexicon)
     return found.withColumn("drink_type", F.explode("categories")).drop("categories")
 
@@ -76,33 +116,43 @@ def match_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def tag_mentions(posts: DataFrame, lexicon: Lexicon, name: str = "mentions") -> DataFrame:
     """Add an array ``name`` to every post: one category per mention, in text order, or empty.
 
-    A stream needs an inline lexicon.
+    A stream whose lexicon is not ``in_place`` is tagged batch by batch, as ``MatchingJob`` does.
     """
     posts = with_words(posts)
-    if lexicon.inline is None and not posts.isStreaming:
-        return _tag_by_join(posts, lexicon, name)
-    return posts.withColumn(name, F.expr(_mentions_sql(lexicon)))
+    if lexicon.inline is not None:
+        return posts.withColumn(name, F.expr(_mentions_sql(lexicon)))
+    if lexicon.in_place:
+        return posts.withColumn(name, _broadcast_matcher(lexicon)("words", "lang"))
+    return _tag_by_join(posts, lexicon, name)
 
 
 def _tag_by_join(posts: DataFrame, lexicon: Lexicon, name: str) -> DataFrame:
-    """Match each distinct text once and join the result back on a digest of the text.
+    """Join single tokens with the lexicon, and their hits back on a 128-bit digest of the text.
 
     Unlike a generated row id, the digest comes out the same when a lost task runs again.
     """
-    keyed = posts.withColumn("digest", F.expr("unhex(sha2(to_json(struct(lang, words)), 256))"))
-    matches = match_terms(keyed.select("digest", "lang", "words").distinct(), lexicon)
-    in_text_order = "sort_array(collect_list(struct(position, drink_type))).drink_type AS found"
-    found = materialize(matches.groupBy("digest").agg(F.expr(in_text_order)), "tagged-texts")
-    return keyed.join(found, "digest", "left").select(
+    digest = "struct(xxhash64(lang, words), xxhash64(size(words), words, lang))"
+    keyed = posts.withColumn("digest", F.expr(digest))
+    tokens = explode_tokens(keyed).select("digest", "lang", "position", "term")
+    # Equal texts repeat each hit, whereas a repeated lexicon row has to count again.
+    rows = lexicon.rows.groupBy(*ENTRY).agg(F.expr("CAST(count(*) AS int) AS times"))
+    matches = lookup_join(tokens, rows, ["lang", "term"], limit=lexicon.broadcast_limit)
+    hits = "sort_array(collect_set(struct(position, array_repeat(drink_type, times) AS labels)))"
+    found = matches.groupBy("digest").agg(F.expr(f"flatten({hits}.labels) AS found"))
+    found = materialize(found, "tagged-texts")
+    return lookup_join(keyed, found, ["digest"], "left", lexicon.broadcast_limit).select(
         *posts.columns, F.expr("coalesce(found, array())").alias(name)
     )
 
 
+def _with_listed_words(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    return tag_mentions(posts, lexicon.recode(drink_type=F.col("term")), "listed")
+
+
 def with_unlisted_words(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``unlisted_words``: the distinct non-empty tokens that are no term of the language."""
-    terms = lexicon.recode(drink_type=F.col("term"))
     unlisted = "array_except(array_remove(words, ''), listed) AS unlisted_words"
-    return tag_mentions(posts, terms, "listed").select(*posts.columns, F.expr(unlisted))
+    return _with_listed_words(posts, lexicon).select(*posts.columns, F.expr(unlisted))
 
 
 def filter_matched_posts(tagged: DataFrame) -> DataFrame:
@@ -136,8 +186,7 @@ def explode_category_counts(tagged: DataFrame) -> DataFrame:
 def find_terms(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per token that is a ``term`` of the post's language, whatever its categories."""
     if lexicon.inline is None:
-        terms = broadcast_if_small(lexicon.rows.select("lang", "term"))
-        return explode_tokens(posts).join(terms, ["lang", "term"], "left_semi")
+        return _join_tokens(posts, lexicon, "left_semi")
     return _look_up(posts, lexicon).where("categories IS NOT NULL").drop("categories")
 
 
@@ -146,13 +195,13 @@ def count_terms(posts: DataFrame, lexicon: Lexicon, by: str = "lang") -> DataFra
 
     A row is counted at the first occurrence of the term in it, so no row has to be shuffled.
     """
-    return (
-        find_terms(posts, lexicon)
-        .groupBy(by, "term")
-        .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count_if(position = array_position(words, term)) AS posts"),
-        )
+    if lexicon.in_place:
+        found = find_terms(posts, lexicon)
+    else:
+        found = explode_tokens(_with_listed_words(posts, lexicon).selectExpr(by, "listed AS words"))
+    return found.groupBy(by, "term").agg(
+        F.expr("count(*) AS occurrences"),
+        F.expr("count_if(position = array_position(words, term)) AS posts"),
     )
 
 
@@ -166,20 +215,35 @@ def count_entries(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def register_matcher(spark: SparkSession, lexicon: Lexicon, name: str = "find_drinks") -> None:
     """Define the SQL function ``name(words, lang)``, which maps categories to their mentions.
 
-    The map is empty if nothing matches. The function is written in SQL, so Spark inlines it.
+    The map is empty if nothing matches. The function is written in SQL, so Spark inlines it. For a
+    larger lexicon it builds on a temporary function or view called ``<name>_lexicon``.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain SQL function name: {name!r}")
-    spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(words ARRAY<STRING>, lang STRING)
-        RETURNS MAP<STRING, INT>
-        RETURN aggregate(
-            {_mentions_sql(lexicon)},
-            CAST(map() AS MAP<STRING, INT>),
-            (counts, category) -> map_zip_with(
-                counts, map(category, 1), (k, seen, added) -> zeroifnull(seen) + zeroifnull(added)
+    helper = f"{name}_lexicon"
+    if lexicon.inline is not None:
+        body = _counts_sql(_mentions_sql(lexicon))
+    elif lexicon.in_place:
+        spark.udf.register(helper, _broadcast_matcher(lexicon))
+        body = _counts_sql(f"{helper}(words, lang)")
+    else:
+        lexicon.rows.withColumnRenamed("lang", "term_lang").createOrReplaceTempView(helper)
+        body = f"""coalesce((
+            SELECT map_from_entries(collect_list(struct(drink_type, n))) FROM (
+                SELECT drink_type, CAST(count(*) AS int) AS n
+                FROM (SELECT lang AS term_lang, term FROM explode(words) AS tokens(term))
+                JOIN {helper} USING (term_lang, term) GROUP BY drink_type
             )
+        ), map())"""
+    signature = f"{name}(words ARRAY<STRING>, lang STRING) RETURNS MAP<STRING, INT>"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _counts_sql(mentions: str) -> str:
+    return f"""aggregate(
+        {mentions},
+        CAST(map() AS MAP<STRING, INT>),
+        (counts, category) -> map_zip_with(
+            counts, map(category, 1), (k, seen, added) -> zeroifnull(seen) + zeroifnull(added)
         )
-        """
-    )
+    )"""

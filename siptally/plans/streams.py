@@ -21,6 +21,12 @@ def _feed(spark: SparkSession, data_dir: str, table: str = "posts") -> Feed:
     return table_feed(read_table(spark, data_dir, table), scratch_folder(spark, "feed"))
 
 
+def _post_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
+    """The posts with no more than their text, their language and ``columns``."""
+    posts = read_table(spark, data_dir, "posts").select("text", "lang", *columns)
+    return table_feed(posts, scratch_folder(spark, "feed"))
+
+
 def stream_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube kept current as daily gzip logs land in a folder."""
     logs = log_feed(read_table(spark, data_dir, "status_lines"), scratch_folder(spark, "feed"))
@@ -58,7 +64,8 @@ STREAM_HOURLY_SHARE_SQL = f"""
 
 def stream_sliding_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's three most mentioned terms in sliding seven-day windows."""
-    return replay(_job(SlidingTopTerms, spark, data_dir), _feed(spark, data_dir))
+    posts = _post_feed(spark, data_dir, "created_at")
+    return replay(_job(SlidingTopTerms, spark, data_dir), posts)
 
 
 STREAM_SLIDING_TOP_TERMS_SQL = f"""
@@ -79,7 +86,8 @@ STREAM_SLIDING_TOP_TERMS_SQL = f"""
 
 def stream_mention_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with mentions published exactly once, despite redeliveries."""
-    return replay(_job(MentionFeed, spark, data_dir), _feed(spark, data_dir))
+    posts = _post_feed(spark, data_dir, "post_id", "user_id", "received_at")
+    return replay(_job(MentionFeed, spark, data_dir), posts)
 
 
 STREAM_MENTION_FEED_SQL = f"""
@@ -91,8 +99,9 @@ STREAM_MENTION_FEED_SQL = f"""
 
 def stream_deleted_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with mentions that were withdrawn within a day, from the post and deletion streams."""
-    feeds = _feed(spark, data_dir), _feed(spark, data_dir, "delete_notices")
-    return replay(_job(DeletedMentions, spark, data_dir), *feeds)
+    posts = _post_feed(spark, data_dir, "post_id", "received_at")
+    notices = _feed(spark, data_dir, "delete_notices")
+    return replay(_job(DeletedMentions, spark, data_dir), posts, notices)
 
 
 STREAM_DELETED_MENTIONS_SQL = f"""
@@ -107,7 +116,8 @@ STREAM_DELETED_MENTIONS_SQL = f"""
 
 def stream_drink_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's drink posts grouped into occasions, so that a burst counts once."""
-    return replay(_job(DrinkSessions, spark, data_dir), _feed(spark, data_dir))
+    posts = _post_feed(spark, data_dir, "post_id", "user_id", "created_at")
+    return replay(_job(DrinkSessions, spark, data_dir), posts)
 
 
 STREAM_DRINK_SESSIONS_SQL = f"""
@@ -132,7 +142,8 @@ STREAM_DRINK_SESSIONS_SQL = f"""
 
 def stream_audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many authors mention each category for the first time, day by day."""
-    return replay(_job(AudienceGrowth, spark, data_dir), _feed(spark, data_dir))
+    posts = _post_feed(spark, data_dir, "user_id", "created_at")
+    return replay(_job(AudienceGrowth, spark, data_dir), posts)
 
 
 STREAM_AUDIENCE_GROWTH_SQL = f"""

@@ -4,17 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split the partition of a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Some streams keep state for every post, which must not have to fit on the heap.
+# Some streams keep state for every post, which must not have to fit on the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STREAM_DEFAULTS,
+}
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of ``defaults`` for which the session has no value of its own."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,7 +40,5 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    fill_in_settings(spark, DEFAULTS)
     return spark

@@ -52,3 +52,9 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def table_digest(rows: DataFrame) -> str:
+    """A checksum of all rows that does not depend on their order or partitioning."""
+    total = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38, 0)))"
+    return rows.selectExpr(f"concat_ws(':', count(*), {total})").first()[0]

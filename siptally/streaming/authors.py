@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from siptally.functions.clock import seconds
 from siptally.lexicon import Lexicon
 from siptally.operators.authors import authored
-from siptally.operators.matching import drink_posts, match_terms
+from siptally.operators.matching import match_terms
 from siptally.operators.posts import timed_posts
 from siptally.operators.sequences import SESSION_SCHEMA, merge_sessions, session_pieces
 from siptally.sources.scratch import materialize_with
-from siptally.streaming.base import MatchingJob, first_deliveries
+from siptally.streaming.base import MatchingJob
 
 
 class DrinkSessions(MatchingJob):
@@ -30,13 +30,12 @@ class DrinkSessions(MatchingJob):
         self.gap_seconds = gap_seconds
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        matched = timed_posts(drink_posts(authored(posts), self.lexicon))
-        return first_deliveries(matched, "user_id", "created_ts", "mentions")
+        return self.candidates(timed_posts(authored(posts)), "user_id", "created_ts")
 
     def store(self, batch: DataFrame, change: str) -> None:
         gap = seconds(self.gap_seconds)
         pieces, (first_day, last_day) = materialize_with(
-            session_pieces(batch, self.gap_seconds),
+            session_pieces(self.confirmed(batch), self.gap_seconds),
             "session-pieces",
             F.to_date(F.min("session_start") - gap),
             F.to_date(F.max("session_end") + gap),

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siptally.lexicon import Lexicon
+from siptally.operators.matching import drink_posts
+from siptally.operators.posts import filter_lexicon_languages
+from siptally.session import STREAM_DEFAULTS, fill_in_settings
+from siptally.sources.scratch import materialize
 from siptally.sources.stored import StoredTable
 
 
@@ -42,8 +46,10 @@ class StreamJob(ABC):
         """Start or resume the job.
 
         With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it works off what
-        has arrived and stops, which suits a scheduler.
+        has arrived and stops, which suits a scheduler. State goes to RocksDB unless the session
+        names another store.
         """
+        fill_in_settings(streams[0].sparkSession, STREAM_DEFAULTS)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.transform(*streams)
@@ -64,12 +70,29 @@ class StreamJob(ABC):
 
 
 class MatchingJob(StreamJob):
-    """A job that matches posts against an inline lexicon, fixed when the job starts."""
+    """A job that matches posts against a lexicon, fixed when the job starts.
+
+    Posts are tagged before they enter the state, so that it holds only those with mentions. A
+    lexicon too large for that is joined with each batch instead, and the text is carried up to it.
+    """
 
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon):
         super().__init__(spark, output)
         self.lexicon = lexicon
 
+    def candidates(self, posts: DataFrame, *columns: str) -> DataFrame:
+        """Each post that may have mentions, once, with ``lang``, ``columns`` and its evidence."""
+        if self.lexicon.in_place:
+            return first_deliveries(drink_posts(posts, self.lexicon), "lang", "mentions", *columns)
+        listed = filter_lexicon_languages(posts, self.lexicon)
+        return first_deliveries(listed, "lang", "text", *columns)
+
+    def confirmed(self, batch: DataFrame) -> DataFrame:
+        """Those of a batch of ``candidates`` that do have ``mentions``."""
+        if self.lexicon.in_place:
+            return batch
+        return drink_posts(materialize(batch, "candidates"), self.lexicon)
+
 
 def thin_copies(rows: DataFrame, *key: str) -> DataFrame:
     """Keep one row per ``key`` within each Arrow batch, without shuffling.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siptally.functions.clock import seconds
 from siptally.functions.numbers import ratio
 from siptally.lexicon import FULL, Lexicon, Profile
-from siptally.operators.cube import CUBE_SCHEMA, mention_cube, sum_counts, usable_cells
+from siptally.operators.cube import CUBE_SCHEMA, mention_cube, merge_cubes, sum_counts, usable_cells
 from siptally.operators.matching import find_terms, tag_mentions
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import filter_lexicon_languages, timed_posts
@@ -17,20 +17,20 @@ from siptally.streaming.base import MatchingJob, StreamJob
 
 
 class MentionCube(MatchingJob):
-    """The cube of all posts seen so far."""
+    """The cube of all posts seen so far. Each batch adds its own cube to the stored one."""
 
     schema = CUBE_SCHEMA
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, profile: Profile = FULL):
         super().__init__(spark, output, lexicon)
         self.profile = profile
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        return mention_cube(posts, self.lexicon, self.profile)
+        return posts
 
     def store(self, batch: DataFrame, change: str) -> None:
-        self.table.rewrite(lambda _: batch, change)
+        added = mention_cube(batch, self.lexicon, self.profile)
+        self.table.rewrite(lambda cube: merge_cubes(cube, added), change)
 
 
 class LanguageReport(StreamJob):

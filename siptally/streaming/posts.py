@@ -1,12 +1,12 @@
-"""Streams of single posts. Only posts with mentions enter the state, and without their text."""
+"""Streams of single posts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.functions.clock import epoch_seconds, seconds
 from siptally.lexicon import Lexicon
-from siptally.operators.matching import drink_posts, explode_category_counts
-from siptally.streaming.base import MatchingJob, first_deliveries, thin_copies
+from siptally.operators.matching import explode_category_counts
+from siptally.streaming.base import MatchingJob, thin_copies
 
 
 class MentionFeed(MatchingJob):
@@ -18,12 +18,11 @@ class MentionFeed(MatchingJob):
     """
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        matched = drink_posts(posts, self.lexicon)
-        new = first_deliveries(matched, "mentions", "user_id", "lang", "received_at")
-        return explode_category_counts(new).withColumnRenamed("n", "mentions")
+        return self.candidates(posts, "user_id", "received_at")
 
     def store(self, batch: DataFrame, change: str) -> None:
-        self.table.append(batch, change)
+        counts = explode_category_counts(self.confirmed(batch))
+        self.table.append(counts.withColumnRenamed("n", "mentions"), change)
 
 
 class DeletedMentions(MatchingJob):
@@ -45,7 +44,6 @@ class DeletedMentions(MatchingJob):
         self.within_seconds = within_seconds
 
     def transform(self, posts: DataFrame, notices: DataFrame) -> DataFrame:
-        matched = drink_posts(posts, self.lexicon).withColumn("mentions", F.size("mentions"))
         within = seconds(self.within_seconds)
 
         def period(time: Column) -> Column:
@@ -56,14 +54,14 @@ class DeletedMentions(MatchingJob):
         reach = F.explode(F.sequence(period(deleted_at - within), period(deleted_at + within)))
         deletions = thin_copies(notices.select("post_id", "deleted_at"), "post_id", "deleted_at")
         return (
-            first_deliveries(matched, "lang", "mentions", "received_at")
+            self.candidates(posts, "received_at")
             .withColumn("period", period(received_at))
             .join(deletions.withColumn("period", reach), ["post_id", "period"])
             .where(F.abs(deleted_at - received_at) <= within)
         )
 
     def store(self, batch: DataFrame, change: str) -> None:
-        self.table.append(batch, change)
+        self.table.append(self.confirmed(batch).withColumn("mentions", F.size("mentions")), change)
 
     def result(self) -> DataFrame:
         pairs = self.table.read().groupBy("post_id", "lang", "mentions", "received_at")

@@ -1,6 +1,5 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from pathlib import Path
 
 import pytest
@@ -17,6 +16,8 @@ def spark():
     """A session in a zone whose clocks jump at midnight, which no result may depend on."""
     settings = {
         "spark.driver.memory": "3g",
+        # Jobs this short never earn back the time of the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.enabled": "false",
@@ -79,26 +80,35 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def query_runs():
+    """The queries that have run, by name and data folder, so that none runs twice."""
+    return {}
+
+
 @pytest.fixture(scope="module")
-def query_result(request, spark):
+def query_result(request, spark, query_runs):
     """A function from a query's ``name`` and a data folder to its columns and rows.
 
     Tiny queries spend their time waiting, so the first call for a folder runs the queries of all
     selected tests of the module side by side. A failure surfaces in the test of its own query.
     """
     tests = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in tests if "query_result" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
 
     def run(name, folder):
         result = QUERIES[name](spark, folder)
         return result.columns, rows_of(result)
 
-    @cache
-    def run_all(folder):
+    def result(name, folder):
         with ThreadPoolExecutor(6) as pool:
-            return {name: pool.submit(run, name, folder) for name in names}
+            for other in names:
+                if (other, folder) not in query_runs:
+                    query_runs[other, folder] = pool.submit(run, other, folder)
+        return query_runs[name, folder].result()
 
-    return lambda name, folder: run_all(folder)[name].result()
+    return result
 
 
 @pytest.fixture(scope="session")

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
-from siptally.operators import matching
+from siptally.operators import joins, matching
 from siptally.operators.posts import filter_lexicon_languages, with_words
 from siptally.sources.tables import read_table
 from tests.helpers import assert_rows, matched_rows, post, post_frame, rows_of, table_rows
 
 
-@pytest.fixture(params=[1000, 0], ids=["inline", "joined"])
-def inputs(request, spark, awkward_dir):
-    """The awkward posts, and their lexicon on either side of the size limit."""
+@pytest.fixture(params=[(1000, 10**6), (0, 10**6), (0, 0)], ids=["inline", "broadcast", "joined"])
+def inputs(request, spark, awkward_dir, monkeypatch):
+    """The awkward posts, and their lexicon on every side of the size limits."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     terms = read_table(spark, awkward_dir, "drink_terms")
-    return read_table(spark, awkward_dir, "posts"), Lexicon(terms, inline_limit=request.param)
+    return read_table(spark, awkward_dir, "posts"), Lexicon(terms, *request.param)
 
 
 def test_every_row_is_tagged_in_text_order(inputs, awkward_dir):
@@ -51,9 +52,21 @@ def test_an_empty_lexicon_matches_nothing(spark):
     assert matching.match_terms(posts, empty).isEmpty()
 
 
-def test_a_repeated_lexicon_row_matches_again(spark):
-    twice = Lexicon.from_rows(spark, [("en", "tea", "tea")] * 2)
-    assert matching.match_terms(post_frame(spark, [post(1, "tea")]), twice).count() == 2
+def test_terms_are_counted_with_their_posts(inputs, awkward_dir):
+    occurrences, posts = Counter(), Counter()
+    for row in matched_rows(awkward_dir):
+        terms = {term for _, term in row["mentions"]}
+        occurrences.update((row["lang"], token) for token in row["tokens"] if token in terms)
+        posts.update((row["lang"], term) for term in terms)
+    expected = [(*key, count, posts[key]) for key, count in occurrences.items()]
+    assert_rows(matching.count_terms(*inputs), expected)
+
+
+def test_a_repeated_lexicon_row_matches_again(spark, inputs):
+    twice = inputs[1].derive(lambda rows: rows.union(rows))
+    posts = post_frame(spark, [post(1, "tea"), post(2, "tea")])
+    assert matching.match_terms(posts, twice).count() == 4
+    assert matching.tag_mentions(posts, twice).first().mentions == ["tea", "tea"]
 
 
 def test_callers_may_bring_their_own_tokens(spark, lexicon):
@@ -61,22 +74,20 @@ def test_callers_may_bring_their_own_tokens(spark, lexicon):
     assert matching.tag_mentions(posts, lexicon).first().mentions == ["tea", "coffee"]
 
 
-def test_a_post_is_given_the_dictionary_of_its_language(spark, lexicon):
+def test_a_post_is_given_the_dictionary_of_its_language(spark, inputs):
     posts = post_frame(spark, [post(1, "", "it"), post(2, "", "ja")])
-    dictionaries = [row.dictionary for row in matching.attach_lexicon(posts, lexicon).collect()]
-    assert dictionaries == [{"latte": ["coffee", "healthy drink"]}, None]
+    attached = matching.attach_lexicon(posts, inputs[1]).select("post_id", "dictionary")
+    assert_rows(attached, [(1, {"latte": ["coffee", "healthy drink"]}), (2, None)])
 
 
-def test_the_sql_function_counts_like_the_matcher(spark, awkward_dir):
-    matching.register_matcher(spark, Lexicon(read_table(spark, awkward_dir, "drink_terms")), "f")
-    posts = with_words(read_table(spark, awkward_dir, "posts"))
+def test_the_sql_function_counts_like_the_matcher(spark, inputs, awkward_dir):
+    matching.register_matcher(spark, inputs[1], "f")
+    posts = with_words(inputs[0])
     counts = dict(spark.sql("SELECT post_id, f(words, lang) FROM {posts}", posts=posts).collect())
     rows = matched_rows(awkward_dir)
     assert counts == {row["post_id"]: Counter(c for c, _ in row["mentions"]) for row in rows}
 
 
-def test_the_sql_function_refuses_odd_names_and_large_lexicons(spark, lexicon):
+def test_the_sql_function_refuses_odd_names(spark, lexicon):
     with pytest.raises(ValueError, match="function name"):
         matching.register_matcher(spark, lexicon, "f(); --")
-    with pytest.raises(ValueError, match="inline_limit"):
-        matching.register_matcher(spark, Lexicon(lexicon.rows, inline_limit=1))
