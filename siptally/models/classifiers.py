@@ -1,12 +1,12 @@
 """Classifiers of posts: is a drink really meant, and which kind.
 
 Both are logistic regressions on the words that a post holds. Words are qualified by language, so
-one model serves all languages, and its size is bounded by ``VOCABULARY_SIZE``.
+one model serves all languages. They are hashed, so that every word counts and no vocabulary is kept.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from siptally.operators.matching import single_category_posts, with_unlisted_wor
 from siptally.operators.posts import distinct_posts, fetch_posts
 from siptally.sources.scratch import materialize
 
-VOCABULARY_SIZE = 1 << 18
+# The hash space has some four slots per example, within these powers of two.
+MIN_HASH_BITS, MAX_HASH_BITS = 12, 21
 ITERATIONS = 20
 
 # The precision of the Gaussian prior on each word's weight.
@@ -33,9 +34,8 @@ def _with_tokens(posts: DataFrame, words: Column) -> DataFrame:
 
 def _fit(examples: DataFrame, size: int) -> PipelineModel:
     """Fit ``tokens`` to the class number ``target`` on ``size`` examples."""
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    )
+    bits = min(max(size.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
+    vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
     regression = LogisticRegression(
         labelCol="target", maxIter=ITERATIONS, regParam=_PENALTY / size, standardization=False
     )
@@ -67,9 +67,9 @@ def score_sense(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 def context_examples(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Posts about exactly one category, their ``label``, with their ``unlisted_words``."""
-    unique = distinct_posts(single_category_posts(posts, lexicon), "lang", "text", "drink_type")
-    examples = with_unlisted_words(unique, lexicon).withColumnRenamed("drink_type", "label")
-    return materialize(examples.drop("text"), "contexts")
+    contexts = with_unlisted_words(single_category_posts(posts, lexicon), lexicon)
+    examples = distinct_posts(contexts, "lang", "drink_type", "unlisted_words")
+    return materialize(examples.withColumnRenamed("drink_type", "label"), "contexts")
 
 
 def predict_category(examples: DataFrame, posts: DataFrame) -> DataFrame:

@@ -4,43 +4,32 @@ A short post is about one thing, so each language is modelled as a mixture of wo
 with one topic per post (Nigam, McCallum, Thrun and Mitchell, "Text classification from labeled and
 unlabeled documents using EM", 2000). All languages are fitted in the same passes over the posts.
 
-Posts are described by features of three kinds: each ``word`` they hold; ``post``, which all posts
-of a language have and which carries the size of each topic; and each ``category`` they mention,
-which is counted but has no say in the topics.
+Posts are described by features of four kinds: each ``word`` they hold; ``post`` and ``length``,
+which all posts have and which carry each topic's posts and words; and each ``category`` they
+mention, which is counted but has no say in the topics. The model is a table of each feature's count
+per topic, renewed by a join and two sums, so it takes a vocabulary of any size.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.labels import post_categories
 from siptally.functions.text import without_links, word_tokens
 from siptally.lexicon import Lexicon
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
 from siptally.operators.matching import drink_posts, with_unlisted_words
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import distinct_posts
-from siptally.sources.scratch import materialize
-
-# The size of the model, which every task receives. Rarer words are not modelled.
-MAX_FEATURES = 20_000
+from siptally.sources.scratch import materialize, materialize_with
 
-_MIN_POSTS = 3
-_STOP_WORD_SHARE = 0.2
-# A longer post weighs no more than one of this many words.
-_FULL_WEIGHT_WORDS = 10
-# Occurrences that pull a word towards being equally at home in all topics.
-_SMOOTHING = 6
+_FEATURE = ["lang", "kind", "name"]
 
 
 def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per wording and feature, which is a ``lang``, ``kind`` and ``name``.
 
     Posts with the same words, such as reposts, shape the topics once but all count for categories.
+    Words weigh less the longer their post is than the average, or one post could take over a topic.
     """
     unique = distinct_posts(drink_posts(posts, lexicon), "lang", "text", "mentions")
     wordings = (
@@ -52,60 +41,56 @@ def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         )
         .agg(F.expr("min(post_id) AS wording"), F.expr("count(*) AS posts"))
     )
-    word_weight = f"least(1, try_divide({_FULL_WEIGHT_WORDS}, size(words)))"
+    wordings, (usual,) = materialize_with(wordings, "wordings", F.avg(F.size("words") + 1))
+    word_weight = f"2 / (1 + size(words) / {usual or 1}D)"
     kinds = f"""inline(array(
         struct('post' AS kind, array('') AS names, 1D AS weight),
+        struct('length' AS kind, array('') AS names, size(words) * {word_weight} AS weight),
         struct('category' AS kind, categories AS names, double(posts) AS weight),
         struct('word' AS kind, words AS names, {word_weight} AS weight)
     ))"""
-    by_kind = materialize(wordings, "wordings").selectExpr("wording", "lang", kinds)
+    by_kind = wordings.selectExpr("wording", "lang", kinds)
     return by_kind.selectExpr("wording", "lang", "kind", "explode(names) AS name", "weight")
 
 
-def _choose_features(occurrences: DataFrame) -> pd.DataFrame:
-    """The model's features, numbered by ``feature``: common words, but no stop words."""
-    counts = occurrences.groupBy("lang", "kind", "name").count()
-    sizes = counts.where("kind = 'post'").selectExpr("lang", "count AS posts")
-    useful = counts.join(broadcast_if_small(materialize(sizes, "languages")), "lang").where(
-        f"kind != 'word' OR count BETWEEN {_MIN_POSTS} AND {_STOP_WORD_SHARE} * posts"
+def _expected_counts(scored: DataFrame, topics: range) -> DataFrame:
+    """Each feature's ``wordings`` and its ``counts`` per topic, given its occurrences' ``odds``."""
+    memberships = (
+        scored.groupBy("wording", "lang")
+        .agg(
+            _per_topic("sum(weight * odds[{k}])", topics).alias("scores"),
+            F.expr("collect_list(struct(kind, name, weight)) AS held"),
+        )
+        .withColumn("scores", _per_topic("exp(scores[{k}] - array_max(scores))", topics))
+        .withColumn("total", F.expr(" + ".join(f"scores[{k}]" for k in topics)))
+        .selectExpr("lang", "scores", "total", "inline(held)")
     )
-    words_last = useful.orderBy("kind", F.desc(F.expr("count / posts")), "lang", "name")
-    chosen = words_last.limit(MAX_FEATURES).select("lang", "kind", "name")
-    return chosen.toArrow().to_pandas().rename_axis("feature").reset_index()
-
-
-def _expected_counts(documents: DataFrame, log_odds: np.ndarray) -> DataFrame:
-    """For each ``feature``, how many of its posts each topic accounts for under ``log_odds``."""
-    model = documents.sparkSession.sparkContext.broadcast(log_odds)
-    topics = [f"topic_{number}" for number in range(log_odds.shape[1])]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros_like(model.value)
-        for batch in batches:
-            features = batch["features"].flatten().to_numpy()
-            weights = batch["weights"].flatten().to_numpy()
-            owners = batch["features"].value_parent_indices().to_numpy()
-            scores = np.stack([np.bincount(owners, w[features] * weights) for w in model.value.T])
-            odds = np.exp(scores - scores.max(axis=0))
-            for topic, membership in enumerate(odds / odds.sum(axis=0)):
-                totals[:, topic] += np.bincount(features, membership[owners] * weights, len(totals))
-        seen = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch([seen, *totals[seen].T], names=["feature", *topics])
-
-    schema = ", ".join(["feature bigint", *(f"{topic} double" for topic in topics)])
-    sums = F.array(*(F.sum(topic) for topic in topics)).alias("counts")
-    return documents.mapInArrow(count, schema).groupBy("feature").agg(sums)
-
-
-def _log_odds(features: pd.DataFrame, expected: DataFrame) -> np.ndarray:
-    """How strongly each feature speaks for each topic, going by the ``expected`` counts."""
-    rows = expected.toArrow().sort_by("feature")["counts"].to_numpy()
-    counts, kind = pd.DataFrame(np.stack(rows)), features["kind"]
-    # For words, each topic's part of the language's words; for "post", its part of the posts.
-    sizes = counts.groupby([features["lang"], kind]).transform("sum") + 1
-    sizes = sizes.div(sizes.sum(axis=1), axis=0)
-    odds = sizes.mask(kind == "word", counts / sizes + _SMOOTHING).mask(kind == "category", 1)
-    return np.log(odds.to_numpy())
+    counts = _per_topic("sum(weight * scores[{k}] / total)", topics).alias("counts")
+    return memberships.groupBy(*_FEATURE).agg(F.expr("count(*) AS wordings"), counts)
+
+
+def _per_topic(expression: str, topics: range) -> Column:
+    return F.array(*(F.expr(expression.format(k=k)) for k in topics))
+
+
+def _topic_shares(model: DataFrame, kind: str, topics: range) -> DataFrame:
+    """Each topic's part of a language's ``post`` or ``length`` count, as ``sizes``."""
+    total = " + ".join(f"counts[{k}] + 1" for k in topics)
+    shares = _per_topic(f"(counts[{{k}}] + 1) / ({total})", topics)
+    return model.where(F.col("kind") == kind).select("lang", shares.alias("sizes"))
+
+
+def _log_odds(model: DataFrame, sizes: DataFrame, topics: range, smoothing: float) -> DataFrame:
+    """How strongly each feature speaks for each topic.
+
+    One wording is taken off every word's count, so that a post is not held in its topic by itself.
+    """
+    odds = f"""ln(CASE kind
+        WHEN 'word' THEN counts[{{k}}] * (1 - 1 / wordings) / sizes[{{k}}] + {smoothing}
+        WHEN 'post' THEN counts[{{k}}] + 1
+        ELSE 1
+    END)"""
+    return model.join(sizes, "lang").select(*_FEATURE, _per_topic(odds, topics).alias("odds"))
 
 
 def talk_topics(
@@ -114,41 +99,36 @@ def talk_topics(
     topics: int = 6,
     iterations: int = 15,
     top_words: int = 8,
+    smoothing: float = 6,
     seed: int = 0,
 ) -> DataFrame:
     """One row per language, ``topic`` and category.
 
     ``words`` are the unlisted words that best tell the topic from the others. ``posts`` is how many
     of the category's posts the topic accounts for, and ``share`` their fraction of all of them.
+    ``smoothing`` is how many occurrences pull each word towards being at home in all topics.
     """
-    spark = posts.sparkSession
+    numbers = range(topics)
     occurrences = _occurrences(posts, lexicon)
-    features = _choose_features(occurrences)
-    numbered = spark.createDataFrame(
-        pa.Table.from_pandas(features), "feature bigint, lang string, kind string, name string"
-    )
-    documents = materialize(
-        occurrences.join(F.broadcast(numbered), ["lang", "kind", "name"])
-        .groupBy("wording")
-        .agg(F.expr("collect_list(struct(feature, weight)) AS held"))
-        .selectExpr("held.feature AS features", "held.weight AS weights"),
-        "documents",
-    )
-
-    start = np.random.default_rng(seed).normal(scale=0.3, size=(len(features), topics))
-    expected = _expected_counts(documents, start * (features[["kind"]] == "word").to_numpy())
-    for _ in range(iterations if len(features) else 0):
-        expected = _expected_counts(documents, _log_odds(features, expected))
-    fitted = materialize(expected.join(numbered, "feature"), "topics")
-    return _describe(fitted.selectExpr("*", "posexplode(counts) AS (topic, posts)"), top_words)
+    (hot,) = occurrences.agg(hot_keys(*_FEATURE)).first()
+    noise = _per_topic(f"if(kind = 'word', xxhash64(name, {{k}}, {seed:d}) / 2e19, 0)", numbers)
+    model = materialize(_expected_counts(occurrences.withColumn("odds", noise), numbers), "topics")
+    few_languages = fits_broadcast(_topic_shares(model, "length", numbers))
+    for _ in range(0 if model.isEmpty() else iterations):
+        sizes = _topic_shares(model, "length", numbers)
+        odds = _log_odds(model, F.broadcast(sizes) if few_languages else sizes, numbers, smoothing)
+        scored = salted_join(occurrences, odds, _FEATURE, hot)
+        model = materialize(_expected_counts(scored, numbers), "topics")
+    sized = lookup_join(model, _topic_shares(model, "post", numbers), ["lang"])
+    return _describe(sized.selectExpr("*", "posexplode(counts) AS (topic, posts)"), top_words)
 
 
 def _describe(fitted: DataFrame, top_words: int) -> DataFrame:
-    shares = fitted.withColumn("share", F.expr("posts / aggregate(counts, 0D, (a, b) -> a + b)"))
-    topic_share = "max(if(kind = 'post', share, 0)) OVER (PARTITION BY lang, topic)"
+    share = "try_divide(posts, aggregate(counts, 0D, (a, b) -> a + b))"
+    shares = fitted.withColumn("share", F.expr(share))
     words = (
-        shares.withColumn("telling", F.expr(f"posts * ln(try_divide(share, {topic_share}))"))
-        .where("kind = 'word'")
+        shares.where("kind = 'word'")
+        .withColumn("telling", F.expr("posts * ln(share / sizes[topic])"))
         .transform(top_ranked, ["lang", "topic"], [F.desc("telling"), "name"], top_words)
         .groupBy("lang", "topic")
         .agg(F.expr("listagg(name, ' ') WITHIN GROUP (ORDER BY rank) AS words"))

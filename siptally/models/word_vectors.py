@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from siptally.functions.text import without_links, word_tokens
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import sum_counts
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import hot_keys, lookup_join, salted_join
 from siptally.operators.matching import explode_tokens
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import filter_lexicon_languages
-from siptally.sources.scratch import materialize
+from siptally.sources.scratch import materialize, materialize_with
 
 _CATEGORY = ["lang", "drink_type"]
 
 
-def _neighbour_counts(posts: DataFrame, window: int, min_pairs: int) -> DataFrame:
+def _neighbour_counts(posts: DataFrame, window: int) -> DataFrame:
     """How often each ``word`` stands within ``window`` places of a ``context`` word."""
     words = word_tokens(without_links("text"))
     texts = posts.select("lang", "text").distinct().withColumn("words", words)
@@ -31,27 +31,28 @@ def _neighbour_counts(posts: DataFrame, window: int, min_pairs: int) -> DataFram
         .where("term != other")
         .groupBy("lang", F.expr("least(term, other) AS a"), F.expr("greatest(term, other) AS b"))
         .count()
-        .where(f"count >= {min_pairs:d}")
     )
     both_ways = "stack(2, a, b, b, a) AS (word, context)"
     return materialize(unordered, "word-pairs").selectExpr("lang", both_ways, "count")
 
 
-def word_vectors(posts: DataFrame, window: int = 5, min_pairs: int = 2) -> DataFrame:
+def word_vectors(posts: DataFrame, window: int = 5) -> DataFrame:
     """Sparse vectors as rows of ``lang``, ``word``, ``context`` and ``weight``.
 
     Each distinct text counts once, so that copies and templates do not pass for usage. The count
     expected by chance is raised by one, which keeps rare words from looking meaningful.
     """
-    pairs = _neighbour_counts(posts, window, min_pairs)
+    pairs = _neighbour_counts(posts, window)
+    # A stop word has a row for every other word. Pairs go both ways, so one list serves both joins.
+    (hot,) = pairs.agg(hot_keys("lang", "word")).first()
     words = materialize(sum_counts(pairs, ["lang", "word"], "total"), "words")
     languages = words.groupBy("lang").agg(F.expr("sum(total) AS language_total"))
-    chances = words.join(broadcast_if_small(languages), "lang").selectExpr(
+    chances = lookup_join(words, languages, ["lang"]).selectExpr(
         "lang", "word AS context", "total / language_total AS chance"
     )
+    with_chances = salted_join(pairs, chances, ["lang", "context"], hot)
     return (
-        pairs.join(chances, ["lang", "context"])
-        .join(words, ["lang", "word"])
+        salted_join(with_chances, words, ["lang", "word"], hot)
         .selectExpr("lang", "word", "context", "ln(count / (total * chance + 1)) AS weight")
         .where("weight > 0")
     )
@@ -70,7 +71,8 @@ def _category_vectors(vectors: DataFrame, terms: DataFrame) -> DataFrame:
 
 def suggest_terms(posts: DataFrame, lexicon: Lexicon, top: int = 10) -> DataFrame:
     """The ``top`` unlisted words closest to each language's categories, by cosine similarity."""
-    vectors = materialize(word_vectors(filter_lexicon_languages(posts, lexicon)), "word-vectors")
+    vectors = word_vectors(filter_lexicon_languages(posts, lexicon))
+    vectors, (hot,) = materialize_with(vectors, "word-vectors", hot_keys("lang", "context"))
     terms = lexicon.entries.withColumnRenamed("term", "word")
     categories = materialize(_category_vectors(vectors, terms), "category-vectors")
     unlisted = (
@@ -79,7 +81,7 @@ def suggest_terms(posts: DataFrame, lexicon: Lexicon, top: int = 10) -> DataFram
         .join(terms, ["lang", "word"], "left_anti")
     )
     similar = (
-        vectors.join(categories, ["lang", "context"])
+        salted_join(vectors, categories, ["lang", "context"], hot)
         .groupBy(*_CATEGORY, "word")
         .agg(F.expr("sum(weight * pull) AS product"))
         .join(unlisted, ["lang", "word"])

@@ -243,8 +243,15 @@ def test_word_vectors_find_terms_that_editors_added_later(spark, large_dir):
     assert added and added <= set(rows_of(english.select("drink_type", "word")))
 
 
-def test_topics_recover_the_themes(themed_posts, lexicon):
-    rows = talk_topics(themed_posts, lexicon, top_words=3).collect()
+def test_topics_recover_themes_made_of_the_rarest_of_many_words(spark, themed_posts, lexicon):
+    # Each of these 21,000 made-up words is in a larger part of its language's posts than any
+    # word of a theme.
+    wordy = [
+        post(-1 - n, " ".join(["café", *(f"p{w}" for w in range(21_000) if (w + n) % 15 < 3)]), "es")
+        for n in range(15)
+    ]
+    posts = themed_posts.union(post_frame(spark, wordy))
+    rows = talk_topics(posts, lexicon, top_words=3).where("lang = 'en'").collect()
     for category, drink in [("coffee", "coffee"), ("tea", "tea"), ("alcohol", "beer")]:
         own = [row for row in rows if set(row.words.split()) <= set(THEMES[drink])]
         assert sum(row.share for row in own if row.drink_type == category) > 0.95
