@@ -1,15 +1,20 @@
 """The raw archive: one gzip file of JSON lines per day, named ``statuses.log.YYYY-MM-DD.gz``."""
 
-import json
-import math
 import re
+import shutil
+import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from siptally.sources.files import Storage, arriving_files
-from siptally.sources.json_lines import parse_lines
+from siptally.sources.json_lines import infer_fields, parse_lines
+from siptally.sources.tables import local_table
 
 LOG_PREFIX = "statuses.log."
 LOG_SUFFIX = ".gz"
@@ -35,13 +40,30 @@ def read_posts(
 ) -> DataFrame:
     """Read plain or compressed JSON lines from files, folders or patterns.
 
-    With ``schema=None`` Spark infers every field. That costs another pass over the files and
-    follows Spark's more lenient parsing, so it suits exploring an unknown feed.
+    With ``schema=None`` the post fields are read as always, and all further fields are inferred.
+    That costs another pass over the files and gives the same posts.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if schema is None:
-        return reader.json(path, mode="DROPMALFORMED")
-    return parse_posts(reader.format("text").load(path).toDF("line"), schema)
+    lines = spark.read.option("recursiveFileLookup", True).format("text").load(path).toDF("line")
+    if schema is not None:
+        return parse_posts(lines, schema)
+    declared = StructType.fromDDL(POST_SCHEMA)
+    in_post, in_user = infer_fields(lines, "$", "$.user")
+    user = F.struct("user.*", *_further_fields("$.user", in_user, declared["user"].dataType))
+    posts = parse_lines(lines, POST_SCHEMA).where("is_object")
+    posts = posts.withColumn("user", F.when(F.isnotnull("user"), user))
+    return posts.select(*declared.names, *_further_fields("$", in_post, declared))
+
+
+def _further_fields(path: str, inferred: StructType, declared: StructType) -> Iterator[Column]:
+    """The ``inferred`` fields at ``path`` in the line whose names are new, ignoring case."""
+    # Positions stand in for the names, some of which may differ in case alone.
+    numbered = StructType([StructField(str(n), field.dataType) for n, field in enumerate(inferred)])
+    value = F.try_variant_get(F.try_parse_json("line"), path, "variant")
+    taken = {name.lower() for name in declared.names}
+    for number, name in enumerate(inferred.names):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            yield value.try_cast(inferred).cast(numbered)[str(number)].alias(name)
 
 
 def month_files(spark: SparkSession, archive: str, month: str) -> list[str]:
@@ -50,12 +72,14 @@ def month_files(spark: SparkSession, archive: str, month: str) -> list[str]:
     return Storage(spark, archive).matching(archive, pattern)
 
 
-def read_posts_month(spark: SparkSession, archive: str, month: str) -> DataFrame:
-    """Read one month of the archive.
+def read_posts_month(
+    spark: SparkSession, archive: str, month: str, names: list[str] | None = None
+) -> DataFrame:
+    """Read one month of the archive, or the ``names`` that ``month_files`` gave for it earlier.
 
     A month without files is an error, or it would be counted as empty and then pass for finished.
     """
-    names = month_files(spark, archive, month)
+    names = names or month_files(spark, archive, month)
     if not names:
         raise FileNotFoundError(f"{archive} holds no files for {month}")
     literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names)
@@ -68,10 +92,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     Ids rise within a file and depend only on the file scan, so a repeated task gives the same ones.
     """
     lines = spark.read.option("recursiveFileLookup", True).format("text").load(path)
-    folder_of_parts = F.regexp_substr("_metadata.file_path", F.lit(rf"\Q{LOG_PREFIX}\E[^/]*(?=/)"))
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.coalesce(folder_of_parts, "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
 
@@ -82,36 +105,45 @@ def stream_posts(spark: SparkSession, folder: str, files_per_batch: int | None =
     return parse_posts(lines.toDF("line"))
 
 
-def _spread_files(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Bring each file's lines together in one task, or in several if it has too many."""
-    sizes = dict(lines.groupBy("file_name").count().collect())
-    parts = {name: math.ceil(size / lines_per_part) for name, size in sizes.items()}
-    own_parts = F.from_json(F.lit(json.dumps(parts)), "map<string, int>")[F.col("file_name")]
-    tasks = max(
-        math.ceil(sum(sizes.values()) / lines_per_part),
-        lines.sparkSession.sparkContext.defaultParallelism,
-    )
-    return lines.repartition(tasks, "file_name", F.pmod(F.xxhash64("line_id"), own_parts))
-
+def write_archive(lines: DataFrame, archive: str) -> None:
+    """Export log lines to a new folder, as one file for each ``file_name``, however large.
 
-def write_archive(lines: DataFrame, archive: str, lines_per_part: int = 100_000) -> None:
-    """Export log lines to a new folder, as gzip files named by their ``file_name``.
-
-    A file of more than ``lines_per_part`` lines becomes a folder of parts under that name, which
-    the readers above treat like the single file. A name that would hide a file from Spark, by a
-    leading dot or underscore, gets ``log`` put before it.
+    Several tasks compress the parts of a large day, and gzip members in a row are one gzip file.
+    Readers go by the suffix, so a name without ``.gz`` gets plain text. A name that would hide a
+    file from Spark, by a leading dot or underscore, gets ``log`` put before it.
     """
     storage = Storage(lines.sparkSession, archive)
     with storage.staging(archive) as staging:
-        by_file = _spread_files(lines, lines_per_part).select("file_name", "line")
+        by_file = lines.select("file_name", "line").hint("rebalance", "file_name")
         writer = by_file.write.partitionBy("file_name").option("zlib.compress.level", "BEST_SPEED")
         writer.text(staging, compression="gzip")
-        storage.make_folder(archive)
+        files, unjoined = {}, []
         for partition in storage.names(staging):
             name = re.sub(r"\A(?=[._])", "log", unquote(partition.removeprefix("file_name=")))
-            source = f"{staging}/{partition}"
-            parts = storage.names(source)
-            # Readers tell the compression from the suffix of the file that holds the bytes.
+            parts = [f"{partition}/{part}" for part in storage.names(f"{staging}/{partition}")]
             if len(parts) == 1 and name.endswith(LOG_SUFFIX):
-                source = f"{source}/{parts[0]}"
-            storage.rename(source, f"{archive}/{name}")
+                files[name] = parts[0]
+            else:
+                unjoined.append((name, parts))
+        if unjoined:
+            files.update(_join_parts(lines.sparkSession, storage.uri(staging), unjoined))
+        storage.make_folder(archive)
+        for name, file in files.items():
+            storage.rename(f"{staging}/{file}", f"{archive}/{name}")
+
+
+def _join_parts(spark: SparkSession, uri: str, days: list[tuple[str, list[str]]]) -> dict[str, str]:
+    """Let the executors copy each day's parts below ``uri`` into one new file, and name these."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for day in (day for batch in batches for day in batch.to_pylist()):
+            codec, file = None if day["name"].endswith(LOG_SUFFIX) else "gzip", uuid.uuid4().hex
+            with files.open_output_stream(f"{root}/{file}") as whole:
+                for part in day["parts"]:
+                    with files.open_input_stream(f"{root}/{part}", codec) as piece:
+                        shutil.copyfileobj(piece, whole, 1 << 22)
+            yield pa.record_batch({"name": [day["name"]], "file": [file]})
+
+    work = local_table(spark, days, "name string, parts array<string>")
+    return dict(work.mapInArrow(join, "name string, file string").collect())

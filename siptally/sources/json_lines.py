@@ -5,6 +5,9 @@ a line, unpacks a top-level array into several rows and turns any value into a s
 Here a line is read only if it is exactly one object, and a field only if it has the declared type.
 """
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,29 +25,31 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
-_END = "_end_of_line"
 
 
 def with_object(lines: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
     """Add ``record``: ``text`` parsed as ``shape``, or null unless it is one JSON object.
 
     The text is parsed as the first element of an array whose second element is an end mark. The
-    mark is found in its place only if the text is a single complete value.
+    mark is found in its place only if the text is a single complete value. The array and the mark
+    have random names, so that no line can forge them.
     """
-    end_mark = StructField(_END, StringType())
+    pair, end = (f"_{secrets.token_hex(8)}" for _ in range(2))
+    end_mark = StructField(end, StringType())
     if isinstance(shape, StructType):
         shape = StructType([*shape.fields, end_mark])
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{pair}":['), text, F.lit(f',{{"{end}":""}}]}}'))
 
     def parsed_as(element: DataType) -> Column:
-        wrapper = StructType().add("pair", ArrayType(element)).add("fault", StringType())
+        wrapper = StructType().add(pair, ArrayType(element)).add("fault", StringType())
         return F.from_json(wrapped, wrapper, _OPTIONS)
 
     # Spark skips a field that it cannot convert, and now and then a syntax error along with it.
     # The few lines with any fault are therefore parsed again, without converting anything.
     rechecked = F.isnull(parsed_as(StructType([end_mark]))["fault"])
-    in_place = F.expr(f"size(record.pair) = 2 AND record.pair[1]['{_END}'] = ''")
-    record = F.when(in_place & (F.isnull("record.fault") | rechecked), F.expr("record.pair[0]"))
+    elements = F.col("record")[pair]
+    in_place = (F.size(elements) == 2) & (elements[1][end] == "")
+    record = F.when(in_place & (F.isnull("record.fault") | rechecked), elements[0])
     # Filters cannot move below a generator, where each would parse the line once more.
     once = F.inline(F.array(F.struct(parsed_as(shape))))
     return lines.withColumn("record", once).withColumn("record", record)
@@ -65,6 +70,19 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def infer_fields(lines: DataFrame, *paths: str) -> list[StructType]:
+    """The fields of the objects at each JSON path of the lines. One that varies is a variant."""
+    values = (f"try_variant_get(parsed, '{path}')" for path in paths)
+    objects = (f"if(startswith(schema_of_variant({v}), 'OBJECT'), {v}, NULL)" for v in values)
+    parsed = lines.selectExpr("explode(array(try_parse_json(line))) AS parsed")
+    found = parsed.selectExpr(*(f"schema_of_variant_agg({value})" for value in objects)).first()
+    # Quoted names are matched too, so that they are passed over.
+    words = re.compile(r"`[^`]*`|OBJECT<|\bVOID(?=[,>])")
+    spellings = {"OBJECT<": "STRUCT<", "VOID": "VARIANT"}
+    types = (words.sub(lambda word: spellings.get(word[0], word[0]), text) for text in found)
+    return [StructType() if text == "VOID" else DataType.fromDDL(text) for text in types]
+
+
 def _with_variant_strings(declared: DataType) -> DataType:
     """Read strings as variants, which remember the type that the value was written with."""
     if isinstance(declared, StructType):

@@ -48,11 +48,14 @@ def test_an_exported_day_is_one_gzip_file(spark, tmp_path):
     assert_rows(archive.read_log_lines(spark, str(folder)).drop("line_id"), [r[1:] for r in rows])
 
 
-def test_a_huge_day_is_exported_in_parts_and_read_whole(spark, tmp_path):
+def test_a_huge_day_is_compressed_in_parts_and_is_still_one_file(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     folder, name = tmp_path / "logs", "statuses.log.2014-10-01.gz"
-    lines = spark.range(4000).selectExpr("id AS line_id", f"'{name}' AS file_name", "'{}' AS line")
-    archive.write_archive(lines, str(folder), lines_per_part=500)
-    assert len(list((folder / name).glob("part-*"))) > 1
+    lines = spark.range(0, 4000, 1, 8).selectExpr(f"'{name}' file_name", "to_json(struct(id)) line")
+    archive.write_archive(lines, str(folder))
+    packed = (folder / name).read_bytes()
+    assert packed.count(packed[:4]) > 1
+    assert len(set(gzip.decompress(packed).splitlines())) == 4000
     assert archive.read_posts_month(spark, str(folder), "2014-10").count() == 4000
     read_back = archive.read_log_lines(spark, str(folder))
     assert rows_of(read_back.groupBy("file_name").count()) == [(name, 4000)]

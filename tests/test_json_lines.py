@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 from siptally.operators.archive_quality import field_profile
-from siptally.sources.archive import POST_SCHEMA
+from siptally.operators.posts import project_posts
+from siptally.sources.archive import POST_SCHEMA, read_posts
 from siptally.sources.json_lines import parse_lines
 from siptally.sources.tables import SCHEMAS, local_table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, log_line, rows_of, write_log
 
 _VALUES = [None, True, 0, -7, 2**31, 1.5, "", "1", "null", 'a "b" \\', "{é}", [], [1, "x"], {}]
 _TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object"}
@@ -24,6 +25,11 @@ def damaged_lines():
             cut = rng.randrange(len(line) + 1)
             line = line[:cut] + rng.choice(["", *'{}[]",: 0\\']) + line[cut + rng.randrange(2) :]
         yield line
+    yield from [log_line("tea") + " junk", f"[{log_line('tea')}, {log_line('tea')}]"]
+    yield log_line("tea", offset="3600")
+    # Lines that try to close the wrapper that the parser puts around them.
+    yield '{"text":"tea","lang":"en"},{"_end_of_line":""}]} junk'
+    yield '{"a":1}],"pair":[{"text":"tea","lang":"en"}'
 
 
 def as_object(line):
@@ -53,6 +59,15 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
     assert_rows(parsed.select("line", "is_object", "text", "user.utc_offset"), expected)
 
 
+def test_inference_reads_the_same_posts_as_the_declared_schema(spark, tmp_path):
+    further = {"Text": 1, "line": None, "a.b": [{}], "user": {"utc_offset": 0, "name": "x"}}
+    write_log(tmp_path, "2014-10-01", [*damaged_lines(), log_line("further", **further)])
+    inferred, declared = (read_posts(spark, str(tmp_path), schema) for schema in (None, POST_SCHEMA))
+    assert_rows(project_posts(inferred), rows_of(project_posts(declared)))
+    assert {"x", "y", "line", "a.b"} < set(inferred.columns)
+    assert rows_of(inferred.where("text = 'further'").select("id", "user.name")) == [(1, "x")]
+
+
 def test_the_field_profile_of_damaged_lines_equals_pythons(spark):
     counts = Counter()
     for record in filter(None, map(as_object, damaged_lines())):
