@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siptally.jobs import intake, study, upkeep
+from siptally.jobs import intake, reports, study, upkeep
 from siptally.lexicon import PROFILES, Lexicon, bilingual_lexicon, multilingual_lexicon
+from siptally.lexicon.builtin import builtin_language_names
 from siptally.operators.archive_quality import audit_files, field_profile
 from siptally.plans import catalog
 from siptally.session import build_session
@@ -23,6 +24,7 @@ from siptally.streaming.posts import DeletedMentions, MentionFeed
 Arguments = argparse.Namespace
 
 _BUILT_IN_LEXICONS = {"multilingual": multilingual_lexicon, "bilingual": bilingual_lexicon}
+_BUILT_IN_NAMES = "built-in"
 
 _POST_STREAMS = {
     "hourly-share": HourlyShare,
@@ -38,8 +40,15 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--first-day": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--inbox": {"required": True, "help": "folder in which CSV cube files arrive"},
-    "--infer-schema": {"action": "store_true", "help": "let Spark infer the JSON schema"},
+    "--infer-schema": {"action": "store_true", "help": "also infer the further JSON fields"},
     "--interval": {"help": "keep running with this pause, such as '1 minute'; else stop when idle"},
+    "--language-names": {
+        "nargs": "?",
+        "const": _BUILT_IN_NAMES,
+        "metavar": "TABLE",
+        "help": "name the languages in the language report, from a table of lang and lang_name "
+        "or else from the built-in list",
+    },
     "--last-day": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--lexicon": {
         "default": "multilingual",
@@ -60,12 +69,22 @@ _OPTIONS = {
 }
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".csv"):
+        return spark.read.csv(path, header=True, escape='"')
+    return spark.read.parquet(path)
+
+
 def _lexicon(spark: SparkSession, source: str) -> Lexicon:
     if source in _BUILT_IN_LEXICONS:
         return _BUILT_IN_LEXICONS[source](spark)
-    if source.endswith(".csv"):
-        return Lexicon(spark.read.csv(source, header=True, escape='"'))
-    return Lexicon(spark.read.parquet(source))
+    return Lexicon(_table(spark, source))
+
+
+def _names(spark: SparkSession, source: str | None) -> DataFrame | None:
+    if source is None:
+        return None
+    return builtin_language_names(spark) if source == _BUILT_IN_NAMES else _table(spark, source)
 
 
 def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -80,10 +99,13 @@ def _emit(result: DataFrame, folder: str | None) -> None:
 
 
 def _study(spark: SparkSession, args: Arguments) -> None:
-    """Turn months of logs into cubes and the language and hour reports."""
+    """Turn months of logs into cubes, totals and the language and hour reports."""
     lexicon, profile = _lexicon(spark, args.lexicon), PROFILES[args.profile]
-    paths = study.run_study(spark, args.archive, args.months, lexicon, args.output, profile)
-    print(*paths, sep="\n")
+    names = _names(spark, args.language_names)
+    folder = study.run_study(
+        spark, args.archive, args.months, lexicon, args.output, profile, names=names
+    )
+    print(*(f"{folder}/{file}" for file in reports.ALL_REPORTS), sep="\n")
 
 
 def _cube(spark: SparkSession, args: Arguments) -> None:
@@ -100,9 +122,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _reports(spark: SparkSession, args: Arguments) -> None:
-    """Combine CSV cubes into the language and hour reports."""
-    study.write_language_report(spark, args.cubes, f"{args.output}/{study.LANGUAGE_REPORT}")
-    study.write_hour_report(spark, args.cubes, f"{args.output}/{study.HOUR_REPORT}")
+    """Combine CSV cubes into totals and the language and hour reports."""
+    cube, names = study.read_cubes(spark, args.cubes), _names(spark, args.language_names)
+    reports.write_reports(cube, args.output, names=names)
 
 
 def _matched_counts(spark: SparkSession, args: Arguments) -> None:
@@ -193,10 +215,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     counting = ("--output", "--lexicon", "--profile")
     streaming = ("--output", "--lexicon", "--interval")
-    command("study", _study, "--archive", "--months", *counting)
+    command("study", _study, "--archive", "--months", *counting, "--language-names")
     command("cube", _cube, "--archive", "--month", *counting)
     command("backfill", _backfill, "--archive", "--months", *counting)
-    command("reports", _reports, "--cubes", "--output")
+    command("reports", _reports, "--cubes", "--output", "--language-names")
     matching = ("--logs", "--output", "--lexicon", "--infer-schema")
     command("matched-counts", _matched_counts, *matching, lexicon="bilingual")
     command("audit", _audit, "--archive", "--first-day", "--last-day", "--save")

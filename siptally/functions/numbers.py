@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from siptally.functions.columns import ColumnOrName, as_column
 
+# Another collector's count is taken for garbled beyond ten digits; a 64-bit one has up to 19.
+DELIVERED_DIGITS, ALL_DIGITS = 10, 19
+
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """True division that gives null, not an error, for a zero denominator."""
@@ -24,10 +27,10 @@ def strict_int(text: ColumnOrName) -> Column:
     return F.when(F.rlike(text, F.lit(r"\A-?[0-9]+\z")), as_column(text).try_cast("int"))
 
 
-def positive_count(text: ColumnOrName) -> Column:
-    """A positive number written in one to ten digits, else null."""
+def positive_count(text: ColumnOrName, digits: int = DELIVERED_DIGITS) -> Column:
+    """A positive 64-bit number written in at most that many ``digits``, else null."""
     number = F.nullif(as_column(text).try_cast("bigint"), F.lit(0))
-    return F.when(F.rlike(text, F.lit(r"\A[0-9]{1,10}\z")), number)
+    return F.when(F.rlike(text, F.lit(rf"\A[0-9]{{1,{digits:d}}}\z")), number)
 
 
 def wilson_interval(share: ColumnOrName, trials: ColumnOrName, z: float) -> tuple[Column, Column]:

@@ -1,4 +1,4 @@
-"""From the raw archive to monthly cubes, and from those to the language and hour reports."""
+"""From the raw archive to monthly cubes, and from those to the reports."""
 
 import zlib
 from collections.abc import Sequence
@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siptally.functions.numbers import ALL_DIGITS
+from siptally.jobs.reports import ALL_REPORTS, write_reports
 from siptally.lexicon import BILINGUAL, FULL, Lexicon, Profile
 from siptally.operators.cube import (
     matched_cube,
@@ -16,29 +18,30 @@ from siptally.operators.cube import (
     union_cubes,
     usable_cells,
 )
-from siptally.operators.ordering import (
-    shape_report,
-    sort_hour_report,
-    sort_language_report,
-    with_position,
-)
-from siptally.operators.shares import hour_category_share, language_category_share
-from siptally.sources.archive import POST_SCHEMA, read_posts, read_posts_month
+from siptally.sources.archive import POST_SCHEMA, month_files, read_posts, read_posts_month
 from siptally.sources.cubes import (
     cube_folder,
     read_cube_rows,
-    read_report,
+    read_own_cube_rows,
+    recorded_inputs,
     with_text_line,
     write_cube,
     write_cube_text,
-    write_report,
 )
 from siptally.sources.files import Storage, needs_writing
 from siptally.sources.scratch import materialize
+from siptally.sources.tables import table_digest
 
 CUBES = "cubes"
-LANGUAGE_REPORT = "language_share.csv"
-HOUR_REPORT = "hour_share.csv"
+
+
+class StaleCubeError(FileExistsError):
+    """A finished cube was counted from other inputs than those now asked for."""
+
+
+def _inputs(spark: SparkSession, archive: str, month: str, lexicon: Lexicon, rules: Profile) -> dict:
+    files = month_files(spark, archive, month)
+    return {"lexicon": lexicon.digest, "profile": repr(rules), "files": files}
 
 
 def build_month(
@@ -50,8 +53,9 @@ def build_month(
     profile: Profile = FULL,
 ) -> str:
     """Count one month of the archive into a new CSV folder under ``root`` and return its path."""
-    cube = mention_cube(read_posts_month(spark, archive, month), lexicon, profile)
-    return write_cube(cube, root, month)
+    inputs = _inputs(spark, archive, month, lexicon, profile)
+    cube = mention_cube(read_posts_month(spark, archive, month, inputs["files"]), lexicon, profile)
+    return write_cube(cube, root, month, inputs)
 
 
 def backfill(
@@ -66,10 +70,18 @@ def backfill(
     """Build the cubes of those ``months`` that are not finished yet, and return those months.
 
     A gzip file cannot be split, so one month keeps at most 31 tasks busy. Several months are
-    therefore submitted at once. A finished month is trusted as it is, so use another ``root`` for
-    another lexicon or profile.
+    therefore submitted at once. Before any is, ``StaleCubeError`` is raised if a finished month was
+    counted with another lexicon or profile, or from other files than the archive now has.
     """
     pending = [m for m in dict.fromkeys(months) if needs_writing(spark, cube_folder(root, m))]
+    for month in sorted(set(months) - set(pending)):
+        folder, wanted = cube_folder(root, month), _inputs(spark, archive, month, lexicon, profile)
+        recorded = recorded_inputs(spark, folder) or {}
+        if changed := [name for name in wanted if recorded.get(name) != wanted[name]]:
+            raise StaleCubeError(
+                f"{folder} was not counted from the same {' and '.join(changed)}; "
+                "move it away or choose another output folder"
+            )
     with ThreadPoolExecutor(concurrent_months) as pool:
         builds = []
         for month in pending:
@@ -82,8 +94,15 @@ def backfill(
 
 
 def read_cubes(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The usable, typed cells of CSV cube folders from any source."""
-    return usable_cells(read_cube_rows(spark, folders))
+    """The usable, typed cells of CSV cube folders from any source.
+
+    Counts of any size are trusted in cubes that were written here, and checked in all others.
+    """
+    own = [folder for folder in folders if recorded_inputs(spark, folder) is not None]
+    cells = usable_cells(read_own_cube_rows(spark, own), ALL_DIGITS)
+    if delivered := [folder for folder in folders if folder not in own]:
+        return union_cubes(cells, usable_cells(read_cube_rows(spark, delivered)))
+    return cells
 
 
 def read_months(spark: SparkSession, root: str, months: Sequence[str]) -> DataFrame:
@@ -93,10 +112,10 @@ def read_months(spark: SparkSession, root: str, months: Sequence[str]) -> DataFr
         raise FileNotFoundError(f"{root} holds no finished cube for {', '.join(unfinished)}")
 
     def labelled(folders: list[str], month: str) -> DataFrame:
-        return read_cube_rows(spark, folders).select(F.lit(month).alias("cube_month"), "*")
+        return read_own_cube_rows(spark, folders).select(F.lit(month).alias("cube_month"), "*")
 
     cubes = [labelled([cube_folder(root, month)], month) for month in dict.fromkeys(months)]
-    return normalize_cube(union_cubes(*cubes) if cubes else labelled([], ""))
+    return normalize_cube(union_cubes(*cubes) if cubes else labelled([], ""), ALL_DIGITS)
 
 
 def write_matched_counts(
@@ -117,30 +136,6 @@ def write_matched_counts(
     return with_text_line(cube)
 
 
-def write_language_report(spark: SparkSession, folders: Sequence[str], path: str) -> None:
-    """Write each category's share of each language's volume as one sorted CSV file."""
-    write_report(sort_language_report(language_category_share(read_cubes(spark, folders))), path)
-
-
-def write_hour_report(spark: SparkSession, folders: Sequence[str], path: str) -> None:
-    """Write each category's share of each local hour's volume as one sorted CSV file."""
-    shares = hour_category_share(read_cubes(spark, folders))
-    report = shape_report(shares, ["drink_type", "true_hour", "percentage"])
-    write_report(sort_hour_report(report), path)
-
-
-def read_language_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written language report, with each row's ``position`` in the file."""
-    schema = "lang string, drink_type string, count bigint, num bigint, percentage double"
-    return with_position(read_report(spark, path, schema))
-
-
-def read_hour_report(spark: SparkSession, path: str) -> DataFrame:
-    """A written hour report, with each row's ``position`` in the file."""
-    schema = "drink_type string, true_hour int, percentage double"
-    return with_position(read_report(spark, path, schema))
-
-
 def run_study(
     spark: SparkSession,
     archive: str,
@@ -148,12 +143,14 @@ def run_study(
     lexicon: Lexicon,
     output: str,
     profile: Profile = FULL,
-) -> tuple[str, str]:
-    """Build the cubes of ``months`` and both reports under ``output``; return the report paths.
+    files: Sequence[str] = ALL_REPORTS,
+    names: DataFrame | None = None,
+) -> str:
+    """Build the cubes of ``months`` and the report ``files`` under ``output``; return their folder.
 
     Raw posts are read once and the reports come from the written cubes. A second run reuses the
-    finished cubes, so a study can be resumed or extended by more months. Reports are named after
-    the months that they cover.
+    finished cubes, so a study can be resumed or extended by more months, but not with other inputs
+    (see ``backfill``). The folder is named after the months and any language ``names``.
     """
     if not profile.keep_unmatched:
         raise ValueError(f"profile {profile.name!r} counts no volume, so it gives no shares")
@@ -161,18 +158,12 @@ def run_study(
     covered = sorted(set(months))
     backfill(spark, archive, covered, lexicon, root, profile)
 
-    folders = [cube_folder(root, month) for month in covered]
-    reports = f"{output}/reports/{_period_name(covered)}"
-    language_path, hour_path = f"{reports}/{LANGUAGE_REPORT}", f"{reports}/{HOUR_REPORT}"
+    cubes = [cube_folder(root, month) for month in covered]
+    # The checksum tells apart selections with different gaps, and cubes that were built anew.
+    sources = [covered, [recorded_inputs(spark, cube) for cube in cubes]]
+    checksum = zlib.crc32(repr([sources, None if names is None else table_digest(names)]).encode())
+    folder = f"{output}/reports/" + "_".join([*covered[:1], *covered[-1:], f"{checksum:08x}"])
     storage = Storage(spark, output)
-    if not storage.exists(language_path):
-        write_language_report(spark, folders, language_path)
-    if not storage.exists(hour_path):
-        write_hour_report(spark, folders, hour_path)
-    return language_path, hour_path
-
-
-def _period_name(months: Sequence[str]) -> str:
-    """First and last month, and a checksum that tells apart selections with different gaps."""
-    checksum = zlib.crc32(",".join(months).encode())
-    return "_".join([*months[:1], *months[-1:], f"{checksum:08x}"])
+    missing = [file for file in files if not storage.exists(f"{folder}/{file}")]
+    write_reports(read_cubes(spark, cubes), folder, missing, names)
+    return folder

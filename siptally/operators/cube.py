@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.columns import null_if_empty
-from siptally.functions.numbers import positive_count, strict_int, sum_or_zero
+from siptally.functions.numbers import DELIVERED_DIGITS, positive_count, strict_int, sum_or_zero
 from siptally.lexicon import BILINGUAL, FULL, Lexicon, Profile
 from siptally.operators.matching import (
     explode_category_counts,
@@ -75,10 +75,18 @@ def matched_cube(posts: DataFrame, lexicon: Lexicon, profile: Profile = BILINGUA
     return counts.selectExpr("drink_type", *CELL_KEYS, "mentions AS count")
 
 
-def post_cube(posts: DataFrame, lexicon: Lexicon, profile: Profile = FULL) -> DataFrame:
-    """How many posts ``profile`` keeps per language, offset and hour. No text is read."""
-    kept = _kept_by(profile, project_posts(posts), lexicon)
-    return prepare_posts(kept).groupBy(*CELL_KEYS).count()
+def matched_and_post_cubes(
+    posts: DataFrame, lexicon: Lexicon, profile: Profile = FULL, keys: Sequence[str] = CELL_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the cube of mentions alone and a cube that counts the posts themselves."""
+    units = tag_posts(posts, lexicon, profile).selectExpr(
+        *keys, "posexplode_outer(mentions) AS (position, drink_type)"
+    )
+    cells = units.groupBy("drink_type", *keys).agg(
+        F.expr("count(*) AS count"), F.expr("count_if(nvl(position, 0) = 0) AS posts")
+    )
+    cells = materialize(cells, "cells")
+    return filter_matched_cells(cells).drop("posts"), cells.selectExpr(*keys, "posts AS count")
 
 
 def daily_cube(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -137,7 +145,7 @@ def merge_cubes(*cubes: DataFrame) -> DataFrame:
     return sum_counts(union_cubes(*cubes), ["drink_type", *CELL_KEYS])
 
 
-def normalize_cube(rows: DataFrame) -> DataFrame:
+def normalize_cube(rows: DataFrame, count_digits: int = DELIVERED_DIGITS) -> DataFrame:
     """Type the string rows of cube files. Empty and garbled values become null.
 
     ``hour`` stays as written, and columns that are no part of a cube pass through.
@@ -147,14 +155,14 @@ def normalize_cube(rows: DataFrame) -> DataFrame:
         "lang": null_if_empty("lang"),
         "utc_offset": strict_int("utc_offset"),
         "hour": null_if_empty("hour"),
-        "count": positive_count("count"),
+        "count": positive_count("count", count_digits),
     }
     return rows.withColumns(typed).withColumnRenamed("col", "drink_type")
 
 
-def usable_cells(rows: DataFrame) -> DataFrame:
+def usable_cells(rows: DataFrame, count_digits: int = DELIVERED_DIGITS) -> DataFrame:
     """The typed cells that reports use: those with a language and a valid count."""
-    return normalize_cube(rows).where("lang IS NOT NULL AND count IS NOT NULL")
+    return normalize_cube(rows, count_digits).where("lang IS NOT NULL AND count IS NOT NULL")
 
 
 def column_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siptally.functions.clock import seconds, shift_hour
+from siptally.functions.labels import post_categories
+from siptally.functions.numbers import ratio
 from siptally.lexicon import Lexicon
 from siptally.operators.graph import connected_components, forest_roots, page_rank
 from siptally.operators.joins import hot_keys, salted_join
-from siptally.operators.matching import match_terms, tag_mentions
-from siptally.operators.posts import distinct_posts
-from siptally.sources.scratch import materialize_with
+from siptally.operators.matching import drink_posts, match_terms, tag_mentions
+from siptally.operators.posts import distinct_posts, timed_posts
+from siptally.sources.scratch import materialize, materialize_with
 
 
 def reply_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -40,6 +43,43 @@ def reply_threads(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def post_response(posts: DataFrame, lexicon: Lexicon, within_seconds: int = 24 * 3600) -> DataFrame:
+    """The reposts and replies that original drink posts draw in time, by category and local hour.
+
+    ``engaged`` counts the posts with any response, and ``response_rate`` is their fraction.
+    """
+    own = posts.where("repost_of_id IS NULL AND user.utc_offset IS NOT NULL")
+    described = timed_posts(drink_posts(own, lexicon)).withColumns(
+        {
+            "categories": post_categories("mentions"),
+            "true_hour": shift_hour(F.hour("created_ts"), "user.utc_offset"),
+        }
+    )
+    original = ["post_id", "categories", "true_hour"]
+    originals = materialize(described.select(*original, "created_ts").distinct(), "originals")
+    links = "stack(2, 1, 0, repost_of_id, 0, 1, reply_to_id) AS (reposts, replies, target)"
+    answers = timed_posts(posts.selectExpr("post_id", "created_at", links).where("target != post_id"))
+    answers = distinct_posts(answers, "reposts", "replies", "target", "created_ts").selectExpr(
+        "post_id AS answer", "target AS post_id", "reposts", "replies", "created_ts AS answered_at"
+    )
+    answers, (viral,) = materialize_with(answers, "answers", hot_keys("post_id"))
+    posted = F.col("created_ts")
+    timely = salted_join(answers, originals, ["post_id"], viral).where(
+        F.col("answered_at").between(posted, posted + seconds(within_seconds))
+    )
+    sums = [F.expr(f"sum(nvl({kind}, 0)) AS {kind}") for kind in ("reposts", "replies")]
+    engaged = F.expr("count_if(reposts + replies > 0) AS engaged")
+    return (
+        timely.unionByName(originals, allowMissingColumns=True)
+        .groupBy(*original)
+        .agg(*sums)
+        .withColumn("drink_type", F.explode("categories"))
+        .groupBy("drink_type", "true_hour")
+        .agg(F.expr("count(*) AS posts"), engaged, *sums)
+        .withColumn("response_rate", ratio("engaged", "posts"))
+    )
+
+
 def _reposted_mentions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return match_terms(posts.where("user_id != repost_of_user_id"), lexicon)
 

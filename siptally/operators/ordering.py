@@ -21,6 +21,11 @@ def sort_by_rate(report: DataFrame) -> DataFrame:
     return _sort_report(report, F.desc("percentage"), "lang")
 
 
+def sort_by_count(report: DataFrame) -> DataFrame:
+    """Highest ``count`` first, then by category."""
+    return _sort_report(report, F.desc("count"), "drink_type")
+
+
 def sort_by_language(report: DataFrame) -> DataFrame:
     """Language descending."""
     return _sort_report(report, F.desc("lang"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from siptally.functions.clock import local_hour
 from siptally.functions.numbers import ratio
-from siptally.operators.cube import filter_matched_cells, sum_counts
+from siptally.operators.cube import CUBE_SCHEMA, filter_matched_cells, sum_counts
 from siptally.operators.posts import filter_known_offset, with_required
+from siptally.sources.tables import local_table
 
 
 def headline_totals(cube: DataFrame) -> DataFrame:
@@ -85,6 +86,31 @@ def hour_volume(cube: DataFrame) -> DataFrame:
     return sum_counts(local_cells(cube), ["true_hour"])
 
 
+def summaries(cube: DataFrame) -> DataFrame:
+    """Mentions and shares in ``total``, by ``category``, by ``language`` and by both.
+
+    ``report`` tells which. The total always has a row; any other group only if it has mentions.
+    """
+    keys = ["lang", "drink_type"]
+    nothing = local_table(cube.sparkSession, [(None, "", None, None, 0)], CUBE_SCHEMA)
+    report = "array('language_category', 'language', 'category', 'total')[int(grouping_id())]"
+    groups = (
+        sum_counts(nothing.unionByName(cube, allowMissingColumns=True), keys)
+        .cube(*keys)
+        .agg(
+            F.expr(f"{report} AS report"),
+            F.expr("sum(if(drink_type IS NULL, 0, count)) AS mentions"),
+            F.expr("sum(count) AS volume"),
+        )
+    )
+    return (
+        groups.withColumn("volume", F.max("volume").over(Window.partitionBy("lang")))
+        .where("mentions > 0 OR report = 'total'")
+        .select("report", *keys, "mentions", "volume")
+        .withColumn("percentage", ratio("mentions", "volume"))
+    )
+
+
 def subtotals(cube: DataFrame, period: str = "cube_month") -> DataFrame:
     """Mentions and shares for every subset of ``period``, language and category; null is "all".
 

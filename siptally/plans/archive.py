@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siptally.jobs import intake, study
+from siptally.jobs import intake, reports, study
 from siptally.lexicon import PUBLISHED
 from siptally.operators.archive_quality import audit_files, field_profile
+from siptally.operators.findings import with_language_names
+from siptally.operators.totals import summaries
 from siptally.plans import sql
 from siptally.plans.inputs import drink_lexicon, exported_archive
 from siptally.sources.scratch import scratch_folder
@@ -58,10 +60,11 @@ def archive_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, without alcohol: six months of logs to cubes to both report files."""
     archive, months = exported_archive(spark, data_dir, STUDY_MONTHS)
     lexicon, output = drink_lexicon(spark, data_dir), scratch_folder(spark, "study")
-    language_path, hour_path = study.run_study(spark, archive, months, lexicon, output, PUBLISHED)
-    hours = study.read_hour_report(spark, hour_path).selectExpr("'hour' AS report", "*")
+    files = [reports.LANGUAGE_REPORT, reports.HOUR_REPORT]
+    folder = study.run_study(spark, archive, months, lexicon, output, PUBLISHED, files)
+    hours = reports.read_report(spark, folder, reports.HOUR_REPORT).selectExpr("'hour' report", "*")
     return (
-        study.read_language_report(spark, language_path)
+        reports.read_report(spark, folder, reports.LANGUAGE_REPORT)
         .selectExpr("'language' AS report", "*")
         .unionByName(hours, allowMissingColumns=True)
         .select("report", "drink_type", "lang", "true_hour", "percentage")
@@ -82,6 +85,38 @@ ARCHIVE_TO_REPORTS_SQL = f"""
 """
 
 
+def archive_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's totals, category totals, language rates and named language report, as files."""
+    archive, months = exported_archive(spark, data_dir, STUDY_MONTHS)
+    lexicon, output = drink_lexicon(spark, data_dir), scratch_folder(spark, "study")
+    names = read_table(spark, data_dir, "language_names")
+    study.run_study(spark, archive, months, lexicon, output, PUBLISHED, names=names)
+    # Two codes may share a name, so the rows come from the cubes and not from the named report.
+    rows = summaries(study.read_months(spark, f"{output}/{study.CUBES}", months))
+    return with_language_names(rows, names).select("report", "lang", "lang_name", *rows.columns[2:])
+
+
+ARCHIVE_TO_SUMMARIES_SQL = f"""
+    WITH {sql.matched(STUDY_LINES, sql.WITHOUT_ALCOHOL, "drink_terms")},
+    reports AS (
+        SELECT 'total' AS report, NULL AS lang, NULL AS drink_type, count(drink_type) AS mentions,
+            count(*) AS volume
+        FROM cells
+        UNION ALL
+        SELECT 'category', NULL, drink_type, count(*), (SELECT count(*) FROM cells)
+        FROM mentions GROUP BY drink_type
+        UNION ALL
+        SELECT 'language', lang, NULL, count(drink_type), count(*)
+        FROM cells GROUP BY lang HAVING count(drink_type) > 0
+        UNION ALL
+        SELECT 'language_category', lang, drink_type, count, num FROM {sql.LANGUAGE_SHARES}
+    )
+    SELECT report, lang, coalesce(lang_name, lang) AS lang_name, drink_type, mentions, volume,
+        mentions / nullif(volume, 0) AS percentage
+    FROM reports LEFT JOIN language_names USING (lang)
+"""
+
+
 def ingest_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line's outcome after validation, and the typed fields of those stored as posts."""
     root = scratch_folder(spark, "ingested")

@@ -111,6 +111,31 @@ REPLY_THREAD_MENTIONS_SQL = f"""
 """
 
 
+def drink_post_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reposts and replies that drink posts draw within a day, by category and local hour."""
+    return networks.post_response(*posts_and_lexicon(spark, data_dir))
+
+
+DRINK_POST_RESPONSE_SQL = f"""
+    WITH {sql.matched(sql.UNIQUE_POSTS)},
+    originals AS (
+        SELECT DISTINCT post_id, drink_type, true_hour, created_ts FROM mentions
+        WHERE repost_of_id IS NULL AND utc_offset IS NOT NULL AND created_ts IS NOT NULL
+    ),
+    answers AS (
+        SELECT post_id AS answer, created_ts AS answered_at, unnest([true, false]) AS is_repost,
+            unnest([repost_of_id, reply_to_id]) AS target
+        FROM p
+    )
+    SELECT drink_type, true_hour, count(DISTINCT post_id) AS posts,
+        count(DISTINCT target) AS engaged, count(*) FILTER (is_repost) AS reposts,
+        count(*) FILTER (NOT is_repost) AS replies, engaged / posts AS response_rate
+    FROM originals LEFT JOIN answers ON target = post_id AND answer <> post_id
+        AND answered_at BETWEEN created_ts AND created_ts + INTERVAL 24 HOURS
+    GROUP BY drink_type, true_hour
+"""
+
+
 def drink_influencer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors ranked by how their drink posts spread through reposts."""
     return networks.influencer_rank(*posts_and_lexicon(spark, data_dir), iterations=10)

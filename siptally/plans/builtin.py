@@ -93,14 +93,14 @@ MATCHED_CUBE_SQL = f"""
 """
 
 
-def _bilingual_post_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube.post_cube(read_table(spark, data_dir, "posts"), bilingual_lexicon(spark), BILINGUAL)
+def _bilingual_cubes(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, DataFrame]:
+    posts = read_table(spark, data_dir, "posts")
+    return cube.matched_and_post_cubes(posts, bilingual_lexicon(spark), BILINGUAL, keys)
 
 
 def mentions_per_post_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """English and Spanish mentions per post, by language: a denominator for the matched cube."""
-    baseline = _bilingual_post_cube(spark, data_dir)
-    rates = shares.language_share_against(matched_cube(spark, data_dir), baseline)
+    rates = shares.language_share_against(*_bilingual_cubes(spark, data_dir, "lang"))
     return ordering.sort_by_language(rates)
 
 
@@ -115,8 +115,7 @@ MENTIONS_PER_POST_BY_LANGUAGE_SQL = f"""
 
 def mentions_per_post_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """English and Spanish mentions per post, by local hour."""
-    baseline = _bilingual_post_cube(spark, data_dir)
-    rates = shares.hour_share_against(matched_cube(spark, data_dir), baseline)
+    rates = shares.hour_share_against(*_bilingual_cubes(spark, data_dir, "utc_offset", "hour"))
     return ordering.sort_hour_report(rates)
 
 

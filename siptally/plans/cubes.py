@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siptally.jobs import intake, study
-from siptally.operators import shares, totals
+from siptally.jobs import intake, reports, study
+from siptally.operators import feeds, shares, totals
 from siptally.operators.cube import column_counts, merge_cubes
 from siptally.operators.ordering import sort_by_rate, with_position
 from siptally.plans import sql
@@ -14,11 +14,15 @@ from siptally.sources.stored import write_table
 from siptally.sources.tables import read_table
 
 
+def _written_report(spark: SparkSession, data_dir: str, file: str) -> DataFrame:
+    folder = scratch_folder(spark, "report")
+    reports.write_reports(study.read_cubes(spark, exported_cubes(spark, data_dir)), folder, [file])
+    return reports.read_report(spark, folder, file)
+
+
 def language_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted language report file made from the monthly CSV cubes."""
-    path = f"{scratch_folder(spark, 'report')}/{study.LANGUAGE_REPORT}"
-    study.write_language_report(spark, exported_cubes(spark, data_dir), path)
-    return study.read_language_report(spark, path)
+    return _written_report(spark, data_dir, reports.LANGUAGE_REPORT)
 
 
 LANGUAGE_SHARE_REPORT_SQL = f"""
@@ -30,9 +34,7 @@ LANGUAGE_SHARE_REPORT_SQL = f"""
 
 def hour_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted local-hour report file made from the monthly CSV cubes."""
-    path = f"{scratch_folder(spark, 'report')}/{study.HOUR_REPORT}"
-    study.write_hour_report(spark, exported_cubes(spark, data_dir), path)
-    return study.read_hour_report(spark, path)
+    return _written_report(spark, data_dir, reports.HOUR_REPORT)
 
 
 HOUR_SHARE_REPORT_SQL = f"""
@@ -235,3 +237,33 @@ CUBE_SUBTOTALS_SQL = f"""
     ) AS v ON m.cube_month IS NOT DISTINCT FROM v.cube_month AND m.lang IS NOT DISTINCT FROM v.lang
     WHERE mentions > 0
 """
+
+
+def feed_category_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collectors that never report a category although their volume predicts it."""
+    return feeds.category_gaps(delivered_cube(spark, data_dir))
+
+
+FEED_CATEGORY_GAPS_SQL = f"""
+    WITH {sql.CELLS},
+    volumes AS (SELECT feed_id, lang, sum(count) AS volume FROM cells GROUP BY ALL),
+    matched AS (
+        SELECT feed_id, lang, drink_type, sum(count) AS mentions FROM cells
+        WHERE drink_type IS NOT NULL GROUP BY ALL
+    ),
+    grid AS (
+        SELECT feed_id, lang, drink_type, volume, coalesce(mentions, 0) AS mentions
+        FROM volumes CROSS JOIN (SELECT DISTINCT drink_type FROM matched)
+        LEFT JOIN matched USING (feed_id, lang, drink_type)
+    ),
+    rates AS (
+        SELECT lang, drink_type, sum(mentions) / sum(volume) AS rate
+        FROM grid SEMI JOIN matched USING (feed_id, drink_type) GROUP BY ALL
+    )
+    SELECT *, mentions = 0 AND expected >= 10 AS blind
+    FROM (
+        SELECT feed_id, drink_type, sum(mentions)::BIGINT AS mentions,
+            sum(volume)::BIGINT AS volume, sum(volume * coalesce(rate, 0)) AS expected
+        FROM grid LEFT JOIN rates USING (lang, drink_type) GROUP BY ALL
+    )
+"""

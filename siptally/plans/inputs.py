@@ -1,12 +1,15 @@
 """The inputs that most queries start from."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import usable_cells
-from siptally.sources.archive import month_files, write_archive
+from siptally.sources.archive import LOG_PREFIX, month_files, write_archive
 from siptally.sources.cubes import write_cube_rows
 from siptally.sources.scratch import scratch_folder
 from siptally.sources.tables import read_table
@@ -30,9 +33,10 @@ def delivered_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_archive(
     spark: SparkSession, data_dir: str, months: Sequence[str]
 ) -> tuple[str, list[str]]:
-    """Export ``status_lines`` as daily gzip files; return the folder and the ``months`` it has."""
+    """Export the lines of ``months`` as daily gzip files; return the folder and the months in it."""
     archive = scratch_folder(spark, "archive")
-    write_archive(read_table(spark, data_dir, "status_lines"), archive)
+    wanted = (F.col("file_name").startswith(LOG_PREFIX + month) for month in months)
+    write_archive(read_table(spark, data_dir, "status_lines").where(reduce(or_, wanted)), archive)
     return archive, [month for month in months if month_files(spark, archive, month)]
 
 

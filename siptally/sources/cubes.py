@@ -1,6 +1,7 @@
 """Cubes and reports as CSV and text, the formats in which they are handed to others."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks a cube as written here and records what it was counted from. Spark does not read it.
+_INPUTS = "_inputs.json"
+
 _TEXT_FORMAT = "((%s,%s,%s,%s),%s)"
 
 
@@ -31,18 +35,30 @@ def cube_folder(root: str, month: str) -> str:
     return f"{root}/{check_month(month)}"
 
 
-def write_cube(cube: DataFrame, root: str, month: str) -> str:
-    """Write one month's cube as a CSV folder and return its path.
+def write_cube(cube: DataFrame, root: str, month: str, inputs: Mapping | None = None) -> str:
+    """Write one month's cube as a CSV folder, with a record of its ``inputs``; return the path.
 
     Raises ``FileExistsError``, before any work is done, if the month is already there.
     """
-    folder = cube_folder(root, month)
-    with Storage(cube.sparkSession, root).publishing(folder) as staging:
+    folder, storage = cube_folder(root, month), Storage(cube.sparkSession, root)
+    with storage.publishing(folder) as staging:
         cells = cube.withColumnRenamed("drink_type", "col").select(*CUBE_HEADER)
         cells.write.options(**_CSV).csv(staging)
+        storage.write_text(f"{staging}/{_INPUTS}", json.dumps(inputs or {}))
     return folder
 
 
+def recorded_inputs(spark: SparkSession, folder: str) -> dict | None:
+    """What ``write_cube`` recorded in ``folder``; None for a cube of any other origin."""
+    storage, path = Storage(spark, folder), f"{folder}/{_INPUTS}"
+    return json.loads(storage.read_text(path)) if storage.exists(path) else None
+
+
+def read_own_cube_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The string rows of folders from ``write_cube``, in one scan, since their layout is known."""
+    return spark.read.options(**_CSV).schema(CUBE_FILE_SCHEMA).csv(list(folders))
+
+
 def write_cube_rows(rows: DataFrame, root: str, by: str) -> list[str]:
     """Export delivered cube rows unchanged, one CSV folder per value of ``by``; return those."""
     rows.select(by, *CUBE_HEADER).write.partitionBy(by).options(**_CSV).csv(root)
@@ -54,11 +70,8 @@ def read_cube_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
     Folders may order their columns differently; the files within one folder must agree.
     """
-    reader = spark.read.options(**_CSV)
-    if not folders:
-        return reader.schema(CUBE_FILE_SCHEMA).csv([])
-    cubes = [reader.csv(folder).select(*CUBE_HEADER) for folder in folders]
-    return reduce(DataFrame.unionByName, cubes)
+    cubes = [spark.read.options(**_CSV).csv(folder).select(*CUBE_HEADER) for folder in folders]
+    return reduce(DataFrame.unionByName, cubes or [read_own_cube_rows(spark, [])])
 
 
 def stream_cube_rows(

@@ -42,17 +42,33 @@ def test_query_saves_its_result(run, spark, tmp_path, sample_dir):
 
 def test_study_with_a_lexicon_of_ones_own(run, tmp_path):
     (tmp_path / "terms.csv").write_text("term,lang,drink_type\nhot,en,warmth\n")
-    report, _ = run("study --archive @/logs --months 2014-10 --output @/out --lexicon @/terms.csv")
+    report, *_ = run("study --archive @/logs --months 2014-10 --output @/out --lexicon @/terms.csv")
     assert (tmp_path / report).read_text().splitlines()[1:] == ["en,warmth,1,2,0.5"]
 
 
+def test_study_writes_totals_rates_and_language_names(run):
+    paths = run("study --archive @/logs --months 2014-10 --output @/out --language-names")
+    files = {Path(path).name: Path(path).read_text().splitlines() for path in paths}
+    assert files["totals.csv"] == ["mentions,volume,percentage", f"2,3,{2 / 3}"]
+    assert files["category_totals.csv"] == ["drink_type,count", "alcohol,1", "tea,1"]
+    assert files["language_rates.csv"] == ["lang,lang_num,num,percentage", f"en,2,3,{2 / 3}"]
+    assert files["language_share.csv"] == [
+        "lang,drink_type,count,num,percentage",
+        f"English,tea,1,3,{1 / 3}",
+        f"English,alcohol,1,3,{1 / 3}",
+    ]
+
+
 def test_cubes_feed_batch_and_streaming_reports(run, spark, tmp_path):
     run("cube --archive @/logs --month 2014-10 --output @/cubes --profile published")
     write_log(tmp_path / "logs", "2014-11-01", [log_line("nada", "es", offset=None)])
-    built = run("backfill --archive @/logs --months 2014-10 2014-11 --output @/cubes")
-    assert built == ["built: 2014-11"]
+    backfill = "backfill --archive @/logs --months 2014-10 2014-11 --output @/cubes"
+    with pytest.raises(SystemExit, match="1"):
+        run(backfill)
+    assert run(f"{backfill} --profile published") == ["built: 2014-11"]
     run("reports --cubes @/cubes/2014-10 @/cubes/2014-11 --output @/reports")
     assert (tmp_path / "reports" / "hour_share.csv").read_text().splitlines()[1:] == ["tea,8,0.5"]
+    assert (tmp_path / "reports" / "totals.csv").read_text().splitlines()[1].startswith("1,3,0.33")
     run("stream-report --inbox @/cubes --output @/live")
     assert rows_of(LanguageReport(spark, f"{tmp_path}/live").result()) == [("en", "tea", 1, 2, 0.5)]
 

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from siptally.jobs import intake, study
-from siptally.lexicon import BILINGUAL, PUBLISHED
+from siptally.jobs import intake, reports, study
+from siptally.lexicon import BILINGUAL, FULL, PUBLISHED
+from siptally.operators.cube import CUBE_SCHEMA
+from siptally.sources.cubes import write_cube
 from siptally.sources.tables import SCHEMAS, local_table
 from tests.helpers import MORNING, assert_rows, log_line, rows_of, write_log
 
@@ -26,8 +28,8 @@ def snapshot(folder):
 
 
 def test_the_study_writes_both_reports(spark, archive, lexicon, tmp_path):
-    paths = study.run_study(spark, archive, MONTHS, lexicon, str(tmp_path / "out"), PUBLISHED)
-    languages, hours = (Path(path).read_text().splitlines() for path in paths)
+    folder = study.run_study(spark, archive, MONTHS, lexicon, str(tmp_path / "out"), PUBLISHED)
+    languages, hours = (Path(folder, f).read_text().splitlines() for f in reports.ALL_REPORTS[:2])
     assert languages == [
         "lang,drink_type,count,num,percentage",
         "en,tea,2,4,0.5",
@@ -38,12 +40,35 @@ def test_the_study_writes_both_reports(spark, archive, lexicon, tmp_path):
 
 
 def test_a_study_can_be_extended_without_recounting(spark, archive, lexicon, tmp_path):
-    output = tmp_path / "out"
-    first, _ = study.run_study(spark, archive, MONTHS[:1], lexicon, str(output))
+    output, file = tmp_path / "out", reports.LANGUAGE_REPORT
+    first = study.run_study(spark, archive, MONTHS[:1], lexicon, str(output), files=[file])
     september = snapshot(output / "cubes" / "2014-09")
-    second, _ = study.run_study(spark, archive, MONTHS[:2], lexicon, str(output))
+    second = study.run_study(spark, archive, MONTHS[:2], lexicon, str(output), files=[file])
     assert snapshot(output / "cubes" / "2014-09") == september
-    assert "coffee" in Path(second).read_text() and "coffee" not in Path(first).read_text()
+    assert "coffee" in Path(second, file).read_text()
+    assert "coffee" not in Path(first, file).read_text()
+
+
+def test_a_rerun_with_other_inputs_is_refused(spark, archive, lexicon, tmp_path):
+    def run(terms=lexicon, profile=PUBLISHED):
+        study.run_study(spark, archive, MONTHS[:1], terms, str(tmp_path / "out"), profile, files=[])
+
+    run()
+    run(lexicon.derive(lambda rows: rows.repartition(3)))
+    with pytest.raises(study.StaleCubeError, match="2014-09 was not counted from the same profile;"):
+        run(profile=FULL)
+    with pytest.raises(study.StaleCubeError, match="same lexicon;"):
+        run(lexicon.derive(lambda rows: rows.replace("cola", "soda")))
+    write_log(Path(archive), "2014-09-02", [log_line("late tea")])
+    with pytest.raises(study.StaleCubeError, match="same files;"):
+        run()
+
+
+def test_own_cubes_keep_counts_of_any_size(spark, tmp_path):
+    cells = [("tea", "en", 0, "08", 10**10), (None, "en", 0, "08", 2**62)]
+    folder = write_cube(local_table(spark, cells, CUBE_SCHEMA), str(tmp_path), "2014-10")
+    assert_rows(study.read_cubes(spark, [folder]), cells)
+    assert_rows(study.read_months(spark, str(tmp_path), ["2014-10"]).drop("cube_month"), cells)
 
 
 def test_a_study_needs_a_profile_that_counts_volume(spark, archive, lexicon, tmp_path):
