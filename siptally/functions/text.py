@@ -1,12 +1,11 @@
 """Ways to cut a text into comparable words."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siptally.functions.columns import ColumnOrName
+from siptally.functions.columns import ColumnOrName, as_column
 
 
 def lower_text(text: ColumnOrName) -> Column:
@@ -41,18 +40,13 @@ def without_links(text: ColumnOrName) -> Column:
 def fold_accents(word: ColumnOrName) -> Column:
     """Decompose canonically and drop all marks, so that ``café`` becomes ``cafe``.
 
-    Spark has no Unicode normalisation, so this runs in Python. Apply it to a vocabulary, not to
-    every token.
+    Spark has no Unicode normalisation, so words that are not ASCII go to an Arrow kernel in Python.
+    Apply it to a vocabulary, not to every token.
     """
 
-    def fold(value: str) -> str:
-        if value.isascii():
-            return value
-        decomposed = unicodedata.normalize("NFD", value)
-        return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
-
-    @F.pandas_udf("string")
-    def fold_batch(values: pd.Series) -> pd.Series:
-        return values.map(fold, na_action="ignore")
+    @F.arrow_udf("string")
+    def fold(values: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(values, "NFD"), r"\pM+", "")
 
-    return fold_batch(word)
+    beyond_ascii = F.when(F.octet_length(word) > F.length(word), as_column(word))
+    return F.coalesce(fold(F.make_valid_utf8(beyond_ascii)), word)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from siptally.functions.text import phrase_words, tokenize
 from siptally.operators.cube import sum_counts
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import lookup_join
 from siptally.operators.matching import explode_tokens
 from siptally.operators.shares import category_share
+from siptally.sources.scratch import materialize
 
 # No token and no clean term holds a space.
 _END_OF_POST = " "
@@ -48,34 +49,35 @@ def _dictionary_bits(entries: DataFrame) -> DataFrame:
 def dictionary_cube(posts: DataFrame, entries: DataFrame) -> DataFrame:
     """Counts per ``dict_name``, ``lang`` and ``category`` of clean ``entries``.
 
-    The null category counts the posts in which that dictionary finds nothing. To tell those, one
-    row per post is shuffled, with a bit set for each dictionary that ``found`` something in it.
+    The null category counts the posts in which that dictionary finds nothing: all posts less the
+    matched ones. So only a post with a hit is shuffled, with a bit for each dictionary that
+    ``found`` something in it.
     """
     bits, bank = _dictionary_bits(entries), ["lang", "bank"]
-    # Every post ends in a token that is listed without a category, and so counts its deliveries.
+    # Every post ends in a token that is listed without a category, and so counts all posts.
     ends = bits.selectExpr(*bank, f"'{_END_OF_POST}' AS term", "0L AS bit").distinct()
     terms = entries.join(bits, ["dict_name", "lang"]).drop("dict_name")
-    lookup = broadcast_if_small(terms.unionByName(ends, allowMissingColumns=True))
+    lookup = materialize(terms.unionByName(ends, allowMissingColumns=True), "dictionaries")
     words = F.array_append(F.nvl(tokenize("text"), F.array()), _END_OF_POST)
+    tokens = explode_tokens(posts.withColumn("words", words))
     by_category, by_post = [*bank, "bit", "category"], [*bank, "post_id"]
+    # Every delivery of a post repeats its hits.
+    deliveries = "count(category) DIV size(collect_set(xxhash64(position, bit, category)))"
     groups = (
-        explode_tokens(posts.withColumn("words", words))
-        .join(lookup, ["lang", "term"])
+        lookup_join(tokens.select("post_id", "lang", "position", "term"), lookup, ["lang", "term"])
+        .withColumn("post_id", F.expr("if(category IS NULL, NULL, post_id)"))
         .groupingSets([by_category, by_post], *by_category, "post_id")
         .agg(
             F.expr("bit_or(bit) AS found"),
-            F.expr("count(category) AS mentions"),
-            F.expr("count_if(category IS NULL) AS deliveries"),
+            F.expr(f"if(grouping(post_id) = 1, count(*), -({deliveries})) AS count"),
         )
-        .withColumn("count", F.expr("if(post_id IS NULL, mentions, deliveries)"))
-        .where("count > 0")
     )
     cells = (
         sum_counts(groups, [*bank, "category", "found"])
         .join(bits, bank)
-        .where("if(category IS NULL, (found & bit) = 0, found = bit)")
+        .where("found = 0 OR (found & bit) != 0")
     )
-    return sum_counts(cells, ["dict_name", "lang", "category"])
+    return sum_counts(cells, ["dict_name", "lang", "category"]).where("count > 0")
 
 
 def dictionary_share(posts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -97,14 +99,21 @@ def phrase_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
         .selectExpr("dict_name", "lang", "category", "words", "array_join(words, ' ') AS phrase")
     )
     openings = phrases.selectExpr("lang", "words[0] term", "words[1] next", "size(words) length")
-    hits = (
-        explode_tokens(posts.withColumn("words", phrase_words("text")))
-        .withColumn("next", F.expr("get(words, position)"))
-        .join(broadcast_if_small(openings.distinct()), ["lang", "term", "next"])
-        .where("position + length - 1 <= size(words)")
-        .withColumn("phrase", F.expr("array_join(slice(words, position, length), ' ')"))
-        .join(broadcast_if_small(phrases.select("lang", "phrase")), ["lang", "phrase"], "left_semi")
+    (longest,) = openings.selectExpr("coalesce(max(length), 0)").first()
+    pairs = explode_tokens(posts.withColumn("words", phrase_words("text"))).selectExpr(
+        "post_id",
+        "lang",
+        "position",
+        "term",
+        "get(words, position) AS next",
+        f"slice(words, position, {longest}) AS ahead",
     )
+    stretches = (
+        lookup_join(pairs, openings.distinct(), ["lang", "term", "next"])
+        .where("length <= size(ahead)")
+        .selectExpr("post_id", "lang", "position", "array_join(slice(ahead, 1, length), ' ') phrase")
+    )
+    hits = lookup_join(stretches, phrases.select("lang", "phrase"), ["lang", "phrase"], "left_semi")
     # Every delivery of a post repeats its hits, so the hits at any one position count its rows.
     counts = (
         hits.groupBy("lang", "phrase", "post_id")

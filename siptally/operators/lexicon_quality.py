@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from siptally.functions.text import fold_accents, word_tokens
 from siptally.lexicon import ENTRY, Lexicon
-from siptally.operators.joins import broadcast_if_small
+from siptally.operators.joins import broadcast_if_small, lookup_join
 from siptally.operators.matching import count_terms, explode_tokens, find_terms
-from siptally.operators.posts import filter_lexicon_languages
+from siptally.operators.posts import filter_lexicon_languages, with_required
+from siptally.sources.scratch import materialize
 
 
 def lexicon_coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -22,7 +23,7 @@ def lexicon_coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         )
     )
     share = "try_divide(mentions, sum(mentions) OVER (PARTITION BY lang, drink_type)) AS share"
-    counted = lexicon.rows.join(usage, ["lang", "term"], "left").fillna(0)
+    counted = lexicon.entries.join(usage, ["lang", "term"], "left").fillna(0)
     return counted.selectExpr(*ENTRY, "mentions", "posts", "authors", share)
 
 
@@ -43,13 +44,13 @@ def tokenizer_recall(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         .groupBy("lang", "drink_type", "folded")
         .agg(F.expr("collect_list(term) AS terms"))
     )
+    spellings = materialize(spellings, "spellings")
     # No word spans a space, so cutting up each distinct token is as good as cutting up the texts.
-    forms = F.posexplode(F.array_prepend(word_tokens("word"), F.col("word"))).alias("part", "form")
-    return (
-        _vocabulary(posts, lexicon)
-        .select("lang", "count", forms)
-        .withColumn("folded", fold_accents("form"))
-        .join(spellings, ["lang", "folded"], "right")
+    parts = F.posexplode(F.array_prepend(word_tokens("word"), F.col("word"))).alias("part", "form")
+    forms = _vocabulary(posts, lexicon).select("lang", "count", parts)
+    folded = with_required(forms, "folded", fold_accents("form"))
+    counts = (
+        lookup_join(folded, spellings, ["lang", "folded"])
         .withColumn("exact", F.expr("count * (size(terms) - size(array_remove(terms, form)))"))
         .groupBy("lang", "drink_type")
         .agg(
@@ -58,6 +59,8 @@ def tokenizer_recall(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.expr("sum(if(part > 0, count, 0)) AS folded_mentions"),
         )
     )
+    categories = spellings.select("lang", "drink_type").distinct()
+    return categories.join(counts, ["lang", "drink_type"], "left").fillna(0)
 
 
 def _one_deletion_keys(word: str) -> Column:

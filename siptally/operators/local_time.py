@@ -7,6 +7,7 @@ from siptally.functions.clock import seconds, shift_hour
 from siptally.functions.numbers import ratio
 from siptally.lexicon import Lexicon
 from siptally.operators.cube import count_volume, filter_matched_cells
+from siptally.operators.joins import fits_broadcast
 from siptally.operators.matching import explode_mentions, tag_mentions
 from siptally.operators.posts import (
     filter_known_offset,
@@ -16,6 +17,7 @@ from siptally.operators.posts import (
 )
 from siptally.operators.sequences import with_previous
 from siptally.operators.shares import category_share
+from siptally.sources.scratch import materialize
 
 
 def weekday_clock_share(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -40,20 +42,36 @@ def hour_share_with_filled_offsets(posts: DataFrame, lexicon: Lexicon) -> DataFr
     That offset may come from a post in any language, written at or before the same second.
     ``filled_mentions`` tells how many of a row's mentions were won back this way.
     """
-    tagged = tag_mentions(timed_posts(project_posts(posts, keep=["post_id", "user_id"])), lexicon)
-    events = (
-        tagged.groupBy("user_id", "created_ts", "utc_offset", "lang", "mentions")
-        .agg(F.expr("max(post_id) AS post_id"), F.expr("count(*) AS posts"))
-        .withColumn("filled", F.isnull("utc_offset"))
+    timed = timed_posts(project_posts(posts, keep=["post_id", "user_id"]))
+    tagged = tag_mentions(filter_lexicon_languages(timed, lexicon), lexicon)
+    gaps = tagged.where("utc_offset IS NULL AND user_id IS NOT NULL")
+    gaps = gaps.groupBy("user_id", "created_ts", "mentions").agg(F.expr("count(*) AS posts"))
+    common = ["created_ts", "utc_offset", "mentions"]
+    filled = _fill_offsets(materialize(gaps, "gaps"), filter_known_offset(timed))
+    placed = (
+        filter_known_offset(tagged)
+        .selectExpr(*common, "1L AS posts", "false AS filled")
+        .union(filled.selectExpr(*common, "posts", "true AS filled"))
+        .withColumn("true_hour", shift_hour(F.hour("created_ts"), "utc_offset"))
     )
-    # Within one second, posts that state an offset come first so that the others can use it.
-    history = with_previous(events, "user_id", ["created_ts", "filled", "post_id"], "utc_offset")
-    offset = F.expr("coalesce(utc_offset, if(user_id IS NULL, NULL, previous))")
-    placed = history.withColumn("true_hour", shift_hour(F.hour("created_ts"), offset))
     counts = (
-        explode_mentions(filter_lexicon_languages(placed.where("true_hour IS NOT NULL"), lexicon))
+        explode_mentions(placed)
         .groupBy("drink_type", "true_hour")
         .agg(F.expr("sum(posts) AS mentions"), F.expr("sum(if(filled, posts, 0)) filled_mentions"))
         .withColumn("volume", F.sum("mentions").over(Window.partitionBy("true_hour")))
     )
     return filter_matched_cells(counts).withColumn("percentage", ratio("mentions", "volume"))
+
+
+def _fill_offsets(gaps: DataFrame, stated: DataFrame) -> DataFrame:
+    """The ``gaps`` for which the author has ``stated`` an offset by then, with the latest one."""
+    history = stated.select("user_id", "created_ts", "post_id", "utc_offset")
+    authors = gaps.select("user_id").distinct()
+    if fits_broadcast(authors):
+        history = history.join(F.broadcast(authors), "user_id", "left_semi")
+    events = history.distinct().unionByName(gaps, allowMissingColumns=True)
+    # Within one second, posts that state an offset come first so that the others can use it.
+    events = events.withColumn("is_gap", F.isnull("utc_offset"))
+    ordered = with_previous(events, "user_id", ["created_ts", "is_gap", "post_id"], "utc_offset")
+    found = ordered.where("is_gap AND previous IS NOT NULL")
+    return found.withColumn("utc_offset", F.col("previous"))

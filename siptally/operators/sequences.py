@@ -26,21 +26,21 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -
     by_range = rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())
     sliced = materialize(by_range, "slices")
 
-    def last_before(partition: Sequence[str], sort: Sequence[str]) -> Column:
+    def last_before(column: str, partition: Sequence[str], sort: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*sort)
-        return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return F.last(column, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    place = F.when(F.isnotnull(value), F.struct(*order))
+    # Only the last key of a slice can go on in the next, so there is one row per shuffle partition.
     handovers = (
-        sliced.groupBy(key, "slice")
-        .agg(F.max_by(value, place).alias(value))
-        .select(key, "slice", last_before([key], ["slice"]).alias("handed_over"))
-        .where("handed_over IS NOT NULL")
+        sliced.groupBy("slice")
+        .agg(F.max(F.when(F.isnotnull(value), F.struct(key, *order, value))).alias("tail"))
+        .select("slice", last_before("tail", [], ["slice"]).alias("tail"))
     )
+    previous = f"coalesce(previous, if(tail.{key} = {key}, tail.{value}, NULL)) AS previous"
     return (
-        sliced.withColumn("previous", last_before([key, "slice"], order))
-        .join(handovers, [key, "slice"], "left")
-        .select(*rows.columns, F.expr("coalesce(previous, handed_over) AS previous"))
+        sliced.withColumn("previous", last_before(value, [key, "slice"], order))
+        .join(F.broadcast(handovers), "slice")
+        .select(*rows.columns, F.expr(previous))
     )
 
 

@@ -161,9 +161,9 @@ LEXICON_COVERAGE_SQL = f"""
     SELECT lang, drink_type, term, count(row_id) AS mentions, count(DISTINCT post_id) AS posts,
         count(DISTINCT user_id) AS authors,
         count(row_id) / nullif(sum(count(row_id)) OVER (PARTITION BY lang, drink_type), 0) AS share
-    FROM (SELECT *, row_number() OVER () AS entry FROM drink_terms)
+    FROM (SELECT DISTINCT * FROM drink_terms)
     LEFT JOIN (tokens JOIN p USING (row_id, lang)) USING (lang, term)
-    GROUP BY entry, lang, drink_type, term
+    GROUP BY lang, drink_type, term
 """
 
 

@@ -85,6 +85,7 @@ def sql_post_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's mentions per category, from the matcher called as an SQL function."""
     posts, lexicon = posts_and_lexicon(spark, data_dir)
     register_matcher(spark, lexicon, "find_drinks")
+    listed = filter_lexicon_languages(posts, lexicon)
     return spark.sql(
         """
         WITH counted AS (SELECT *, find_drinks(words, lang) AS counts FROM {prepared})
@@ -92,7 +93,7 @@ def sql_post_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM counted LATERAL VIEW OUTER explode(counts) AS drink_type, n
         WHERE n > 0
         """,
-        prepared=prepare_posts(project_posts(posts, keep=["post_id"])),
+        prepared=prepare_posts(project_posts(listed, keep=["post_id"])),
     )
 
 
@@ -105,7 +106,8 @@ SQL_POST_CATEGORY_COUNTS_SQL = f"""
 
 def mentions_by_chosen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and mentioning posts per posting app, country and category."""
-    tagged = tag_mentions(*posts_and_lexicon(spark, data_dir))
+    posts, lexicon = posts_and_lexicon(spark, data_dir)
+    tagged = tag_mentions(filter_lexicon_languages(posts, lexicon), lexicon)
     return cube.accumulate_counts(tagged, ["client", "country"])
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from siptally.operators.cube import mention_cube
@@ -56,6 +57,59 @@ def test_columns_and_languages_are_pruned_at_the_scan(plan_of):
     assert "PushedFilters: [In(lang" in scan
 
 
+@pytest.mark.parametrize("name", ["sql_post_category_counts", "mentions_by_chosen_keys"])
+def test_posts_that_cannot_match_are_dropped_at_the_scan(plan_of, name):
+    assert "PushedFilters: [In(lang" in plan_of(name)
+
+
+@pytest.fixture
+def steps_of(plan_of, monkeypatch):
+    """The plans of all tables that a query stores on its way, and then of its result."""
+    plans = []
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame))
+        start_writing(writer, frame)
+
+    start_writing = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+
+    def steps(name):
+        plans.append(plan_of(name))
+        return plans
+
+    return steps
+
+
+def scans(plans, pattern):
+    return [scan for scan in re.findall("FileScan.*", "\n".join(plans)) if re.search(pattern, scan)]
+
+
+@pytest.mark.parametrize("name", ["mentions_per_post_by_language", "mentions_per_post_by_hour"])
+def test_mentions_and_posts_are_counted_in_one_scan(steps_of, name):
+    assert len(scans(steps_of(name), "posts.parquet")) == 1
+
+
+def test_only_posts_without_an_offset_are_ordered_with_their_mentions(steps_of):
+    gaps, ordering, result = steps_of("hour_share_filled_offsets")
+    assert scans([gaps], r"IsNull\(user.utc_offset") and scans([result], r"IsNotNull\(user.utc_off")
+    assert "rangepartitioning" in ordering and not scans([ordering], "ReadSchema.*text")
+
+
+def test_the_study_exports_its_months_and_reads_its_cubes_once(steps_of):
+    steps = steps_of("archive_to_reports")
+    assert len(scans(steps, "ReadSchema: struct<col:")) == 1
+    assert scans(steps, r"StringStartsWith\(file_name,statuses.log.2014-07")
+
+
+def test_the_vocabulary_is_folded_once_and_never_sorted(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of("tokenizer_recall_gain")
+    (python,) = re.findall("EvalPython.*", plan)
+    assert "CASE WHEN (octet_length(form" in python
+    assert not re.search("(SortMerge|ShuffledHash)Join.*folded", plan)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, tmp_path, lexicon):
     write_log(tmp_path, "2014-10-01", [log_line("tea")])
     plan = physical_plan(mention_cube(read_posts(spark, str(tmp_path)), lexicon))
