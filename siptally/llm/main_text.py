@@ -10,15 +10,17 @@ import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.llm.batches import annotate
+from siptally.llm.batches import annotate, map_texts
+from siptally.llm.linear import SparseRows, fit_logistic
 from siptally.llm.min_cut import minimum_cut
 from siptally.llm.page_blocks import HEADINGS, Block, Element, read_blocks
 
-# The log odds that each feature adds to a block being content.
+# The log odds that each feature adds to a block being content, where no pages are labelled.
 WEIGHTS = {
     "constant": -1.5,
     "length": 0.8,
@@ -83,6 +85,31 @@ def extract_main_text(
     return annotate(pages, extract, schema, [F.expr("make_valid_utf8(html) AS text")])
 
 
+def fit_block_weights(examples: DataFrame, max_blocks: int = 200_000) -> dict[str, float]:
+    """Learn the classifier's weights from pages with ``html`` and their known main ``text``.
+
+    At most ``max_blocks`` blocks, drawn by hash, are fitted. Pages with a null in either column
+    are ignored, and a feature that no block shows keeps its value from ``WEIGHTS``.
+    """
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        rows = []
+        for page in batch.to_pylist():
+            (elements, blocks), content = read_blocks(page["text"]), set(page["main"].split("\n\n"))
+            for block, features in zip(blocks, _describe(elements, blocks)):
+                rows.append([block.text in content, *(features[name] for name in WEIGHTS)])
+        columns = np.array(rows, float).reshape(-1, 1 + len(WEIGHTS)).T
+        return dict(zip(["target", *WEIGHTS], columns))
+
+    pages = examples.selectExpr("make_valid_utf8(html) text", "make_valid_utf8(text) main").dropna()
+    blocks = map_texts(pages, describe, ", ".join(f"{n} double" for n in ["target", *WEIGHTS]))
+    sample = blocks.orderBy(F.xxhash64("*")).limit(max_blocks).toArrow()
+    matrix = np.column_stack([sample[name].to_numpy() for name in WEIGHTS])
+    features = SparseRows(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
+    fitted = fit_logistic(features, sample["target"].to_numpy(), np.full(len(WEIGHTS), 0.01))
+    return dict(zip(WEIGHTS, np.where(matrix.any(axis=0), fitted, [*WEIGHTS.values()]).tolist()))
+
+
 def label_blocks(
     html: str, weights: Mapping[str, float] = WEIGHTS, smoothness: float = 1.5
 ) -> list[tuple[str, bool]]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siptally.llm.main_text import extract_main_text, label_blocks
+from siptally.llm.main_text import extract_main_text, fit_block_weights, label_blocks
 from siptally.llm.min_cut import minimum_cut
 from siptally.llm.queries import page_texts
 from siptally.sources.tables import local_table
@@ -63,6 +63,14 @@ def test_article_is_found_in_any_layout(layout):
     assert content(PAGES[layout]) == ARTICLE
 
 
+def test_weights_fitted_on_some_layouts_carry_over_to_the_others(spark):
+    pages = list(PAGES.values())
+    known = [(page, "\n\n".join(ARTICLE)) for page in pages[:4]] + [(None, ""), ("<p>x", None)]
+    weights = fit_block_weights(local_table(spark, known, "html string, text string"))
+    assert weights["in_furniture"] < 0 < weights["in_densest"]
+    assert [content(page, weights=weights) for page in pages[4:]] == [ARTICLE] * 2
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     page = f"<div><p>{FIRST}</p><p><a href=/map>See the map</a></p><p>{SECOND}</p></div>"
     assert content(page, smoothness=0) == [FIRST, SECOND]
