@@ -27,18 +27,18 @@ _UNIT = 127
 
 def with_word_vectors(docs: DataFrame) -> DataFrame:
     """Add ``n_words`` and the ``vector`` of each whole ``text``; zeros if it is null or empty."""
+    return annotate(docs, _embed, "n_words bigint, vector array<tinyint>")
 
-    def embed(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], NOT_ALPHANUMERIC, lower=True)
-        content = words.lengths >= _CONTENT_BYTES
-        hashes = words.hashes()[content].view(np.int64)
-        slots = owners_of(words.bounds)[content] * DIMENSIONS + hashes % DIMENSIONS
-        vectors = np.bincount(slots, np.sign(hashes), len(batch) * DIMENSIONS)
-        unit = _to_unit(vectors.reshape(-1, DIMENSIONS)).ravel()
-        bounds = DIMENSIONS * np.arange(len(batch) + 1)
-        return {"n_words": words.counts, "vector": to_lists(unit, bounds)}
 
-    return annotate(docs, embed, "n_words bigint, vector array<tinyint>")
+def _embed(batch: pa.RecordBatch) -> dict:
+    words = Words(batch["text"], NOT_ALPHANUMERIC, lower=True)
+    content = words.lengths >= _CONTENT_BYTES
+    hashes = words.hashes()[content].view(np.int64)
+    slots = owners_of(words.bounds)[content] * DIMENSIONS + hashes % DIMENSIONS
+    vectors = np.bincount(slots, np.sign(hashes), len(batch) * DIMENSIONS)
+    unit = _to_unit(vectors.reshape(-1, DIMENSIONS)).ravel()
+    bounds = DIMENSIONS * np.arange(len(batch) + 1)
+    return {"n_words": words.counts, "vector": to_lists(unit, bounds)}
 
 
 def _to_unit(vectors: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ class Topics:
     centres: np.ndarray
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``topic``, from 0, of each row's ``lang`` and ``vector``; a tie takes the first."""
+        """Add the ``topic``, from 0, of each row's ``lang`` and ``vector``; ties go low."""
 
         @F.arrow_udf("int")
         def topic(languages: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -63,6 +63,14 @@ class Topics:
 
         return rows.withColumn("topic", topic(F.col("lang").cast("string"), "vector"))
 
+    def assign_texts(self, docs: DataFrame) -> DataFrame:
+        """Add the same ``topic`` straight from ``lang`` and ``text``, in one Python step."""
+
+        def place(batch: pa.RecordBatch) -> dict:
+            return {"topic": self._place(batch["lang"], _embed(batch)["vector"])[1]}
+
+        return annotate(docs, place, "topic int", ["text", F.expr("CAST(lang AS string) AS lang")])
+
     def _place(self, languages: pa.Array, vectors: pa.Array) -> tuple[np.ndarray, ...]:
         known = pc.index_in(languages, pa.array(self.languages, languages.type))
         groups = known.fill_null(len(self.languages)).to_numpy()
