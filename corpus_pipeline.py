@@ -12,7 +12,6 @@ from siptally.llm.decontamination import decontaminate
 from siptally.llm.jaccard import JaccardJoin
 from siptally.llm.queries import balance, learn_toxicity, pack_tokens, read_corpus_table
 from siptally.llm.tables import store
-from siptally.llm.topics import with_word_vectors
 
 # The session setting with the folder for the token store. Without it, scratch space is used.
 OUTPUT_SETTING = "spark.siptally.corpus.output"
@@ -48,9 +47,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that large sources, languages and topics weigh less."""
     _, topics, mixture = balance(docs)
-    profiles = topics.assign(with_word_vectors(_boxed(docs, "doc_id", "text", "source", "lang")))
-    kept = F.when(F.col("selected"), F.array("row"))
-    return mixture.sample(profiles).select(F.inline(kept))
+    profiles = topics.assign_texts(_boxed(docs, "doc_id", "text", "source", "lang"))
+    return mixture.sample(profiles).where("selected").select("row.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
