@@ -1,4 +1,4 @@
-"""Ready-made corpus queries on a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Corpus queries on a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each takes a session and the folder. Where SQL can state the result, it stands beside the query, in
 DuckDB's dialect.
@@ -54,7 +54,9 @@ REPEATED_PASSAGES_SQL = r"""
     ), windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS n
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING
+        )
     ), repeats AS (
         SELECT doc_id, place FROM windows WHERE n = 20
         QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
@@ -92,7 +94,8 @@ NEAR_DUPLICATE_GROUPS_SQL = rf"""
         SELECT doc_id, regexp_extract_all({_LOWER_ASCII}, '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), words AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM split
     ), shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
@@ -156,7 +159,8 @@ BENCHMARK_OVERLAP_SQL = rf"""
         ) AS passage
         FROM words
     ), hits AS (
-        SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.place, d.place + len(i.passage))) AS place
+        SELECT d.id, i.id::VARCHAR AS item,
+            unnest(range(d.place, d.place + len(i.passage))) AS place
         FROM ahead d JOIN ahead i ON d.word = i.word AND d.passage[:len(i.passage)] = i.passage
         WHERE NOT d.is_item AND i.is_item AND i.place <= greatest(i.n - 12, 1)
     ), totals AS (

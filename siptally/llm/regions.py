@@ -33,7 +33,8 @@ def first_regions(blocks: DataFrame, task_load: int) -> DataFrame:
     too large for a task, and hold less work apart than together, each is a region of its own.
     """
     labels = label_components(blocks.selectExpr("set_id AS a", "leader AS b"))
-    entries = blocks.withColumn("weight", F.col("n_shingles") + MEMBER_WEIGHT).join(labels, "set_id")
+    weighed = blocks.withColumn("weight", F.col("n_shingles") + MEMBER_WEIGHT)
+    entries = weighed.join(labels, "set_id")
     entries, (hot,) = store_with(entries, "neighbourhoods", hot_keys("label"))
     work = F.expr("count(*) * CAST(sum(weight) AS double) AS work")
     apart = entries.groupBy("label", "block").agg(work).groupBy("label").agg(F.expr("sum(work) w"))
@@ -45,7 +46,9 @@ def first_regions(blocks: DataFrame, task_load: int) -> DataFrame:
     return placed.selectExpr(region, f"{BOTH} AS side", "set_id", "weight").distinct()
 
 
-def join_regions(members: DataFrame, sets: DataFrame, join: MetricJoin, task_load: int) -> DataFrame:
+def join_regions(
+    members: DataFrame, sets: DataFrame, join: MetricJoin, task_load: int
+) -> DataFrame:
     """The links ``a`` to ``b`` of all regions; a link may come twice or join a set to itself.
 
     A region heavier than ``task_load`` is split by pivots, and so are its children for as long as

@@ -12,7 +12,7 @@ from siptally.llm.words import NOT_ALPHANUMERIC, Words
 
 # Abusive words by theme and language. They start the process off; labelled rows add to them.
 SEED_LEXICONS = {
-    "stupidity": "cretin dimwit dumb dumbass fool halfwit idiot idiots imbecile moron morons stupid",
+    "ridicule": "cretin dimwit dumb dumbass fool halfwit idiot idiots imbecile moron morons stupid",
     "contempt": "coward creep freak jerk loser losers pathetic ugly useless worthless",
     "disgust": "disgusting filth filthy garbage parasite repulsive scum trash vermin vile",
     "profanity": "asshole bastard bitch bullshit crap dickhead fuck fucker fucking prick shit",

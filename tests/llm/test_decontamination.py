@@ -50,7 +50,8 @@ def test_automaton_finds_every_window(items, words, window):
     found = set()
     for end, size, longest, mark in automaton.scan(words):
         found |= {(name, end + 1 - size, size) for name in automaton.names[mark]}
-        assert longest == max(end + 1 - a for a in range(end + 1) if tuple(words[a : end + 1]) in runs)
+        endings = {tuple(words[start : end + 1]) for start in range(end + 1)}
+        assert longest == max(map(len, endings & runs))
     assert found == set(occurrences(items, words, window))
 
 

@@ -53,7 +53,8 @@ def corpus():
     texts += [prose(random, length) for length in (1, 4, 5, 6, 300)]
     limit = prose(random, 16)
     texts += [limit, limit[:13], limit[4:], base]
-    return [*map(" ".join, texts), "Two  WORDS", "two\nwords", "two words É", "two words é", *ODD_TEXTS]
+    cased = ["Two  WORDS", "two\nwords", "two words É", "two words é"]
+    return [*map(" ".join, texts), *cased, *ODD_TEXTS]
 
 
 @pytest.mark.parametrize("spanning", [False, True])

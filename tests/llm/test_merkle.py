@@ -12,7 +12,15 @@ from siptally.llm.merkle import (
 )
 from siptally.sources.tables import local_table
 from tests.helpers import assert_rows, physical_plan
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, kept_clashes, numbered, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    kept_clashes,
+    numbered,
+    prose,
+    with_clashes,
+)
 
 PARAGRAPHS = [" ".join(prose(Random(seed), 6)) for seed in range(80)]
 
@@ -70,9 +78,8 @@ def test_changed_paragraphs_between_snapshots(spark):
     revised = ["new", *PARAGRAPHS[:30], "other", *PARAGRAPHS[31:70], *PARAGRAPHS[71:]]
     old = [(1, "\n".join(PARAGRAPHS)), (2, "same"), (3, "gone"), (3, "gone"), (None, "x")]
     new = [(1, "\n".join(revised)), (2, "same"), (4, None), (None, "y")]
-    changes = changed_paragraphs(*(with_fingerprints(documents(spark, rows)) for rows in (old, new)))
     assert_rows(
-        changes,
+        changed_paragraphs(*(with_fingerprints(documents(spark, rows)) for rows in (old, new))),
         [(1, "removed", 30), (1, "removed", 70), (1, "added", 0), (1, "added", 31)]
         + [(3, "removed", 0), (4, "added", 0)],
     )

@@ -82,7 +82,8 @@ def test_topics_follow_the_subject_and_not_the_language(spark):
     rows = []
     for number in range(240):
         lang, subject = ("en", "de")[number % 2], number % 3
-        words = [f"{stem}{random.randrange(12)}" for stem in (f"{lang}word", f"about{subject}x") * 40]
+        stems = [f"{lang}word", f"about{subject}x"] * 40
+        words = [f"{stem}{random.randrange(12)}" for stem in stems]
         rows.append((number, " ".join(words), "web", lang, subject, 0))
     rows += [(None, text, None, None, None, None) for text in ODD_TEXTS]
     vectors = with_word_vectors(local_table(spark, rows, SCHEMA))

@@ -34,7 +34,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, configure, tmp_path):
     ]
     rows += [rows[5], (200, None, None, None), (None, "", "en", "web")]
     labels = [(number, int(100 <= number < 120)) for number in range(0, 120, 2)]
-    docs = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, " ".join(item))])
+    benchmark = [(1, " ".join(item))]
+    docs = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=benchmark)
     docs = with_clashes(docs.withColumn("n_chars", F.length("text")), "score", "topic", "selected")
     configure({corpus_pipeline.OUTPUT_SETTING: str(tmp_path / "tokens")})
 

@@ -6,8 +6,10 @@ import pytest
 from siptally.llm import queries
 from tests.helpers import assert_rows
 
+STATED = ["repeated_passages", "near_duplicate_groups", "benchmark_overlap"]
 
-@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicate_groups", "benchmark_overlap"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, sample_dir, name):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):

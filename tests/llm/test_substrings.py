@@ -1,8 +1,6 @@
 from itertools import groupby
 from random import Random
 
-import pytest
-
 from siptally.llm import tables
 from siptally.llm.substrings import remove_repeated_passages
 from siptally.operators import joins
@@ -39,7 +37,8 @@ def tangled_texts():
     base, passage = prose(random, 700), prose(random, 60)
     texts = [base, base, *(edited(random, base, 25) for _ in range(6))]
     texts += [edited(random, texts[-1], 3), passage[:12] + prose(random, 30)]
-    texts += [prose(random, n) + passage[:m] + prose(random, n) for n in (0, 9) for m in (19, 20, 60)]
+    for margin in (0, 9):
+        texts += [prose(random, margin) + passage[:n] + prose(random, margin) for n in (19, 20, 60)]
     texts += [["ha"] * 300, ["a", "b", "c"] * 50, passage * 2]
     texts += [prose(random, 400, vocabulary=2) for _ in range(15)]
     return [random.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS

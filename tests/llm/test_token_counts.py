@@ -51,6 +51,6 @@ def test_vocabulary_file_long_words_and_odd_rows(spark, tmp_path):
     automaton = PieceAutomaton(*read_vocabulary(str(tmp_path / "vocab.txt")))
     rows = [(1, "UNable! able"), (1, "UNable! able"), (2, "w" * 300_002), (None, None)]
     found = by_id(count_tokens(with_clashes(documents(spark, rows), "n_tokens"), automaton, True))
-    assert [(row.n_tokens, row.n_unknown) for row in found] == [(4, 1), (4, 1), (100_002, 0), (0, 0)]
+    assert [(r.n_tokens, r.n_unknown) for r in found] == [(4, 1), (4, 1), (100_002, 0), (0, 0)]
     assert kept_clashes(found)
     assert count_tokens(numbered(spark, []), automaton).collect() == []

@@ -76,7 +76,8 @@ def test_round_trip_format_and_random_access(spark, configure, sample_dir, vocab
     short = [e for e in pq.read_table(folder / "index").to_pylist() if 50 < e["n_tokens"] < 400]
     alone = 0
     for entry in short:
-        frame = (folder / "shards" / entry["file"]).read_bytes()[entry["offset"] :][: entry["length"]]
+        shard = (folder / "shards" / entry["file"]).read_bytes()
+        frame = shard[entry["offset"] : entry["offset"] + entry["length"]]
         ids = zstandard.ZstdDecompressor(dictionary).decompress(frame)
         assert np.frombuffer(ids, manifest["dtype"]).tolist() == expected[entry["doc_id"]]
         alone += len(zstandard.compress(ids))

@@ -9,7 +9,15 @@ from siptally.llm.queries import toxicity_scores
 from siptally.llm.toxicity import fit_toxicity
 from siptally.sources.tables import local_table
 from tests.helpers import table_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, kept_clashes, numbered, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    kept_clashes,
+    numbered,
+    prose,
+    with_clashes,
+)
 
 
 def made_up_texts(insults):
@@ -64,7 +72,7 @@ def test_seed_lexicons_do_without_labels(spark):
 
 def test_labels_teach_new_words_despite_odd_rows(spark):
     rows = list(enumerate(made_up_texts([f"grobnak{ending}" for ending in "aeiou"])))
-    odd = [(None, text) for text in ODD_TEXTS] + [rows[1], rows[1], (None, "what a Grobnakish grobnaky")]
+    odd = [(None, text) for text in [*ODD_TEXTS, "what a Grobnakish grobnaky"]] + [rows[1]] * 2
     labels = [(number, int(number % 5 == 0)) for number in range(200)]
     labels += [(None, 1), (1, None), (0, 1), (2, 0), (2, 1), (10**9, 1)]
     docs = with_clashes(documents(spark, rows + odd), "score", "toxic", "votes")

@@ -45,7 +45,8 @@ def test_slices_hold_every_row_once():
 
 
 def test_a_filter_does_not_repeat_the_python_step(spark):
-    sized = annotate(numbered(spark, ["a", "a b"]), lambda b: {"n": Words(b["text"]).counts}, "n int")
+    docs = numbered(spark, ["a", "a b"])
+    sized = annotate(docs, lambda batch: {"n": Words(batch["text"]).counts}, "n int")
     longer = sized.where("n > 1")
     assert physical_plan(longer).count("ArrowEvalPython") == 1
     assert [tuple(row) for row in longer.collect()] == [(1, "a b", 2)]
