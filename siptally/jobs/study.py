@@ -39,9 +39,11 @@ class StaleCubeError(FileExistsError):
     """A finished cube was counted from other inputs than those now asked for."""
 
 
-def _inputs(spark: SparkSession, archive: str, month: str, lexicon: Lexicon, rules: Profile) -> dict:
+def _inputs(
+    spark: SparkSession, archive: str, month: str, lexicon: Lexicon, profile: Profile
+) -> dict:
     files = month_files(spark, archive, month)
-    return {"lexicon": lexicon.digest, "profile": repr(rules), "files": files}
+    return {"lexicon": lexicon.digest, "profile": repr(profile), "files": files}
 
 
 def build_month(

@@ -1,7 +1,7 @@
 """Classifiers of posts: is a drink really meant, and which kind.
 
 Both are logistic regressions on the words that a post holds. Words are qualified by language, so
-one model serves all languages. They are hashed, so that every word counts and no vocabulary is kept.
+one model serves all languages. They are hashed, so every word counts and no vocabulary is kept.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,11 +35,11 @@ def _with_tokens(posts: DataFrame, words: Column) -> DataFrame:
 def _fit(examples: DataFrame, size: int) -> PipelineModel:
     """Fit ``tokens`` to the class number ``target`` on ``size`` examples."""
     bits = min(max(size.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
-    vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
     regression = LogisticRegression(
         labelCol="target", maxIter=ITERATIONS, regParam=_PENALTY / size, standardization=False
     )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
 def sense_examples(posts: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ def phrase_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
     stretches = (
         lookup_join(pairs, openings.distinct(), ["lang", "term", "next"])
         .where("length <= size(ahead)")
-        .selectExpr("post_id", "lang", "position", "array_join(slice(ahead, 1, length), ' ') phrase")
+        .withColumn("phrase", F.expr("array_join(slice(ahead, 1, length), ' ')"))
+        .select("post_id", "lang", "position", "phrase")
     )
     hits = lookup_join(stretches, phrases.select("lang", "phrase"), ["lang", "phrase"], "left_semi")
     # Every delivery of a post repeats its hits, so the hits at any one position count its rows.

@@ -18,8 +18,9 @@ def category_gaps(cube: DataFrame, min_expected: float = 10) -> DataFrame:
     matched, pair = filter_matched_cells(cells), ["feed_id", "drink_type"]
     reported = sum_counts(matched, pair, "mentions")
     volumes = cells.drop("drink_type")
-    exposure = sum_counts(volumes.join(reported, "feed_id"), ["lang", "drink_type"], "exposure")
-    rates = exposure.join(sum_counts(matched, ["lang", "drink_type"], "seen"), ["lang", "drink_type"])
+    segment = ["lang", "drink_type"]
+    exposure = sum_counts(volumes.join(reported, "feed_id"), segment, "exposure")
+    rates = exposure.join(sum_counts(matched, segment, "seen"), segment)
     expected = (
         lookup_join(volumes, materialize(rates, "rates"), ["lang"])
         .groupBy(*pair)

@@ -58,7 +58,8 @@ def post_response(posts: DataFrame, lexicon: Lexicon, within_seconds: int = 24 *
     original = ["post_id", "categories", "true_hour"]
     originals = materialize(described.select(*original, "created_ts").distinct(), "originals")
     links = "stack(2, 1, 0, repost_of_id, 0, 1, reply_to_id) AS (reposts, replies, target)"
-    answers = timed_posts(posts.selectExpr("post_id", "created_at", links).where("target != post_id"))
+    linked = posts.selectExpr("post_id", "created_at", links)
+    answers = timed_posts(linked.where("target != post_id"))
     answers = distinct_posts(answers, "reposts", "replies", "target", "created_ts").selectExpr(
         "post_id AS answer", "target AS post_id", "reposts", "replies", "created_ts AS answered_at"
     )

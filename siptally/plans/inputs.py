@@ -33,7 +33,7 @@ def delivered_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_archive(
     spark: SparkSession, data_dir: str, months: Sequence[str]
 ) -> tuple[str, list[str]]:
-    """Export the lines of ``months`` as daily gzip files; return the folder and the months in it."""
+    """Export these ``months`` as daily gzip files; return the folder and the months in it."""
     archive = scratch_folder(spark, "archive")
     wanted = (F.col("file_name").startswith(LOG_PREFIX + month) for month in months)
     write_archive(read_table(spark, data_dir, "status_lines").where(reduce(or_, wanted)), archive)

@@ -88,7 +88,8 @@ def cube_subtotals(folder):
             volume[scope] += count
             for kind in (category, None) if category else ():
                 mentions[scope, kind] += count
-    return [(*scope, kind, n, volume[scope], n / volume[scope]) for (scope, kind), n in mentions.items()]
+    for (scope, kind), count in mentions.items():
+        yield *scope, kind, count, volume[scope], count / volume[scope]
 
 
 @answer
@@ -121,8 +122,8 @@ def profile_comparison(folder):
     rows = matched_rows(folder)
     listed = _listed(folder, rows)
     bilingual = [row for row in rows if row["lang"] in ("en", "es") and _offset(row) is not None]
-    profiles = [("full", listed, None), ("published", listed, "alcohol"), ("bilingual", bilingual, None)]
-    for name, kept, unmatched in profiles:
+    for name, kept in [("full", listed), ("published", listed), ("bilingual", bilingual)]:
+        unmatched = "alcohol" if name == "published" else None
         counts = [sum(category != unmatched for category, _ in row["mentions"]) for row in kept]
         volume = None if name == "bilingual" else sum(max(1, count) for count in counts)
         yield name, len(kept), sum(map(bool, counts)), sum(counts), volume
@@ -145,8 +146,8 @@ def phrase_mentions(folder):
         mentions.update(found)
         posts.update(set(found))
     for name, lang, category, phrase in entries:
-        if mentions[lang, phrase]:
-            yield name, lang, category, " ".join(phrase), mentions[lang, phrase], posts[lang, phrase]
+        if count := mentions[lang, phrase]:
+            yield name, lang, category, " ".join(phrase), count, posts[lang, phrase]
 
 
 def _lexicon_at(folder, time):
@@ -354,7 +355,8 @@ def author_weighted_share(folder):
         for category in {category for mentions, _ in authors for category in mentions}:
             counts = [mentions[category] for mentions, _ in authors]
             mean = sum(mentions[category] / volume for mentions, volume in authors) / len(authors)
-            yield lang, category, len(authors), sum(map(bool, counts)), mean, max(counts) / sum(counts)
+            top = max(counts) / sum(counts)
+            yield lang, category, len(authors), sum(map(bool, counts)), mean, top
 
 
 @answer

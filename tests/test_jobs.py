@@ -55,7 +55,7 @@ def test_a_rerun_with_other_inputs_is_refused(spark, archive, lexicon, tmp_path)
 
     run()
     run(lexicon.derive(lambda rows: rows.repartition(3)))
-    with pytest.raises(study.StaleCubeError, match="2014-09 was not counted from the same profile;"):
+    with pytest.raises(study.StaleCubeError, match="2014-09 was not .* same profile;"):
         run(profile=FULL)
     with pytest.raises(study.StaleCubeError, match="same lexicon;"):
         run(lexicon.derive(lambda rows: rows.replace("cola", "soda")))

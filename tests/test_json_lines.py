@@ -62,7 +62,7 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark):
 def test_inference_reads_the_same_posts_as_the_declared_schema(spark, tmp_path):
     further = {"Text": 1, "line": None, "a.b": [{}], "user": {"utc_offset": 0, "name": "x"}}
     write_log(tmp_path, "2014-10-01", [*damaged_lines(), log_line("further", **further)])
-    inferred, declared = (read_posts(spark, str(tmp_path), schema) for schema in (None, POST_SCHEMA))
+    inferred, declared = read_posts(spark, str(tmp_path), None), read_posts(spark, str(tmp_path))
     assert_rows(project_posts(inferred), rows_of(project_posts(declared)))
     assert {"x", "y", "line", "a.b"} < set(inferred.columns)
     assert rows_of(inferred.where("text = 'further'").select("id", "user.name")) == [(1, "x")]

@@ -31,12 +31,12 @@ def padded_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [*STREAMS, "sql_post_category_counts", "lexicon_bootstrap"])
-def test_a_broadcast_lexicon_gives_the_same_rows(spark, query_result, awkward_dir, padded_dir, name):
+def test_a_broadcast_lexicon_changes_no_row(spark, query_result, awkward_dir, padded_dir, name):
     assert_rows(QUERIES[name](spark, padded_dir), query_result(name, awkward_dir)[1])
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_joined_lexicon_gives_the_same_rows(spark, query_result, awkward_dir, monkeypatch, name):
+def test_a_joined_lexicon_changes_no_row(spark, query_result, awkward_dir, monkeypatch, name):
     _, expected = query_result(name, awkward_dir)
     monkeypatch.setattr(inputs, "Lexicon", partial(Lexicon, inline_limit=0, broadcast_limit=0))
     assert_rows(QUERIES[name](spark, awkward_dir), expected)

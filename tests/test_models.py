@@ -246,10 +246,8 @@ def test_word_vectors_find_terms_that_editors_added_later(spark, large_dir):
 def test_topics_recover_themes_made_of_the_rarest_of_many_words(spark, themed_posts, lexicon):
     # Each of these 21,000 made-up words is in a larger part of its language's posts than any
     # word of a theme.
-    wordy = [
-        post(-1 - n, " ".join(["café", *(f"p{w}" for w in range(21_000) if (w + n) % 15 < 3)]), "es")
-        for n in range(15)
-    ]
+    texts = (" ".join(f"p{w}" for w in range(21_000) if (w + n) % 15 < 3) for n in range(15))
+    wordy = [post(-1 - n, f"café {text}", "es") for n, text in enumerate(texts)]
     posts = themed_posts.union(post_frame(spark, wordy))
     rows = talk_topics(posts, lexicon, top_words=3).where("lang = 'en'").collect()
     for category, drink in [("coffee", "coffee"), ("tea", "tea"), ("alcohol", "beer")]:
