@@ -23,9 +23,13 @@ class SparseRows:
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, penalties: np.ndarray, iterations: int = 40
+    features: SparseRows,
+    targets: np.ndarray,
+    penalties: np.ndarray,
+    prior: np.ndarray | float = 0.0,
+    iterations: int = 40,
 ) -> np.ndarray:
-    """The weights with the least cross-entropy plus a squared penalty for each, by L-BFGS."""
+    """Minimise cross-entropy, plus a squared penalty for leaving ``prior``, by L-BFGS."""
 
     def loss(weights: np.ndarray, margins: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, margins) - targets * margins) + penalties @ weights**2 / 2
@@ -34,7 +38,8 @@ def fit_logistic(
         errors = (sigmoid(margins) - targets)[features.rows] * features.values
         return np.bincount(features.columns, errors, len(weights)) + penalties * weights
 
-    weights, margins = np.zeros(len(penalties)), np.zeros(features.height)
+    weights = np.zeros(len(penalties))
+    margins = features.times(weights + prior)
     gradient, history = slope(weights, margins), deque(maxlen=6)
     for _ in range(iterations):
         step = -_inverse_curvature(gradient, history)
@@ -47,7 +52,7 @@ def fit_logistic(
             break
         gradient = gradient + turn
         history.append((step, turn))
-    return weights
+    return weights + prior
 
 
 def _inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:

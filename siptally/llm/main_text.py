@@ -8,6 +8,8 @@ page: a two-word paragraph stays with its article, and a wordy sentence goes wit
 
 import math
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -89,25 +91,29 @@ def fit_block_weights(examples: DataFrame, max_blocks: int = 200_000) -> dict[st
     """Learn the classifier's weights from pages with ``html`` and their known main ``text``.
 
     At most ``max_blocks`` blocks, drawn by hash, are fitted. Pages with a null in either column
-    are ignored, and a feature that no block shows keeps its value from ``WEIGHTS``.
+    are ignored. The fit starts from ``WEIGHTS`` and leaves them as far as the pages call for.
     """
+    names = ["draw", "target", *WEIGHTS]
 
     def describe(batch: pa.RecordBatch) -> dict:
         rows = []
         for page in batch.to_pylist():
-            (elements, blocks), content = read_blocks(page["text"]), set(page["main"].split("\n\n"))
+            elements, blocks = read_blocks(page["text"])
+            unseen, draw = Counter(page["main"].split("\n\n")), zlib.crc32(page["text"].encode())
             for block, features in zip(blocks, _describe(elements, blocks)):
-                rows.append([block.text in content, *(features[name] for name in WEIGHTS)])
-        columns = np.array(rows, float).reshape(-1, 1 + len(WEIGHTS)).T
-        return dict(zip(["target", *WEIGHTS], columns))
+                draw = zlib.crc32(block.text.encode(), draw)
+                rows.append([draw, unseen[block.text] > 0, *(features[name] for name in WEIGHTS)])
+                unseen[block.text] -= 1
+        return dict(zip(names, np.array(rows, float).reshape(-1, len(names)).T))
 
     pages = examples.selectExpr("make_valid_utf8(html) text", "make_valid_utf8(text) main").dropna()
-    blocks = map_texts(pages, describe, ", ".join(f"{n} double" for n in ["target", *WEIGHTS]))
-    sample = blocks.orderBy(F.xxhash64("*")).limit(max_blocks).toArrow()
+    blocks = map_texts(pages, describe, ", ".join(f"{name} double" for name in names))
+    sample = blocks.orderBy(*names).limit(max_blocks).toArrow()
     matrix = np.column_stack([sample[name].to_numpy() for name in WEIGHTS])
     features = SparseRows(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
-    fitted = fit_logistic(features, sample["target"].to_numpy(), np.full(len(WEIGHTS), 0.01))
-    return dict(zip(WEIGHTS, np.where(matrix.any(axis=0), fitted, [*WEIGHTS.values()]).tolist()))
+    penalties, prior = np.full(len(WEIGHTS), 0.01), np.array([*WEIGHTS.values()])
+    fitted = fit_logistic(features, sample["target"].to_numpy(), penalties, prior)
+    return dict(zip(WEIGHTS, fitted.tolist()))
 
 
 def label_blocks(

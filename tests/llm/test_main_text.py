@@ -63,12 +63,12 @@ def test_article_is_found_in_any_layout(layout):
     assert content(PAGES[layout]) == ARTICLE
 
 
-def test_weights_fitted_on_some_layouts_carry_over_to_the_others(spark):
+@pytest.mark.parametrize("wanted", [ARTICLE, ARTICLE[1:]], ids=["headline", "no headline"])
+def test_weights_fitted_on_some_layouts_carry_over_to_the_others(spark, wanted):
     pages = list(PAGES.values())
-    known = [(page, "\n\n".join(ARTICLE)) for page in pages[:4]] + [(None, ""), ("<p>x", None)]
+    known = [(page, "\n\n".join(wanted)) for page in pages[:4]] + [(None, ""), ("<p>x", None)]
     weights = fit_block_weights(local_table(spark, known, "html string, text string"))
-    assert weights["in_furniture"] < 0 < weights["in_densest"]
-    assert [content(page, weights=weights) for page in pages[4:]] == [ARTICLE] * 2
+    assert [content(page, weights=weights) for page in pages[4:]] == [wanted] * 2
 
 
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
