@@ -57,6 +57,14 @@ class Lexicon:
             return None
         return _dictionaries(rows)
 
+    @cached_property
+    def languages(self) -> list[str] | None:
+        """The languages with entries, or None if there are too many to list in a filter."""
+        if self.inline is not None:
+            return list(self.inline)
+        rows = self.rows.select("lang").distinct().take(self.inline_limit + 1)
+        return sorted(row.lang for row in rows) if len(rows) <= self.inline_limit else None
+
     @cached_property
     def in_place(self) -> bool:
         """Whether the lexicon is small enough to go to the posts."""

@@ -42,8 +42,8 @@ def filter_languages(rows: DataFrame, languages: Iterable[str]) -> DataFrame:
 
 def filter_lexicon_languages(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Keep the rows in a language for which ``lexicon`` has entries."""
-    if lexicon.inline is not None:
-        return filter_languages(rows, lexicon.inline)
+    if lexicon.languages is not None:
+        return filter_languages(rows, lexicon.languages)
     languages = lexicon.entries.select("lang").distinct()
     return rows.join(broadcast_if_small(languages), "lang", "left_semi").select(*rows.columns)
 
