@@ -6,8 +6,6 @@ close together in the tree are tied by edges. The minimum cut is the best labell
 page: a two-word paragraph stays with its article, and a wordy sentence goes with its footer.
 """
 
-import math
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,7 +18,8 @@ from pyspark.sql import functions as F
 from siptally.llm.batches import annotate, map_texts
 from siptally.llm.linear import SparseRows, fit_logistic
 from siptally.llm.min_cut import minimum_cut
-from siptally.llm.page_blocks import HEADINGS, Block, Element, read_blocks
+from siptally.llm.page_blocks import Block, Element, read_blocks
+from siptally.llm.page_features import block_features
 
 # The log odds that each feature adds to a block being content, where no pages are labelled.
 WEIGHTS = {
@@ -36,29 +35,10 @@ WEIGHTS = {
     "beside_article": -5.0,
     "in_densest": 2.5,
     "beside_densest": -1.5,
+    "in_listing": -4.0,
     "in_furniture": -20.0,
 }
 
-# Tags, and words of a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """
-    ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_BODY_NAMES = frozenset("body content text".split())
-_PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
-_NOTICE = re.compile(
-    r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|newsletter"
-    r"|^(?:advertisement|sponsored|share this|read more|sign up|log in|skip to)\b",
-    re.IGNORECASE,
-)
-_SENTENCE_END = tuple(".!?…。！？\"”»")
 # Capacities are integers, in hundredths of a log odd.
 _SCALE = 100
 
@@ -100,7 +80,7 @@ def fit_block_weights(examples: DataFrame, max_blocks: int = 200_000) -> dict[st
         for page in batch.to_pylist():
             elements, blocks = read_blocks(page["text"])
             unseen, draw = Counter(page["main"].split("\n\n")), zlib.crc32(page["text"].encode())
-            for block, features in zip(blocks, _describe(elements, blocks)):
+            for block, features in zip(blocks, block_features(elements, blocks)):
                 draw = zlib.crc32(block.text.encode(), draw)
                 rows.append([draw, unseen[block.text] > 0, *(features[name] for name in WEIGHTS)])
                 unseen[block.text] -= 1
@@ -123,7 +103,7 @@ def label_blocks(
     elements, blocks = read_blocks(html)
     gains = [
         round(_SCALE * sum(weights[name] * value for name, value in features.items()))
-        for features in _describe(elements, blocks)
+        for features in block_features(elements, blocks)
     ]
     labels = minimum_cut(gains, _ties(elements, blocks, _SCALE * smoothness))
     return [(block.text, label) for block, label in zip(blocks, labels)]
@@ -141,108 +121,3 @@ def _ties(
         if element in last_like:
             yield last_like[element], index, round(strength)
         last_like[element] = index
-
-
-def _below(elements: Sequence[Element], values: list[float]) -> list[float]:
-    """The sum of ``values`` over each element's subtree."""
-    totals = list(values)
-    for index in range(len(elements) - 1, 0, -1):
-        totals[elements[index].parent] += totals[index]
-    return totals
-
-
-def _within(elements: Sequence[Element], marked: list[bool]) -> list[bool]:
-    """Whether each element is marked or lies inside one that is."""
-    inside = list(marked)
-    for index in range(1, len(elements)):
-        inside[index] |= inside[elements[index].parent]
-    return inside
-
-
-def _prose(elements: Sequence[Element], blocks: Sequence[Block]) -> list[float]:
-    """The characters outside links that each element holds directly."""
-    prose = [0.0] * len(elements)
-    for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    return prose
-
-
-def _furniture(elements: Sequence[Element], prose: list[float]) -> list[bool]:
-    """Whether each element is part of a menu, footer, advert, comment or the like.
-
-    A wrapper that holds the headline and most of the text is not, whatever it is called. Nor is a
-    heading in the article's own header.
-    """
-    mass = _below(elements, prose)
-    anchors = _below(elements, [element.tag in ("h1", "main") for element in elements])
-    in_article = _within(elements, [_is_article(element) for element in elements])
-    marked, headers = [], []
-    for index, element in enumerate(elements):
-        signs = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        wraps = anchors[index] and 2 * mass[index] > mass[0] and element.tag != "header"
-        if wraps or element.tag in ("html", "body", "main"):
-            signs = set()
-        own_header = signs == {"header"} and in_article[index]
-        headers.append(own_header)
-        marked.append(bool(signs) and not own_header)
-    flags = zip(elements, _within(elements, marked), _within(elements, headers))
-    return [inside or header and element.tag not in HEADINGS for element, inside, header in flags]
-
-
-def _is_article(element: Element) -> bool:
-    names = element.names
-    named = names & _ARTICLE_NAMES and (len(names) == 1 or names & (_BODY_NAMES | {"header"}))
-    return element.tag == "article" or bool(named) and element.tag not in ("html", "body")
-
-
-def _landmarks(elements: Sequence[Element], prose: list[float]) -> list[bool]:
-    """The elements that call themselves the article, or else the main part, and are no teaser."""
-    mass = _below(elements, prose)
-    headlines = _below(elements, [e.tag == "h1" and own > 0 for e, own in zip(elements, prose)])
-    for claims in (_is_article, lambda element: element.tag == "main" or "main" in element.names):
-        sizes = [size if claims(element) else 0 for element, size in zip(elements, mass)]
-        least = max(*sizes, mass[0] / 2) / 3
-        marked = [size > 0 and (size >= least or h1 > 0) for size, h1 in zip(sizes, headlines)]
-        if any(marked):
-            break
-    return marked
-
-
-def _densest(elements: Sequence[Element], prose: list[float]) -> list[bool]:
-    """The elements that gather about the most prose from their children and grandchildren."""
-    gathered = [own / 2 for own in prose]
-    passed_on = [0.0] * len(elements)
-    for index in range(len(elements) - 1, 0, -1):
-        share = prose[index] + passed_on[index]
-        gathered[elements[index].parent] += share
-        passed_on[elements[index].parent] += share / 2
-    most = max(gathered)
-    return [most > 0 and amount >= 0.9 * most for amount in gathered]
-
-
-def _describe(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
-    """The features of each block, named as in ``WEIGHTS``."""
-    prose = _prose(elements, blocks)
-    furniture = _furniture(elements, prose)
-    prose = [0.0 if excluded else own for own, excluded in zip(prose, furniture)]
-    in_article = _within(elements, _landmarks(elements, prose))
-    in_densest = _within(elements, _densest(elements, prose))
-    has_article = any(in_article)
-    for block in blocks:
-        index, text = block.element, block.text
-        tag = elements[index].tag
-        yield {
-            "constant": 1,
-            "length": min(max(math.log(len(text) / 40), -1), 2),
-            "sentence": text.endswith(_SENTENCE_END),
-            "prose_tag": tag in _PROSE_TAGS,
-            "headline": tag == "h1",
-            "links": block.link_share,
-            "bare_links": block.link_share > 0.6 and tag not in _PROSE_TAGS,
-            "notice": len(text) < 250 and _NOTICE.search(text) is not None,
-            "in_article": in_article[index],
-            "beside_article": has_article and not in_article[index] and tag != "h1",
-            "in_densest": in_densest[index],
-            "beside_densest": not in_densest[index] and not in_article[index],
-            "in_furniture": furniture[index],
-        }

@@ -20,6 +20,7 @@ SECOND = "When the thaw came, the fishermen found that the pier had moved by nea
 CHATTER = "I have lived there for thirty years and never seen anything like it, believe me. " * 3
 STORY = f"<h1>A hard winter</h1><p>{FIRST}</p><p>Nobody left.</p><p>{SECOND}</p>"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/x>Contact</a></ul>"
+COMMENT = f"<div class=d><div>Kim, 3 March</div><p>{CHATTER}</p></div>"
 ARTICLE = ["A hard winter", FIRST, "Nobody left.", SECOND]
 
 PAGES = {
@@ -37,6 +38,11 @@ PAGES = {
     "unclosed tags": f"""<head><title>x</title><script>var a = "</p><p>b";</script><article>
         <header><h1>A hard winter</h1><p>By our staff</p></header><p><b>{FIRST}<br><p>Nobody
         <!-- <p>no --><i>left</i>.<p hidden>{CHATTER}<p>{SECOND}</b>{MENU}</article><div cla""",
+    "unmarked comments": f"""<div class=a>{MENU}</div><div class=b>{STORY}</div>
+        <div class=c>{COMMENT * 6}</div><div class=e>We use cookies. {FIRST}</div>""",
+    "article in parts": f"""<div class=part><h1>A hard winter</h1><p>{FIRST}</p></div>
+        <div><a href=/buy>Buy warm boots today, and get a second pair free.</a></div>
+        <div class=part><p>Nobody left.</p><p>{SECOND}</p></div><div>{MENU}</div>""",
 }
 
 
@@ -68,7 +74,7 @@ def test_weights_fitted_on_some_layouts_carry_over_to_the_others(spark, wanted):
     pages = list(PAGES.values())
     known = [(page, "\n\n".join(wanted)) for page in pages[:4]] + [(None, ""), ("<p>x", None)]
     weights = fit_block_weights(local_table(spark, known, "html string, text string"))
-    assert [content(page, weights=weights) for page in pages[4:]] == [wanted] * 2
+    assert [content(page, weights=weights) for page in pages[4:]] == [wanted] * len(pages[4:])
 
 
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
