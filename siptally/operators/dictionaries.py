@@ -1,21 +1,20 @@
 """Large dictionaries as users typed them: ``dict_name``, ``lang``, ``category`` and ``term``.
 
-Any number of dictionaries is matched in one pass over the posts, by joining on the tokens.
+Any number of dictionaries is matched in one pass over the posts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.functions.text import phrase_words, tokenize
+from siptally.functions.text import phrase_words
+from siptally.lexicon import Lexicon
 from siptally.operators.cube import sum_counts
 from siptally.operators.joins import lookup_join
-from siptally.operators.matching import explode_tokens
+from siptally.operators.matching import explode_tokens, tag_mentions
+from siptally.operators.posts import filter_lexicon_languages
 from siptally.operators.shares import category_share
 from siptally.sources.scratch import materialize
 
-# No token and no clean term holds a space.
-_END_OF_POST = " "
-
 
 def with_rejection_reason(terms: DataFrame) -> DataFrame:
     """Add ``reason``: why a row cannot serve as a one-word entry, or null if it can."""
@@ -36,48 +35,36 @@ def clean_entries(terms: DataFrame) -> DataFrame:
     return accepted.selectExpr("dict_name", "lang", "category", "lower(trim(term)) term").distinct()
 
 
-def _dictionary_bits(entries: DataFrame) -> DataFrame:
-    """Give each dictionary of a language its own ``bit`` in a ``bank`` of 64."""
-    return (
-        entries.select("dict_name", "lang")
-        .distinct()
-        .withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY dict_name) - 1"))
-        .selectExpr("dict_name", "lang", "n DIV 64 AS bank", "shiftleft(1L, n % 64) AS bit")
-    )
-
-
 def dictionary_cube(posts: DataFrame, entries: DataFrame) -> DataFrame:
     """Counts per ``dict_name``, ``lang`` and ``category`` of clean ``entries``.
 
     The null category counts the posts in which that dictionary finds nothing: all posts less the
-    matched ones. So only a post with a hit is shuffled, with a bit for each dictionary that
-    ``found`` something in it.
+    matched ones. All dictionaries form one lexicon, so only partial counts are shuffled.
     """
-    bits, bank = _dictionary_bits(entries), ["lang", "bank"]
-    # Every post ends in a token that is listed without a category, and so counts all posts.
-    ends = bits.selectExpr(*bank, f"'{_END_OF_POST}' AS term", "0L AS bit").distinct()
-    terms = entries.join(bits, ["dict_name", "lang"]).drop("dict_name")
-    lookup = materialize(terms.unionByName(ends, allowMissingColumns=True), "dictionaries")
-    words = F.array_append(F.nvl(tokenize("text"), F.array()), _END_OF_POST)
-    tokens = explode_tokens(posts.withColumn("words", words))
-    by_category, by_post = [*bank, "bit", "category"], [*bank, "post_id"]
-    # Every delivery of a post repeats its hits.
-    deliveries = "count(category) DIV size(collect_set(xxhash64(position, bit, category)))"
-    groups = (
-        lookup_join(tokens.select("post_id", "lang", "position", "term"), lookup, ["lang", "term"])
-        .withColumn("post_id", F.expr("if(category IS NULL, NULL, post_id)"))
-        .groupingSets([by_category, by_post], *by_category, "post_id")
-        .agg(
-            F.expr("bit_or(bit) AS found"),
-            F.expr(f"if(grouping(post_id) = 1, count(*), -({deliveries})) AS count"),
-        )
+    # A label is the dictionary's name in hex, which holds no space, and then the category.
+    label = "concat(hex(dict_name), ' ', category) AS drink_type"
+    entries = materialize(entries.selectExpr("dict_name", "lang", label, "term"), "dictionaries")
+    lexicon = Lexicon(entries)
+    # A post counts under each label, once under each name in them, and once under null.
+    names = "array_distinct(transform(mentions, label -> substring_index(label, ' ', 1)))"
+    counts = (
+        tag_mentions(filter_lexicon_languages(posts, lexicon), lexicon)
+        .selectExpr("lang", f"explode(concat(mentions, {names}, array(NULL))) AS key")
+        .groupBy("lang", "key")
+        .count()
+        .withColumn("dict_name", F.expr("string(unhex(substring_index(key, ' ', 1)))"))
+        .selectExpr("dict_name", "lang", "get(split(key, ' ', 2), 1) AS category", "count")
     )
-    cells = (
-        sum_counts(groups, [*bank, "category", "found"])
-        .join(bits, bank)
-        .where("found = 0 OR (found & bit) != 0")
+    counts = materialize(counts, "dictionary-counts")
+    all_posts = counts.where("dict_name IS NULL").drop("dict_name")
+    signed = F.expr("if(category IS NULL, -count, count)")
+    return (
+        counts.where("dict_name IS NOT NULL")
+        .withColumn("count", signed)
+        .unionByName(entries.select("dict_name", "lang").distinct().join(all_posts, "lang"))
+        .transform(sum_counts, ["dict_name", "lang", "category"])
+        .where("count > 0")
     )
-    return sum_counts(cells, ["dict_name", "lang", "category"]).where("count > 0")
 
 
 def dictionary_share(posts: DataFrame, entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tests.awkward_tables import DRINK_TERMS
 # The queries that list days, entries or totals whether or not there is anything to count.
 FIXED_ROWS = {
     "archive_file_audit": 184,
+    "archive_to_summaries": 1,
     "builtin_bilingual_term_counts": 48,
     "builtin_multilingual_term_counts": 240,
     "cube_totals": 1,

@@ -37,7 +37,6 @@ def test_matching_needs_no_shuffle_join_or_python(plan_of, name):
         "post_share_intervals",
         "cleaned_language_share",
         "author_weighted_share",
-        "custom_dictionary_share",
         "category_context_words",
         "daily_mention_spikes",
         "misspelt_term_candidates",
@@ -90,6 +89,12 @@ def test_mentions_and_posts_are_counted_in_one_scan(steps_of, name):
     assert len(scans(steps_of(name), "posts.parquet")) == 1
 
 
+def test_dictionaries_are_matched_in_one_scan_that_shuffles_only_counts(steps_of):
+    (step,) = (plan for plan in steps_of("custom_dictionary_share") if "posts.parquet" in plan)
+    assert len(scans([step], "posts.parquet")) == step.count("split(lower(text") == 1
+    assert step.count("Exchange") == 1 and "post_id" not in step
+
+
 def test_only_posts_without_an_offset_are_ordered_with_their_mentions(steps_of):
     gaps, ordering, result = steps_of("hour_share_filled_offsets")
     assert scans([gaps], r"IsNull\(user.utc_offset") and scans([result], r"IsNotNull\(user.utc_off")
