@@ -41,7 +41,7 @@ FORMATTED = (
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?", _COMPACT, head="[a-z]{2}"),
     Kind(
         "card",
-        r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
+        r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
         _COMPACT,
         head=r"\d\d",
     ),
