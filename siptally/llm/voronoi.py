@@ -88,7 +88,9 @@ class MetricJoin:
         if self.spanning:
             cell_of = smallest_reachable(len(pivots), *np.nonzero(linked[pivots]))
             one_per_cell = np.unique(rows * PIVOTS + cell_of[columns], return_index=True)[1]
-            rows, columns = rows[one_per_cell], columns[one_per_cell]
+            # The links among the pivots are what holds a cell together, so all of them stay.
+            kept = np.union1d(one_per_cell, np.flatnonzero(np.isin(rows, pivots)))
+            rows, columns = rows[kept], columns[kept]
         links = np.column_stack([members.ids[rows], members.ids[pivots[columns]]])
 
         others = np.delete(np.arange(len(members.ids)), pivots)

@@ -4,6 +4,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from siptally.llm.arrays import bounds_of
 from siptally.llm.components import label_components
@@ -57,14 +59,8 @@ def corpus():
     return [*map(" ".join, texts), *cased, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize("spanning", [False, True])
-@pytest.mark.parametrize("sides", [[BOTH], [LEFT, RIGHT]])
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(9, 10)])
-def test_pivots_lose_no_link(spanning, sides, threshold):
-    random = Random(3)
-    starts = [random.randrange(600) for _ in range(700)]
-    sets = [frozenset(range(start, start + random.randrange(20, 40))) for start in starts]
-    own = np.array([random.choice(sides) for _ in sets])
+def check_region(sets, own, threshold, spanning):
+    """Every pair found is a link, and no link between the two sides is lost."""
     values = np.concatenate([sorted(members) for members in sets])
     members = Members(np.arange(len(sets)), own, values, bounds_of(list(map(len, sets))))
 
@@ -73,15 +69,33 @@ def test_pivots_lose_no_link(spanning, sides, threshold):
     links = all_links(sets, threshold)
     wanted = {(a, b) for a, b in links if own[a] | own[b] == BOTH}
     labels = groups(len(sets), found)
-    assert wanted and found <= links
+    assert found <= links
     assert all(labels[a] == labels[b] for a, b in wanted) if spanning else wanted <= found
+    return wanted
+
+
+@pytest.mark.parametrize("spanning", [False, True])
+@pytest.mark.parametrize("sides", [[BOTH], [LEFT, RIGHT]])
+@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(9, 10)])
+def test_recursion_loses_no_link(spanning, sides, threshold):
+    random = Random(3)
+    starts = [random.randrange(600) for _ in range(700)]
+    sets = [frozenset(range(start, start + random.randrange(20, 40))) for start in starts]
+    assert check_region(sets, np.array([random.choice(sides) for _ in sets]), threshold, spanning)
+
+
+@given(st.lists(st.integers(0, 25), min_size=1, max_size=40), st.booleans())
+@settings(deadline=None, max_examples=300)
+def test_chains_through_several_pivots_lose_no_link(starts, spanning):
+    sets = [frozenset(range(start, start + 21)) for start in starts]
+    check_region(sets, np.full(len(sets), BOTH), Fraction(3, 4), spanning)
 
 
 def test_a_crowd_of_near_copies_takes_a_link_per_member():
     values = np.concatenate([[*range(40), 100 + own] for own in range(3_000)])
     crowd = Members(np.arange(3_000), np.full(3_000, BOTH), values, 41 * np.arange(3_001))
     split = MetricJoin(Fraction(3, 4), spanning=True).split(crowd, np.arange(8))
-    assert len(split.links) == 3_000 and set(split.sides.tolist()) == {LEFT}
+    assert len(split.links) == (3_000 - 8) + 8 * 8 and set(split.sides.tolist()) == {LEFT}
 
 
 def test_join_in_small_tasks_equals_brute_force(spark):
