@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siptally.operators.joins import hot_keys, salted_join
+from siptally.operators.joins import hot_keys, join_salted, salted_join, with_salt
 from siptally.sources.scratch import materialize, materialize_with
 
 
@@ -61,11 +61,13 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         return nodes.selectExpr("node", "0D AS score", "in_weight")
     outgoing = salted_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], hubs)
     steps = materialize(outgoing.selectExpr("node", "target", "weight / out_weight part"), "steps")
+    # Partitioned once for all iterations. A lost partition is rebuilt from the stored table.
+    steps = with_salt(steps, ["node"], hubs).repartition("node", *["salt"] * bool(hubs)).cache()
 
     # A score is a base that all nodes share plus the node's damped inflow, if it has any.
     def scored(rows: DataFrame, base: float, inflows: DataFrame) -> DataFrame:
         score = F.expr(f"{base!r}D + {damping!r}D * nvl(inflow, 0)")
-        return salted_join(rows, inflows, ["node"], hubs, "left").withColumn("score", score)
+        return join_salted(rows, inflows, ["node"], hubs, "left").withColumn("score", score)
 
     base, inflows = 1 / size, nodes.selectExpr("node", "0D AS inflow").where("false")
     for _ in range(iterations):
@@ -74,7 +76,9 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
             flows.groupBy("node").agg(F.expr("sum(flow) AS inflow")), "inflows", F.sum("inflow")
         )
         base = (1 - damping * passed_on) / size
-    return scored(nodes, base, inflows).select("node", "score", "in_weight")
+    steps.unpersist()
+    ranks = scored(with_salt(nodes, ["node"], hubs), base, inflows)
+    return ranks.select("node", "score", "in_weight")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -46,13 +46,29 @@ def salted_join(
     Only the lookup rows of those keys are copied. The salt is a hash of the row, so a task that
     runs again sends each row to the same place.
     """
+    return join_salted(with_salt(facts, on, hot), lookup, on, hot, how)
+
+
+def _salts(rows: DataFrame, on: list[str], hot: Sequence[int]) -> Column:
+    ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.xxhash64(*on).isin(*hot), ways).otherwise(1).cast("bigint")
+
+
+def with_salt(facts: DataFrame, on: list[str], hot: Sequence[int]) -> DataFrame:
+    """The first half of ``salted_join``: add ``salt``, unless no key is hot."""
+    if not hot:
+        return facts
+    return facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), _salts(facts, on, hot)))
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, on: list[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """The second half of ``salted_join``, for facts that are salted once and joined many times."""
     if not hot:
         return facts.join(lookup, on, how)
-    ways = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(*hot), ways).otherwise(1).cast("bigint")
-    spread = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "salt"], how).drop("salt")
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _salts(facts, on, hot) - 1)))
+    return facts.join(copied, [*on, "salt"], how).drop("salt")
 
 
 def lookup_join(
