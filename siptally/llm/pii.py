@@ -27,7 +27,7 @@ from siptally.llm.pii_kinds import (
     full_name_pattern,
 )
 from siptally.llm.tables import KEY, attach, key_columns, store, store_with
-from siptally.operators.joins import hot_keys, salted_join
+from siptally.operators.joins import broadcast_if_small, hot_keys, salted_join
 
 # After this many draws a shape counts as used up, and the surrogate gains a digit.
 DRAWS_PER_SHAPE = 63
@@ -69,7 +69,7 @@ def replace_personal_data(
         F.expr("sort_array(collect_set(kind)) AS kinds"),
         F.expr("max(names) AS names"),
     )
-    joined, name = attach(docs, store(edits, "edits"))
+    joined, name = attach(docs, broadcast_if_small(store(edits, "edits")))
     edit = F.col(name)
     between = F.split(F.col("text"), _mention_pattern(edit["names"]))
     woven = F.zip_with(between, edit["written"], lambda gap, new: F.concat_ws("", gap, new))
