@@ -1,5 +1,6 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary."""
 
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -14,15 +15,19 @@ from siptally.llm.words import Words
 REMEMBERED_WORDS = 2_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = "One  word,\tthen\n\nit's 42 more ́ . "
+
+# A plain word is letters of Latin-1 and then any of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?"
+_PROBE = "One  word,\tthen\n\nit's 42 MORE\u00a0\u0301 . Été!? "
 
 
 class TextEncoder:
     """Encodes texts without special tokens, and appends ``end_id`` to each.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. Every distinct
-    word then goes through the tokenizer once per worker, which gives the same ids several times
-    faster.
+    ``by_word`` is for tokenizers that lower-case, drop white space, and never merge across it or
+    from a letter into punctuation. Every distinct word then goes through the tokenizer once per
+    worker, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
@@ -35,9 +40,9 @@ class TextEncoder:
         self._words = pa.array([], pa.large_binary())
         self._ids = self._encode_words(self._words)
 
-        probe = pa.array([_SPACING_PROBE])
+        probe = pa.array([_PROBE])
         if by_word and not np.array_equal(self._wordwise(probe)[0], self._whole(probe)[0]):
-            raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
+            raise ValueError("this tokenizer keeps case or white space; it cannot work by word")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as little-endian integers of ``dtype``."""
@@ -51,29 +56,34 @@ class TextEncoder:
         return np.fromiter(chain(*ids), self.dtype), bounds_of([len(own) for own in ids])
 
     def _wordwise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        coded = words.to_arrow().dictionary_encode()
+        def encode_forms(forms: pa.Array) -> pa.ListArray:
+            return to_lists(*_via_distinct_words(_simplify(forms), self._recall))
+
+        return _via_distinct_words(texts, encode_forms)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory as far as possible."""
         # Probing with the long list hashes only the short one.
-        slots = np.full(len(coded.dictionary) + 1, -1)
-        found = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(words) + 1, -1)
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         slots[found] = np.arange(len(found))
         missing = np.flatnonzero(slots[:-1] < 0)
         slots[missing] = len(found) + np.arange(len(missing))
 
-        new_words = coded.dictionary.take(missing)
+        new_words = words.take(missing)
         new_ids = self._encode_words(new_words)
-        distinct = pa.concat_arrays([self._ids, new_ids]).take(slots[:-1])
+        ids = pa.concat_arrays([self._ids, new_ids]).take(slots[:-1])
         if len(self._words) < REMEMBERED_WORDS:
             short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
             self._words = pa.concat_arrays([self._words, new_words.filter(short)])
             self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)])
-        ids, bounds = from_lists(distinct.take(coded.indices))
-        return ids, bounds[words.bounds]
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = _strings(words[start : start + _WORDS_PER_CALL])
+        strings = _strings(words)
+        for start in range(0, len(strings), _WORDS_PER_CALL):
+            some = strings[start : start + _WORDS_PER_CALL]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, self.dtype))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
@@ -81,5 +91,22 @@ class TextEncoder:
 
 
 def _strings(texts: pa.Array) -> list[str]:
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    return [text.decode(errors="replace") if text else "" for text in encoded]
+    return texts.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False).tolist()
+
+
+def _via_distinct_words(
+    texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts and their bounds, given a way to ``encode`` distinct words."""
+    words = Words(texts)
+    coded = words.to_arrow().dictionary_encode()
+    ids, bounds = from_lists(encode(coded.dictionary).take(coded.indices))
+    return ids, bounds[words.bounds]
+
+
+def _simplify(forms: pa.Array) -> pa.Array:
+    """Turn a plain word like ``Tea,`` into ``tea ,``, and leave any other as it is."""
+    forms = forms.cast(pa.string())
+    plain = pc.match_substring_regex(forms, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    letters, marks = pc.utf8_lower(pc.ascii_rtrim(forms, _MARKS)), pc.utf8_ltrim(forms, _LETTERS)
+    return pc.if_else(plain, pc.binary_join_element_wise(letters, marks, " "), forms)

@@ -71,7 +71,8 @@ def write_token_store(
     if storage.exists(folder):
         raise FileExistsError(f"{folder} already exists")
     shared = share(spark, encoder)
-    texts = docs.select(*key_columns(), F.col("doc_id").cast("bigint"), "text")
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select(*key_columns(), F.col("doc_id").cast("bigint"), text)
     dictionary = _train_dictionary(texts, shared, dictionary_bytes, training_documents, level)
     storage.make_folder(f"{folder}/shards")
     storage.write_bytes(f"{folder}/dictionary.zdict", dictionary)

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from siptally.llm.arrays import bounds_of, mix, ranges
+from siptally.llm.arrays import bounds_of, mix, ranges, to_lists
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -33,12 +34,15 @@ class Words:
         lower: bool = False,
         lone: bytes = b"",
     ):
-        encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        gap = separators[:1]
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
+        encoded, gap = texts.fill_null("").cast(pa.large_binary()), separators[:1]
+        together = to_lists(encoded, np.array([0, len(encoded)]))
+        joined = pc.binary_join(together, pa.scalar(gap, pa.large_binary()))[0].as_buffer()
         # The padding lets eight bytes be read from any place in a word.
-        joined = gap.join([b"", *encoded, gap * 8])
+        joined = gap.join([b"", joined, gap * 8])
         self.data = joined.lower() if lower else joined
-        self.origins = bounds_of([len(text) + 1 for text in encoded]) + 1
+        self.origins = bounds_of(pc.binary_length(encoded).to_numpy() + 1) + 1
 
         table = (_GAP if c in separators else _LONE if c in lone else _LETTER for c in range(256))
         self._kinds = kinds = np.frombuffer(joined.translate(bytes(table)), np.uint8)
