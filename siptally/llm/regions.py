@@ -18,7 +18,7 @@ from siptally.llm.batches import arrow_schema
 from siptally.llm.components import label_components
 from siptally.llm.tables import store, store_with
 from siptally.llm.voronoi import BOTH, LEFT, PIVOTS, RIGHT, Members, MetricJoin
-from siptally.operators.joins import hot_keys, salted_join
+from siptally.operators.joins import broadcast_if_small, hot_keys, salted_join
 
 # A member weighs its shingles plus this much, which also bounds the members of a task.
 MEMBER_WEIGHT = 1_000
@@ -75,14 +75,19 @@ def join_regions(
         members = salted_join(places.where("child IS NOT NULL"), loads, ["region"], hot).selectExpr(
             "xxhash64(region, child) AS region", "side", "set_id", "weight", "load AS parent_load"
         )
-    tiles = _tile(reduce(DataFrame.unionByName, leaves), task_load).join(sets, "set_id")
+    tiles = _with_sets(_tile(reduce(DataFrame.unionByName, leaves), task_load), sets)
 
     def join_tile(table: pa.Table) -> pa.Table:
         pairs = np.concatenate(list(join.join(_members(table))))
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     found = tiles.groupBy("region", "row", "column").applyInArrow(join_tile, "a bigint, b bigint")
-    return reduce(DataFrame.union, links, found)
+    return store(reduce(DataFrame.union, links, found), "links")
+
+
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """If the members fit a broadcast, their sets move only once, straight to their tasks."""
+    return sets.join(broadcast_if_small(members), "set_id")
 
 
 def _members(table: pa.Table) -> Members:
@@ -116,7 +121,7 @@ def _split(
         ]
         return pa.concat_tables(parts, promote_options="default").select(layout.names).cast(layout)
 
-    measured = rest.union(pivots).join(sets, "set_id")
+    measured = _with_sets(rest.union(pivots), sets)
     return measured.groupBy("region", "stripe").applyInArrow(split_stripe, _PLACES)
 
 

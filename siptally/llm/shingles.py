@@ -29,7 +29,7 @@ from siptally.llm.arrays import (
 from siptally.llm.batches import annotate, map_texts
 from siptally.llm.tables import KEY, commonest_keys, store, store_with
 from siptally.llm.words import Words, gram_hashes
-from siptally.operators.joins import hot_keys, salted_join
+from siptally.operators.joins import broadcast_if_small, hot_keys, salted_join
 
 BUCKET_SHINGLES = 500_000
 
@@ -102,7 +102,7 @@ def sociable_sets(
         sets = ShingleSets(batch["text"], size)
         return {"shingles": to_lists(sets.values, sets.bounds)}
 
-    chosen = texts.select(*KEY, "text").join(wanted, KEY).select("set_id", "n_shingles", "text")
+    chosen = texts.join(broadcast_if_small(wanted), KEY).select("set_id", "n_shingles", "text")
     sets = annotate(chosen.dropDuplicates(["set_id"]), shingle, "shingles array<bigint>")
     return store(sets.drop("text"), "sets")
 
