@@ -33,6 +33,8 @@ _ENDS = {
     "p": HEADINGS,
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to parse numbers of thousands of digits; none of these is a character anyway.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -144,7 +146,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     two in a row end a block.
     """
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     # What is still unread at the end is a cut-off tag or comment, or else text.
     if not re.match(r"<[A-Za-z/!?]", reader.rawdata):
         reader.close()

@@ -169,7 +169,7 @@ def _draw(entities: DataFrame, key: str) -> DataFrame:
     classes = " ".join(f"WHEN lower(c) RLIKE r'{p}' THEN '{to}'" for p, to in ALPHABETS.items())
     scrambled = f"""
         array_join(transform(regexp_extract_all(value, '.', 0), (c, i) -> aggregate(
-            array(CASE WHEN i < head OR i >= length(value) - tail THEN c
+            array(CASE WHEN i < head OR i >= tail THEN c
                 WHEN hexadecimal AND c RLIKE '[a-fA-F]' THEN 'abcdef' {classes} ELSE c END),
             '',
             (none, letters) ->
@@ -205,14 +205,16 @@ def _draw(entities: DataFrame, key: str) -> DataFrame:
             ELSE scrambled
         END || right(conv(left(seed, 15), 16, 10), CAST(draw DIV {DRAWS_PER_SHAPE} AS int))
     """
-    prepared = entities.withColumns(
-        {
-            "seed": _hmac(key, F.concat_ws(" ", "kind", "draw", "value")),
-            "head": F.expr(kept({k.name: rf"\A(?:{k.head})" for k in _KINDS if k.head})),
-            "tail": F.expr(kept({k.name: rf"(?:{k.tail})\z" for k in _KINDS if k.tail})),
-            "hexadecimal": F.expr(r"kind != 'surname' AND value RLIKE r'\A[\p{XDigit}:]+\z'"),
-        }
+    heads = {kind.name: rf"\A(?:{kind.head})" for kind in _KINDS if kind.head}
+    tails = {kind.name: rf"(?:{kind.tail})\z" for kind in _KINDS if kind.tail}
+    per_value = F.struct(
+        _hmac(key, F.concat_ws(" ", "kind", "draw", "value")).alias("seed"),
+        F.expr(f"{kept(heads)} AS head"),
+        F.expr(f"length(value) - {kept(tails)} AS tail"),
+        F.expr(r"kind != 'surname' AND value RLIKE r'\A[\p{XDigit}:]+\z' AS hexadecimal"),
     )
+    # Without the generator, Spark would compute these anew for every character.
+    prepared = entities.select("*", F.inline(F.array(per_value)))
     drawn = prepared.withColumn("scrambled", F.expr(scrambled))
     return drawn.select(*_ENTITY, "draw", F.expr(surrogate).alias("surrogate"))
 

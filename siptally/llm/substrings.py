@@ -73,7 +73,7 @@ def remove_repeated_passages(
     findings = _extend_runs(texts, _seed_runs(anchors, min_words), min_words)
     spans = _repeats(findings).groupBy(*KEY).agg(F.expr("collect_set(struct(start, stop)) spans"))
     joined, found = attach(docs, store(spans, "spans"))
-    inputs = ["text", F.col(found)["spans"].alias("spans")]
+    inputs = [F.make_valid_utf8("text").alias("text"), F.col(found)["spans"].alias("spans")]
     return annotate(joined, _cut, _RESULT, inputs).drop(found)
 
 

@@ -1,15 +1,19 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from siptally.llm.arrays import bounds_of
+from siptally.llm.batches import text_slices
 from siptally.llm.components import label_components
 from siptally.llm.jaccard import JaccardJoin
+from siptally.llm.shingles import ShingleSets, _pack, _sharers
 from siptally.llm.voronoi import BOTH, LEFT, RIGHT, Members, MetricJoin
 from siptally.sources.tables import local_table
 from tests.helpers import assert_rows, rows_of
@@ -130,3 +134,18 @@ def test_components_too_large_for_a_task_are_contracted_in_iterations(spark):
 
 def test_empty_table(spark):
     assert JaccardJoin(numbered(spark, [])).components().collect() == []
+
+
+def test_shared_shingles_are_counted_across_slices_and_batches():
+    texts, threshold = corpus(), Fraction(3, 4)
+    Random(5).shuffle(texts)
+    sets = ShingleSets(pa.array(texts), 5)
+    probed, owners = sets.probed(threshold), np.repeat(sets.ids(), sets.sizes)
+    held = set(zip(sets.values[probed].tolist(), owners[probed].tolist()))
+    holders = Counter(shingle for shingle, _ in held)
+    expected = Counter(owner for shingle, owner in held if holders[shingle] > 1)
+
+    slices = text_slices(pa.record_batch({"text": texts}), 3_000)
+    bucket = (pa.record_batch(_pack(part, 5, threshold, buckets=1)) for part in slices)
+    found = Counter(owner for batch in _sharers(bucket) for owner in batch["set_id"].to_pylist())
+    assert found >= expected and found.keys() == expected.keys()

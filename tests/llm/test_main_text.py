@@ -86,6 +86,7 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
 def test_references_white_space_and_line_breaks():
     page = "<article><p> a&amp;b &lt;i&gt;&#x41;\n\t c&nbsp;d<br>e<br> <br>f</p></article>"
     assert content(page) == ["a&b <i>A c d e", "f"]
+    assert content(f"<article><p>a&#{'9' * 5_000};b") == ["a\ufffdb"]
 
 
 @given(st.lists(st.sampled_from("< > </ p a b li h1 td svg html ![ !-- &# x <p> </p> <b>".split())))
