@@ -17,5 +17,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from siptally import session
+
 # Task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(session)
