@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -53,8 +54,9 @@ class Storage:
             raise OSError(f"could not rename {source} to {target}")
 
     def uri(self, path: str) -> str:
-        """``path`` with its scheme and host, so that it names the same place on every machine."""
-        return self._fs.makeQualified(self._path(path)).toUri().toString()
+        """``path`` with its scheme and host, as ``pyarrow.fs`` needs it on any machine."""
+        qualified = self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+        return re.sub(r"\As3[an]:", "s3:", qualified)
 
     def read_bytes(self, path: str) -> bytes:
         """The contents of a small file."""
