@@ -1,10 +1,13 @@
 """From raw documents to packed token ids, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns they were given. Null and empty texts pass the three
-filters, repeated rows are reduced to one by the second, and an empty table stays empty.
+but the last return documents with the columns they were given, whatever those are called. Texts of
+any length are processed whole, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from siptally.llm.decontamination import decontaminate
 from siptally.llm.jaccard import JaccardJoin
 from siptally.llm.queries import balance, learn_toxicity, pack_tokens, read_corpus_table
 from siptally.llm.tables import store
+from siptally.session import build_session
 
 # The session setting with the folder for the token store. Without it, scratch space is used.
 OUTPUT_SETTING = "spark.siptally.corpus.output"
@@ -23,18 +27,28 @@ def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of this corpus and its labels scores below 0.7."""
+    """Keep the documents that a model of this corpus and its labels scores below 0.7.
+
+    Only the text counts, a null one as empty, so repeated rows stay or go together.
+    """
     scored = learn_toxicity(spark, docs, sf_dir).score(_boxed(docs, "text"))
     return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A null id comes last and ties go by a hash of the text. Documents without words all stay, and
+    of repeated rows one does.
+    """
     return JaccardJoin(docs).one_per_group()
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut long benchmark passages out of the others."""
+    """Drop the contaminated documents, and cut long benchmark passages out of the others.
+
+    Null and empty texts stay, and repeated rows are treated alike.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     checked = decontaminate(_boxed(docs, "doc_id", "text"), benchmark).where("NOT contaminated")
     cut = F.col("row").withField("text", F.col("clean_text"))
@@ -45,14 +59,21 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that large sources, languages and topics weigh less."""
+    """Sample the documents so that large sources, languages and topics weigh less.
+
+    A null source or language is a level of its own. Documents without words weigh nothing but are
+    drawn like any other, and repeated rows stay or go together.
+    """
     _, topics, mixture = balance(docs)
     profiles = topics.assign_texts(_boxed(docs, "doc_id", "text", "source", "lang"))
     return mixture.sample(profiles).where("selected").select("row.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return each document's place, length and checksum in it."""
+    """Write the token store, and return each document's place, length and checksum in it.
+
+    Every row is written, a null id last. A null or empty text is just the end id.
+    """
     return pack_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
@@ -71,3 +92,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token store")
+    args = parser.parse_args(argv)
+    packed = run(build_session(settings={OUTPUT_SETTING: args.output}), args.data)
+    documents, tokens = packed.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{documents} documents, {tokens} tokens in {args.output}")
+
+
+if __name__ == "__main__":
+    main()
