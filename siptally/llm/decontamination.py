@@ -102,6 +102,7 @@ def decontaminate(
     listed, and a repeated id is listed once. Documents do not affect one another. An automaton
     holds about ``shard_bytes`` of items and takes some 100 times that in memory, where the job is
     launched and in each Python worker; the result does not depend on it.
+    An empty table stays empty, and other columns pass through unless named like a result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

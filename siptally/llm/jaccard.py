@@ -26,7 +26,7 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A to Z are read as a to z. A text with fewer than
     ``shingle_words`` words has one shingle. A null or blank text has none and links to nothing.
     Rows equal in ``doc_id`` and ``text`` get equal results. A null id comes after all others, and
-    ties go by a hash of the text. Other columns are ignored.
+    ties go by a hash of the text. Other columns are ignored, and an empty table stays empty.
 
     ``task_load`` is about the most shingles per side that one task compares. It changes the plan,
     never the result.

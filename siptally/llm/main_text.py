@@ -51,6 +51,7 @@ def extract_main_text(
     Content blocks are joined in page order by blank lines. A null or empty page, or one without
     content, gives an empty text. Rows do not affect one another, and nothing is shuffled.
     ``smoothness`` is the cost, in log odds, of cutting an edge between two sibling blocks.
+    An empty table stays empty, and other columns pass through unless named like a result.
     """
 
     def extract(batch: pa.RecordBatch) -> dict:

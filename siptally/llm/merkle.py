@@ -73,6 +73,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add or replace ``tree`` and its root, ``fingerprint``, for each row's whole ``text``.
 
     Rows do not affect one another, so repeated rows and null or tied ids need no care.
+    An empty table stays empty, and other columns pass through unless named like a result.
     """
     trees = docs.withColumn("tree", merkle_tree("text"))
     return trees.withColumn("fingerprint", F.col("tree.root"))

@@ -75,6 +75,7 @@ class Mixture:
 
         The draw is a hash of ``identity``, by default of ``doc_id`` and ``text``. So a rerun picks
         the same rows, and repeated rows stay or go together.
+        An empty table stays empty, and other columns pass through unless named like a result.
         """
         rate = F.lit(1.0)
         for column, levels in self.levels.items():

@@ -52,6 +52,7 @@ def replace_personal_data(
     Whoever knows ``key`` can test guesses of the real values, and it can be derived from the query
     plan, so guard both. A text without personal data, a null one included, comes back unchanged.
     ``doc_id`` has no effect on the result and may be null or repeated.
+    An empty table stays empty, and other columns pass through unless named like a result.
     """
     swaps = _swap_names(key, given_names)
     found = docs.select(*key_columns(), "text", _names_in("text", swaps).alias("names"))

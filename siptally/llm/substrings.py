@@ -65,6 +65,7 @@ def remove_repeated_passages(
     A null text has no words. Rows equal in ``doc_id`` and ``text`` are one document and do not
     repeat each other; a null id comes last, and ties go by a hash of the text. ``anchor_words``
     changes only the cost: shorter anchors are fewer but match more often by chance.
+    An empty table stays empty, and other columns pass through unless named like a result.
     """
     if not 1 <= anchor_words <= min_words < 1 << 16:
         raise ValueError("need 1 <= anchor_words <= min_words < 65536")

@@ -102,7 +102,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton, lower: bool = False
     Words are separated by ASCII white space, and every ASCII punctuation mark is a word by itself.
     A word of any length is split into pieces; one that cannot be is a single, unknown token. With
     ``lower``, A to Z are read as a to z. A null or empty text counts zeros, and rows do not affect
-    one another.
+    one another. An empty table stays empty; other columns pass through unless named like a result.
     """
     shared = share(docs.sparkSession, automaton)
 

@@ -48,6 +48,7 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
         Both depend on the row's whole ``text`` alone. A null text is scored as an empty one.
+        An empty table stays empty, and other columns pass through unless named like a result.
         """
         shared = share(docs.sparkSession, self)
 
@@ -170,7 +171,10 @@ def _unpack_votes(packed: pa.ChunkedArray, voters: Voters) -> np.ndarray:
 
 
 def _fit_label_model(texts: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
-    """Poll all texts. Only a count per distinct vote pattern is collected, with the total size."""
+    """Poll all texts, and return the model with their total size.
+
+    Only a count per vote pattern is collected, so the number of voters bounds the rows.
+    """
 
     def vote(batch: pa.RecordBatch) -> dict:
         return {"votes": _pack_votes(voters.poll(batch["text"]).votes)}

@@ -57,7 +57,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, configure, tmp_path):
     assert read_token_store(spark, str(tmp_path / "tokens")).count() == len(kept["mixing"])
 
 
-def test_empty_tables(spark, tmp_path):
+def test_command_line_on_empty_tables(spark, configure, capsys, tmp_path):
     write_tables(spark, tmp_path)
-    result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and not result.collect()
+    configure({corpus_pipeline.OUTPUT_SETTING: "replaced by the option"})
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/tokens"])
+    assert capsys.readouterr().out.startswith("0 documents, 0 tokens")
+    assert read_token_store(spark, f"{tmp_path}/tokens").collect() == []

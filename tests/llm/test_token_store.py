@@ -52,7 +52,7 @@ def test_a_full_memory_changes_no_id(encoder, monkeypatch):
 def test_round_trip_format_and_random_access(spark, configure, sample_dir, vocabulary, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [row["text"] for row in table_rows(sample_dir, "documents")[:300]] + ODD_TEXTS
-    expected, folder = plain_ids(Tokenizer.from_file(vocabulary), texts), tmp_path / "a store"
+    expected, folder = plain_ids(Tokenizer.from_file(vocabulary), texts), tmp_path / "a störe"
     docs = documents(spark, reversed(list(enumerate(texts))))
     write_token_store(docs, str(folder), TextEncoder(vocabulary, 1, by_word=True))
 
