@@ -16,9 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siptally.functions.columns import ColumnOrName
+from siptally.session import fill_in_settings
 
 SLICE_BYTES = 2 << 20
 
+# Each batch is held by the executor and by its Python worker, and Spark's own limit is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(5 << 20)}
+
 Compute = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
 
@@ -38,12 +42,15 @@ def text_slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
     for start, stop in pairwise([0, *cuts, len(batch)]):
         yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and would keep the memory of the hungriest one.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
     rows: DataFrame, compute: Compute, schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that ``compute`` makes of each slice of ``rows``."""
+    fill_in_settings(rows.sparkSession, _SMALL_BATCHES)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +73,7 @@ def annotate(
     Only ``inputs`` go to Python. The result is unpacked by a generator, because Spark would
     otherwise run ``compute`` a second time for a filter on it.
     """
+    fill_in_settings(rows.sparkSession, _SMALL_BATCHES)
     layout = arrow_schema(schema)
 
     @F.arrow_udf(schema)
