@@ -39,7 +39,8 @@ COLUMNS = {
 ALL_REPORTS = tuple(COLUMNS)
 
 
-def _language_report(cube: DataFrame, names: DataFrame | None) -> DataFrame:
+def language_report(cube: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Each category's share of each language's volume, sorted, with codes or with ``names``."""
     shares = language_category_share(cube)
     if names is None:
         return sort_language_report(shares)
@@ -47,7 +48,8 @@ def _language_report(cube: DataFrame, names: DataFrame | None) -> DataFrame:
     return shape_report(named, shares.columns, {"lang_name": "lang"})
 
 
-def _hour_report(cube: DataFrame) -> DataFrame:
+def hour_report(cube: DataFrame) -> DataFrame:
+    """Each category's share of each local hour's volume, sorted."""
     shares = hour_category_share(cube)
     return sort_hour_report(shape_report(shares, ["drink_type", "true_hour", "percentage"]))
 
@@ -63,8 +65,8 @@ def write_reports(
     if len(files) > 1:
         cube = materialize(merge_cubes(cube), "merged-cube")
     reports = {
-        LANGUAGE_REPORT: lambda: _language_report(cube, names),
-        HOUR_REPORT: lambda: _hour_report(cube),
+        LANGUAGE_REPORT: lambda: language_report(cube, names),
+        HOUR_REPORT: lambda: hour_report(cube),
         TOTALS: lambda: totals.overall_mention_rate(cube),
         CATEGORY_TOTALS: lambda: sort_by_count(totals.category_totals(cube)),
         LANGUAGE_RATES: lambda: sort_by_rate(language_mention_rate(cube)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.functions.numbers import ALL_DIGITS
-from siptally.jobs.reports import ALL_REPORTS, write_reports
+from siptally.jobs.reports import ALL_REPORTS, hour_report, language_report, write_reports
 from siptally.lexicon import BILINGUAL, FULL, Lexicon, Profile
 from siptally.operators.cube import (
     matched_cube,
@@ -27,6 +27,7 @@ from siptally.sources.cubes import (
     with_text_line,
     write_cube,
     write_cube_text,
+    write_report,
 )
 from siptally.sources.files import Storage, needs_writing
 from siptally.sources.scratch import materialize
@@ -138,6 +139,18 @@ def write_matched_counts(
     return with_text_line(cube)
 
 
+def write_language_report(
+    spark: SparkSession, folders: Sequence[str], path: str, names: DataFrame | None = None
+) -> None:
+    """Write the language report of CSV cube folders to the file ``path``."""
+    write_report(language_report(read_cubes(spark, folders), names), path)
+
+
+def write_hour_report(spark: SparkSession, folders: Sequence[str], path: str) -> None:
+    """Write the local-hour report of CSV cube folders to the file ``path``."""
+    write_report(hour_report(read_cubes(spark, folders)), path)
+
+
 def run_study(
     spark: SparkSession,
     archive: str,

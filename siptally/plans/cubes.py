@@ -14,15 +14,11 @@ from siptally.sources.stored import write_table
 from siptally.sources.tables import read_table
 
 
-def _written_report(spark: SparkSession, data_dir: str, file: str) -> DataFrame:
-    folder = scratch_folder(spark, "report")
-    reports.write_reports(study.read_cubes(spark, exported_cubes(spark, data_dir)), folder, [file])
-    return reports.read_report(spark, folder, file)
-
-
 def language_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted language report file made from the monthly CSV cubes."""
-    return _written_report(spark, data_dir, reports.LANGUAGE_REPORT)
+    folder, file = scratch_folder(spark, "report"), reports.LANGUAGE_REPORT
+    study.write_language_report(spark, exported_cubes(spark, data_dir), f"{folder}/{file}")
+    return reports.read_report(spark, folder, file)
 
 
 LANGUAGE_SHARE_REPORT_SQL = f"""
@@ -34,7 +30,9 @@ LANGUAGE_SHARE_REPORT_SQL = f"""
 
 def hour_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted local-hour report file made from the monthly CSV cubes."""
-    return _written_report(spark, data_dir, reports.HOUR_REPORT)
+    folder, file = scratch_folder(spark, "report"), reports.HOUR_REPORT
+    study.write_hour_report(spark, exported_cubes(spark, data_dir), f"{folder}/{file}")
+    return reports.read_report(spark, folder, file)
 
 
 HOUR_SHARE_REPORT_SQL = f"""
