@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siptally.plans import sql
 from siptally.plans.inputs import drink_lexicon
 from siptally.sources.scratch import scratch_folder
-from siptally.sources.tables import read_table
+from siptally.sources.tables import SCHEMAS, read_table
 from siptally.streaming.authors import AudienceGrowth, DrinkSessions
 from siptally.streaming.base import MatchingJob
 from siptally.streaming.counts import HourlyShare, LanguageReport, MentionCube, SlidingTopTerms
@@ -22,9 +22,9 @@ def _feed(spark: SparkSession, data_dir: str, table: str = "posts") -> Feed:
 
 
 def _post_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
-    """The posts with no more than their text, their language and ``columns``."""
+    """A stream of posts whose files hold only the text, the language and ``columns``."""
     posts = read_table(spark, data_dir, "posts").select("text", "lang", *columns)
-    return table_feed(posts, scratch_folder(spark, "feed"))
+    return table_feed(posts, scratch_folder(spark, "feed"), schema=SCHEMAS["posts"])
 
 
 def stream_mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,13 @@ def cube_feed(cube_rows: DataFrame, folder: str) -> Feed:
     return Feed(outbox, inbox, stream_cube_rows(cube_rows.sparkSession, inbox))
 
 
-def table_feed(rows: DataFrame, folder: str, min_files: int = 6) -> Feed:
-    """Any stored rows as Parquet files, of which there are enough for several deliveries."""
+def table_feed(rows: DataFrame, folder: str, min_files: int = 6, schema: str | None = None) -> Feed:
+    """Any stored rows as enough Parquet files for several deliveries, read with ``schema``."""
     outbox, inbox = _boxes(rows, folder)
     writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_files))
     # Small row groups let many tasks share the few files of one delivery.
     writer.option("parquet.block.size", 8 * 1024 * 1024).parquet(outbox)
-    return Feed(outbox, inbox, stream_table(rows.sparkSession, inbox, rows.schema))
+    return Feed(outbox, inbox, stream_table(rows.sparkSession, inbox, schema or rows.schema))
 
 
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
