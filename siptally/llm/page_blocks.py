@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from siptally.llm.page_names import FURNITURE_NAMES, element_names
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that start a new block of text, elements without content, and those never read as text.
@@ -22,6 +24,8 @@ _UNREAD = frozenset(
     title video
     """.split()
 )
+# Elements in which anything inline is part of the running text, whatever it is called.
+_RUNNING_TEXT = HEADINGS | frozenset("blockquote dd dt li p pre td th".split())
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -33,9 +37,9 @@ _ENDS = {
     "p": HEADINGS,
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SPOKEN_ONLY = re.compile(r"(?<!\S)(?:sr-only|screen-reader-text|visually-?hidden)(?!\S)")
 # Python refuses to parse numbers of thousands of digits; none of these is a character anyway.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,12 @@ class _PageReader(HTMLParser):
         # Each open tag, whether it hides its content, and how long the path was before it.
         self._open: list[tuple[str, bool, int]] = []
         self._open_counts: Counter[str] = Counter()
+        self._block_counts: Counter[str] = Counter()
         self._path = [0]
         self._pieces: list[str] = []
         self._hidden = self._linked = 0
         self._last_depth = self._shallowest = 1
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -89,22 +94,29 @@ class _PageReader(HTMLParser):
         self._open_counts[tag] += 1
         self._hidden += hides
         self._in_link |= tag == "a" and "href" in values
-        if tag in _BLOCK:
-            naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = frozenset(part.lower() for part in _NAME_PART.findall(naming))
+        names = element_names(tag, values) if values or "-" in tag else frozenset()
+        if tag in _BLOCK or names & FURNITURE_NAMES and self._between_blocks():
+            self.end_block()
             self.elements.append(Element(tag, self._path[-1], names))
             self._path.append(len(self.elements) - 1)
+            self._block_counts[tag] += 1
+
+    def _between_blocks(self) -> bool:
+        """Whether an inline element that starts here stands apart from any sentence or code."""
+        running = self.elements[self._path[-1]].tag in _RUNNING_TEXT or self._open_counts["code"]
+        return not running and not self._has_text
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_counts[tag]:
             return
         # A stray inline end tag must not close the blocks that were opened inside it.
-        inline = tag not in _BLOCK and tag not in _UNREAD and not self._hidden
+        inline = not self._block_counts[tag] and tag not in _UNREAD and not self._hidden
         self._in_link &= tag != "a"
         while not (inline and self._open[-1][0] in _BLOCK):
             closed, hides, depth = self._open.pop()
-            if closed in _BLOCK:
+            if depth < len(self._path):
                 self.end_block()
+                self._block_counts[closed] -= 1
                 del self._path[depth:]
                 self._shallowest = min(self._shallowest, depth)
             self._open_counts[closed] -= 1
@@ -118,6 +130,7 @@ class _PageReader(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
             self._after_break &= data.isspace()
+            self._has_text |= not data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; some Python versions raise an error on it."""
@@ -131,19 +144,21 @@ class _PageReader(HTMLParser):
             share = min(1.0, self._linked / len(text))
             self.blocks.append(Block(text, self._path[-1], share, distance))
             self._last_depth = self._shallowest = depth
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._has_text = [], 0, False
 
 
 def _is_invisible(attributes: dict[str, str]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return hidden or _INVISIBLE.search(attributes.get("style", "")) is not None
+    style, classes = attributes.get("style", ""), attributes.get("class", "")
+    return bool(hidden or _INVISIBLE.search(style) or _SPOKEN_ONLY.search(classes))
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements, parents first, and the visible blocks of text in page order.
 
     Character references are decoded and white space is collapsed. One line break is a space, and
-    two in a row end a block.
+    two in a row end a block. An inline or custom element between blocks is a block itself if it is
+    named like an advert, a notice or other furniture.
     """
     reader = _PageReader()
     reader.feed(_HUGE_REFERENCE.sub("\ufffd", html))

@@ -7,18 +7,11 @@ from collections.abc import Iterator, Sequence
 from itertools import compress
 
 from siptally.llm.page_blocks import HEADINGS, Block, Element
+from siptally.llm.page_names import COMMENT_NAMES, FURNITURE_NAMES, name_words
 
-# Tags, and words of a class, id or role, that mark the furniture around an article.
+# Tags that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """
-    ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
+_TABLE_HEADS = frozenset("th thead tr".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _BODY_NAMES = frozenset("body content text".split())
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
@@ -55,21 +48,51 @@ def _prose(elements: Sequence[Element], blocks: Sequence[Block]) -> list[float]:
     return prose
 
 
-def _furniture(elements: Sequence[Element], prose: list[float]) -> list[bool]:
+def _link_targets(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[int, frozenset]:
+    """For each heading or section whose name merely spells out the heading, the words of that."""
+    spelt = {}
+    for block in blocks:
+        heading = elements[block.element]
+        words = name_words(block.text) if heading.tag in HEADINGS else frozenset()
+        if len(words) < 2 or words <= FURNITURE_NAMES or words & COMMENT_NAMES:
+            continue
+        if words <= heading.names:
+            spelt[block.element] = words
+        if elements[heading.parent].tag == "section" and words <= elements[heading.parent].names:
+            spelt[heading.parent] = words
+    return spelt
+
+
+def _around_story(elements: Sequence[Element]) -> list[float]:
+    """Whether each element is or holds the page's only ``article`` with a headline."""
+    headlines = _below(elements, [element.tag == "h1" for element in elements])
+    stories = [element.tag == "article" and h1 > 0 for element, h1 in zip(elements, headlines)]
+    is_sole = sum(stories) == 1 and headlines[stories.index(True)] == headlines[0]
+    return _below(elements, stories) if is_sole else [False] * len(elements)
+
+
+def _furniture(
+    elements: Sequence[Element], blocks: Sequence[Block], prose: list[float]
+) -> list[bool]:
     """Whether each element is part of a menu, footer, advert, comment or the like.
 
-    A wrapper that holds the headline and most of the text is not, whatever it is called. Nor is a
-    heading in the article's own header.
+    A wrapper that holds the story, or the headline and most of the text, is not, whatever it is
+    called. Nor is a heading in the article's own header, or the header row of one of its tables.
     """
     mass = _below(elements, prose)
     anchors = _below(elements, [element.tag in ("h1", "main") for element in elements])
     in_article = _within(elements, [_is_article(element) for element in elements])
+    around_story, spelt = _around_story(elements), _link_targets(elements, blocks)
     marked, headers = [], []
     for index, element in enumerate(elements):
-        signs = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
+        names = element.names.difference(spelt.get(index, ()))
+        signs = (names & FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
         wraps = anchors[index] and 2 * mass[index] > mass[0] and element.tag != "header"
-        if wraps or element.tag in ("html", "body", "main"):
+        wraps = wraps and (element.tag != "aside" or anchors[index] == anchors[0])
+        if wraps or around_story[index] or element.tag in ("html", "body", "main"):
             signs = set()
+        if element.tag in _TABLE_HEADS and in_article[index]:
+            signs -= {"header"}
         own_header = signs == {"header"} and in_article[index]
         headers.append(own_header)
         marked.append(bool(signs) and not own_header)
@@ -132,7 +155,7 @@ def block_features(
 ) -> Iterator[dict[str, float]]:
     """The features of each block, by name."""
     prose = _prose(elements, blocks)
-    furniture = _furniture(elements, prose)
+    furniture = _furniture(elements, blocks, prose)
     prose = [0.0 if excluded else own for own, excluded in zip(prose, furniture)]
     in_article = _within(elements, _landmarks(elements, prose))
     in_listing = _within(elements, _listings(elements, blocks))

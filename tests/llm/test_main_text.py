@@ -45,6 +45,24 @@ PAGES = {
         <div class=part><p>Nobody left.</p><p>{SECOND}</p></div><div>{MENU}</div>""",
 }
 
+# Layouts whose names point the wrong way, or stand on elements that are no blocks.
+MISLEADING_PAGES = {
+    "subject classes": f"""<header><h1>The Gazette</h1></header>
+        <div class="post tag-social category-legal">{STORY}</div><aside>{CHATTER}</aside>""",
+    "state classes": f"""<div class="page has-sidebar layout--with-ads noComments">
+        <div class=entry-content>{STORY}</div></div><div class=sidebar><p>{CHATTER}</p></div>""",
+    "short story, long thread": f"""<div class=content-sidebar-wrap><article>{STORY}</article></div>
+        <div class=comments>{COMMENT * 9}</div>""",
+    "teaser with a headline": f"""<div class=entry-content>{STORY}</div>
+        <aside><article><h1>Elsewhere</h1><p>{CHATTER}</p></article></aside>""",
+    "inline adverts": f"""<article><h1>A hard winter</h1><p>{FIRST}</p>
+        <ins class=adsbygoogle>{CHATTER}</ins> <span class=ad><span>Buy</span> boots.</span>
+        <p>Nobody left.<span class=sr-only>Opens a new tab</span></p><p>{SECOND}</p></article>""",
+    "custom elements": f"""<cookie-banner>{CHATTER}</cookie-banner><article><h1>A hard winter</h1>
+        <p>{FIRST}</p><amp-ad><p>{CHATTER}</amp-ad><p>Nobody <side-note>left</side-note>.</p>
+        <p>{SECOND}</p><user-comments><p>{CHATTER}</p></user-comments></article>""",
+}
+
 
 def content(page, **options):
     return [text for text, is_content in label_blocks(page, **options) if is_content]
@@ -69,6 +87,21 @@ def test_article_is_found_in_any_layout(layout):
     assert content(PAGES[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("layout", MISLEADING_PAGES)
+def test_article_is_found_despite_misleading_names(layout):
+    assert content(MISLEADING_PAGES[layout]) == ARTICLE
+
+
+def test_parts_of_an_article_that_are_named_like_furniture_stay():
+    page = f"""<article>{STORY}<h2 id=related-work>Related work</h2>
+        <table><tr class=header><th>Year<tr><td>1963</table>
+        <pre><span class=comment># thaw</span> melt()</pre>
+        <section id=legal-background><h2>Legal background</h2><p>{FIRST}</p></section>
+        <section id=reader-comments><h2>Reader comments</h2><p>{CHATTER}</p></section></article>"""
+    parts = ["Related work", "Year", "1963", "# thaw melt()", "Legal background", FIRST]
+    assert content(page) == ARTICLE + parts
+
+
 @pytest.mark.parametrize("wanted", [ARTICLE, ARTICLE[1:]], ids=["headline", "no headline"])
 def test_weights_fitted_on_some_layouts_carry_over_to_the_others(spark, wanted):
     pages = list(PAGES.values())
@@ -95,6 +128,16 @@ def test_any_markup_is_read(pieces):
     assert all(text == text.strip() != "" for text, _ in label_blocks("".join(pieces)))
 
 
+TAGS = ["<i class=ad>", *"<i> </i> <x-ad> </x-ad> <b> </b> <p> </p> <li> <h1> <svg> </svg>".split()]
+
+
+@given(st.lists(st.sampled_from([*TAGS, "x"]), max_size=30))
+@settings(deadline=None, max_examples=500)
+def test_badly_nested_furniture_ends_with_its_parent(pieces):
+    page = f"<aside>{''.join(pieces)}</aside><article>{STORY}</article>"
+    assert content(page) == ARTICLE
+
+
 def test_sample_pages_give_their_article_element(spark, sample_dir):
     expected = []
     for page in table_rows(sample_dir, "pages"):
