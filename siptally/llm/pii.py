@@ -21,6 +21,8 @@ from siptally.llm.pii_kinds import (
     ASSIGNED_SECRET,
     FORMATTED,
     GIVEN_NAMES,
+    NAME_LINK,
+    PLACED_SECRETS,
     SURNAME,
     WORD_END,
     WORD_START,
@@ -47,7 +49,8 @@ def replace_personal_data(
     It replaces e-mail, IP and hardware addresses, phone, card, bank account and social security
     numbers, secrets, and people's names. A name is recognised after a title or a listed given
     name, and then wherever it stands alone in that text. Given names change places within their
-    group of ``given_names``, so only they can reappear in the output, for someone else.
+    group of ``given_names``, so only they can reappear in the output, for someone else. Initials
+    and particles such as *van* stay.
 
     Whoever knows ``key`` can test guesses of the real values, and it can be derived from the query
     plan, so guard both. A text without personal data, a null one included, comes back unchanged.
@@ -131,12 +134,13 @@ def _names_in(text: str, swaps: Mapping[str, str]) -> Column:
     """The parts of all full names in a text, each as one more alternative of a pattern."""
     full_names = F.regexp_extract_all(text, F.lit(full_name_pattern(sorted(swaps))), 1)
     parts = F.array_distinct(F.flatten(F.transform(full_names, lambda name: F.split(name, " "))))
+    parts = F.filter(parts, lambda part: ~part.rlike(rf"\A{NAME_LINK}\z"))
     # Descending order tries a double-barrelled name before its first half.
     return F.concat_ws("|", F.lit(""), F.sort_array(parts, asc=False))
 
 
 def _mention_pattern(names: Column) -> Column:
-    formats = "|".join([*(kind.pattern for kind in FORMATTED), ASSIGNED_SECRET])
+    formats = "|".join([*PLACED_SECRETS, *(kind.pattern for kind in FORMATTED), ASSIGNED_SECRET])
     return F.concat(F.lit(f"{WORD_START}(?:{formats}"), names, F.lit(f"){WORD_END}"))
 
 
@@ -169,7 +173,7 @@ def _draw(entities: DataFrame, key: str) -> DataFrame:
 
     classes = " ".join(f"WHEN lower(c) RLIKE r'{p}' THEN '{to}'" for p, to in ALPHABETS.items())
     scrambled = f"""
-        array_join(transform(regexp_extract_all(value, '.', 0), (c, i) -> aggregate(
+        array_join(transform(regexp_extract_all(value, '(?s).', 0), (c, i) -> aggregate(
             array(CASE WHEN i < head OR i >= tail THEN c
                 WHEN hexadecimal AND c RLIKE '[a-fA-F]' THEN 'abcdef' {classes} ELSE c END),
             '',

@@ -9,6 +9,7 @@ WORD_END = r"(?![\p{L}\p{N}])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|[sr]k_(?:live|test)_|xox[abps]-"
+_WEB_TOKEN = r"eyJ[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]++"
 _COMPACT = r"lower(regexp_replace(mention, r'[^\p{Alnum}]', ''))"
 
 
@@ -37,7 +38,7 @@ FORMATTED = (
         "lower(mention)",
         tail=r"\.[^.]+",
     ),
-    Kind("secret", rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", head=_KEY_PREFIX),
+    Kind("secret", rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+|{_WEB_TOKEN}", head=f"{_KEY_PREFIX}|eyJ"),
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?", _COMPACT, head="[a-z]{2}"),
     Kind(
         "card",
@@ -70,15 +71,27 @@ ASSIGNED_SECRET = (
     r"(?=[\w/+-]{0,64}\d)[\w/+-]{8,}+"
 )
 
+# Secrets known by their place: a password in a URL, a bearer token, the body of a private key.
+PLACED_SECRETS = (
+    r"(?<=:)(?=[^\s/@]{1,128}+@)(?<=://[^\s/:@]{0,64}:)[^\s/@]++",
+    r"(?<=Bearer )(?!eyJ)(?=[\w/+~-]{0,64}\d)[\w/+~-]{16,}+",
+    r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)(?=[A-Za-z\d+/]{40})[A-Za-z\d+/=\r\n]++",
+)
+
 # The tail lists the endings that show the gender of a name's bearer.
+_CLAN = r"[OD][\x27’]"
 SURNAME = Kind(
     "surname",
-    r"\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?",
+    rf"(?:{_CLAN})?\p{{Lu}}\p{{Ll}}+(?:-?\p{{Lu}}\p{{Ll}}+)?",
+    head=_CLAN,
     tail="(?<=..)(?:[оеё]ва?|ина?|ая|ий|ος|ης|ου|sk[ai]|ová|[oe]va?|son|dóttir|a)",
 )
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
 
+# Initials and particles, which may stand between the parts of a name and are left as they are.
+NAME_LINK = r"(?:\p{Lu}\.|da|de|del|della|den|der|di|dos|du|la|le|van|von)"
+
 # Common given names by script and gender. A name is replaced by another of its group.
 GIVEN_NAMES = {
     ("latin", "female"): """
@@ -124,6 +137,7 @@ ALPHABETS = {
 def full_name_pattern(given_names: Iterable[str]) -> str:
     """Matches a listed given name or a title, and the names after it. Group 1 has the names."""
     titles, given = "|".join(TITLES), "|".join(given_names)
-    lead = rf"(?:(?:{titles})\.? ){{1,3}}|(?=(?:{given}) \p{{Lu}}\p{{Ll}})"
-    names = rf"(?:(?:{given}) ){{0,3}}{SURNAME.pattern}(?: {SURNAME.pattern})?"
+    family = rf"(?:{NAME_LINK} ){{0,3}}{SURNAME.pattern}"
+    lead = rf"(?:(?:{titles})\.? ){{1,3}}|(?=(?:{given}) {family})"
+    names = rf"(?:(?:{given}) ){{0,3}}{family}(?: {SURNAME.pattern})?"
     return rf"(?=\p{{Lu}}){WORD_START}(?:{lead})({names}){WORD_END}"
