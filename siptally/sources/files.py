@@ -31,6 +31,10 @@ class Storage:
         """Whether the job that wrote ``folder`` ran to its end."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``, without those that Spark treats as hidden."""
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))

@@ -21,6 +21,10 @@ from siptally.sources.files import Storage
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Appending merges the files below this size once in so many versions.
+SMALL_FILE_BYTES = 32 << 20
+COMPACT_EVERY = 64
+
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder, all or nothing, and return a scan of it."""
@@ -61,10 +65,26 @@ class StoredTable:
         return change in self._manifest().changes
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:
-        """Add ``rows`` without reading the table."""
+        """Add ``rows`` as new files, and now and then ``compact`` the small ones."""
+        manifest = self._manifest()
+        if change in manifest.changes:
+            return
+        self._commit(manifest, rows, manifest.files, change)
+        if (manifest.version + 1) % COMPACT_EVERY == 0:
+            self.compact()
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the files below ``small_bytes`` into ones of about twice that size or more.
+
+        The list of files then grows with the rows, and not with the batches that brought them.
+        """
         manifest = self._manifest()
-        if change not in manifest.changes:
-            self._commit(manifest, rows, manifest.files, change)
+        sizes = {file: self._storage.size(f"{self._folder}/{file}") for file in manifest.files}
+        small = [file for file, size in sizes.items() if size < small_bytes]
+        if len(small) > 1:
+            parts = max(1, sum(sizes[file] for file in small) // (2 * small_bytes))
+            large = sorted(sizes.keys() - small)
+            self._commit(manifest, self._scan(small).coalesce(parts), large, None)
 
     def rewrite(
         self, transform: Transform, change: str | None = None, affected: Transform | None = None

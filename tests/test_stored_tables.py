@@ -40,6 +40,27 @@ def test_a_table_may_remember_only_its_last_changes(spark, tmp_path):
     assert table.read().count() == 5
 
 
+def test_appends_merge_their_small_files_and_still_skip_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("siptally.sources.stored.COMPACT_EVERY", 3)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, memory=1)
+    for change in "abccdee":
+        table.append(local_table(spark, [(change, 1)], SCHEMA), change)
+    assert_rows(table.read(), [(change, 1) for change in "abcde"])
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_compacting_leaves_large_files_and_earlier_readers_alone(spark, table):
+    table.compact()
+    table.append(spark.range(0, 2_000, 1, 1).selectExpr("md5(string(id)) AS key", "1 AS n"))
+    (large,) = table.read().inputFiles()
+    for key in ("a", None):
+        table.append(local_table(spark, [(key, 2)], SCHEMA))
+    earlier = table.read()
+    table.compact(small_bytes=10_000)
+    assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
+    assert_rows(table.read(), rows_of(earlier))
+
+
 def test_an_upsert_replaces_equal_keys_and_leaves_earlier_readers_alone(spark, table):
     old = [("a", 1), ("b", 1), (None, 1)]
     table.append(local_table(spark, old, SCHEMA))
