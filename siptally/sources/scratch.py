@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,11 +18,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="siptally-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='siptally-')}"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

@@ -123,3 +123,8 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "edges")
+
+
+def test_local_scratch_space_leaves_the_session_as_it_is(spark):
+    assert scratch_folder(spark, "edges").startswith("file:/")
+    assert spark.sparkContext.getCheckpointDir() is None
