@@ -126,5 +126,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_local_scratch_space_leaves_the_session_as_it_is(spark):
-    assert scratch_folder(spark, "edges").startswith("file:/")
-    assert spark.sparkContext.getCheckpointDir() is None
+    changes = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=changes.append
+    )
+    folder = scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "edges")
+    spark.range(3).write.parquet(folder)
+    assert spark.read.parquet(folder).count() == 3
+    assert folder.startswith("file:/") and changes == []
