@@ -5,52 +5,52 @@ thins its languages. Iterative proportional fitting (Deming and Stephan, 1940) f
 each level of each column such that all marginals hold together. The product of a document's
 factors, at most 1, is its chance of being kept.
 
-Targets map each column to the weights of its levels. Levels are compared as strings. The level
-``None`` stands for null and for every level that is not named; without it, those weigh nothing.
+Targets map each column to the weights of its levels, which are compared as strings. In a mapping of
+weights, ``None`` stands for null and for every level that is not named; without it, those weigh
+nothing. A table of weights has one row of ``level`` and ``weight`` for each of any number of
+levels. There null is a level like any other, and a level without a row weighs nothing.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.functions.columns import sql_string
+from siptally.llm.batches import private_name
+from siptally.llm.raking import TOLERANCE, ArrayRaking, TableRaking, marginals, on_axis
+from siptally.llm.tables import store, store_with
+from siptally.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup_join
+from siptally.sources.tables import local_table
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
-# Only the table of tokens per combination of named levels is collected, so this bounds its size.
-MAX_CELLS = 2_000_000
-_TOLERANCE = 1e-6
+_LEVEL = ["axis", "key"]
 
 
-def tempered_weights(
-    rows: DataFrame, column: str, tokens: str, exponent: float = 0.5, named: int = 250
-) -> Weights:
-    """Weights that flatten ``column``: each level's tokens to the power ``exponent``.
-
-    The ``named`` largest levels get a weight each. All others are pooled with the nulls.
-    """
+def tempered_weights(rows: DataFrame, column: str, tokens: str, exponent: float = 0.5) -> DataFrame:
+    """Weights that flatten ``column``: every level's tokens to the power ``exponent``."""
     sizes = rows.groupBy(F.col(column).cast("string").alias("level"))
-    sizes = sizes.agg(F.sum(_size(tokens)).alias("size")).rollup("level")
-    sizes = sizes.agg(F.expr("sum(size) AS size"), F.expr("grouping(level) = 1 AS is_total"))
-    largest = sizes.where("size > 0 AND (is_total OR level IS NOT NULL)")
-    largest = largest.orderBy(F.desc("is_total"), F.desc("size"), "level").take(named + 1)
-    levels = {row.level: row["size"] for row in largest}
-    levels[None] = levels.get(None, 0) - sum(row["size"] for row in largest[1:])
-    return {level: size**exponent for level, size in levels.items() if size}
+    sizes = sizes.agg(F.sum(_size(tokens)).alias("size")).where("size > 0")
+    return store(sizes.select("level", F.pow("size", exponent).alias("weight")), "weights")
 
 
 def _size(tokens: str) -> Column:
     return F.greatest(F.col(tokens).cast("bigint"), F.lit(0))
 
 
-def _slot(column: str, levels: Sequence[str]) -> Column:
-    """The place of a row's level in ``levels``, from 1, or 0 for null and any other."""
-    names = F.expr(f"CAST(array({', '.join(map(sql_string, levels))}) AS array<string>)")
-    return F.coalesce(F.array_position(names, F.col(column).cast("string")), F.lit(0)).cast("int")
+def _strings(values: Sequence[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(sql_string, values))}) AS array<string>)")
+
+
+def _key(column: str, named: Sequence[str] | None = None) -> Column:
+    """A row's level as a join key, which is empty for null and for any level outside ``named``."""
+    level = F.col(column).cast("string")
+    own = level.isNotNull() if named is None else F.array_contains(_strings(named), level)
+    return F.when(own, F.concat(F.lit("="), level)).otherwise("")
 
 
 @dataclass(frozen=True)
@@ -58,93 +58,129 @@ class Mixture:
     """Calibrated sampling rates.
 
     Attributes:
-        levels: The named levels of each column.
-        factors: For each column, the factor of the unnamed levels and then of each named one.
+        named: For each column, the levels that its mapping of weights names; ``None`` for a table.
+        factors: The ``factor`` of each ``key`` on each ``axis``, the place of its column.
         budget: The tokens that a sample is expected to hold.
-        error: The largest gap between an expected share and its target; about 0 unless the
-            targets contradict each other or ask for more tokens than there are.
+        error: The largest share of the sample that would have to change its level for one column
+            to meet its targets; about 0 unless the targets contradict each other.
+        memory_bytes: The size up to which a column's factors are broadcast.
     """
 
-    levels: Mapping[str, Sequence[str]]
-    factors: Mapping[str, Sequence[float]]
+    named: Mapping[str, Sequence[str] | None]
+    factors: DataFrame
     budget: float
     error: float
+    memory_bytes: int = BROADCAST_BYTES
 
     def sample(self, docs: DataFrame, seed: int = 0, identity: Column | None = None) -> DataFrame:
-        """Add each row's ``probability`` and whether it is ``selected``, without a shuffle.
+        """Add each row's ``probability`` and whether it is ``selected``.
 
+        The rows are shuffled only for a column whose factors are too many to broadcast.
         The draw is a hash of ``identity``, by default of ``doc_id`` and ``text``. So a rerun picks
         the same rows, and repeated rows stay or go together.
         An empty table stays empty, and other columns pass through unless named like a result.
         """
-        rate = F.lit(1.0)
-        for column, levels in self.levels.items():
-            factors = F.expr(f"array({', '.join(f'{f!r}D' for f in self.factors[column])})")
-            rate *= factors[_slot(column, levels)]
         identity = F.xxhash64("doc_id", "text") if identity is None else identity
         draw = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 11) / 2.0**53
-        return docs.withColumns({"probability": F.least(rate, F.lit(1.0)), "selected": draw < rate})
+        keys = _keys(self.named)
+        rows = docs.select(F.struct("*").alias("row"), draw.alias("draw"), *keys.values())
+        for axis, (key, named) in enumerate(zip(keys, self.named.values())):
+            factors = on_axis(self.factors, axis, f"factor AS factor_{axis}")
+            if named is None:
+                rows = lookup_join(rows, factors, [key], "left", self.memory_bytes)
+            else:
+                rows = rows.withColumn(f"factor_{axis}", _inline(dict(factors.collect()), key))
+        product = math.prod(F.col(f"factor_{axis}") for axis in range(len(keys)))
+        rate = F.least(F.coalesce(product, F.lit(0.0)), F.lit(1.0))
+        name = private_name()
+        result = F.struct(rate.alias("probability"), (F.col("draw") < rate).alias("selected"))
+        results = {field: F.col(name)[field] for field in ("probability", "selected")}
+        return rows.select("row.*", result.alias(name)).withColumns(results).drop(name)
+
+
+def _keys(named: Mapping[str, Sequence[str] | None]) -> dict[str, Column]:
+    return {f"key_{i}": _key(c, named[c]).alias(f"key_{i}") for i, c in enumerate(named)}
+
+
+def _inline(factors: Mapping[str, float], key: str) -> Column:
+    values = _strings([str(factor) for factor in factors.values()]).cast("array<double>")
+    return F.try_element_at(F.map_from_arrays(_strings(list(factors)), values), F.col(key))
 
 
 def calibrate(
-    rows: DataFrame, targets: Mapping[str, Weights], tokens: str, budget: float | None = None
+    rows: DataFrame,
+    targets: Mapping[str, Weights],
+    tokens: str,
+    budget: float | None = None,
+    memory_bytes: int = BROADCAST_BYTES,
 ) -> Mixture:
     """Rake the ``tokens`` of all rows to ``targets``, for a sample of ``budget`` tokens.
 
     By default the budget is about the largest for which the targets can be met without repeating
     a document. A null or negative token count is 0. A level without tokens cannot be sampled, and
     the others share its weight. An empty table gives a mixture that selects nothing.
+
+    The token counts per combination of levels are raked in memory up to ``memory_bytes``, and by
+    joins beyond that. Both ways take the same steps.
     """
-    if not targets or any(w < 0 for weights in targets.values() for w in weights.values()):
-        raise ValueError("need targets for at least one column, and no negative weights")
-    named = {c: [level for level in weights if level is not None] for c, weights in targets.items()}
-    if math.prod(len(names) + 1 for names in named.values()) > MAX_CELLS:
-        raise ValueError(f"the targets name over {MAX_CELLS} combinations; pool the small levels")
-    levels = {column: [str(name) for name in names] for column, names in named.items()}
-    keys = [_slot(column, levels[column]).alias(f"slot_{i}") for i, column in enumerate(levels)]
-    cells = rows.groupBy(*keys).agg(F.sum(_size(tokens)).alias("supply")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
-    *slots, supply = (column.to_numpy() for column in cells.columns)
-
-    wanted = [np.array([targets[c].get(n, 0) for n in [None, *named[c]]], float) for c in named]
-    supply = supply * np.all([weights[slot] > 0 for weights, slot in zip(wanted, slots)], axis=0)
-    if not supply.any():
-        return Mixture(levels, {c: [0.0] * (len(levels[c]) + 1) for c in levels}, 0.0, 0.0)
-    stocks = [np.bincount(slot, supply, len(weights)) for weights, slot in zip(wanted, slots)]
-    shares = [w * (stock > 0) / w[stock > 0].sum() for w, stock in zip(wanted, stocks)]
-
-    ceiling = min((stock[s > 0] / s[s > 0]).min() for stock, s in zip(stocks, shares))
+    spark = rows.sparkSession
+    weights = _weight_table(spark, targets)
+    named = {
+        column: None if isinstance(own, DataFrame) else [str(n) for n in own if n is not None]
+        for column, own in targets.items()
+    }
+    keys = list(_keys(named))
+    cells = rows.groupBy(*_keys(named).values()).agg(F.sum(_size(tokens)).alias("supply"))
+    for axis, key in enumerate(keys):
+        cells = lookup_join(cells, on_axis(weights, axis), [key], "left_semi", memory_bytes)
+    cells, (count,) = store_with(cells.where("supply > 0"), "cells", F.count("*"))
+    if not count:
+        return Mixture(named, local_table(spark, [], "axis int, key string, factor double"), 0, 0)
+
+    levels = store(marginals(cells, keys, "stock").join(weights, _LEVEL), "levels")
+    levels = _exact_goals(levels, budget)
+    small = fits_broadcast(cells, memory_bytes) and fits_broadcast(levels, memory_bytes)
+    raking = (ArrayRaking if small else TableRaking)(cells, levels, keys)
     best = None
-    for size in ceiling * 0.9 ** np.arange(20) if budget is None else [budget]:
-        factors, kept, error = _rake(slots, supply, shares, size)
+    for step in range(20 if budget is None else 1):
+        factors, kept, error = raking.fit(0.9**step)
         # A smaller sample has to be clearly closer to the targets to be worth it.
-        if best is None or error < 0.9 * best.error:
-            best = Mixture(levels, {c: f.tolist() for c, f in zip(levels, factors)}, kept, error)
-        if error < _TOLERANCE:
-            break
-    return best
-
-
-def _rake(
-    slots: Sequence[np.ndarray],
-    supply: np.ndarray,
-    shares: Sequence[np.ndarray],
-    budget: float,
-    sweeps: int = 300,
-) -> tuple[list[np.ndarray], float, float]:
-    """Scale one column after another to its marginal; the factors, tokens kept and error."""
-    factors = [(share > 0).astype(float) for share in shares]
-
-    def marginal(column: int) -> np.ndarray:
-        rates = np.prod([factor[slot] for factor, slot in zip(factors, slots)], axis=0)
-        return np.bincount(slots[column], supply * np.minimum(rates, 1), len(shares[column]))
-
-    for _ in range(sweeps):
-        for column, share in enumerate(shares):
-            scale = budget * share / np.maximum(marginal(column), 1e-100)
-            factors[column] = np.minimum(factors[column] * scale, 1e30)
-        kept = float(marginal(0).sum())
-        gaps = (np.abs(marginal(i) / max(kept, 1e-100) - s).max() for i, s in enumerate(shares))
-        if (error := float(max(gaps))) < _TOLERANCE and abs(kept - budget) <= _TOLERANCE * budget:
+        if best is None or error < 0.9 * best[-1]:
+            best = factors, kept, error
+        if error < TOLERANCE:
             break
-    return factors, kept, error
+    factors, kept, error = best
+    table = raking.table(factors).select(*_LEVEL, "factor")
+    return Mixture(named, store(table, "factors"), kept, error, memory_bytes)
+
+
+def _weight_table(spark: SparkSession, targets: Mapping[str, Weights]) -> DataFrame:
+    """The positive weights of all columns, as ``axis``, ``key`` and ``weight``."""
+    if not targets:
+        raise ValueError("need targets for at least one column")
+    tables = []
+    for axis, weights in enumerate(targets.values()):
+        if not isinstance(weights, DataFrame):
+            entries = [(None if n is None else str(n), float(w)) for n, w in weights.items()]
+            weights = local_table(spark, entries, "level string, weight double")
+        columns = F.lit(axis), _key("level"), F.col("weight").cast("double")
+        tables.append(weights.select(*columns).toDF(*_LEVEL, "weight"))
+    table = reduce(DataFrame.union, tables)
+    table, (negative,) = store_with(table, "weights", F.expr("count_if(weight < 0)"))
+    if negative:
+        raise ValueError("weights must not be negative")
+    return table.where("weight > 0")
+
+
+def _by_axis(values: Mapping[int, float]) -> Column:
+    """The value for a level's ``axis``."""
+    return F.array(*(F.lit(float(values[axis])) for axis in sorted(values)))[F.col("axis")]
+
+
+def _exact_goals(levels: DataFrame, budget: float | None) -> DataFrame:
+    """Goals in proportion to the weights, by default as large as the scarcest level allows."""
+    totals = dict(levels.groupBy("axis").sum("weight").collect())
+    levels = levels.withColumn("share", F.col("weight") / _by_axis(totals))
+    if budget is None:
+        (budget,) = levels.selectExpr("min(stock / share)").first()
+    return levels.withColumns({"held": F.lit(0), "goal": budget * F.col("share")})

@@ -198,7 +198,7 @@ def balance(docs: DataFrame) -> tuple[DataFrame, Topics, Mixture]:
     vectors = with_word_vectors(docs.select("doc_id", "source", "lang", "text", identity))
     vectors = store(vectors.drop("text"), "word-vectors")
     targets = {name: tempered_weights(vectors, name, "n_words") for name in ("source", "lang")}
-    topics = fit_topics(vectors, [lang for lang in targets["lang"] if lang is not None])
+    topics = fit_topics(vectors, sorted(row.level for row in targets["lang"].dropna().collect()))
     profiles = topics.assign(vectors).drop("vector")
     targets["topic"] = tempered_weights(profiles, "topic", "n_words")
     return profiles, topics, calibrate(profiles, targets, "n_words")

@@ -68,7 +68,30 @@ def test_odd_rows_missing_levels_and_contradictions(spark):
     # The same rows cannot hold both 0.9 and 0.1 of the tokens; a half comes closest to both.
     contradicting = {"source": {"web": 9, None: 1}, "lang": {"en": 1, "de": 9}}
     assert calibrate(docs, contradicting, "tokens").error == pytest.approx(0.4)
-    assert tempered_weights(docs, "lang", "tokens", named=1) == {"en": 300**0.5, None: 10}
+    assert dict(tempered_weights(docs, "lang", "tokens").collect()) == {"en": 300**0.5, "de": 10}
+    assert dict(tempered_weights(docs, "source", "tokens").collect()) == {"web": 300**0.5, None: 10}
+
+
+def test_each_of_many_small_levels_gets_its_own_share(spark):
+    rows = [(n, "", f"site{n}", f"lang{n}", 0, 100) for n in range(1_500)]
+    docs = local_table(spark, rows + [(-1, "", "web", None, 0, 75_000)], SCHEMA)
+    targets = {name: tempered_weights(docs, name, "tokens") for name in ("source", "lang")}
+    found = by_id(calibrate(docs, targets, "tokens").sample(docs))
+    assert [row.probability for row in found] == pytest.approx([750**-0.5] + [1] * 1_500)
+
+
+def test_raking_by_salted_joins_equals_raking_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("siptally.operators.joins.HOT_KEY_ROWS", 2)
+    sizes = {("web", "en"): 9_000, ("web", ""): 4_000, (None, "en"): 4_500, (None, ""): 2_010}
+    rows = [(n, "", *cell, 0, size) for n, (cell, size) in enumerate(sizes.items())]
+    docs = with_clashes(local_table(spark, rows, SCHEMA))
+    targets = {name: tempered_weights(docs, name, "tokens") for name in ("source", "lang")}
+    held = calibrate(docs, targets, "tokens", 5_000)
+    monkeypatch.setattr("siptally.llm.mixing.ArrayRaking", None)
+    joined = calibrate(docs, targets, "tokens", 5_000, memory_bytes=0)
+    wanted, found = by_id(held.sample(docs)), by_id(joined.sample(docs))
+    assert [row.probability for row in found] == pytest.approx([row.probability for row in wanted])
+    assert joined.budget == pytest.approx(5_000) and joined.error < 1e-6 and kept_clashes(found)
 
 
 def test_empty_table(spark):
