@@ -61,6 +61,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that large sources, languages and topics weigh less.
 
+    Half of the words are kept, and all of a level that is too small to fill its share of them.
     A null source or language is a level of its own. Documents without words weigh nothing but are
     drawn like any other, and repeated rows stay or go together.
     """

@@ -29,6 +29,8 @@ from siptally.sources.tables import local_table
 Weights = Mapping[str | None, float] | DataFrame
 
 _LEVEL = ["axis", "key"]
+# Sums of the same weights may differ by up to this ratio with the order of their terms.
+_ROUNDING = 1 + 1e-9
 
 
 def tempered_weights(rows: DataFrame, column: str, tokens: str, exponent: float = 0.5) -> DataFrame:
@@ -59,7 +61,8 @@ class Mixture:
 
     Attributes:
         named: For each column, the levels that its mapping of weights names; ``None`` for a table.
-        factors: The ``factor`` of each ``key`` on each ``axis``, the place of its column.
+        factors: The ``factor`` of each ``key`` on each ``axis``, the place of its column. It is
+            infinite for a level that is kept whole.
         budget: The tokens that a sample is expected to hold.
         error: The largest share of the sample that would have to change its level for one column
             to meet its targets; about 0 unless the targets contradict each other.
@@ -91,7 +94,8 @@ class Mixture:
             else:
                 rows = rows.withColumn(f"factor_{axis}", _inline(dict(factors.collect()), key))
         product = math.prod(F.col(f"factor_{axis}") for axis in range(len(keys)))
-        rate = F.least(F.coalesce(product, F.lit(0.0)), F.lit(1.0))
+        # A level without a factor drops the row. Else a whole one keeps it, even against a 0.
+        rate = F.least(F.nanvl(F.coalesce(product, F.lit(0.0)), F.lit(1.0)), F.lit(1.0))
         name = private_name()
         result = F.struct(rate.alias("probability"), (F.col("draw") < rate).alias("selected"))
         results = {field: F.col(name)[field] for field in ("probability", "selected")}
@@ -116,9 +120,13 @@ def calibrate(
 ) -> Mixture:
     """Rake the ``tokens`` of all rows to ``targets``, for a sample of ``budget`` tokens.
 
-    By default the budget is about the largest for which the targets can be met without repeating
-    a document. A null or negative token count is 0. A level without tokens cannot be sampled, and
-    the others share its weight. An empty table gives a mixture that selects nothing.
+    A level that cannot fill its share of the budget is kept whole, and the other levels of its
+    column make up the shortfall in proportion to their weights. The sample exceeds the budget only
+    if the whole levels of all columns together do. Without a budget the shares hold exactly, so
+    the scarcest level sets the size of the sample.
+
+    A null or negative token count is 0. A level without tokens cannot be sampled, and the others
+    share its weight. An empty table gives a mixture that selects nothing.
 
     The token counts per combination of levels are raked in memory up to ``memory_bytes``, and by
     joins beyond that. Both ways take the same steps.
@@ -138,7 +146,15 @@ def calibrate(
         return Mixture(named, local_table(spark, [], "axis int, key string, factor double"), 0, 0)
 
     levels = store(marginals(cells, keys, "stock").join(weights, _LEVEL), "levels")
-    levels = _exact_goals(levels, budget)
+    if budget is None:
+        levels = _exact_goals(levels)
+    else:
+        levels = _spread_shortfall(levels, len(keys), budget)
+        for axis, key in enumerate(keys):
+            thinned = on_axis(levels.where("NOT whole"), axis)
+            cells = lookup_join(cells, thinned, [key], "left_semi", memory_bytes)
+        cells = store(cells, "cells")
+        levels = _remaining_goals(levels, marginals(cells, keys, "free"), len(keys), budget)
     small = fits_broadcast(cells, memory_bytes) and fits_broadcast(levels, memory_bytes)
     raking = (ArrayRaking if small else TableRaking)(cells, levels, keys)
     best = None
@@ -150,7 +166,7 @@ def calibrate(
         if error < TOLERANCE:
             break
     factors, kept, error = best
-    table = raking.table(factors).select(*_LEVEL, "factor")
+    table = raking.table(factors).selectExpr(*_LEVEL, "if(whole, double('inf'), factor) AS factor")
     return Mixture(named, store(table, "factors"), kept, error, memory_bytes)
 
 
@@ -177,10 +193,56 @@ def _by_axis(values: Mapping[int, float]) -> Column:
     return F.array(*(F.lit(float(values[axis])) for axis in sorted(values)))[F.col("axis")]
 
 
-def _exact_goals(levels: DataFrame, budget: float | None) -> DataFrame:
-    """Goals in proportion to the weights, by default as large as the scarcest level allows."""
+def _exact_goals(levels: DataFrame) -> DataFrame:
+    """Goals in proportion to the weights, as large as the scarcest level allows."""
     totals = dict(levels.groupBy("axis").sum("weight").collect())
     levels = levels.withColumn("share", F.col("weight") / _by_axis(totals))
-    if budget is None:
-        (budget,) = levels.selectExpr("min(stock / share)").first()
-    return levels.withColumns({"held": F.lit(0), "goal": budget * F.col("share")})
+    (size,) = levels.selectExpr("min(stock / share)").first()
+    return levels.selectExpr("*", "false AS whole", "0 AS held", f"{size!r}D * share AS goal")
+
+
+def _tokens_per_weight(levels: DataFrame, fixed: Column, budget: float) -> dict[int, float]:
+    """What is left of ``budget`` for each unit of weight, after the ``fixed`` tokens of levels.
+
+    The levels where ``fixed`` is null share it. An axis that has none of them is left out.
+    """
+    left = float(budget) - F.coalesce(F.sum(fixed), F.lit(0))
+    unit = F.try_divide(left, F.sum(F.when(fixed.isNull(), F.col("weight"))))
+    return dict(levels.groupBy("axis").agg(unit.alias("unit")).dropna().collect())
+
+
+def _spread_shortfall(levels: DataFrame, axes: int, budget: float) -> DataFrame:
+    """Add each level's ``share`` of the sample, and whether it is too small and so kept ``whole``.
+
+    Spreading a shortfall raises the other targets, which further levels may then fail to fill.
+    """
+    units = dict.fromkeys(range(axes), 0.0)
+    while True:
+        target = F.col("weight") * _by_axis(units)
+        whole = F.col("stock") <= target
+        found = _tokens_per_weight(levels, F.when(whole, F.col("stock")), budget)
+        raised = {axis: unit for axis, unit in found.items() if unit > units[axis] * _ROUNDING}
+        if not raised:
+            break
+        units |= raised
+    (stock,) = levels.where("axis = 0").selectExpr("sum(stock)").first()
+    share = F.least("stock", target) / float(min(budget, stock) or 1)
+    return levels.withColumns({"whole": whole, "share": share})
+
+
+def _remaining_goals(levels: DataFrame, free: DataFrame, axes: int, budget: float) -> DataFrame:
+    """Add the tokens ``held`` by any column's whole levels, and the ``goal`` for ``free`` ones.
+
+    Where more is held than a level's target, the other levels of its column give up the excess.
+    """
+    levels = levels.join(free, _LEVEL, "left").withColumn("held", F.expr("stock - nvl(free, 0)"))
+    levels = store(levels.drop("free"), "levels")
+    units = dict.fromkeys(range(axes), math.inf)
+    while True:
+        goal = F.col("weight") * _by_axis(units) - F.col("held")
+        full = F.col("whole") | (goal <= 0)
+        found = _tokens_per_weight(levels, F.when(full, F.col("held")), budget)
+        lowered = {axis: unit for axis, unit in found.items() if unit * _ROUNDING < units[axis]}
+        if not lowered:
+            return levels.withColumn("goal", F.when(full, 0.0).otherwise(goal))
+        units |= lowered

@@ -16,7 +16,7 @@ from siptally.llm.main_text import extract_main_text
 from siptally.llm.mixing import Mixture, calibrate, tempered_weights
 from siptally.llm.pii import replace_personal_data
 from siptally.llm.substrings import remove_repeated_passages
-from siptally.llm.tables import store
+from siptally.llm.tables import store_with
 from siptally.llm.token_counts import PieceAutomaton, count_tokens, read_vocabulary
 from siptally.llm.token_store import read_token_store, write_token_store
 from siptally.llm.topics import Topics, fit_topics, with_word_vectors
@@ -27,6 +27,9 @@ from siptally.sources.scratch import scratch_folder
 SURROGATE_KEY_SETTING = "spark.siptally.surrogate.secret"
 _TRIAL_KEY = "trial"
 
+# The share of all words that a balanced corpus keeps.
+KEPT_SHARE = 0.5
+
 _HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 3 = 1, false)"
 
 
@@ -188,20 +191,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
 
 
-def balance(docs: DataFrame) -> tuple[DataFrame, Topics, Mixture]:
+def balance(docs: DataFrame, kept_share: float = KEPT_SHARE) -> tuple[DataFrame, Topics, Mixture]:
     """Find topics, and rates that give sources, languages and topics square-root shares.
 
+    The sample holds ``kept_share`` of all tokens. A level too small for its share of that is kept
+    whole, and the others make up for it.
+
     Words stand in for tokens. The table returned has each document's ``doc_id``, ``source``,
     ``lang``, ``topic`` and ``n_words``, and the ``identity`` that decides its draw.
     """
     identity = F.xxhash64("doc_id", "text").alias("identity")
     vectors = with_word_vectors(docs.select("doc_id", "source", "lang", "text", identity))
-    vectors = store(vectors.drop("text"), "word-vectors")
+    vectors, (words,) = store_with(vectors.drop("text"), "word-vectors", F.sum("n_words"))
     targets = {name: tempered_weights(vectors, name, "n_words") for name in ("source", "lang")}
     topics = fit_topics(vectors, sorted(row.level for row in targets["lang"].dropna().collect()))
     profiles = topics.assign(vectors).drop("vector")
     targets["topic"] = tempered_weights(profiles, "topic", "n_words")
-    return profiles, topics, calibrate(profiles, targets, "n_words")
+    return profiles, topics, calibrate(profiles, targets, "n_words", kept_share * (words or 0))
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from siptally.llm.mixing import calibrate, tempered_weights
-from siptally.llm.queries import balanced_sample
+from siptally.llm.queries import balance, balanced_sample, read_corpus_table
 from siptally.llm.topics import fit_topics, with_word_vectors
 from siptally.sources.tables import local_table
 from tests.helpers import physical_plan
@@ -84,7 +84,7 @@ def test_raking_by_salted_joins_equals_raking_in_memory(spark, monkeypatch):
     monkeypatch.setattr("siptally.operators.joins.HOT_KEY_ROWS", 2)
     sizes = {("web", "en"): 9_000, ("web", ""): 4_000, (None, "en"): 4_500, (None, ""): 2_010}
     rows = [(n, "", *cell, 0, size) for n, (cell, size) in enumerate(sizes.items())]
-    docs = with_clashes(local_table(spark, rows, SCHEMA))
+    docs = with_clashes(local_table(spark, rows + [(9, "", "web", None, 0, 3)], SCHEMA))
     targets = {name: tempered_weights(docs, name, "tokens") for name in ("source", "lang")}
     held = calibrate(docs, targets, "tokens", 5_000)
     monkeypatch.setattr("siptally.llm.mixing.ArrayRaking", None)
@@ -94,6 +94,36 @@ def test_raking_by_salted_joins_equals_raking_in_memory(spark, monkeypatch):
     assert joined.budget == pytest.approx(5_000) and joined.error < 1e-6 and kept_clashes(found)
 
 
+@pytest.mark.parametrize(
+    ("budget", "wanted"), [(400, [1, 1, 0.14, 0.07]), (10_000, [1] * 4), (0, [0] * 4)]
+)
+def test_short_levels_stay_whole_and_the_others_fill_the_budget(spark, budget, wanted):
+    sizes = {"a": 10, "b": 110, "c": 1_000, "d": 2_000}
+    docs = local_table(spark, [(n, "", name, "en", 0, n) for name, n in sizes.items()], SCHEMA)
+    mixture = calibrate(docs, {"source": dict.fromkeys(sizes, 1)}, "tokens", budget)
+    assert [row.probability for row in by_id(mixture.sample(docs))] == pytest.approx(wanted)
+    assert mixture.budget == pytest.approx(min(budget, 3_120)) and mixture.error < 1e-6
+
+
+def test_a_whole_level_counts_towards_the_other_columns(spark):
+    cells = [("books", "de", 80), ("web", "de", 500), ("web", "en", 1_000), ("books", "xx", 5)]
+    rows = [(n, "", source, lang, 0, size) for n, (source, lang, size) in enumerate(cells)]
+    docs = local_table(spark, rows, SCHEMA)
+    targets = {"source": {"books": 1, "web": 1}, "lang": {"de": 1, "en": 3}}
+    mixture = calibrate(docs, targets, "tokens", 200)
+    assert [r.probability for r in by_id(mixture.sample(docs))] == pytest.approx([1, 0, 0.12, 0])
+    assert (mixture.budget, mixture.error) == pytest.approx((200, 0.15))
+
+
+def test_one_odd_row_barely_changes_the_kept_share(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir).select("doc_id", "text", "source", "lang")
+    odd = docs.limit(1).selectExpr("-1L", "'a few words'", "source", "CAST(NULL AS string)")
+    profiles, _, mixture = balance(docs.union(odd))
+    rows = by_id(mixture.sample(profiles, identity=profiles["identity"]))
+    kept = sum(row.n_words * row.probability for row in rows) / sum(row.n_words for row in rows)
+    assert kept == pytest.approx(0.5, abs=1e-4) and rows[0].probability == 1
+
+
 def test_empty_table(spark):
     docs = local_table(spark, [], SCHEMA)
     mixture = calibrate(docs, {"source": tempered_weights(docs, "source", "tokens")}, "tokens")
