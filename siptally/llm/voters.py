@@ -36,6 +36,12 @@ CUE_WIDTHS = (None, 4, 6)
 # Hits per word from which one list counts, and from which all lists together make a text dense.
 NOTICEABLE, DENSE = 0.001, 0.005
 
+# A longer text also has the rate of its densest run of this many words, wherever that lies.
+WINDOW = 1_000
+
+# A word of noncharacters, which marks where a pattern matched.
+_MARK = "\ufdd0\ufdd1"
+
 
 def read_words(texts: pa.Array) -> Words:
     """Lower-cased words between ASCII characters other than letters and digits."""
@@ -47,6 +53,32 @@ def cues_of(words: Words) -> list[np.ndarray]:
     return [mix(words.hashes(width) + np.uint64(width or 0)) for width in CUE_WIDTHS]
 
 
+def _densest(words: Words, hits: np.ndarray, kinds: np.ndarray | None = None) -> np.ndarray:
+    """For each text, the most ``hits``, or different ``kinds`` of them, within ``WINDOW`` words."""
+    text = np.searchsorted(words.bounds, hits, "right") - 1
+    spaced = hits + WINDOW * text
+    # A hit counts in the windows that start at the hits from ``first`` up to itself.
+    first = np.searchsorted(spaced, spaced - WINDOW, "right")
+    if kinds is not None:
+        order = np.argsort(kinds, kind="stable")
+        repeated = kinds[order[1:]] == kinds[order[:-1]]
+        np.maximum.at(first, order[1:][repeated], order[:-1][repeated] + 1)
+    inside = np.cumsum(np.bincount(first, minlength=len(hits))) - np.arange(len(hits))
+    most = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(most, text, inside)
+    return most
+
+
+def _densest_matches(texts: pa.Array, pattern: str, counts: np.ndarray) -> np.ndarray:
+    """The same for a ``pattern`` that matches ``counts`` times; a match takes up one word."""
+    most, several = counts.copy(), np.flatnonzero(counts > 1)
+    if len(several):
+        words = read_words(pc.replace_substring_regex(texts.take(several), pattern, f" {_MARK} "))
+        (mark,) = read_words(pa.array([_MARK])).hashes()
+        most[several] = _densest(words, np.flatnonzero(words.hashes() == mark))
+    return np.minimum(most, counts)
+
+
 @dataclass(frozen=True)
 class Ballot:
     """What the voters see in some texts, with a row per text, and the words they looked at."""
@@ -86,7 +118,7 @@ class Voters:
             self._members[np.searchsorted(self._cues, cues)] |= 1 << bit
 
     def poll(self, texts: pa.Array) -> Ballot:
-        """Let every voter look at every whole text."""
+        """Let every voter look at every whole text, and at its densest passage."""
         words, rows = read_words(texts), len(texts)
         cues = cues_of(words)
         members = np.bitwise_or.reduce([self._members[positions_in(self._cues, c)] for c in cues])
@@ -99,7 +131,11 @@ class Voters:
         distinct = np.bincount(text[first], minlength=rows)
 
         counts = np.column_stack([*hits, total, distinct])
+        peaks = [_densest(words, listed[members[listed] >> b & 1 == 1]) for b in range(self._lists)]
+        peaks += [_densest_matches(texts, *own) for own in zip(self._patterns, hits[self._lists :])]
+        peaks += [_densest(words, listed), _densest(words, listed, cues[0][listed])]
         rates = counts / np.maximum(words.counts, 1)[:, None]
+        rates = np.maximum(rates, np.column_stack(peaks) / WINDOW)
         dense = rates[:, -2] >= DENSE
         pooled = [dense & (total > 1), dense & (distinct > 2), total == 0, (total > 0) & ~dense]
         votes = np.column_stack([rates[:, :-2] >= NOTICEABLE, *pooled])

@@ -1,12 +1,14 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siptally.llm.label_model import fit_label_model
 from siptally.llm.linear import SparseRows, fit_logistic
 from siptally.llm.queries import toxicity_scores
 from siptally.llm.toxicity import fit_toxicity
+from siptally.llm.voters import PATTERNS, Voters
 from siptally.sources.tables import local_table
 from tests.helpers import table_rows
 from tests.llm.corpus import (
@@ -70,6 +72,27 @@ def test_seed_lexicons_do_without_labels(spark):
     assert [row.predicted for row in rows] == [int(row.doc_id % 5 == 0) for row in rows]
 
 
+def test_a_toxic_passage_is_found_in_a_very_long_text(spark):
+    # Made-up texts: the same insults in one passage, and no insults at all.
+    insults, filler = ["idiot", "moron", "loser", "vile", "crap"], prose(Random(1), 20_000, 300)
+    model = fit_toxicity(numbered(spark, made_up_texts(insults)))
+    texts = [filler[:at] + insults * 3 + filler[at:] for at in (0, 9_993, 20_000)] + [filler]
+    rows = by_id(model.score(numbered(spark, map(" ".join, texts))))
+    assert [row.predicted for row in rows] == [1, 1, 1, 0]
+
+
+def test_clean_text_around_a_passage_does_not_dilute_its_evidence():
+    # Made-up abuse amid made-up words.
+    voters = Voters({"insults": ["idiot", "moron", "loser"]}, {}, PATTERNS)
+    passage, gap = "idiot moron loser " * 5 + "shut up " * 3 + "I will hurt you ", "word " * 1_000
+    texts = [passage + "word " * 975, gap * 9 + passage + gap * 9, f"idiot {gap}" * 15]
+    ballot = voters.poll(pa.array(texts))
+    _, long, scattered = (set(np.array(voters.names)[votes]) for votes in ballot.votes)
+    assert long == {"insults", "dismissal", "threat", "repeated_abuse", "varied_abuse"}
+    assert ballot.evidence[1] == pytest.approx(ballot.evidence[0])
+    assert scattered == {"insults", "rare_abuse"}
+
+
 def test_labels_teach_new_words_despite_odd_rows(spark):
     rows = list(enumerate(made_up_texts([f"grobnak{ending}" for ending in "aeiou"])))
     odd = [(None, text) for text in [*ODD_TEXTS, "what a Grobnakish grobnaky"]] + [rows[1]] * 2
