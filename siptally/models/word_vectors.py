@@ -40,7 +40,8 @@ def word_vectors(posts: DataFrame, window: int = 5) -> DataFrame:
     """Sparse vectors as rows of ``lang``, ``word``, ``context`` and ``weight``.
 
     Each distinct text counts once, so that copies and templates do not pass for usage. The count
-    expected by chance is raised by one, which keeps rare words from looking meaningful.
+    and the count expected by chance are both raised by one. That keeps rare words from looking
+    meaningful, and leaves every pair above chance a positive weight, even if it is seen once.
     """
     pairs = _neighbour_counts(posts, window)
     # A stop word has a row for every other word. Pairs go both ways, so one list serves both joins.
@@ -53,7 +54,7 @@ def word_vectors(posts: DataFrame, window: int = 5) -> DataFrame:
     with_chances = salted_join(pairs, chances, ["lang", "context"], hot)
     return (
         salted_join(with_chances, words, ["lang", "word"], hot)
-        .selectExpr("lang", "word", "context", "ln(count / (total * chance + 1)) AS weight")
+        .selectExpr("lang", "word", "context", "ln((count + 1) / (total * chance + 1)) AS weight")
         .where("weight > 0")
     )
 

@@ -13,7 +13,7 @@ from siptally.models import classifiers, time_zones
 from siptally.models.forecast import forecast_mentions
 from siptally.models.holdout import split_holdout
 from siptally.models.topics import talk_topics
-from siptally.models.word_vectors import suggest_terms
+from siptally.models.word_vectors import suggest_terms, word_vectors
 from siptally.plans.catalog import QUERIES
 from siptally.sources.tables import local_table, read_table
 from tests.helpers import (
@@ -232,6 +232,13 @@ def test_word_vectors_surface_slang(themed_posts, lexicon):
     assert_rows(closest, [("coffee", "joe"), ("tea", "cuppa"), ("alcohol", "suds")])
 
 
+def test_word_vectors_keep_pairs_seen_once(spark):
+    posts = post_frame(spark, [post(1, "warm cuppa", "en"), post(2, "cold suds", "en")])
+    weights = dict(rows_of(word_vectors(posts).select("word", "weight")))
+    wanted = dict.fromkeys(["warm", "cuppa", "cold", "suds"], math.log(2 / 1.25))
+    assert weights == pytest.approx(wanted)
+
+
 def test_word_vectors_find_terms_that_editors_added_later(spark, large_dir):
     listed = {entry["term"] for entry in table_rows(large_dir, "drink_terms")}
     added = {
