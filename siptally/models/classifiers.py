@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siptally.functions.text import word_tokens
 from siptally.lexicon import Lexicon
+from siptally.models.regression import WordModel, fit_word_model
 from siptally.operators.hand_checks import majority_labels
 from siptally.operators.matching import single_category_posts, with_unlisted_words
 from siptally.operators.posts import distinct_posts, fetch_posts
@@ -32,7 +33,13 @@ def _with_tokens(posts: DataFrame, words: Column) -> DataFrame:
     return posts.withColumn("tokens", words).withColumn("tokens", F.expr(tokens))
 
 
-def _fit(examples: DataFrame, size: int) -> PipelineModel:
+def _fit(examples: DataFrame, sizes: list[int]) -> WordModel:
+    """Fit ``tokens`` to the class number ``target``, given the ``sizes`` of the classes."""
+    bits = min(max(sum(sizes).bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
+    return fit_word_model(examples, sizes, 2**bits, _PENALTY, ITERATIONS)
+
+
+def _fit_pipeline(examples: DataFrame, size: int) -> PipelineModel:
     """Fit ``tokens`` to the class number ``target`` on ``size`` examples."""
     bits = min(max(size.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
@@ -53,7 +60,7 @@ def train_sense_model(examples: DataFrame) -> PipelineModel:
     rows = _with_tokens(examples, word_tokens("text")).selectExpr("tokens", "double(label) target")
     # Add-one smoothing of the base rate, which also gives a model before both labels have occurred.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array(' ')", "double(id)")
-    return _fit(rows.union(prior), examples.count() + 2)
+    return _fit_pipeline(rows.union(prior), examples.count() + 2)
 
 
 def score_sense(model: PipelineModel, posts: DataFrame) -> DataFrame:
@@ -82,7 +89,9 @@ def predict_category(examples: DataFrame, posts: DataFrame) -> DataFrame:
     if len(sizes) < 2:
         return posts.withColumn("predicted", F.lit(min(sizes, default=None)).cast("string"))
     labels, words = F.lit(sorted(sizes)), F.col("unlisted_words")
-    target = F.array_position(labels, F.col("label")) - 1.0
-    model = _fit(_with_tokens(examples, words).withColumn("target", target), sum(sizes.values()))
-    predicted = F.get(labels, F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(_with_tokens(posts, words)).select(*posts.columns, predicted)
+    target = F.array_position(labels, F.col("label")) - 1
+    rows = _with_tokens(examples, words).withColumn("target", target)
+    model = _fit(rows, [sizes[label] for label in sorted(sizes)])
+    predicted = F.get(labels, F.expr("int(array_position(margins, array_max(margins))) - 1"))
+    scored = model.with_margins(_with_tokens(posts, words))
+    return scored.select(*posts.columns, predicted.alias("predicted"))
