@@ -6,17 +6,22 @@ unlabeled documents using EM", 2000). All languages are fitted in the same passe
 
 Posts are described by features of four kinds: each ``word`` they hold; ``post`` and ``length``,
 which all posts have and which carry each topic's posts and words; and each ``category`` they
-mention, which is counted but has no say in the topics. The model is a table of each feature's count
-per topic, renewed by a join and two sums, so it takes a vocabulary of any size.
+mention, which is counted but has no say in the topics. The model is each feature's count per topic,
+kept in shards under a 64-bit hash of the feature, so it takes a vocabulary of any size. A pass
+moves only these counts; the posts stay in their blocks.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siptally.functions.labels import post_categories
 from siptally.functions.text import without_links, word_tokens
 from siptally.lexicon import Lexicon
-from siptally.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from siptally.models.blocks import Block, FeatureBlocks, feature_sums, log_shares, row_sums
+from siptally.operators.joins import lookup_join
 from siptally.operators.matching import drink_posts, with_unlisted_words
 from siptally.operators.ordering import top_ranked
 from siptally.operators.posts import distinct_posts
@@ -25,8 +30,8 @@ from siptally.sources.scratch import materialize, materialize_with
 _FEATURE = ["lang", "kind", "name"]
 
 
-def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per wording and feature, which is a ``lang``, ``kind`` and ``name``.
+def _wordings(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each wording's ``lang`` and the features ``held``, as ``kind``, ``name`` and ``weight``.
 
     Posts with the same words, such as reposts, shape the topics once but all count for categories.
     Words weigh less the longer their post is than the average, or one post could take over a topic.
@@ -39,58 +44,69 @@ def _occurrences(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             post_categories("mentions").alias("categories"),
             F.sort_array("unlisted_words").alias("words"),
         )
-        .agg(F.expr("min(post_id) AS wording"), F.expr("count(*) AS posts"))
+        .agg(F.expr("count(*) AS posts"))
     )
     wordings, (usual,) = materialize_with(wordings, "wordings", F.avg(F.size("words") + 1))
     word_weight = f"2 / (1 + size(words) / {usual or 1}D)"
-    kinds = f"""inline(array(
-        struct('post' AS kind, array('') AS names, 1D AS weight),
-        struct('length' AS kind, array('') AS names, size(words) * {word_weight} AS weight),
-        struct('category' AS kind, categories AS names, double(posts) AS weight),
-        struct('word' AS kind, words AS names, {word_weight} AS weight)
-    ))"""
-    by_kind = wordings.selectExpr("wording", "lang", kinds)
-    return by_kind.selectExpr("wording", "lang", "kind", "explode(names) AS name", "weight")
-
-
-def _expected_counts(scored: DataFrame, topics: range) -> DataFrame:
-    """Each feature's ``wordings`` and its ``counts`` per topic, given its occurrences' ``odds``."""
-    memberships = (
-        scored.groupBy("wording", "lang")
-        .agg(
-            _per_topic("sum(weight * odds[{k}])", topics).alias("scores"),
-            F.expr("collect_list(struct(kind, name, weight)) AS held"),
-        )
-        .withColumn("scores", _per_topic("exp(scores[{k}] - array_max(scores))", topics))
-        .withColumn("total", F.expr(" + ".join(f"scores[{k}]" for k in topics)))
-        .selectExpr("lang", "scores", "total", "inline(held)")
+    held = f"""concat(
+        array(struct('post' AS kind, '' AS name, 1D AS weight)),
+        array(struct('length' AS kind, '' AS name, size(words) * {word_weight} AS weight)),
+        transform(categories, c -> struct('category' AS kind, c AS name, double(posts) AS weight)),
+        transform(words, w -> struct('word' AS kind, w AS name, {word_weight} AS weight))
+    )"""
+    worded = wordings.withColumn("words", F.expr("nvl(words, array())"))
+    return worded.selectExpr("lang", f"{held} AS held")
+
+
+def _feature_rows(wordings: DataFrame, topics: range, seed: int) -> DataFrame:
+    """The wordings in numbers, with the ``noise`` by which their words favour a topic at first."""
+    odds = f"if(f.kind = 'word', xxhash64(f.name, {{k}}, {seed:d}) / 2e19, 0)"
+    return wordings.select(
+        "lang",
+        F.expr("transform(held, f -> xxhash64(lang, f.kind, f.name)) AS features"),
+        F.expr("transform(held, f -> f.kind = 'word') AS is_word"),
+        F.expr("held.weight AS weights"),
+        _per_topic(f"aggregate(held, 0D, (s, f) -> s + f.weight * {odds})", topics).alias("noise"),
     )
-    counts = _per_topic("sum(weight * scores[{k}] / total)", topics).alias("counts")
-    return memberships.groupBy(*_FEATURE).agg(F.expr("count(*) AS wordings"), counts)
+
+
+def _expected_counts(smoothing: float, block: Block, model: np.ndarray | None) -> np.ndarray:
+    """For each feature of ``block``, its number of wordings and then its count per topic."""
+    if model is None:
+        scores = block.noise.reshape(len(block.starts), -1)
+    else:
+        scores = row_sums(block, _log_odds(block, model, smoothing), block.weights)
+    counts = feature_sums(block, np.exp(log_shares(scores)), block.weights)
+    return np.column_stack([np.bincount(block.columns), counts])
 
 
 def _per_topic(expression: str, topics: range) -> Column:
     return F.array(*(F.expr(expression.format(k=k)) for k in topics))
 
 
-def _topic_shares(model: DataFrame, kind: str, topics: range) -> DataFrame:
-    """Each topic's part of a language's ``post`` or ``length`` count, as ``sizes``."""
+def _topic_shares(model: DataFrame, topics: range) -> DataFrame:
+    """Each topic's part of a language's posts, as ``sizes``."""
     total = " + ".join(f"counts[{k}] + 1" for k in topics)
     shares = _per_topic(f"(counts[{{k}}] + 1) / ({total})", topics)
-    return model.where(F.col("kind") == kind).select("lang", shares.alias("sizes"))
+    return model.where("kind = 'post'").select("lang", shares.alias("sizes"))
 
 
-def _log_odds(model: DataFrame, sizes: DataFrame, topics: range, smoothing: float) -> DataFrame:
+def _log_odds(block: Block, model: np.ndarray, smoothing: float) -> np.ndarray:
     """How strongly each feature speaks for each topic.
 
     One wording is taken off every word's count, so that a post is not held in its topic by itself.
     """
-    odds = f"""ln(CASE kind
-        WHEN 'word' THEN counts[{{k}}] * (1 - 1 / wordings) / sizes[{{k}}] + {smoothing}
-        WHEN 'post' THEN counts[{{k}}] + 1
-        ELSE 1
-    END)"""
-    return model.join(sizes, "lang").select(*_FEATURE, _per_topic(odds, topics).alias("odds"))
+    wordings, counts = model[:, :1], model[:, 1:]
+    # Every wording begins with the post and the length feature of its language.
+    posts, lengths = block.columns[block.starts], block.columns[block.starts + 1]
+    length_of, is_word = np.empty(len(model), int), np.empty(len(model), bool)
+    length_of[block.columns] = np.repeat(lengths, block.sizes)
+    is_word[block.columns] = block.is_word
+    sizes = counts[length_of] + 1
+    ratios = counts * (1 - 1 / wordings) / (sizes / sizes.sum(axis=1, keepdims=True)) + smoothing
+    odds = np.log(ratios, out=np.zeros_like(ratios), where=is_word[:, None] & (ratios > 0))
+    odds[posts] = np.log(counts[posts] + 1)
+    return odds
 
 
 def talk_topics(
@@ -109,17 +125,17 @@ def talk_topics(
     ``smoothing`` is how many occurrences pull each word towards being at home in all topics.
     """
     numbers = range(topics)
-    occurrences = _occurrences(posts, lexicon)
-    (hot,) = occurrences.agg(hot_keys(*_FEATURE)).first()
-    noise = _per_topic(f"if(kind = 'word', xxhash64(name, {{k}}, {seed:d}) / 2e19, 0)", numbers)
-    model = materialize(_expected_counts(occurrences.withColumn("odds", noise), numbers), "topics")
-    few_languages = fits_broadcast(_topic_shares(model, "length", numbers))
-    for _ in range(0 if model.isEmpty() else iterations):
-        sizes = _topic_shares(model, "length", numbers)
-        odds = _log_odds(model, F.broadcast(sizes) if few_languages else sizes, numbers, smoothing)
-        scored = salted_join(occurrences, odds, _FEATURE, hot)
-        model = materialize(_expected_counts(scored, numbers), "topics")
-    sized = lookup_join(model, _topic_shares(model, "post", numbers), ["lang"])
+    wordings = _wordings(posts, lexicon)
+    step = partial(_expected_counts, smoothing)
+    with FeatureBlocks(_feature_rows(wordings, numbers, seed)) as blocks:
+        shards = blocks.sums(step, None)
+        for _ in range(0 if wordings.isEmpty() else iterations):
+            shards = blocks.sums(step, shards)
+        counts = blocks.table(shards.mapValues(lambda shard: shard[:, 1:]), "counts")
+    names = wordings.selectExpr("lang", "inline(held)").select(*_FEATURE).distinct()
+    named = names.withColumn("feature", F.xxhash64(*_FEATURE)).join(counts, "feature")
+    model = materialize(named.drop("feature"), "topics")
+    sized = lookup_join(model, _topic_shares(model, numbers), ["lang"])
     return _describe(sized.selectExpr("*", "posexplode(counts) AS (topic, posts)"), top_words)
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 from multiprocessing import get_context
 
 import numpy as np
@@ -10,9 +11,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 
+from siptally.lexicon import Lexicon
 from siptally.models import blocks, classifiers, regression
+from siptally.models.topics import talk_topics
 from siptally.session import build_session
 from siptally.sources.tables import local_table
+from tests.helpers import TERMS, assert_rows, rows_of
 
 
 def run_logged(job, folder):
@@ -88,3 +92,30 @@ def test_category_gradients_stay_on_the_executors(traffic):
     _, collected = traffic(learn_categories)
     # That many examples get 2 ** 18 slots, so this is less than one gradient of one class.
     assert collected < 8 * 2**18
+
+
+def worded_posts(spark, count):
+    """Made-up posts in two languages that name a drink among twenty of a hundred words."""
+    words = "concat_ws(' ', transform(sequence(1, 20), n -> 'w' || pmod(hash(id, n), 100)))"
+    return spark.range(count).selectExpr(
+        "id AS post_id",
+        "if(id % 3 = 0, 'es', 'en') AS lang",
+        f"array('café ', 'tea ', 'beer ')[int(id % 3)] || {words} AS text",
+    )
+
+
+def learn_topics(iterations, spark):
+    lexicon = Lexicon.from_rows(spark, TERMS)
+    assert len(talk_topics(worded_posts(spark, 5000), lexicon, 2, iterations).collect()) == 6
+
+
+def test_a_pass_of_the_topics_shuffles_less_than_a_byte_per_word(traffic):
+    (few, _), (many, _) = (traffic(partial(learn_topics, iterations)) for iterations in (1, 3))
+    assert (many - few) / 2 < 5000 * 20
+
+
+def test_topics_do_not_depend_on_the_blocks(spark, lexicon, monkeypatch):
+    posts = worded_posts(spark, 200)
+    whole = rows_of(talk_topics(posts, lexicon, topics=3, iterations=2))
+    monkeypatch.setattr(blocks, "MAX_BLOCK_SIZE", 1000)
+    assert_rows(talk_topics(posts, lexicon, topics=3, iterations=2), whole)
