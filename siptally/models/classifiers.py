@@ -4,10 +4,6 @@ Both are logistic regressions on the words that a post holds. Words are qualifie
 one model serves all languages. They are hashed, so every word counts and no vocabulary is kept.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,35 +35,27 @@ def _fit(examples: DataFrame, sizes: list[int]) -> WordModel:
     return fit_word_model(examples, sizes, 2**bits, _PENALTY, ITERATIONS)
 
 
-def _fit_pipeline(examples: DataFrame, size: int) -> PipelineModel:
-    """Fit ``tokens`` to the class number ``target`` on ``size`` examples."""
-    bits = min(max(size.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True)
-    regression = LogisticRegression(
-        labelCol="target", maxIter=ITERATIONS, regParam=_PENALTY / size, standardization=False
-    )
-    return Pipeline(stages=[hashing, regression]).fit(examples)
-
-
 def sense_examples(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The posts that were checked by hand, each once, with their majority ``label``."""
     labels = materialize(majority_labels(verdicts), "labels")
     return materialize(fetch_posts(labels, posts, "lang", "text"), "sense-examples")
 
 
-def train_sense_model(examples: DataFrame) -> PipelineModel:
+def train_sense_model(examples: DataFrame) -> WordModel:
     """Learn from ``text``, ``lang`` and a boolean ``label`` whether a post means a drink."""
-    rows = _with_tokens(examples, word_tokens("text")).selectExpr("tokens", "double(label) target")
+    tokenized = _with_tokens(examples, word_tokens("text"))
+    rows = tokenized.selectExpr("lang", "tokens", "int(label) AS target")
+    sizes = rows.selectExpr("count_if(target = 0)", "count_if(target = 1)").first()
     # Add-one smoothing of the base rate, which also gives a model before both labels have occurred.
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array(' ')", "double(id)")
-    return _fit_pipeline(rows.union(prior), examples.count() + 2)
+    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("''", "array(' ')", "int(id)")
+    return _fit(rows.union(prior), [size + 1 for size in sizes])
 
 
-def score_sense(model: PipelineModel, posts: DataFrame) -> DataFrame:
+def score_sense(model: WordModel, posts: DataFrame) -> DataFrame:
     """Add ``score``, the probability that a drink is meant, and the ``predicted`` label."""
     return (
-        model.transform(_with_tokens(posts, word_tokens("text")))
-        .select(*posts.columns, vector_to_array("probability")[1].alias("score"))
+        model.with_margins(_with_tokens(posts, word_tokens("text")))
+        .select(*posts.columns, F.expr("1 / (1 + exp(-margins[1])) AS score"))
         .withColumn("predicted", F.expr("score >= 0.5"))
     )
 

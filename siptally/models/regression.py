@@ -8,18 +8,23 @@ from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siptally.models.blocks import Block, FeatureBlocks, feature_sums, log_shares, row_sums
 from siptally.models.descent import minimize
 from siptally.operators.joins import lookup_join
 from siptally.sources.scratch import materialize
+from siptally.sources.tables import local_table
 
+# Weights up to this size go to the rows that they score; larger ones are joined.
 BROADCAST_BYTES = 16 * 1024 * 1024
 
+_SETTINGS = "slots int, intercepts array<double>"
+
 
 @dataclass(frozen=True)
 class WordModel:
@@ -32,14 +37,45 @@ class WordModel:
     slots: int
     intercepts: list[float]
 
+    def save(self, path: str) -> None:
+        """Write the model to a folder that does not hold one yet."""
+        self.weights.write.parquet(f"{path}/weights")
+        row = (self.slots, self.intercepts)
+        local_table(self.weights.sparkSession, [row], _SETTINGS).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "WordModel":
+        """Read a model that ``save`` wrote."""
+        settings = spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first()
+        return cls(spark.read.parquet(f"{path}/weights"), *settings)
+
     def with_margins(self, rows: DataFrame) -> DataFrame:
         """Add ``margins``, the log odds of each class, to rows with non-empty ``tokens``."""
-        summed = self._sum_by_join(_with_features(rows, self.slots))
+        hashed = _with_features(rows, self.slots)
+        small = 8 * self.slots * len(self.intercepts) <= BROADCAST_BYTES
+        summed = self._sum_in_place(hashed) if small else self._sum_by_join(hashed)
         margins = [F.zeroifnull(F.col("sums")[k]) + base for k, base in enumerate(self.intercepts)]
         if len(margins) == 1:
             margins.insert(0, F.lit(0.0))
         return summed.select(*rows.columns, F.array(margins).alias("margins"))
 
+    def _sum_in_place(self, rows: DataFrame) -> DataFrame:
+        """Add ``sums`` of the weights, looked up in a broadcast array."""
+        seen, width = self.weights.toArrow(), len(self.intercepts)
+        values = seen["weights"].combine_chunks().flatten().to_numpy()
+        by_slot = np.zeros((self.slots, width))
+        by_slot[seen["feature"].to_numpy()] = values.reshape(-1, width)
+        shared = rows.sparkSession.sparkContext.broadcast(by_slot)
+
+        @F.arrow_udf("array<double>")
+        def sums(features: pa.Array) -> pa.Array:
+            sizes = features.value_lengths().to_numpy()
+            weights = shared.value[features.flatten().to_numpy()]
+            totals = np.add.reduceat(weights, np.cumsum(sizes) - sizes).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(totals) + 1, width), totals)
+
+        return rows.withColumn("sums", sums("features"))
+
     def _sum_by_join(self, rows: DataFrame) -> DataFrame:
         """Add ``sums`` of the weights, taken once for each 128-bit digest of the features."""
         digest = "struct(xxhash64(features), xxhash64(size(features), features))"

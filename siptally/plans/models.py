@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from siptally.models import classifiers, segments, time_zones
 from siptally.models.forecast import forecast_mentions
 from siptally.models.holdout import split_holdout
 from siptally.models.recommendations import recommend_drinks
+from siptally.models.regression import WordModel
 from siptally.models.topics import talk_topics
 from siptally.models.word_vectors import suggest_terms
 from siptally.operators.cube import daily_cube
@@ -30,7 +30,7 @@ def drink_sense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     training, held_out = split_holdout(examples, "post_id")
     path = scratch_folder(spark, "sense-model")
     classifiers.train_sense_model(training).save(path)
-    scored = classifiers.score_sense(PipelineModel.load(path), held_out)
+    scored = classifiers.score_sense(WordModel.load(spark, path), held_out)
     return scored.select("post_id", "label", "score", "predicted")
 
 

@@ -94,6 +94,33 @@ def test_category_gradients_stay_on_the_executors(traffic):
     assert collected < 8 * 2**18
 
 
+def learn_senses(spark):
+    examples = spark.range(40_000).selectExpr(
+        "'en' AS lang", "id % 2 = 0 AS label", "string(id % 6) AS text"
+    )
+    scored = classifiers.score_sense(classifiers.train_sense_model(examples), examples)
+    assert scored.where("predicted = label").count() == 40_000
+
+
+def test_sense_gradients_stay_on_the_executors(traffic):
+    _, collected = traffic(learn_senses)
+    assert collected < 8 * 2**18
+
+
+@pytest.mark.parametrize("limit", [0, regression.BROADCAST_BYTES])
+def test_a_saved_model_scores_by_join_and_in_place(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(regression, "BROADCAST_BYTES", limit)
+    slot = HashingTF(numFeatures=4096).indexOf
+    seen = [(slot("hot"), [1.0, 2.0, 3.0]), (slot("tea"), [4.0, 0.0, -8.0])]
+    weights = local_table(spark, seen, "feature int, weights array<double>")
+    regression.WordModel(weights, 4096, [0.5, 0.0, -0.5]).save(str(tmp_path))
+
+    texts = [(["hot", "tea", "hot"],), (["unseen"],)]
+    model = regression.WordModel.load(spark, str(tmp_path))
+    scored = model.with_margins(local_table(spark, texts * 2, "tokens array<string>"))
+    assert_rows(scored.select("margins"), [([5.5, 2.0, -5.5],), ([0.5, 0.0, -0.5],)] * 2)
+
+
 def worded_posts(spark, count):
     """Made-up posts in two languages that name a drink among twenty of a hundred words."""
     words = "concat_ws(' ', transform(sequence(1, 20), n -> 'w' || pmod(hash(id, n), 100)))"
